@@ -37,6 +37,11 @@ def utc_hour(instant: Column) -> Column:
     return (F.pmod(F.unix_micros(instant), MICROS_PER_DAY) / MICROS_PER_HOUR).cast("int")
 
 
+def is_within(day: Column, first: date | None, last: date | None) -> Column:
+    """Whether the day lies in a closed range. A missing bound leaves that side open."""
+    return (day >= first if first else F.lit(True)) & (day <= last if last else F.lit(True))
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

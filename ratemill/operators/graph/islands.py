@@ -12,7 +12,7 @@ from ratemill.functions.dates import month_start
 from ratemill.operators.graph.periods import Graph, solve_each_period
 from ratemill.operators.quotes import PAIR_KEY
 from ratemill.operators.skew import join_splittable
-from ratemill.sources.workspace import Iteration
+from ratemill.sources.workspace import Intermediate
 
 
 def currency_islands(links: DataFrame, anchor: str = DEFAULT_BASE) -> DataFrame:
@@ -65,14 +65,14 @@ def islands_with_joins(period: str, anchor: str, links: DataFrame) -> DataFrame:
         is_busy_child = (F.min("role") == 0) & (F.count("*") > 1)
         return roles.groupBy(period, "code").agg(is_busy_child.alias("busy")).where("busy").isEmpty()
 
-    passes = Iteration("stars")
+    passes = Intermediate("stars")
     edges = links.select(period, F.greatest(*PAIR_KEY).alias("child"), F.least(*PAIR_KEY).alias("parent"))
     while not are_stars(edges):
         jumped = with_lowest_parent_of("parent", edges).select(period, child, F.coalesce(lowest, parent).alias("parent"))
         gathered = with_lowest_parent_of("child", jumped).select(
             period, F.when(parent == lowest, child).otherwise(parent).alias("child"), lowest.alias("parent")
         )
-        edges = passes.step(gathered.distinct())
+        edges = passes.store(gathered.distinct())
 
     members = edges.union(edges.select(period, parent, parent).toDF(*edges.columns).distinct())
     members = members.toDF(period, "currency_code", "island_code")

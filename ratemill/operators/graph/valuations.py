@@ -16,7 +16,7 @@ from ratemill.functions.codes import DEFAULT_BASE
 from ratemill.operators.graph.islands import island_numbers, islands_with_joins
 from ratemill.operators.graph.periods import Graph, solve_each_period
 from ratemill.operators.graph.routes import NODE
-from ratemill.sources.workspace import Iteration, materialize
+from ratemill.sources.workspace import Intermediate, materialize
 
 # A day is solved when its squared residual, weighted by the inverse degrees, is below this.
 SOLVED_BELOW = 1e-26
@@ -64,12 +64,12 @@ def _values_with_joins(anchor: str, links: DataFrame) -> DataFrame:
     state = sides.groupBy(*NODE).agg(F.count("*").alias("degree"), (F.sum("log_rate") * is_unknown).alias("residual"))
     state = state.withColumns(dict.fromkeys(("log_value", "direction", "effect", "last_error", "last_step"), F.lit(0.0)))
     correction, error = F.col("residual") / F.col("degree"), F.col("error")
-    steps = Iteration("valuations")
+    steps = Intermediate("valuations")
     while True:
         offered = state.select(*NODE, correction).toDF("end_date", "neighbour", "correction")
         around = sides.join(offered, ["end_date", "neighbour"]).groupBy(*NODE).agg(F.sum("correction").alias("around"))
         pull = (F.col("residual") - F.col("around")) * is_unknown
-        pulled = steps.step(state.join(around, NODE).select(*state.columns, pull.alias("pull")))
+        pulled = steps.store(state.join(around, NODE).select(*state.columns, pull.alias("pull")))
         days = pulled.groupBy("end_date").agg(
             F.sum(correction * F.col("residual")).alias("error"), F.sum(correction * F.col("pull")).alias("curvature")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_TARGETS
-from ratemill.functions.dates import today_or
+from ratemill.functions.dates import is_within, today_or
 from ratemill.functions.rates import rate_column
 
 # The trailing windows of the marts, in days. The daily run narrows the summary.
@@ -70,11 +70,7 @@ def trend_series(
     trend: DataFrame, targets: Sequence[str] = CHARTED_TARGETS, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The line chart's points: a rate per day, base and target. A null rate stays, as a gap in the line."""
-    if start:
-        trend = trend.where(F.col("end_date") >= start)
-    if end:
-        trend = trend.where(F.col("end_date") <= end)
-    return by_target(trend, TREND_KEY, targets, rate_column, "rate")
+    return by_target(trend.where(is_within(F.col("end_date"), start, end)), TREND_KEY, targets, rate_column, "rate")
 
 
 def summary_series(summary: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:

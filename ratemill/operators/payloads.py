@@ -4,14 +4,20 @@ A payload looks like ``{"source": "USD", "timestamp": ..., "quotes": {"2025-05-0
 every field is optional and any part may be malformed.
 """
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from ratemill.functions.codes import DEFAULT_BASE, base_code, target_code
-from ratemill.functions.dates import parse_api_timestamp, parse_rate_date
+from ratemill.functions.dates import is_within, parse_api_timestamp, parse_rate_date
 from ratemill.functions.evaluation import once
 from ratemill.functions.json_values import json_document
+from ratemill.functions.paths import folder_month
 from ratemill.functions.rates import is_finite, parse_rate
 
 # The columns of the raw table that may hold the payload, as text or as a variant, in order of preference.
@@ -22,24 +28,63 @@ HEADER_FIELDS = ("source", "base", "timestamp", "end_date", "privacy")
 DAY_ENTRIES = "map<string,string>"
 DAY_UNREAD = "struct<>"
 
+# A day's key as JSON text spells it, and the start of an escape with which it could be spelled otherwise.
+DAY_KEY_TEXT = r'"(\d{4}-\d{2}-\d{2})"\s*:'
+ASCII_ESCAPE = "\\u00"
+
+
+def mentioning_days(raw: DataFrame, since: date | None = None, until: date | None = None) -> DataFrame:
+    """The raw rows that can hold a day of the closed range, told from their text at a fraction of a parse's cost.
+
+    A file's name and folder say nothing certain about its days, but its keys do, so no wanted day is lost.
+    """
+    first, last = (since or date.min).isoformat(), (until or date.max).isoformat()
+
+    def can_hold(name: str) -> Column:
+        if _is_parsed(raw, name):
+            return F.col(name).isNotNull()
+        keys = F.regexp_extract_all(name, F.lit(DAY_KEY_TEXT))
+        return F.exists(keys, lambda key: key.between(first, last)) | F.col(name).contains(ASCII_ESCAPE)
+
+    return raw.where(reduce(or_, map(can_hold, payload_columns(raw))))
+
+
+def filed_since(raw: DataFrame, since: date) -> DataFrame:
+    """The raw rows that do not lie in the folder of an earlier month. Over a raw zone, no other file is opened.
+
+    Unlike :func:`mentioning_days`, this loses the days that a file holds beyond its folder's month.
+    """
+    month = folder_month(F.col("source_file"))
+    return raw.where(month.isNull() | (month >= f"{since.year:04d}-{since.month:02d}"))
+
+
+def payload_columns(raw: DataFrame) -> list[str]:
+    names = [name for name in PAYLOAD_COLUMNS if name in raw.columns]
+    if not names:
+        raise ValueError(f"A raw table needs one of the columns {PAYLOAD_COLUMNS}")
+    return names
+
 
 def choose_payload(raw: DataFrame, as_type: str = "variant") -> DataFrame:
     """Add ``payload``: ``struct<value: as_type>`` from the first column that holds valid JSON, else null."""
 
     def document(name: str) -> Column:
         column = F.col(name)
-        if isinstance(raw.schema[name].dataType, VariantType):
+        if _is_parsed(raw, name):
             return F.when(column.isNotNull(), F.struct(F.try_variant_get(column, "$", as_type).alias("value")))
         return json_document(column, as_type)
 
-    documents = [document(name) for name in PAYLOAD_COLUMNS if name in raw.columns]
-    return raw.withColumn("payload", once(F.coalesce(*documents)))
+    return raw.withColumn("payload", once(F.coalesce(*map(document, payload_columns(raw)))))
 
 
 def extract_header(
-    raw: DataFrame, day_type: str = DAY_ENTRIES, default_base: str = DEFAULT_BASE, accept_rates: bool = False
+    raw: DataFrame,
+    day_type: str = DAY_ENTRIES,
+    default_base: str = DEFAULT_BASE,
+    accept_rates: bool = False,
+    carried: Sequence[str] = ("source_file",),
 ) -> DataFrame:
-    """The header fields and the map of quoted days, for every raw row that has a payload.
+    """The ``carried`` columns, the header fields and the map of quoted days of every raw row that has a payload.
 
     Some answers carry their days under ``rates`` instead of ``quotes``. They are read only on request.
     """
@@ -50,7 +95,7 @@ def extract_header(
         choose_payload(raw, f"struct<{', '.join(fields)}>")
         .where(F.col("payload").isNotNull())
         .select(
-            "source_file",
+            *carried,
             base_code(payload["source"], payload["base"], default_base).alias("base_currency"),
             parse_api_timestamp(payload["timestamp"]).alias("api_timestamp"),
             payload["end_date"].alias("header_end_date"),
@@ -67,11 +112,12 @@ def payload_headers(raw: DataFrame) -> DataFrame:
 
 
 def flatten_dates(headers: DataFrame) -> DataFrame:
-    """One row per payload and day whose key is a real date, with that day's ``entries``."""
+    """One row per payload and day whose key is a real date, with that ``end_date`` and the day's ``entries``."""
     return (
-        headers.select("source_file", "base_currency", "api_timestamp", F.explode("days").alias("day_key", "entries"))
+        headers.select("*", F.explode("days").alias("day_key", "entries"))
         .withColumn("end_date", once(parse_rate_date(F.col("day_key"))))
         .where(F.col("end_date").isNotNull())
+        .drop("days", "day_key")
     )
 
 
@@ -81,21 +127,30 @@ def flatten_pairs(days: DataFrame) -> DataFrame:
         days.select("*", F.explode("entries").alias("quote_key", "rate_text"))
         .withColumn("rate", once(parse_rate(F.col("rate_text"))))
         .where(is_finite(F.col("rate")))
-        .select(
-            "source_file",
-            "end_date",
-            "quote_key",
-            "base_currency",
-            target_code(F.col("quote_key"), F.col("base_currency")).alias("target_currency"),
-            "rate",
-            "api_timestamp",
-        )
+        .withColumn("target_currency", target_code(F.col("quote_key"), F.col("base_currency")))
+        .drop("entries", "rate_text")
     )
 
 
-def flatten_quotes(raw: DataFrame, default_base: str = DEFAULT_BASE, accept_rates: bool = False) -> DataFrame:
+def flatten_quotes(
+    raw: DataFrame,
+    since: date | None = None,
+    until: date | None = None,
+    default_base: str = DEFAULT_BASE,
+    accept_rates: bool = False,
+) -> DataFrame:
     """Every well-formed quote of every payload: one row per file, day and currency pair.
 
-    A later filter on ``end_date`` is pushed between the two steps, so unwanted days are never unpacked.
+    ``since`` and ``until`` are inclusive bounds on the days. Payloads without such a day are never parsed, and
+    other days are never unpacked.
     """
-    return flatten_pairs(flatten_dates(extract_header(raw, DAY_ENTRIES, default_base, accept_rates)))
+    if since or until:
+        raw = mentioning_days(raw, since, until)
+    days = flatten_dates(extract_header(raw, DAY_ENTRIES, default_base, accept_rates))
+    return flatten_pairs(days.where(is_within(F.col("end_date"), since, until))).select(
+        "source_file", "end_date", "quote_key", "base_currency", "target_currency", "rate", "api_timestamp"
+    )
+
+
+def _is_parsed(raw: DataFrame, name: str) -> bool:
+    return isinstance(raw.schema[name].dataType, VariantType)

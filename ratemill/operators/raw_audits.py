@@ -7,7 +7,7 @@ from ratemill.functions.dates import month_start, parse_rate_date, utc_date
 from ratemill.functions.json_values import json_kind, json_text
 from ratemill.functions.paths import folder_month
 from ratemill.functions.rates import is_finite, parse_rate
-from ratemill.operators.payloads import PAYLOAD_COLUMNS, choose_payload, flatten_quotes
+from ratemill.operators.payloads import choose_payload, flatten_quotes, payload_columns
 from ratemill.operators.quotes import BY_TIME_AND_FILE, latest_quotes
 from ratemill.sources.workspace import materialize
 
@@ -20,7 +20,7 @@ def rejected_quotes(raw: DataFrame) -> DataFrame:
     """
     reason, day, entry = F.col("reason"), F.col("day"), F.col("entry")
     days = F.col("payload")["value"]["quotes"]
-    file_text = F.to_json(F.struct(*(name for name in PAYLOAD_COLUMNS if name in raw.columns)))
+    file_text = F.to_json(F.struct(*payload_columns(raw)))
 
     def is_empty(members: Column) -> Column:
         return F.zeroifnull(F.size(members)) <= 0
@@ -111,6 +111,15 @@ def raw_file_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def folder_inventory(files: DataFrame) -> DataFrame:
+    """Per month folder of a raw zone, or ``other``: its files, how many are not JSON, and their size."""
+    return files.groupBy(F.coalesce(folder_month(F.col("source_file")), F.lit("other")).alias("folder_month")).agg(
+        F.count("*").alias("files"),
+        F.count_if(F.col("parsed").isNull()).alias("unparsed_files"),
+        F.sum(F.octet_length("raw_data")).alias("text_bytes"),
+    )
+
+
 def describe_compacted(winners: DataFrame) -> DataFrame:
     """Per base and month of a table of winning quotes: how many quotes, days, targets and files it stands for."""
     # The days of a month fit into the bits of one number, which saves one of three distinct aggregates.

@@ -14,7 +14,6 @@ from ratemill.functions.codes import DEFAULT_BASE, DEFAULT_TARGETS
 from ratemill.functions.dates import month_start
 from ratemill.functions.evaluation import once
 from ratemill.functions.rates import is_positive, rate_column
-from ratemill.operators.marts import by_target
 from ratemill.operators.quotes import DAY_KEY, PAIR_KEY, latest_quotes, quoted_against
 
 # A daily log move beyond this is taken for a provider glitch and left out of the models.
@@ -25,10 +24,21 @@ MAX_WEIGHT = 1e30
 
 
 def daily_series(staged: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
-    """The staging table as series: a day's ``rate`` is the mean of its finite positive values, if any."""
-    means = (F.avg(F.when(is_positive(F.col(name)), F.col(name))).alias(name) for name in map(rate_column, targets))
+    """The staging table as series: a day's ``rate`` is the mean of its finite positive values, if any.
+
+    A base's days are brought together while each is still one row for all targets. That one shuffle then serves
+    every later window and aggregate by series or by base.
+    """
+
+    def mean_of(code: str) -> Column:
+        rate = F.col(rate_column(code))
+        return F.struct(F.lit(code).alias("target_currency"), F.avg(F.when(is_positive(rate), rate)).alias("rate"))
+
     return (
-        by_target(staged.groupBy(*DAY_KEY).agg(*means), DAY_KEY, targets, rate_column, "rate")
+        staged.groupBy(*DAY_KEY)
+        .agg(F.array(*map(mean_of, targets)).alias("means"))
+        .repartition("base_currency")
+        .select(*DAY_KEY, F.inline("means"))
         .where(F.col("rate").isNotNull())
         .select(*PAIR_KEY, "end_date", "rate")
     )

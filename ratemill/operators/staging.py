@@ -1,7 +1,7 @@
 """The staging table, one row per base and day: how it is built from payloads and what a load may change."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +28,16 @@ def stage_rates(
     targets: Sequence[str] = DEFAULT_TARGETS,
     since: date | None = None,
     until: date | None = None,
+    accept_rates: bool = False,
 ) -> DataFrame:
     """Staging rows from raw payloads: flatten, clean, keep each quote's latest revision, and pivot.
 
     Revisions of the same time go to the greatest file name, then the greatest rate, so the result does not
     depend on the order of files. ``since`` and ``until`` are inclusive bounds on the rates' days.
     """
-    quotes = flatten_quotes(raw)
-    if since:
-        quotes = quotes.where(F.col("end_date") >= since)
-    if until:
-        quotes = quotes.where(F.col("end_date") <= until)
-    return pivot_rates(quotes, targets, BY_TIME_AND_FILE).withColumn("loaded_at", F.lit(run_clock(loaded_at)))
+    quotes = flatten_quotes(raw, since, until, accept_rates=accept_rates)
+    load_time = F.lit(run_clock(loaded_at)) if loaded_at else F.current_timestamp()
+    return pivot_rates(quotes, targets, BY_TIME_AND_FILE).withColumn("loaded_at", load_time)
 
 
 def high_water_mark(staged: DataFrame) -> DataFrame:
@@ -47,6 +45,17 @@ def high_water_mark(staged: DataFrame) -> DataFrame:
     return staged.agg(F.coalesce(F.max("end_date"), F.lit(EMPTY_TABLE_MARK)).alias("high_water_mark"))
 
 
+def incremental_cutoff(staged: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> date:
+    """The first day that an incremental load may change: the high-water mark less the lookback.
+
+    It is worked out at once, because only a known date lets the load pass over older payloads unparsed.
+    """
+    if lookback_days < 0:
+        raise ValueError(f"The lookback must not be negative, but is {lookback_days}")
+    (mark,) = high_water_mark(staged).first()
+    return mark - timedelta(days=lookback_days)
+
+
 def one_row_per_key(staged: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """The most recently loaded row of each base and day, with the number of ``removed_rows`` beside it.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_TARGETS
-from ratemill.functions.dates import months_touched
+from ratemill.functions.dates import month_start, months_touched, utc_date
 from ratemill.functions.rates import rate_column
+from ratemill.operators.payloads import extract_header, flatten_dates, flatten_pairs
 from ratemill.operators.quotes import DAY_KEY
+from ratemill.operators.retention import RAW_ZONE_LIFECYCLE, Lifecycle
 from ratemill.operators.staging import DEFAULT_LOOKBACK_DAYS, compare_with_stored, high_water_mark
 
 
@@ -89,3 +91,27 @@ def staging_reconciliation(
         )
         .where(F.col("finding").isNotNull())
     )
+
+
+def rebuild_horizon(raw: DataFrame, staged: DataFrame, rules: Lifecycle = RAW_ZONE_LIFECYCLE) -> DataFrame:
+    """Per base and month of the stored table: how long the raw files can still rebuild its days.
+
+    A day is lost to a full refresh once the last file that quotes it expires. ``unbacked_days`` are lost already,
+    and the others go between ``first_expiry`` and ``last_expiry``.
+    """
+    quotes = flatten_pairs(flatten_dates(extract_header(raw, carried=["landed_at"])))
+    backing = quotes.select(*DAY_KEY, F.date_add(utc_date(F.col("landed_at")), rules.expire_after).alias("expiry"))
+    return (
+        staged.select(*DAY_KEY, F.lit(True).alias("is_stored"))
+        .unionByName(backing, allowMissingColumns=True)
+        .groupBy(*DAY_KEY)
+        .agg(F.max("is_stored").alias("is_stored"), F.max("expiry").alias("expiry"))
+        .where("is_stored")
+        .groupBy("base_currency", month_start("end_date").alias("rate_month"))
+        .agg(
+            F.count("*").alias("stored_days"),
+            F.count_if(F.col("expiry").isNull()).alias("unbacked_days"),
+            F.min("expiry").alias("first_expiry"),
+            F.max("expiry").alias("last_expiry"),
+        )
+    )

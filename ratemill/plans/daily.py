@@ -35,6 +35,7 @@ def run_transform(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     summary_window_days: int = DAILY_SUMMARY_WINDOW_DAYS,
     full_refresh: bool = False,
+    trust_folders: bool = False,
 ) -> TransformRun:
     """Refresh the named raw table, merge it into staging, publish both marts and run the checks.
 
@@ -42,7 +43,7 @@ def run_transform(
     also fixes the marts' "today"; without one their windows move with the clock.
     """
     spark, started = staging.spark, run_clock(run_time)
-    incremental_load(refresh_raw(spark, raw_table), staging, started, lookback_days, full_refresh)
+    incremental_load(refresh_raw(spark, raw_table), staging, started, lookback_days, full_refresh, trust_folders)
     staging.publish(STAGING_MODEL)
     publish_views(spark, STAGING_MODEL, started.date() if run_time else None, summary_window_days, staging.targets)
     checks = run_checks(spark, report_location, started, staging.targets)

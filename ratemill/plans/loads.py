@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.payloads import filed_since
 from ratemill.operators.quotes import DAY_KEY
 from ratemill.operators.staging import DEFAULT_LOOKBACK_DAYS, classify_changes, one_row_per_key, stage_rates
 from ratemill.sources.staging_table import StagingTable
@@ -23,23 +24,30 @@ def incremental_load(
     run_time: datetime | None = None,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     full_refresh: bool = False,
+    trust_folders: bool = False,
 ) -> None:
     """Merge new days and recent corrections into the table; load in full if there is none yet, or on request."""
     if full_refresh or not staging.exists():
         full_load(raw, staging, run_time)
     else:
-        staging.commit(prepare_incremental_load(raw, staging, run_time, lookback_days))
+        staging.commit(prepare_incremental_load(raw, staging, run_time, lookback_days, trust_folders))
 
 
 def prepare_incremental_load(
-    raw: DataFrame, staging: StagingTable, run_time: datetime | None = None, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+    raw: DataFrame,
+    staging: StagingTable,
+    run_time: datetime | None = None,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    trust_folders: bool = False,
 ) -> Version:
     """All the work of an incremental load except its commit.
 
     Days from the table's high-water mark less the lookback are rebuilt from all payloads, old ones included, and
-    replace their stored rows whole. Earlier corrections need :func:`backfill_merge`.
+    replace their stored rows whole. Earlier corrections need :func:`backfill_merge`. Where every file is known to
+    stay within its folder's month, ``trust_folders`` spares reading the earlier folders.
     """
-    candidates = stage_rates(raw, run_time, staging.targets, since=staging.cutoff(lookback_days))
+    cutoff = staging.cutoff(lookback_days)
+    candidates = stage_rates(filed_since(raw, cutoff) if trust_folders else raw, run_time, staging.targets, cutoff)
     return staging.prepare_upsert(candidates, DAY_KEY)
 
 

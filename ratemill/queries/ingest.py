@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.operators import requests, responses
+from ratemill.operators import completeness, requests, responses
 from ratemill.operators.marts import SUMMARY_WINDOW_DAYS
 from ratemill.plans import ingest
 from ratemill.plans.daily import run_ingest_and_transform
@@ -50,6 +50,11 @@ def ingest_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.ingest_outcomes(normalized, _fetch(normalized, data_dir)).drop("reject_reason")
 
 
+def answer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and currencies that each landed answer lacks, though its request asked for them."""
+    return completeness.answer_completeness(_fetch(normalize_requests(spark, data_dir), data_dir))
+
+
 def ingest_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest into an empty raw zone, and list the files that it landed."""
     submitted = read_table(spark, data_dir, "ingest_requests")

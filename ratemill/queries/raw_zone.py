@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.paths import MONTH_FOLDER, folder_month
 from ratemill.operators import payloads, raw_audits, retention
 from ratemill.plans import archives
 from ratemill.plans.daily import RAW_TABLE
@@ -53,28 +52,16 @@ def raw_zone_refresh(spark: SparkSession, data_dir: str, first_listing: datetime
     The table is registered when the files that landed before ``first_listing`` are there, and refreshed once the
     rest have followed.
     """
-    zone = RawZone(spark, new_folder(spark, "raw"), stands_for="/")
-    folder = F.coalesce(F.regexp_substr("source_file", F.lit(MONTH_FOLDER)), F.lit("/other/"))
-    file_path = F.concat(folder, F.sha2("source_file", 256), F.lit(".json")).alias("file_path")
-    raw = _raw(spark, data_dir).where(F.col("raw_data") != "")
-    is_early, body = F.col("landed_at") < first_listing, F.col("raw_data").alias("body")
-    month = F.coalesce(folder_month(F.col("source_file")), F.lit("other")).alias("folder_month")
-
-    zone.land(raw.where(is_early).select(file_path, body))
+    zone, raw = RawZone(spark, new_folder(spark, "raw")), _raw(spark, data_dir)
+    is_early = F.col("landed_at") < first_listing
+
+    zone.restore(raw.where(is_early))
     zone.register(RAW_TABLE)
-    before = materialize(spark.table(RAW_TABLE).groupBy(month).agg(F.count("*").alias("files_before")), "listing")
-    zone.land(raw.where(~is_early).select(file_path, body))
-    after = (
-        refresh_raw(spark, RAW_TABLE)
-        .groupBy(month)
-        .agg(
-            F.count("*").alias("files_after"),
-            F.count_if(F.col("parsed").isNull()).alias("unparsed_files"),
-            F.sum(F.octet_length("raw_data")).alias("text_bytes"),
-        )
-    )
+    before = materialize(raw_audits.folder_inventory(spark.table(RAW_TABLE)).select("folder_month", "files"), "listing")
+    zone.restore(raw.where(~is_early))
+    after = raw_audits.folder_inventory(refresh_raw(spark, RAW_TABLE)).withColumnRenamed("files", "files_after")
     return after.join(before, "folder_month", "left").select(
-        "folder_month", F.zeroifnull("files_before").alias("files_before"), *after.columns[1:]
+        "folder_month", F.zeroifnull("files").alias("files_before"), "files_after", "unparsed_files", "text_bytes"
     )
 
 

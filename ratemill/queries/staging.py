@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.operators import staging_audits
-from ratemill.operators.staging import stage_rates
+from ratemill.operators.staging import classify_changes, incremental_cutoff, stage_rates
 from ratemill.plans import loads
 from ratemill.plans.daily import RAW_TABLE, run_transform
 from ratemill.queries.reporting_date import RUN_TIME
@@ -31,6 +31,19 @@ def staging_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read()
 
 
+def staging_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the next incremental load: the rows it would write, and whether each is new, changed or not."""
+    staged = _staged(spark, data_dir)
+    cutoff = incremental_cutoff(staged)
+    candidates = stage_rates(_raw(spark, data_dir), RUN_TIME, since=cutoff)
+    return classify_changes(candidates, staged.where(F.col("end_date") >= cutoff))
+
+
+def staging_with_rates_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows that also use payloads with their days under ``rates``, which ingest lands but loads ignore."""
+    return stage_rates(_raw(spark, data_dir), RUN_TIME, accept_rates=True)
+
+
 def staging_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the last three daily runs, each seeing the files that had landed by its time.
 
@@ -70,6 +83,11 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_audits.staging_reconciliation(stage_rates(_raw(spark, data_dir), RUN_TIME), _staged(spark, data_dir))
 
 
+def rebuild_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per base and month, until when the raw files can rebuild the stored days, and how many they no longer can."""
+    return staging_audits.rebuild_horizon(_raw(spark, data_dir), _staged(spark, data_dir))
+
+
 def base_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each base lags the high-water mark, and whether incremental runs will skip its missing days."""
     return staging_audits.base_freshness(_staged(spark, data_dir))

@@ -9,8 +9,7 @@ class SharedPath:
     """A path on storage that the whole cluster sees."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -27,8 +26,12 @@ class SharedPath:
         self._fs.mkdirs(self._path)
 
     def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -55,4 +58,5 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
+            self._fs.delete(draft, False)
             raise FileExistsError(self.uri)

@@ -22,6 +22,7 @@ from ratemill.sources.workspace import materialize, ship_package
 # How long a live provider is given to answer, and to recover before the next attempt.
 TIMEOUT_SECONDS = 30.0
 RETRY_PAUSE_SECONDS = 1.5
+MAX_CONCURRENT_CALLS = 8
 
 ANSWER_SCHEMA = "request_id bigint, chunk_start date, chunk_end date, currencies string, http_status int, body string"
 ANSWERS_PER_BATCH = 64
@@ -54,7 +55,7 @@ class LiveProvider:
     """
 
     transport: Transport
-    max_concurrent_calls: int = 8
+    max_concurrent_calls: int = MAX_CONCURRENT_CALLS
     pause_seconds: float = RETRY_PAUSE_SECONDS
 
     def answer(self, chunks: DataFrame, max_attempts: int) -> DataFrame:

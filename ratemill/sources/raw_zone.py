@@ -7,17 +7,24 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ratemill.functions.json_values import json_parse
-from ratemill.functions.paths import escape_path, unescape_path
+from ratemill.functions.paths import MONTH_FOLDER, escape_path, unescape_path
+from ratemill.settings import shuffle_partitions
 from ratemill.sources.files import SharedPath
 from ratemill.sources.workspace import materialize, ship_package
 
 # On these file systems an upload appears whole or not at all, and folders need not be made.
 OBJECT_STORES = ("s3", "gcs", "abfs")
 
+# Whole files are read as bytes, which costs a fifth of reading them as text. Spark would give each task only a few
+# dozen of these small files, so a scan is packed into this many tasks per core.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+SCAN_TASKS_PER_CORE = 4
+
 
 class RawZone:
     """A folder that stands for a path prefix: ``s3://bucket/raw/x.json`` lies at ``<folder>/bucket/raw/x.json``."""
@@ -44,29 +51,47 @@ class RawZone:
         )
         return materialize(written, "landed")
 
+    def restore(self, raw: DataFrame) -> DataFrame:
+        """Lay the texts of a raw table out as files again, for example after a bucket was lost.
+
+        Each keeps its year and month folder, and is named by a hash of its old path, so that buckets can be merged.
+        """
+        folder = F.coalesce(F.regexp_substr("source_file", F.lit(MONTH_FOLDER)), F.lit("/other/"))
+        name = F.concat(F.lit(f"{self.stands_for}restored"), folder, F.sha2("source_file", 256), F.lit(".json"))
+        return self.land(raw.where(F.col("raw_data") != "").select(name, "raw_data").toDF("file_path", "body"))
+
     def scan(self) -> DataFrame:
         """The raw table: each file's name, time and whole text, and its ``parsed`` JSON or null.
 
-        Files are listed now. Those that land later show after :func:`refresh_raw`.
+        Files are listed now; those that land later show after :func:`refresh_raw`. A filter on ``source_file`` or
+        ``landed_at`` is applied to the listing, so the other files are never opened.
         """
+        cores = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        return self._read(self.spark.read).coalesce(SCAN_TASKS_PER_CORE * cores)
+
+    def stream(self, files_per_batch: int = 100_000) -> DataFrame:
+        """The raw table as a stream of newly landed files. A file that is replaced later is not read again."""
+        return self._read(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+
+    def register(self, name: str) -> None:
+        """Name the raw table in the session's SQL."""
+        self.scan().createOrReplaceTempView(name)
+
+    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         self._root.make_folder()
-        files = self.spark.read.text(self.folder, wholetext=True, recursiveFileLookup=True)
+        files = reader.load(self.folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
         encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
         absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         root = unquote(urlsplit(self._root.uri).path).rstrip("/")
+        relative = unescape_path(F.substr(absolute, F.lit(len(root) + 2)))
+        text = F.col("content").cast("string")
         return files.select(
-            F.concat(F.lit(self.stands_for), unescape_path(F.substr(absolute, F.lit(len(root) + 2)))).alias(
-                "source_file"
-            ),
+            F.concat(F.lit(self.stands_for), relative).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("raw_data"),
-            json_parse(F.col("value")).alias("parsed"),
+            text.alias("raw_data"),
+            json_parse(text).alias("parsed"),
         )
 
-    def register(self, name: str) -> None:
-        """Name the raw table in the session's SQL."""
-        self.scan().createOrReplaceTempView(name)
-
 
 def refresh_raw(spark: SparkSession, table: str, complete: bool = False) -> DataFrame:
     """Make newly landed files and folders visible in a raw table or view, and return it.

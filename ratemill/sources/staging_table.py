@@ -1,13 +1,13 @@
 """The stored staging table."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_TARGETS
-from ratemill.operators.staging import high_water_mark, staging_schema
+from ratemill.operators.staging import incremental_cutoff, staging_schema
 from ratemill.sources.stored_table import DatedTable, Version
 
 
@@ -27,8 +27,7 @@ class StagingTable(DatedTable):
     def cutoff(self, lookback_days: int) -> date:
         """The first day that an incremental load may change. Only the newest period is read to find it."""
         newest_period = sorted(self.current().parts)[-1:]
-        (mark,) = high_water_mark(self.read(newest_period)).first()
-        return mark - timedelta(days=lookback_days)
+        return incremental_cutoff(self.read(newest_period), lookback_days)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows of a closed date range, read from the periods that can hold them."""

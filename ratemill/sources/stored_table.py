@@ -13,6 +13,7 @@ at a time: a change that was prepared from an outdated version is refused.
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ratemill.functions.dates import month_start, utc_date
+from ratemill.operators.merge import upsert
 from ratemill.sources.files import SharedPath
-from ratemill.sources.workspace import checkpoint
+from ratemill.sources.workspace import Intermediate
 
 PERIOD = "period"
 GRAINS = ("month", "day")
@@ -43,11 +45,14 @@ class StoredTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._last_seen: Version | None = None
 
     def current(self) -> Version:
         """The last committed version; number 0 if there is no table yet."""
-        commits = [name for name in self._path("_commits").names() if name.endswith(".json")]
-        return Version(**json.loads(self._path(f"_commits/{commits[-1]}").read())) if commits else Version()
+        if self._last_seen is None or self._commit_file(self._last_seen.number + 1).exists():
+            numbers = [int(name[:-5]) for name in self._path("_commits").names() if name.endswith(".json")]
+            self._last_seen = Version(**json.loads(self._commit_file(max(numbers)).read())) if numbers else Version()
+        return self._last_seen
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -64,7 +69,8 @@ class StoredTable:
 
     def commit(self, version: Version) -> None:
         """Make a prepared version the table. Raises ``FileExistsError`` if another writer got there first."""
-        self._path(f"_commits/{version.number:010d}.json").create(json.dumps(asdict(version)).encode())
+        self._commit_file(version.number).create(json.dumps(asdict(version)).encode())
+        self._last_seen = version
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for operators to expire once no job runs."""
@@ -78,6 +84,9 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/data")
         return reader.parquet(*(f"{self.location}/{folder}" for folder in folders)).select(*schema.names)
 
+    def _commit_file(self, number: int) -> SharedPath:
+        return self._path(f"_commits/{number:010d}.json")
+
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{relative}")
 
@@ -116,10 +125,8 @@ class DatedTable(StoredTable):
         self.commit(self.prepare_upsert(updates, keys))
 
     def prepare_upsert(self, updates: DataFrame, keys: Sequence[str]) -> Version:
-        def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(keys), "left_anti").unionByName(new)
-
-        return self.prepare_merge(updates, replace_keys, moving_keys=() if self.dated_by in keys else keys)
+        moving_keys = () if self.dated_by in keys else keys
+        return self.prepare_merge(updates, partial(upsert, keys=keys), moving_keys)
 
     def prepare_merge(
         self,
@@ -134,13 +141,14 @@ class DatedTable(StoredTable):
         base = self.current()
         if not base.parts:
             return self.prepare_rewrite(base, combine(self._scan(base, None, self.schema), updates), ())
-        updates = checkpoint(updates)
-        touched = updates.select(self.dated_by)
-        if moving_keys:
-            moved = self._scan(base, None, self.schema).join(updates, list(moving_keys), "left_semi")
-            touched = moved.select(self.dated_by).union(touched)
-        periods = self.periods_of(touched)
-        return self.prepare_rewrite(base, combine(self._scan(base, periods, self.schema), updates), periods)
+        with Intermediate("updates") as computed:
+            updates = computed.store(updates)
+            touched = updates.select(self.dated_by)
+            if moving_keys:
+                moved = self._scan(base, None, self.schema).join(updates, list(moving_keys), "left_semi")
+                touched = moved.select(self.dated_by).union(touched)
+            periods = self.periods_of(touched)
+            return self.prepare_rewrite(base, combine(self._scan(base, periods, self.schema), updates), periods)
 
     def prepare_rewrite(self, base: Version, rows: DataFrame, replaced: Collection[str]) -> Version:
         """Write the rows to take the place of the ``replaced`` periods of ``base``.

@@ -4,6 +4,7 @@ import io
 import tempfile
 import zipfile
 from pathlib import Path
+from typing import Self
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -36,43 +37,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ratemill/{label}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a reliable checkpoint in the shared folder."""
-    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into a Parquet table in the shared folder, and read them back.
+    """Compute the rows once, into a Parquet table in the shared folder that lasts as long as the application.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint it also gives the planner the true
     size, so Spark broadcasts the result exactly when it is under the session's broadcast threshold.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    return Intermediate(label).store(rows)
 
 
-class Iteration:
-    """The state of an iterative job, materialized after every step. Only the last state takes up space."""
+class Intermediate:
+    """A materialized result that is needed only until the next one, or until the end of a ``with`` block.
+
+    It keeps iterative and streaming jobs from filling the shared folder, and removes only folders of its own.
+    """
 
     def __init__(self, label: str):
         self._label = label
-        self._own_folder: str | None = None
-
-    def step(self, state: DataFrame) -> DataFrame:
-        """Store the next state, then remove the folder that this object made for the one before."""
-        spark = state.sparkSession
-        outdated, self._own_folder = self._own_folder, new_folder(spark, self._label)
-        stored = _write_and_read(state, self._own_folder)
-        if outdated:
-            SharedPath(spark, outdated).remove()
-        return stored
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        self._own_folder: SharedPath | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, which may be derived from those stored before, and read them back."""
+        spark, folder = rows.sparkSession, new_folder(rows.sparkSession, self._label)
+        rows.write.parquet(folder)
+        self._release()
+        self._own_folder = SharedPath(spark, folder)
+        self._own_folder.remove_at_exit()
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release()
+
+    def _release(self) -> None:
+        if self._own_folder:
+            self._own_folder.remove()
+            self._own_folder = None
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -9,7 +9,7 @@ from ratemill.operators.job_runs import POLL_KEY, decide_runs
 from ratemill.operators.notifications import ALERT, DOWNSTREAM, NO_ROUTE, UNKNOWN_JOB, handle_notifications
 from ratemill.operators.responses import CALL_KEY
 from ratemill.sources.stored_table import DatedTable, Version
-from ratemill.sources.workspace import checkpoint
+from ratemill.sources.workspace import Intermediate
 from ratemill.streaming.job import StreamJob, apply_once, batch_job, checkpoint_of, upsert_job
 
 INCIDENT_GAP = timedelta(minutes=30)
@@ -71,10 +71,11 @@ def alert_incidents(events: DataFrame, location: str, gap: timedelta = INCIDENT_
     table = DatedTable(events.sparkSession, location, alerts.schema, "last_alert_at")
 
     def absorb(batch: DataFrame) -> Version:
-        base, batch = table.current(), checkpoint(batch)
-        reached = table.periods_of(batch.select((F.col("first_alert_at") - gap).alias("last_alert_at")))
-        periods = [period for period in base.parts if reached and period >= min(reached)]
-        return table.prepare_rewrite(base, merge_incidents(table.read(periods).unionByName(batch), gap), periods)
+        with Intermediate("alerts") as computed:
+            base, batch = table.current(), computed.store(batch)
+            reached = table.periods_of(batch.select((F.col("first_alert_at") - gap).alias("last_alert_at")))
+            periods = [period for period in base.parts if reached and period >= min(reached)]
+            return table.prepare_rewrite(base, merge_incidents(table.read(periods).unionByName(batch), gap), periods)
 
     return batch_job(alerts, "append", apply_once(table, absorb), location, table.read)
 

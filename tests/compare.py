@@ -27,6 +27,7 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
+    actual, expected = _in_utc(actual), _in_utc(expected)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
@@ -34,6 +35,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
 
 
+def _in_utc(table: pa.Table) -> pa.Table:
+    instant = pa.timestamp("us", "UTC")
+    types = [instant if pa.types.is_timestamp(kind) and kind.tz else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
     ordered = table.sort_by([(column.name, "ascending") for column in exact_first])
