@@ -6,7 +6,7 @@ real devaluation moves every pair of a currency at once; a misplaced decimal poi
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import is_positive
@@ -17,26 +17,31 @@ from ratemill.sources.workspace import materialize
 
 # A pair's level is the median of this many earlier days, and of no fewer than the second number.
 LEVEL_DAYS, MIN_LEVEL_DAYS = 5, 3
-# The median drift of a currency's pairs counts only if there are enough of them to outvote one glitch.
+# The median move of a currency's pairs counts only if there are enough of them to outvote one glitch.
 MIN_RELATED_PAIRS = 3
-# Pairs with little history are pulled towards this spread, as if it had been seen on so many days.
+# Pairs with little history are pulled towards this daily spread, as if it had been seen on so many days.
 PRIOR_SPREAD, PRIOR_DAYS = 0.01, 10
+PRIOR_SQUARES = PRIOR_DAYS * PRIOR_SPREAD**2
+# What is assumed of a pair that has no plausible day to learn from.
+PRIOR_BEHAVIOUR = {
+    "follows_base": 1.0,
+    "follows_target": 0.0,
+    "base_leverage": 1 / PRIOR_SQUARES,
+    "target_leverage": 1 / PRIOR_SQUARES,
+    "spread": PRIOR_SPREAD,
+}
 
 
 def score_quotes(quotes: DataFrame, arriving_from: datetime, threshold: float = 6.0) -> DataFrame:
-    """Learn from the quotes received before an instant, and judge every dated quote received since.
+    """Learn from the quotes received before an instant, and score every dated quote received since.
 
     ``anomaly_score`` is the distance from ``expected_rate`` in units of the pair's learned spread. The
     ``verdict`` is ``invalid_rate`` (not a positive number), ``no_history``, ``glitch`` or ``normal``.
     """
     dated = between_codes(quotes).where(F.col("end_date").isNotNull())
-    days = materialize(daily_drifts(dated), "drifts")
+    days = materialize(with_related_moves(first_deliveries(dated)), "moves")
     behaviour = fit_pair_behaviour(days.where(F.col("first_received_at") < arriving_from))
-    expectations = days.join(behaviour, PAIR_KEY, "left").select(
-        *QUOTE_KEY,
-        F.exp(F.col("level") + _explained_drift()).alias("expected_rate"),
-        F.coalesce("spread", F.lit(PRIOR_SPREAD)).alias("spread"),
-    )
+    expectations = _expectations(days.join(behaviour, PAIR_KEY, "left").fillna(PRIOR_BEHAVIOUR))
     rate, score = F.col("rate"), F.col("anomaly_score")
     verdict = (
         F.when(rate.isNull() | ~is_positive(rate), "invalid_rate")
@@ -52,55 +57,76 @@ def score_quotes(quotes: DataFrame, arriving_from: datetime, threshold: float =
     )
 
 
-def daily_drifts(quotes: DataFrame) -> DataFrame:
-    """Per pair and day, in logarithms: its ``level`` before that day, and three drifts away from it.
-
-    They are the pair's own ``drift`` and the median drifts of the pairs that share its base and its target. A
-    day's first delivery stands for it, so later corrections give the model no hindsight.
-    """
+def first_deliveries(quotes: DataFrame) -> DataFrame:
+    """Per pair and day, the ``log_rate`` that arrived first and its ``move``. Corrections would be hindsight."""
     first = F.min(F.struct("received_at", "rate"))
-    earlier = F.col("earlier")
-    drifts = (
+    return (
         quotes.where(is_positive(F.col("rate")))
         .groupBy(*QUOTE_KEY)
         .agg(first["received_at"].alias("first_received_at"), F.log(first["rate"]).alias("log_rate"))
-        .withColumn("earlier", F.collect_list("log_rate").over(by_date().rowsBetween(-LEVEL_DAYS, -1)))
-        .withColumn(
-            "level",
-            F.when(F.size(earlier) >= MIN_LEVEL_DAYS, F.get(F.sort_array(earlier), (F.size(earlier) / 2).cast("int"))),
-        )
-        .select(*QUOTE_KEY, "first_received_at", "level", (F.col("log_rate") - F.col("level")).alias("drift"))
+        .withColumn("move", F.col("log_rate") - F.lag("log_rate").over(by_date()))
     )
-    related = drifts = materialize(drifts, "drifts")
+
+
+def with_related_moves(days: DataFrame) -> DataFrame:
+    """Add ``base_move`` and ``target_move``: the day's median move of the pairs with the same base or target."""
+    related = days = materialize(days, "days")
+    median = F.when(F.count("move") >= MIN_RELATED_PAIRS, F.percentile_approx("move", 0.5, 1000)).otherwise(0.0)
     for side in ("base", "target"):
         keys = [f"{side}_currency", "end_date"]
-        median = F.when(F.count("drift") >= MIN_RELATED_PAIRS, F.percentile_approx("drift", 0.5, 1000)).otherwise(0.0)
-        related = join_splittable(related, drifts.groupBy(*keys).agg(median.alias(f"{side}_drift")), keys)
+        related = join_splittable(related, days.groupBy(*keys).agg(median.alias(f"{side}_move")), keys)
     return related
 
 
 def fit_pair_behaviour(days: DataFrame) -> DataFrame:
-    """Per pair: how closely it follows its base's and its target's drift, and the ``spread`` of what is left.
+    """Per pair: how closely it follows its base's and its target's moves, and the ``spread`` of what is left.
 
-    It is a ridge regression on the plausible days, which starts from a pair that simply follows its base.
+    It is a ridge regression on the plausible days, which starts from a pair that simply follows its base. A
+    ``leverage`` is the variance of a coefficient, in units of the squared spread.
     """
-    u, v, y = F.col("base_drift"), F.col("target_drift"), F.col("drift") - F.col("base_drift")
-    prior = PRIOR_DAYS * PRIOR_SPREAD**2
-    uu, uv, vv, uy, vy = F.sum(u * u) + prior, F.sum(u * v), F.sum(v * v) + prior, F.sum(u * y), F.sum(v * y)
-    on_base, on_target = (uy * vv - vy * uv) / (uu * vv - uv * uv), (vy * uu - uy * uv) / (uu * vv - uv * uv)
+    u, v, y = F.col("base_move"), F.col("target_move"), F.col("move") - F.col("base_move")
+    uu, uv, vv = F.sum(u * u) + PRIOR_SQUARES, F.sum(u * v), F.sum(v * v) + PRIOR_SQUARES
+    uy, vy, determinant = F.sum(u * y), F.sum(v * y), uu * vv - uv * uv
+    on_base, on_target = (uy * vv - vy * uv) / determinant, (vy * uu - uy * uv) / determinant
     unexplained = F.sum(y * y) - on_base * uy - on_target * vy
     return (
-        days.where(F.greatest(F.abs(u), F.abs(v), F.abs("drift")) <= MAX_PLAUSIBLE_MOVE)
-        .where(y.isNotNull())
+        days.where(y.isNotNull() & (F.greatest(F.abs(u), F.abs(v), F.abs("move")) <= MAX_PLAUSIBLE_MOVE))
         .groupBy(*PAIR_KEY)
         .agg(
             (1 + on_base).alias("follows_base"),
             on_target.alias("follows_target"),
-            F.sqrt((unexplained + prior) / (F.count("*") + PRIOR_DAYS)).alias("spread"),
+            (vv / determinant).alias("base_leverage"),
+            (uu / determinant).alias("target_leverage"),
+            F.sqrt((unexplained + PRIOR_SQUARES) / (F.count("*") + PRIOR_DAYS)).alias("spread"),
         )
     )
 
 
-def _explained_drift() -> Column:
-    from_base = F.coalesce("follows_base", F.lit(1.0)) * F.col("base_drift")
-    return from_base + F.zeroifnull("follows_target") * F.col("target_drift")
+def _expectations(days: DataFrame) -> DataFrame:
+    """Each day's ``expected_rate`` and ``spread``.
+
+    The moves that related pairs explain are taken out before the level is measured, so a devaluation leaves the
+    level as it was. The spread widens with the level's age, and when related pairs move further than ever before.
+    """
+    base_move, target_move, earlier = F.col("base_move"), F.col("target_move"), F.col("earlier")
+    explained = F.col("follows_base") * base_move + F.col("follows_target") * target_move
+    novelty = F.col("base_leverage") * base_move**2 + F.col("target_leverage") * target_move**2
+    unexplained = F.collect_list(F.col("log_rate") - F.col("explained")).over(by_date().rowsBetween(-LEVEL_DAYS, -1))
+    level = F.get(F.sort_array(earlier), (F.size(earlier) / 2).cast("int"))
+    return (
+        days.select(
+            *QUOTE_KEY,
+            "log_rate",
+            "spread",
+            F.sum(explained).over(by_date().rowsBetween(Window.unboundedPreceding, 0)).alias("explained"),
+            F.sum(novelty).over(by_date().rowsBetween(-LEVEL_DAYS, 0)).alias("novelty"),
+            F.datediff("end_date", F.lag("end_date", MIN_LEVEL_DAYS).over(by_date())).alias("level_age"),
+        )
+        .withColumn("earlier", unexplained)
+        .where(F.size(earlier) >= MIN_LEVEL_DAYS)
+        .select(
+            *QUOTE_KEY,
+            F.exp(level + F.col("explained")).alias("expected_rate"),
+            (F.col("spread") * F.sqrt(F.col("level_age") + F.col("novelty"))).alias("spread"),
+        )
+    )
