@@ -55,7 +55,8 @@ def similar_currencies(
     else:
         cells = min(math.isqrt(bases), MAX_CELLS)
         centres = search.unit_vectors(profiles.orderBy("draw").limit(cells).toArrow())
-        sample = materialize(search.place(profiles.orderBy(F.desc("draw")).limit(CALIBRATION_BASES), centres, cells), "sample")
+        sampled = profiles.orderBy(F.desc("draw")).limit(CALIBRATION_BASES)
+        sample = materialize(search.place(sampled, centres, cells), "sample")
         exact = search.candidates(sample, materialize(search.place(profiles, centres, 1), "cells"))
         probes = _cells_needed(exact, neighbours, tolerance)
         placed = materialize(search.place(profiles, centres, probes), "cells")
@@ -85,7 +86,8 @@ class _Search:
                 order = np.argsort(noise - self.unit_vectors(batch) @ centres.T, axis=1)[:, :probes]
                 yield batch.append_column("cells", pa.array(list(order), pa.list_(pa.int32())))
 
-        return profiles.mapInArrow(nearest, StructType([*profiles.schema, StructField("cells", ArrayType(IntegerType()))]))
+        schema = StructType([*profiles.schema, StructField("cells", ArrayType(IntegerType()))])
+        return profiles.mapInArrow(nearest, schema)
 
     def candidates(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
         """Each seeker's best few in every tile of the cells that it searches; ``probe`` is the cell's place."""

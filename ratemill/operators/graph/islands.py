@@ -19,9 +19,8 @@ def currency_islands(links: DataFrame, anchor: str = DEFAULT_BASE) -> DataFrame:
     """Each currency's island in each month: its smallest code, its size and whether ``anchor`` is on it."""
     monthly = links.select(month_start("end_date").alias("rate_month"), *PAIR_KEY).distinct()
     columns = "currency_code string, island_code string, island_size bigint, has_anchor boolean"
-    islands = solve_each_period(
-        monthly, "rate_month", columns, partial(_islands_in_task, anchor), partial(islands_with_joins, "rate_month", anchor)
-    )
+    in_task, with_joins = partial(_islands_in_task, anchor), partial(islands_with_joins, "rate_month", anchor)
+    islands = solve_each_period(monthly, "rate_month", columns, in_task, with_joins)
     return islands.withColumnRenamed("has_anchor", f"reaches_{anchor.lower()}")
 
 
@@ -68,7 +67,7 @@ def islands_with_joins(period: str, anchor: str, links: DataFrame) -> DataFrame:
     passes = Intermediate("stars")
     edges = links.select(period, F.greatest(*PAIR_KEY).alias("child"), F.least(*PAIR_KEY).alias("parent"))
     while not are_stars(edges):
-        jumped = with_lowest_parent_of("parent", edges).select(period, child, F.coalesce(lowest, parent).alias("parent"))
+        jumped = with_lowest_parent_of("parent", edges).withColumn("parent", F.coalesce(lowest, parent)).drop("lowest")
         gathered = with_lowest_parent_of("child", jumped).select(
             period, F.when(parent == lowest, child).otherwise(parent).alias("child"), lowest.alias("parent")
         )

@@ -49,7 +49,8 @@ def _values_in_task(anchor: str, graph: Graph) -> pa.Table:
         step, last_error = error / (direction @ effect), error
         log_value += step * direction
         residual -= step * effect
-    return pa.table({"currency_code": graph.codes, "value": np.exp(log_value), "quote_count": degree}).filter(is_connected)
+    values = pa.table({"currency_code": graph.codes, "value": np.exp(log_value), "quote_count": degree})
+    return values.filter(is_connected)
 
 
 def _values_with_joins(anchor: str, links: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def _values_with_joins(anchor: str, links: DataFrame) -> DataFrame:
 
     is_unknown = (F.col("currency_code") != anchor).cast("double")
     state = sides.groupBy(*NODE).agg(F.count("*").alias("degree"), (F.sum("log_rate") * is_unknown).alias("residual"))
-    state = state.withColumns(dict.fromkeys(("log_value", "direction", "effect", "last_error", "last_step"), F.lit(0.0)))
+    starting_at_zero = ("log_value", "direction", "effect", "last_error", "last_step")
+    state = state.withColumns(dict.fromkeys(starting_at_zero, F.lit(0.0)))
     correction, error = F.col("residual") / F.col("degree"), F.col("error")
     steps = Intermediate("valuations")
     while True:

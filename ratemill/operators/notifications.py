@@ -66,12 +66,13 @@ def unwrap_events(events: DataFrame) -> DataFrame:
     event = F.col("event")
     is_enveloped = F.try_variant_get(event, "$.Records[0].EventSource", "string") == ENVELOPE_SOURCE
     content = F.try_variant_get(event, "$.Records[0].Sns.Message", "variant")
+    delivery = F.when(event.isNull(), "unreadable").when(is_enveloped, "enveloped").otherwise("direct")
     text = F.col("text")
     enclosed = F.coalesce(json_parse(text), F.to_variant_object(F.struct(text.alias("raw_message"))))
     return (
         events.withColumn("event", once(json_parse(F.col("event_json"))))
         .withColumn("text", F.when(json_kind(content) == "string", json_text(content)).otherwise("{}"))
-        .withColumn("delivery", F.when(event.isNull(), "unreadable").when(is_enveloped, "enveloped").otherwise("direct"))
+        .withColumn("delivery", delivery)
         .withColumn("message", once(F.when(is_enveloped, enclosed).otherwise(event)))
         .drop("event_json", "event", "text")
     )

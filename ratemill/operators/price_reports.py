@@ -20,7 +20,7 @@ def converted_price_rollup(converted: DataFrame) -> DataFrame:
         F.count("*").alias("prices"), F.count("amount_eur").alias("converted"), F.sum("amount_eur").alias("total_eur")
     )
     # A cube of no rows is empty, so a zero is added to give the grand total its row even without prices.
-    zero = converted.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("prices"), F.lit(0).alias("converted"))
+    zero = converted.sparkSession.sql("SELECT 0L AS prices, 0L AS converted")
     return (
         finest.unionByName(zero, allowMissingColumns=True)
         .cube("price_month", "currency_code")
@@ -45,7 +45,11 @@ def constant_currency_totals(converted: DataFrame, rates: DataFrame) -> DataFram
         converted.where((F.col("amount") > 0) & (F.col("from_rate") > 0))
         .dropna(subset=["amount_usd", "amount_date"])
         .groupBy("currency_code", month_start("amount_date").alias("price_month"))
-        .agg(F.count("*").alias("prices"), F.sum("amount").alias("local_total"), F.sum("amount_usd").alias("actual_usd"))
+        .agg(
+            F.count("*").alias("prices"),
+            F.sum("amount").alias("local_total"),
+            F.sum("amount_usd").alias("actual_usd"),
+        )
     )
     prior_rates = (
         rates.where(F.col("rate") > 0)

@@ -36,7 +36,8 @@ def quality_report(models: Mapping[str, DataFrame], checks: Mapping[str, Sequenc
 
     def count_nulls(model: str, columns: Sequence[str]) -> DataFrame:
         counts = models[model].agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in columns))
-        return counts.unpivot([], list(columns), "column_name", "failures").select(F.lit(model).alias("model_name"), "*")
+        named = counts.withColumn("model_name", F.lit(model))
+        return named.unpivot("model_name", list(columns), "column_name", "failures")
 
     report = reduce(DataFrame.unionByName, (count_nulls(model, columns) for model, columns in checks.items()))
     return report.withColumn("passed", F.col("failures") == 0)

@@ -18,7 +18,7 @@ def rejected_quotes(raw: DataFrame) -> DataFrame:
     An item is listed at the highest level that applies: ``no_payload`` or ``no_quotes`` for a file, ``bad_date``
     or ``bad_day`` for a day, ``bad_rate`` for an entry. It takes one pass, in which a rejected item is not opened.
     """
-    reason, day, entry = F.col("reason"), F.col("day"), F.col("entry")
+    reason, day, entries, entry = F.col("reason"), F.col("day"), F.col("entries"), F.col("entry")
     days = F.col("payload")["value"]["quotes"]
     file_text = F.to_json(F.struct(*payload_columns(raw)))
 
@@ -29,7 +29,7 @@ def rejected_quotes(raw: DataFrame) -> DataFrame:
         return F.explode_outer(F.when(reason.isNull(), members))
 
     file_reason = F.when(F.col("payload").isNull(), "no_payload").when(is_empty(days), "no_quotes")
-    day_reason = F.when(parse_rate_date(F.col("day_key")).isNull(), "bad_date").when(is_empty(F.col("entries")), "bad_day")
+    day_reason = F.when(parse_rate_date(F.col("day_key")).isNull(), "bad_date").when(is_empty(entries), "bad_day")
     entry_reason = F.when(is_finite(parse_rate(json_text(entry))), None).otherwise("bad_rate")
     return (
         choose_payload(raw, "struct<quotes: map<string,variant>>")
@@ -39,7 +39,7 @@ def rejected_quotes(raw: DataFrame) -> DataFrame:
         .withColumn("entries", F.try_variant_get(day, "$", "map<string,variant>"))
         .withColumn("reason", F.coalesce(reason, day_reason))
         .withColumn("raw_text", F.coalesce("raw_text", F.when(reason.isNotNull(), F.to_json(day))))
-        .select("source_file", "day_key", "reason", "raw_text", opened(F.col("entries")).alias("quote_key", "entry"))
+        .select("source_file", "day_key", "reason", "raw_text", opened(entries).alias("quote_key", "entry"))
         .withColumn("reason", F.coalesce(reason, entry_reason))
         .where(reason.isNotNull())
         .withColumn("raw_text", F.coalesce("raw_text", F.to_json(entry)))

@@ -80,7 +80,7 @@ def filled_daily_rates(series: DataFrame) -> DataFrame:
 def moving_rate_statistics(series: DataFrame, days: int = 30) -> DataFrame:
     """Each day's change, and the mean, range and volatility over that day and the ``days`` calendar days before."""
     window = _calendar_days(-days, 0)
-    volatility = F.stddev_samp("move").over(window)
+    volatility = F.col("volatility")
     return (
         with_day_ratio(series)
         .withColumn("move", F.log("day_ratio"))
@@ -93,10 +93,10 @@ def moving_rate_statistics(series: DataFrame, days: int = 30) -> DataFrame:
             F.avg("rate").over(window).alias(f"mean_{days}d"),
             F.min("rate").over(window).alias(f"min_{days}d"),
             F.max("rate").over(window).alias(f"max_{days}d"),
-            volatility.alias("volatility"),
+            F.stddev_samp("move").over(window).alias("volatility"),
         )
-        .withColumn("volatility", F.when(F.col("volatility") < NEGLIGIBLE_VOLATILITY, 0.0).otherwise(F.col("volatility")))
-        .withColumnRenamed("volatility", f"volatility_{days}d")
+        .withColumn(f"volatility_{days}d", F.when(volatility < NEGLIGIBLE_VOLATILITY, 0.0).otherwise(volatility))
+        .drop("volatility")
     )
 
 
@@ -151,7 +151,8 @@ def monthly_rate_bars(series: DataFrame) -> DataFrame:
 
 def top_movers(series: DataFrame, top: int = 5) -> DataFrame:
     """Per target and day, the bases that moved most, up or down. Each task keeps its own top before the shuffle."""
-    by_move = Window.partitionBy("target_currency", "end_date").orderBy(F.abs(F.log("day_ratio")).desc(), "base_currency")
+    move = F.abs(F.log("day_ratio"))
+    by_move = Window.partitionBy("target_currency", "end_date").orderBy(move.desc(), "base_currency")
     return (
         with_day_ratio(series)
         .where(F.col("day_ratio").isNotNull())

@@ -72,7 +72,8 @@ def quote_coverage(sketches: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("quote_count").alias("quote_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("pairs", "pair_days")),
+            F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("distinct_pairs"),
+            F.hll_sketch_estimate(F.hll_union_agg("pair_days")).alias("distinct_pair_days"),
         )
     )
 

@@ -117,7 +117,8 @@ class OrderedGroups:
             name: spec.combine(spec.over(spec.value, inside_slice), F.col("_carried")[name])
             for name, spec in columns.items()
         }
-        return sliced.join(F.broadcast(carried), ["_hot_group", "_slice"], "left").withColumns(combined).drop("_carried")
+        with_carried = sliced.join(F.broadcast(carried), ["_hot_group", "_slice"], "left")
+        return with_carried.withColumns(combined).drop("_carried")
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search of its group's cuts; 0 in a group without cuts."""
@@ -201,7 +202,10 @@ def tile_sides(rows: DataFrame, columns: DataFrame, key: str, member: str) -> tu
     def place(entries: DataFrame, tile_row: Column, tile_column: Column) -> DataFrame:
         return entries.join(shapes, key).select(*entries.columns, tile_row.alias(TILE[0]), tile_column.alias(TILE[1]))
 
-    return place(rows, own("tiles_down"), every("tiles_across")), place(columns, every("tiles_down"), own("tiles_across"))
+    return (
+        place(rows, own("tiles_down"), every("tiles_across")),
+        place(columns, every("tiles_down"), own("tiles_across")),
+    )
 
 
 def matrix_cells(rows: DataFrame, key: str, member: str) -> DataFrame:

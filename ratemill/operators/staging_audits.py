@@ -78,7 +78,9 @@ def staging_reconciliation(
     """
     is_rebuilt = F.col("loaded_at").isNotNull()
     finding = (
-        F.when(~is_rebuilt, "not_in_raw").when(F.col("stored_rows") == 0, "not_stored").when(~F.col("agrees"), "differs")
+        F.when(~is_rebuilt, "not_in_raw")
+        .when(F.col("stored_rows") == 0, "not_stored")
+        .when(~F.col("agrees"), "differs")
     )
     cutoff = F.date_sub(high_water_mark(staged).scalar(), lookback_days)
     return (

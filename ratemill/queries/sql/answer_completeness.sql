@@ -11,6 +11,6 @@ SELECT request_id, chunk_start, chunk_end, base_currency,
        CAST(chunk_end - chunk_start + 1 - in_chunk AS INTEGER) AS missing_days,
        CAST(quoted - in_chunk AS INTEGER) AS stray_days,
        coalesce(array_to_string(list_sort(list_distinct(
-           [code FOR code IN split(currencies, ',') IF code NOT IN ('', base_currency) AND code NOT IN codes])), ','), '')
-           AS missing_currencies
+           [code FOR code IN split(currencies, ',') IF code NOT IN ('', base_currency) AND code NOT IN codes]
+       )), ','), '') AS missing_currencies
 FROM delivered

@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT DISTINCT event_id, published_at, CASE WHEN json_valid(event_json) THEN event_json END AS event FROM job_events
+    SELECT DISTINCT event_id, published_at, CASE WHEN json_valid(event_json) THEN event_json END AS event
+    FROM job_events
 ), opened AS (
     SELECT *, CASE WHEN json_type(event, '$.Records[0].Sns.Message') = 'VARCHAR'
                    THEN event ->> '$.Records[0].Sns.Message' ELSE '{}' END AS text

@@ -6,7 +6,8 @@ WITH known AS (
     WHERE seen.received_at <= now.received_at GROUP BY ALL
 ), changes AS (
     FROM known
-    QUALIFY rate IS DISTINCT FROM lag(rate) OVER (PARTITION BY base_currency, end_date, target_currency ORDER BY valid_from)
+    QUALIFY rate IS DISTINCT FROM
+            lag(rate) OVER (PARTITION BY base_currency, end_date, target_currency ORDER BY valid_from)
 )
 SELECT base_currency, end_date, target_currency, CAST(row_number() OVER history AS INTEGER) AS version_no, rate,
        valid_from, lead(valid_from) OVER history AS valid_to

@@ -5,5 +5,6 @@ WITH compared AS (
     FROM object_versions
 )
 SELECT bucket_name, action, count(*) AS versions, count(DISTINCT object_key) AS objects,
-       CAST(sum(size_bytes) AS BIGINT) AS total_bytes, CAST(sum(if(is_rewrite, size_bytes, 0)) AS BIGINT) AS rewrite_bytes
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+       CAST(sum(if(is_rewrite, size_bytes, 0)) AS BIGINT) AS rewrite_bytes
 FROM retention_report JOIN compared USING (version_id) GROUP BY ALL

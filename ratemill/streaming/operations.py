@@ -1,6 +1,7 @@
 """Follow job runs, their notifications and the provider's answers live."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def event_routing(events: DataFrame, location: str) -> StreamJob:
     """Write each event exactly once, to the folder ``route=downstream``, ``route=alert`` or ``route=none``."""
     spark, handled = events.sparkSession, handle_notifications(events)
     writer = handled.writeStream.format("parquet").partitionBy("route").option("path", location)
-    return StreamJob(spark, writer, checkpoint_of(location), lambda: spark.read.schema(handled.schema).parquet(location))
+    read = partial(spark.read.schema(handled.schema).parquet, location)
+    return StreamJob(spark, writer, checkpoint_of(location), read)
 
 
 def job_health(events: DataFrame, location: str, length: str = "1 hour", every: str = "15 minutes") -> StreamJob:

@@ -86,7 +86,8 @@ def _request(random: Random, request_id: int) -> tuple:
 
 def _payload(random: Random) -> str:
     base = _sometimes(random, random.choice(["USD", "CHF"]), CODES, 0.3)
-    odd_values = [None, True, "1.5", " 2e-1 ", "1,5", "NaN", "Infinity", "1e999", "1d", "0x1p1", "", [1], {"a": 1}, 0, -2]
+    odd_values = [None, True, "1.5", " 2e-1 ", "1,5", "NaN", "Infinity", "1e999", "1d", "0x1p1", ""]
+    odd_values += [[1], {"a": 1}, 0, -2]
 
     def entries() -> object:
         keys = [base + "EUR", base + "GBP", base + "INR", base.lower() + "eur", "GBP", base, base * 2, "JPY", "a.b[0]"]
@@ -95,9 +96,11 @@ def _payload(random: Random) -> str:
 
     odd_keys = ["2025-02-30", "2025-7-1", "2025-07-10 ", "2025-07-10\n", "2025-07-10T00:00:00", "", "2025-04-01"]
     days = {_sometimes(random, str(_day(random, random.choice([5, 45]))), odd_keys): entries() for _ in range(4)}
-    times = [None, 1752000000, "1752000000", 1752000000000, 1752000000000001, 1752000000000001999, "9999999999999999999"]
+    times = [None, 1752000000, "1752000000", 1752000000000, 1752000000000001, 1752000000000001999, "9" * 19]
     times += ["2025-07-08T18:40:00Z", "2025-07-09T00:10:00+05:30", "2025-07-08 18:40:00.5", "2025-07-08T18:40-0100"]
-    times += ["2025-07-09", "pending", -1, 1752000000.5, True, "12345678901234567890", "2025-13-01", "2025", "", {"a": 1}]
+    times += ["2025-07-09", "pending", -1, 1752000000.5, True, "12345678901234567890", "2025-13-01", "2025", ""]
+    times += [{"a": 1}]
+    errors = [{}, [], "", 0, 0.0, False, "0", "null", " ", {"code": 1}, [0], 0.5, True]
     fields = {
         random.choice(["source", "source", "base", "Source"]): base,
         "base": random.choice([None, base.lower()]),
@@ -105,7 +108,7 @@ def _payload(random: Random) -> str:
         "end_date": random.choice([None, "2025-07-10", 20250710]),
         "privacy": random.choice(['say "no"\n', False, [1, "a"]]),
         "success": _sometimes(random, True, [False, 0, "false", None]),
-        "error": _sometimes(random, None, [{}, [], "", 0, 0.0, False, "0", "null", " ", {"code": 1}, [0], 0.5, True], 0.3),
+        "error": _sometimes(random, None, errors, 0.3),
         _sometimes(random, "quotes", ["rates", "Quotes"]): _sometimes(random, days, [None, {}, [], [days], "x", 0, 1]),
     }
     kept = {key: value for key, value in fields.items() if random.random() < 0.92}
@@ -167,7 +170,8 @@ def _quotes(random: Random) -> list[tuple]:
 
 def _staged(random: Random) -> list[tuple]:
     def row(base: str, day: date) -> tuple:
-        rates = _sometimes(random, (_rate(random), _rate(random), _rate(random)), [(None,) * 3, (1.0, None, None)], 0.05)
+        usual = (_rate(random), _rate(random), _rate(random))
+        rates = _sometimes(random, usual, [(None, None, None), (1.0, None, None)], 0.05)
         return day - timedelta(days=1), day, base, *rates, NOON - timedelta(days=random.randrange(2))
 
     days = [LAST_DAY - timedelta(days=ago) for ago in (*range(3, 95), 170, 366, 367)]

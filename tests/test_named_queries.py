@@ -20,6 +20,8 @@ class Case(NamedTuple):
 
 
 STATED_IN_SQL = [name for name in named_queries() if has_sql(name)]
+NOT_ANSI = ("spark.sql.ansi.enabled", "false")
+FAR_FROM_UTC = ("spark.sql.session.timeZone", "Pacific/Chatham")
 
 # The queries that change their plan once a group outgrows a limit, under a limit that the awkward tables exceed.
 LARGE_GROUP_PLANS = {
@@ -50,16 +52,12 @@ def results(run_side_by_side, sample_dir, awkward_dir, empty_dir):
     return run_side_by_side(both_results)
 
 
-@pytest.mark.parametrize(
-    "case", [Case(name, "realistic", ("spark.sql.ansi.enabled", "false")) for name in STATED_IN_SQL], ids=str
-)
+@pytest.mark.parametrize("case", [Case(name, "realistic", NOT_ANSI) for name in STATED_IN_SQL], ids=str)
 def test_realistic_tables_also_outside_ansi_mode(results, case):
     assert_same_rows(*results[case].result())
 
 
-@pytest.mark.parametrize(
-    "case", [Case(name, "awkward", ("spark.sql.session.timeZone", "Pacific/Chatham")) for name in STATED_IN_SQL], ids=str
-)
+@pytest.mark.parametrize("case", [Case(name, "awkward", FAR_FROM_UTC) for name in STATED_IN_SQL], ids=str)
 def test_awkward_tables_also_far_from_utc(results, case):
     assert_same_rows(*results[case].result())
 
