@@ -131,7 +131,7 @@ def _parser() -> ArgumentParser:
     raw.add_argument("--raw", required=True, help="the raw zone's folder")
     staging.add_argument("--staging", required=True, help="the staging table's location")
     staging.add_argument("--targets", type=_codes, default=DEFAULT_TARGETS, help="its currencies, as in EUR,GBP,INR")
-    staging.add_argument("--grain", choices=GRAINS, default="month", help="how a new table is divided")
+    staging.add_argument("--grain", choices=GRAINS, help="how a new table is divided; by month by default")
     lookback.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="days open to corrections")
     window.add_argument("--window-days", type=int, default=DAILY_SUMMARY_WINDOW_DAYS, help="the summary's window")
     output.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")

@@ -16,6 +16,7 @@ RUNNING_STATE = "RUNNING"
 MAX_UNDECIDED_POLLS = 150
 
 POLL_KEY = ["run_id", "polled_at"]
+DECIDING_COLUMNS = [*POLL_KEY, "job_name", "run_state", "attempts"]
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -26,11 +27,13 @@ def poll_decision(max_undecided_polls: int = MAX_UNDECIDED_POLLS) -> Column:
     return F.when(state == SUCCEEDED, SUCCEEDED).when(state.isin(*FAILURE_STATES) | is_given_up, FAILED)
 
 
-def decide_runs(polls: DataFrame, max_undecided_polls: int = MAX_UNDECIDED_POLLS) -> DataFrame:
+def decide_runs(
+    polls: DataFrame, max_undecided_polls: int = MAX_UNDECIDED_POLLS, with_details: bool = True
+) -> DataFrame:
     """One row per run, with what its earliest deciding poll said; without one the run is PENDING.
 
     It is a single aggregate, so it works on streams, and late or repeated polls cannot change its answer. Only
-    ``poll_rows`` counts repeats.
+    ``poll_rows`` counts repeats. Without the details that a message needs, ``DECIDING_COLUMNS`` are enough.
     """
     decision = poll_decision(max_undecided_polls)
     deciding_time = F.when(decision.isNotNull(), F.col("polled_at"))
@@ -38,15 +41,18 @@ def decide_runs(polls: DataFrame, max_undecided_polls: int = MAX_UNDECIDED_POLLS
     def at_decision(value: Column | str) -> Column:
         return F.min_by(value, deciding_time)
 
-    return polls.groupBy("run_id").agg(
-        F.coalesce(at_decision("job_name"), F.max_by("job_name", "polled_at")).alias("job_name"),
-        F.coalesce(at_decision(decision), F.lit(PENDING)).alias("status"),
-        F.min(deciding_time).alias("decided_at"),
+    details = (
         at_decision("started_on").alias("start_time"),
         at_decision("completed_on").alias("end_time"),
         at_decision(F.when(decision == FAILED, F.col("error_message"))).alias("error_message"),
         at_decision("script_path").alias("script_path"),
         at_decision("metadata").alias("metadata"),
+    )
+    return polls.groupBy("run_id").agg(
+        F.coalesce(at_decision("job_name"), F.max_by("job_name", "polled_at")).alias("job_name"),
+        F.coalesce(at_decision(decision), F.lit(PENDING)).alias("status"),
+        F.min(deciding_time).alias("decided_at"),
+        *(details if with_details else ()),
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
         F.count("*").alias("poll_rows"),

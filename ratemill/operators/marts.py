@@ -1,7 +1,10 @@
-"""The trend and summary marts over the staging table, and the chart series drawn from them."""
+"""The trend and summary marts over the staging table, and the chart series drawn from them.
+
+Sorting costs a shuffle, so it is left to the published views, which order by ``TREND_KEY`` and ``SUMMARY_KEY``.
+"""
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.codes import DEFAULT_TARGETS
 from ratemill.functions.dates import is_within, today_or
 from ratemill.functions.rates import rate_column
+from ratemill.operators.staging import stage_rates
 
 # The trailing windows of the marts, in days. The daily run narrows the summary.
 TREND_WINDOW_DAYS = 90
@@ -50,9 +54,9 @@ def currency_trend(
     window_days: int = TREND_WINDOW_DAYS,
     targets: Sequence[str] = DEFAULT_TARGETS,
 ) -> DataFrame:
-    """Recent rates by day and base, in that order. A key that is stored more than once gives its mean."""
+    """Recent rates per day and base. A key that is stored more than once gives its mean."""
     recent = trailing_window(staged, window_days, today)
-    return recent.groupBy(*TREND_KEY).agg(*map(F.expr, trend_measures(targets))).orderBy(*TREND_KEY)
+    return recent.groupBy(*TREND_KEY).agg(*map(F.expr, trend_measures(targets)))
 
 
 def currency_summary(
@@ -61,9 +65,15 @@ def currency_summary(
     window_days: int = SUMMARY_WINDOW_DAYS,
     targets: Sequence[str] = DEFAULT_TARGETS,
 ) -> DataFrame:
-    """Per base, in order: the number of recent rows and the mean, lowest and highest rate of each target."""
+    """Per base: the number of recent rows and the mean, lowest and highest rate of each target."""
     recent = trailing_window(staged, window_days, today)
-    return recent.groupBy(*SUMMARY_KEY).agg(*map(F.expr, summary_measures(targets))).orderBy(*SUMMARY_KEY)
+    return recent.groupBy(*SUMMARY_KEY).agg(*map(F.expr, summary_measures(targets)))
+
+
+def summary_from_raw(raw: DataFrame, today: date, window_days: int = DAILY_SUMMARY_WINDOW_DAYS) -> DataFrame:
+    """The summary straight from raw payloads, in the order of its view. Only recent payloads are parsed."""
+    staged = stage_rates(raw, since=today - timedelta(days=window_days))
+    return currency_summary(staged, today, window_days).orderBy(*SUMMARY_KEY)
 
 
 def trend_series(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.evaluation import once
 from ratemill.functions.json_values import first_present, json_keys, json_kind, json_parse, json_text
+from ratemill.operators.copies import drop_copies
 from ratemill.operators.job_runs import FAILED, PENDING, SUCCEEDED
 
 DEFAULT_PROJECT = "fx-rates"
@@ -28,6 +29,9 @@ MESSAGE_FIELDS = {
 
 DOWNSTREAM, ALERT, NO_ROUTE = "downstream", "alert", "none"
 
+# The id alone tells events apart. With the time beside it, a watermark lets a stream forget old events.
+STREAM_EVENT_KEY = ["event_id", "published_at"]
+
 
 def run_messages(runs: DataFrame, project: str = DEFAULT_PROJECT, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """The JSON ``message`` of every decided run. Null fields are written out; only a failure has an error field."""
@@ -106,4 +110,5 @@ def handle_notifications(
     events: DataFrame, project: str = DEFAULT_PROJECT, environment: str = DEFAULT_ENVIRONMENT
 ) -> DataFrame:
     """Unwrap, normalise and route events. Delivery is at least once, so each ``event_id`` is kept only once."""
-    return route_events(normalize_events(unwrap_events(events), project, environment)).dropDuplicates(["event_id"])
+    routed = route_events(normalize_events(unwrap_events(events), project, environment))
+    return drop_copies(routed, STREAM_EVENT_KEY if events.isStreaming else ["event_id"])

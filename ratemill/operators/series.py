@@ -220,6 +220,7 @@ def frozen_rate_runs(series: DataFrame, min_days: int = 5) -> DataFrame:
     same_rate = Window.partitionBy(*PAIR_KEY, "rate").orderBy("end_date")
     return (
         series.where(F.col("base_currency") != F.col("target_currency"))
+        .repartition(*PAIR_KEY)
         .withColumn("run", F.unix_date("end_date") - F.row_number().over(same_rate))
         .groupBy(*PAIR_KEY, "rate", "run")
         .agg(

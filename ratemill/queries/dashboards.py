@@ -1,12 +1,11 @@
 """The marts, their checks and the data behind the dashboard's charts."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators import marts, quality
-from ratemill.operators.staging import stage_rates
 from ratemill.plans.checks import run_checks
 from ratemill.plans.views import dashboard_sql, publish_views
 from ratemill.queries.reporting_date import RUN_TIME, TODAY
@@ -38,8 +37,7 @@ def raw_to_summary(
     spark: SparkSession, data_dir: str, today: date = TODAY, window_days: int = marts.DAILY_SUMMARY_WINDOW_DAYS
 ) -> DataFrame:
     """Straight from raw JSON, storing nothing: the recent mean, lowest and highest rates of every base."""
-    raw = read_table(spark, data_dir, "raw_payloads")
-    return marts.currency_summary(stage_rates(raw, since=today - timedelta(days=window_days)), today, window_days)
+    return marts.summary_from_raw(read_table(spark, data_dir, "raw_payloads"), today, window_days)
 
 
 def currency_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size limits that choose between plans. They are read from the Spark session and never change a result."""
+"""Settings that choose between plans. They are read from the Spark session and never change a result."""
 
 from dataclasses import dataclass
 
@@ -29,3 +29,13 @@ TILE_ROWS = Limit("spark.ratemill.tileRows", 1_024)
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session is sized for, also while its executors have yet to start."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def table_grain(spark: SparkSession) -> str:
+    """Whether new dated tables are divided by ``month`` or, where a month is too much to rewrite, by ``day``."""
+    return spark.conf.get("spark.ratemill.tableGrain", "month")

@@ -1,6 +1,7 @@
 """The raw zone: one JSON file per payload, under year and month folders, read as one row per file."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -13,12 +14,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ratemill.functions.json_values import json_parse
 from ratemill.functions.paths import MONTH_FOLDER, escape_path, unescape_path
-from ratemill.settings import shuffle_partitions
+from ratemill.settings import parallelism
 from ratemill.sources.files import SharedPath
 from ratemill.sources.workspace import materialize, ship_package
 
 # On these file systems an upload appears whole or not at all, and folders need not be made.
 OBJECT_STORES = ("s3", "gcs", "abfs")
+# Writing a small file to remote storage is mostly waiting, so each task has several under way.
+UPLOADS_PER_TASK = 16
 
 # Whole files are read as bytes, which costs a fifth of reading them as text. Spark would give each task only a few
 # dozen of these small files, so a scan is packed into this many tasks per core.
@@ -66,8 +69,7 @@ class RawZone:
         Files are listed now; those that land later show after :func:`refresh_raw`. A filter on ``source_file`` or
         ``landed_at`` is applied to the listing, so the other files are never opened.
         """
-        cores = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
-        return self._read(self.spark.read).coalesce(SCAN_TASKS_PER_CORE * cores)
+        return self._read(self.spark.read).coalesce(SCAN_TASKS_PER_CORE * parallelism(self.spark))
 
     def stream(self, files_per_batch: int = 100_000) -> DataFrame:
         """The raw table as a stream of newly landed files. A file that is replaced later is not read again."""
@@ -107,11 +109,13 @@ def refresh_raw(spark: SparkSession, table: str, complete: bool = False) -> Data
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-    attempt = TaskContext.get().attemptNumber()
-    for batch in batches:
-        for relative, body in zip(batch["stored_as"].to_pylist(), batch["body"], strict=True):
-            _write_whole(store, f"{root}/{relative}", body.as_buffer(), attempt)
-        yield batch.drop_columns(["body", "stored_as"])
+    write = partial(_write_whole, store, attempt=TaskContext.get().attemptNumber())
+    with ThreadPoolExecutor(UPLOADS_PER_TASK) as pool:
+        each = map if store.type_name == "local" else pool.map
+        for batch in batches:
+            paths = [f"{root}/{relative}" for relative in batch["stored_as"].to_pylist()]
+            list(each(write, paths, (body.as_buffer() for body in batch["body"])))
+            yield batch.drop_columns(["body", "stored_as"])
 
 
 def _write_whole(store: FileSystem, path: str, content: pa.Buffer, attempt: int) -> None:

@@ -18,7 +18,7 @@ class StagingTable(DatedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, targets: Sequence[str] = DEFAULT_TARGETS, grain: str = "month"
+        self, spark: SparkSession, location: str, targets: Sequence[str] = DEFAULT_TARGETS, grain: str | None = None
     ):
         super().__init__(spark, location, staging_schema(targets), "end_date", grain)
         self.targets = tuple(targets)

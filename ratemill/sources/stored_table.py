@@ -22,6 +22,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ratemill.functions.dates import month_start, utc_date
 from ratemill.operators.merge import upsert
+from ratemill.settings import table_grain
 from ratemill.sources.files import SharedPath
 from ratemill.sources.workspace import Intermediate
 
@@ -99,17 +100,17 @@ class DatedTable(StoredTable):
     """A table whose parts are the months, or days, of one column. A change rewrites only those it touches.
 
     The ``prepare_*`` methods write the data and return a version, which takes effect with :meth:`commit`.
-    ``grain`` applies to a new table; an existing one keeps the grain that it was made with.
+    ``grain``, by default the session's, applies to a new table; an existing one keeps the one it was made with.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType | str, dated_by: str, grain: str = "month"
+        self, spark: SparkSession, location: str, schema: StructType | str, dated_by: str, grain: str | None = None
     ):
-        if grain not in GRAINS:
-            raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
         super().__init__(spark, location, schema)
         self.dated_by = dated_by
-        self.grain = self.current().notes.get("grain", grain)
+        self.grain = self.current().notes.get("grain", grain or table_grain(spark))
+        if self.grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
 
     def read_with_period(self) -> DataFrame:
         """The rows with their ``period``, the first day of their part. A filter on it skips whole folders."""

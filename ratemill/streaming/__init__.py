@@ -1,5 +1,6 @@
 """Restartable Structured Streaming jobs.
 
-No job has a watermark: corrections to rates arrive weeks late, and none may be dropped. What a job stores depends
-only on the rows that it has seen, never on their order, their batches or on restarts.
+No job sets a watermark: corrections to rates arrive weeks late, and none may be dropped. What a job stores depends
+only on the rows that it has seen, never on their order, their batches or on restarts. Where dropping very late
+job events is acceptable, give their stream a watermark on ``published_at``, and the jobs' state stops growing.
 """

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.operators.job_runs import POLL_KEY, decide_runs
+from ratemill.operators.copies import drop_copies
+from ratemill.operators.job_runs import DECIDING_COLUMNS, POLL_KEY, decide_runs
 from ratemill.operators.notifications import ALERT, DOWNSTREAM, NO_ROUTE, UNKNOWN_JOB, handle_notifications
 from ratemill.operators.responses import CALL_KEY
 from ratemill.sources.stored_table import DatedTable, Version
@@ -21,7 +22,7 @@ ANSWER_LANES = 8
 
 def run_outcomes(polls: DataFrame, location: str) -> StreamJob:
     """Keep each run's current outcome. A late poll that decides the run earlier replaces the decision."""
-    runs = decide_runs(polls.dropDuplicates(POLL_KEY)).select(
+    runs = decide_runs(drop_copies(polls.select(*DECIDING_COLUMNS), POLL_KEY), with_details=False).select(
         "run_id", "job_name", "status", "decided_at", F.col("poll_rows").alias("poll_count"), "last_polled_at"
     )
     return upsert_job(runs, DatedTable(polls.sparkSession, location, runs.schema, "last_polled_at"), ["run_id"])
@@ -115,12 +116,9 @@ def request_answers(
     An outer join of two streams needs a watermark, which would drop late rows. So an inner join finds the timely
     answers, whichever side comes first, and each request also adds a row of its own that counts nothing.
     """
-    answers = (
-        responses.where(F.col("http_status").isNotNull())
-        .select(*CALL_KEY, "received_at")
-        .dropDuplicates(CALL_KEY)
-        .select("request_id", "received_at", F.pmod(F.hash(*CALL_KEY), ANSWER_LANES).alias("lane"))
-    )
+    answers = responses.where(F.col("http_status").isNotNull()).select(*CALL_KEY, "received_at")
+    lane = F.pmod(F.hash(*CALL_KEY), ANSWER_LANES)
+    answers = drop_copies(answers, CALL_KEY).select("request_id", "received_at", lane.alias("lane"))
     asked = requests.select("request_id", "submitted_at")
     waited = F.unix_micros("received_at") - F.unix_micros("submitted_at")
     timely = (

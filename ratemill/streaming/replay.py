@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratemill.settings import parallelism
 from ratemill.sources.files import SharedPath
 from ratemill.sources.tables import SCAN_BYTES_PER_TASK, SCHEMAS, scan_table, table_path
 from ratemill.sources.workspace import new_folder
@@ -21,7 +22,7 @@ ARRIVAL_COLUMNS = {
 }
 DEFAULT_BATCHES = 3
 # Every state partition writes files in every batch, which only pays off from about this much input.
-MIN_BYTES_PER_STATE_PARTITION = 1024 * 1024
+MIN_BYTES_PER_STATE_PARTITION = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = D
     """
     table, folder = scan_table(spark, data_dir, name), table_path(data_dir, name)
     size, files = SharedPath(spark, folder).size(), len(table.inputFiles())
-    busy_cores = min(size // MIN_BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
-    partitions = max(1, busy_cores, size // SCAN_BYTES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(size // MIN_BYTES_PER_STATE_PARTITION, cores), size // SCAN_BYTES_PER_TASK)
     if files < batches:
-        folder, files = new_folder(spark, name), batches * partitions
-        table.repartitionByRange(files, ARRIVAL_COLUMNS[name]).write.parquet(folder)
-    return Replay(stream_table(spark, folder, name, math.ceil(files / batches)), partitions)
+        folder, files = new_folder(spark, name), batches * tasks
+        # The row number divides rows that arrived at the same instant, however many they are.
+        numbered = table.select("*", "_metadata.row_index")
+        numbered.repartitionByRange(files, ARRIVAL_COLUMNS[name], "row_index").drop("row_index").write.parquet(folder)
+        SharedPath(spark, folder).remove_at_exit()
+    return Replay(stream_table(spark, folder, name, math.ceil(files / batches)), min(tasks, parallelism(spark)))

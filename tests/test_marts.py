@@ -11,8 +11,8 @@ from ratemill.plans.checks import REPORT_SCHEMA, run_checks
 from ratemill.plans.views import dashboard_sql, publish_views
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import StoredTable
-from tests.frames import rows_of
-from tests.payloads import FIRST_RUN, SECOND_RUN, STAGED, may
+from tests.frames import raw_table, rows_of
+from tests.payloads import FILES, FIRST_RUN, SECOND_RUN, STAGED, may
 
 
 def staging_rows(staging, rows):
@@ -33,14 +33,15 @@ def test_summary_includes_its_first_day_and_counts_rows_without_rates(spark, sta
     summary = spark.table(SUMMARY_MODEL).collect()
     assert [row.base_currency for row in summary] == ["CAD", "CHF", "USD"]
     assert summary[-1] == ("USD", 4, 0.875, 0.8125, 0.9375, 0.6875, 0.625, 0.75, 84.25, 84.0, 84.5)
-    assert marts.currency_summary(staging.read(), may(31), 30).collect() == summary
+    assert rows_of(marts.currency_summary(staging.read(), may(31), 30)) == summary
+    assert marts.summary_from_raw(raw_table(spark, FILES), may(31)).collect() == summary
     assert rows_of(marts.currency_summary(staging.read(), date(2025, 6, 1), 30), "observation_count") == [(3,)]
 
 
 def test_trend_is_ordered_by_date_then_base(spark, staging):
     trend = spark.table(TREND_MODEL).collect()
     assert trend == sorted((day, base, *rates) for base, day, *rates in STAGED)
-    assert marts.currency_trend(staging.read(), date(2025, 7, 31)).collect() == trend[3:]
+    assert rows_of(marts.currency_trend(staging.read(), date(2025, 7, 31))) == trend[3:]
 
 
 def test_views_follow_the_table_and_the_clock(spark, staging):

@@ -39,6 +39,9 @@ def shuffles(plan):
         ("pivot_rates", 1),
         ("classify_responses", 1),
         ("handle_notifications", 1),
+        ("trend_series", 1),
+        ("summary_series", 1),
+        ("frozen_rate_runs", 2),
         ("moving_rate_statistics", 2),
         ("monthly_rate_bars", 2),
         ("max_drawdown", 2),

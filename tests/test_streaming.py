@@ -11,7 +11,7 @@ from ratemill.operators.conversion import rate_lookup
 from ratemill.queries.reporting_date import RUN_TIME, TODAY
 from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.staging_table import StagingTable
-from ratemill.sources.tables import read_table, table_path
+from ratemill.sources.tables import SCHEMAS, read_table, table_path
 from ratemill.streaming import operations, rates
 from ratemill.streaming.replay import ARRIVAL_COLUMNS, replay_table, stream_table
 from tests.compare import assert_same_rows, run_sql
@@ -95,6 +95,27 @@ def test_shuffled_input_and_a_repeated_batch_change_nothing(results, awkward_dir
     assert_same_rows(results[case].result().select(expected.column_names), expected)
 
 
+def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    events = [(0, RUN_TIME, "{}")] * 5000 + [(event_id, RUN_TIME, "{}") for event_id in range(1, 100)]
+    spark.createDataFrame(events, SCHEMAS["job_events"]).coalesce(2).write.parquet(f"{tmp_path}/inbox")
+    job = operations.event_routing(stream_table(spark, f"{tmp_path}/inbox", "job_events", 2), f"{tmp_path}/routes")
+    query = job.start(partitions=2)
+    query.awaitTermination()
+    assert job.read().count() == 100
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 1
+
+
+def test_a_watermark_on_the_events_bounds_the_state(spark, awkward_dir, tmp_path):
+    feed = Feed(spark, awkward_dir, tmp_path)
+    feed.deliver(*range(FILE_COUNT))
+    events = stream_table(spark, f"{tmp_path}/job_events", "job_events", FILE_COUNT)
+    job = operations.job_health(events.withWatermark("published_at", "1 hour"), feed.output)
+    query = job.start(partitions=1)
+    query.awaitTermination()
+    assert_same_rows(job.read().toArrow(), run_sql(awkward_dir, "stream_hourly_job_status"))
+    assert all(state.numRowsRemoved > 5 * state.numRowsTotal for state in query.lastProgress.stateOperators)
+
+
 def test_staging_follows_the_files_of_a_raw_zone(spark, tmp_path):
     zone, staging = RawZone(spark, f"{tmp_path}/raw", stands_for=""), StagingTable(spark, f"{tmp_path}/staging")
 
