@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.functions.codes import DEFAULT_BASE, DEFAULT_TARGETS
+from ratemill.functions.dates import run_clock
 from ratemill.operators.marts import DAILY_SUMMARY_WINDOW_DAYS
 from ratemill.operators.notifications import DEFAULT_ENVIRONMENT, DEFAULT_PROJECT
 from ratemill.operators.quality import STAGING_MODEL
@@ -16,7 +17,7 @@ from ratemill.plans import archives, loads
 from ratemill.plans.daily import RAW_TABLE, run_transform
 from ratemill.plans.ingest import run_ingest
 from ratemill.plans.notify import publish_notifications
-from ratemill.plans.views import dashboard_sql, publish_views
+from ratemill.plans.views import dashboard_sql, publish_views, view_name
 from ratemill.queries.catalog import named_queries
 from ratemill.session import build_session
 from ratemill.sources.outbox import Outbox
@@ -24,11 +25,15 @@ from ratemill.sources.provider import MAX_CONCURRENT_CALLS, HttpTransport, LiveP
 from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import GRAINS
-from ratemill.sources.tables import SCHEMAS
+from ratemill.sources.tables import SCHEMAS, stream_table
+from ratemill.streaming.operations import event_routing
 from ratemill.streaming.rates import staging_load
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+# A request that names no currencies gets all those that the staging table needs.
+STAGED_CURRENCIES = (DEFAULT_BASE, *DEFAULT_TARGETS)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -44,8 +49,12 @@ def ingest(spark: SparkSession, options: Namespace) -> int:
         provider = LiveProvider(HttpTransport(options.url, options.key_variable), options.max_concurrent_calls)
     else:
         provider = RecordedProvider(_read(spark, options.responses, "provider_responses"))
-    requests = _read(spark, options.requests, "ingest_requests")
-    run = run_ingest(requests, provider, options.raw, default_currencies=options.default_currencies)
+    if options.requests:
+        requests = _read(spark, options.requests, "ingest_requests")
+    else:
+        typed = (options.start, options.end, options.currencies, options.max_days, options.output_root)
+        requests = spark.createDataFrame([(1, run_clock(), *typed)], SCHEMAS["ingest_requests"])
+    run = run_ingest(requests, provider, options.raw, default_currencies=STAGED_CURRENCIES)
     return 0 if run.all_succeeded else 1
 
 
@@ -61,6 +70,7 @@ def transform(spark: SparkSession, options: Namespace) -> int:
         summary_window_days=options.window_days,
         full_refresh=options.full_refresh,
         trust_folders=options.trust_folders,
+        database=options.database,
     )
     return 0 if run.checks.all_passed else 1
 
@@ -95,6 +105,12 @@ def notify(spark: SparkSession, options: Namespace) -> None:
     publish_notifications(polls, Outbox(spark, options.outbox), options.project, options.environment)
 
 
+def route(spark: SparkSession, options: Namespace) -> None:
+    """Route arriving job notifications to the downstream, alert and other outputs, each exactly once."""
+    events = stream_table(spark, options.events, "job_events")
+    event_routing(events, options.routes).start(options.every).awaitTermination()
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a query over stg_currency, currency_trend and currency_summary."""
     _staging(spark, options).publish(STAGING_MODEL)
@@ -112,7 +128,10 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _staging(spark: SparkSession, options: Namespace) -> StagingTable:
-    return StagingTable(spark, options.staging, options.targets, options.grain)
+    staging = StagingTable(spark, options.staging, options.targets, options.grain)
+    if options.database:
+        staging.publish(view_name(STAGING_MODEL, options.database))
+    return staging
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -127,13 +146,15 @@ def _codes(text: str) -> list[str]:
 
 
 def _parser() -> ArgumentParser:
-    raw, staging, lookback, window, output = (ArgumentParser(add_help=False) for _ in range(5))
+    raw, staging, lookback, window, trigger, output = (ArgumentParser(add_help=False) for _ in range(6))
     raw.add_argument("--raw", required=True, help="the raw zone's folder")
     staging.add_argument("--staging", required=True, help="the staging table's location")
     staging.add_argument("--targets", type=_codes, default=DEFAULT_TARGETS, help="its currencies, as in EUR,GBP,INR")
     staging.add_argument("--grain", choices=GRAINS, help="how a new table is divided; by month by default")
+    staging.add_argument("--database", help="the catalog database in which it is published for dashboards")
     lookback.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="days open to corrections")
     window.add_argument("--window-days", type=int, default=DAILY_SUMMARY_WINDOW_DAYS, help="the summary's window")
+    trigger.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when up to date")
     output.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
 
     parser = ArgumentParser(prog="ratemill", description=__doc__)
@@ -146,13 +167,18 @@ def _parser() -> ArgumentParser:
         return added
 
     command = add(ingest, raw)
-    command.add_argument("--requests", required=True, help="a Parquet table of requests")
+    requests = command.add_mutually_exclusive_group(required=True)
+    requests.add_argument("--requests", help="a Parquet table of requests")
+    requests.add_argument("--output-root", help="make one request, whose files belong under this s3://bucket/prefix")
+    command.add_argument("--start", help="its first day; today by default")
+    command.add_argument("--end", help="its last day; today by default")
+    command.add_argument("--currencies", help="its currencies, as in EUR,GBP,INR")
+    command.add_argument("--max-days", help="the most days that one of its calls may ask for")
     provider = command.add_mutually_exclusive_group(required=True)
     provider.add_argument("--url", help="the provider's time-frame endpoint")
     provider.add_argument("--responses", help="a Parquet table of recorded answers to use instead")
     command.add_argument("--key-variable", help="the executors' environment variable that holds the access key")
     command.add_argument("--max-concurrent-calls", type=int, default=MAX_CONCURRENT_CALLS)
-    command.add_argument("--default-currencies", type=_codes, default=(DEFAULT_BASE, *DEFAULT_TARGETS))
 
     command = add(transform, raw, staging, lookback, window)
     command.add_argument("--reports", required=True, help="the location of the table of check reports")
@@ -160,8 +186,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--full-refresh", action="store_true", help="rebuild the table from the raw zone")
     command.add_argument("--trust-folders", action="store_true", help="skip the folders of earlier months")
 
-    command = add(follow, raw, staging, lookback)
-    command.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when up to date")
+    add(follow, raw, staging, lookback, trigger)
 
     command = add(backfill, raw, staging)
     command.add_argument("--first", type=date.fromisoformat, required=True)
@@ -176,6 +201,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--project", default=DEFAULT_PROJECT)
     command.add_argument("--environment", default=DEFAULT_ENVIRONMENT)
 
+    command = add(route, trigger)
+    command.add_argument("--events", required=True, help="the folder in which Parquet files of events arrive")
+    command.add_argument("--routes", required=True, help="the folder of the three outputs")
+
     command = add(sql, staging, window, output)
     command.add_argument("statement")
     command.add_argument("--today", type=date.fromisoformat, help="the day on which the views' windows end")

@@ -9,7 +9,7 @@ URI_PARTS = r"(?s)^([^:/]+)://([^/]*)/?(.*)"
 
 
 def without_trailing_slashes(path: Column) -> Column:
-    return F.rtrim(path, F.lit("/"))
+    return F.regexp_replace(path, r"(?<!/)/++\z", "")
 
 
 def raw_path(root: Column, start: Column, end: Column) -> Column:

@@ -59,9 +59,3 @@ def solve_each_period(
     small = links.where(~is_large).repartition(shuffle_partitions(spark), period)
     solved = small.groupBy(period).applyInArrow(solve, f"{period} date, {columns}")
     return solved.unionByName(with_joins(links.where(is_large))) if large_periods else solved
-
-
-def linked_currencies(links: DataFrame, period: str) -> DataFrame:
-    """Every currency that has a link in a period, once."""
-    ends = F.explode(F.array("base_currency", "target_currency"))
-    return links.select(period, ends.alias("currency_code")).distinct()

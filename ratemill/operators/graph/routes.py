@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_BASE
-from ratemill.operators.graph.periods import Graph, linked_currencies, solve_each_period
+from ratemill.operators.graph.periods import Graph, solve_each_period
 from ratemill.operators.skew import join_splittable
-from ratemill.sources.workspace import materialize
+from ratemill.sources.workspace import Intermediate, materialize
 
 NODE = ["end_date", "currency_code"]
 NEXT_NODE = ["end_date", "next_currency"]
@@ -87,20 +87,25 @@ def _routes_in_task(anchor: str, graph: Graph) -> pa.Table:
 
 
 def _routes_with_joins(anchor: str, links: DataFrame) -> DataFrame:
-    """Breadth-first search of all days at once, one join per hop."""
+    """Breadth-first search of all days at once, one join per hop.
+
+    Only the legs from currencies that are not reached yet stay open. Most currencies are one hop from the anchor, so
+    the later hops of long chains cost little.
+    """
     quoted = links.select("end_date", "base_currency", "target_currency", F.lit(False), "rate")
     inverted = links.select("end_date", "target_currency", "base_currency", F.lit(True), 1 / F.col("rate"))
     legs = quoted.union(inverted).toDF(*NODE, "next_currency", "is_inverted", "rate")
-    currencies = materialize(linked_currencies(links, "end_date"), "currencies")
+    is_anchor = F.col("currency_code") == anchor
+    leg = F.struct("next_currency", "is_inverted", (F.col("rate") * F.col("value")).alias("value"))
 
-    start = {"hops": F.lit(0), "next_currency": F.lit(None).cast("string"), "value": F.lit(1.0)}
-    rings = [currencies.where(F.col("currency_code") == anchor).withColumns(start)]
+    at_anchor = {"hops": F.lit(0), "next_currency": F.lit(None).cast("string"), "value": F.lit(1.0)}
+    start = legs.where(is_anchor).select(*NODE).distinct().withColumns(at_anchor)
+    rings, open_legs, remaining = [materialize(start, "ring")], legs.where(~is_anchor), Intermediate("legs")
     while not rings[-1].isEmpty():
         frontier = rings[-1].select(*NODE, "value").toDF(*NEXT_NODE, "value")
-        leg = F.struct("next_currency", "is_inverted", (F.col("rate") * F.col("value")).alias("value"))
-        neighbours = legs.join(frontier, NEXT_NODE).groupBy(*NODE).agg(F.min(leg).alias("leg"))
-        # Links work both ways, so a neighbour that was reached before lies in one of the last two rings.
-        reached = neighbours.join(reduce(DataFrame.unionByName, rings[-2:]), NODE, "left_anti")
+        reached = open_legs.join(frontier, NEXT_NODE).groupBy(*NODE).agg(F.min(leg).alias("leg"))
         ring = reached.select(*NODE, F.lit(len(rings)).alias("hops"), "leg.next_currency", "leg.value")
         rings.append(materialize(ring, "ring"))
-    return currencies.join(reduce(DataFrame.unionByName, rings), NODE, "left")
+        open_legs = remaining.store(open_legs.join(rings[-1], NODE, "left_anti"))
+    unreached = open_legs.select(*NODE).distinct()
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*rings, unreached])

@@ -1,4 +1,4 @@
-"""Tables that keep what staging lets go. Each job rebuilds its table in one commit and returns it, read back."""
+"""Tables that keep what staging lets go. Each job changes its table in one commit and returns it, read back."""
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +13,19 @@ from ratemill.sources.stored_table import DatedTable, StoredTable
 def compact_raw_zone(raw: DataFrame, location: str) -> DataFrame:
     """Store the winning quote of every base, day and target, by month and in few files.
 
-    Quotes that are stored already compete with the raw ones, so they outlive the files that they came from.
+    Quotes that are stored already compete with the raw ones, so they outlive the files that they came from. Months
+    that the raw files no longer reach are not rewritten.
     """
-    quotes = flatten_quotes(raw).drop("quote_key")
+
+    def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_quotes(stored.unionByName(new), BY_TIME_AND_FILE)
+
+    quotes = latest_quotes(flatten_quotes(raw), BY_TIME_AND_FILE)
     table = DatedTable(raw.sparkSession, location, quotes.schema, "end_date")
-    table.overwrite(latest_quotes(quotes.unionByName(table.read()), BY_TIME_AND_FILE))
+    if table.exists():
+        table.commit(table.prepare_merge(quotes, winners))
+    else:
+        table.overwrite(quotes)
     return table.read()
 
 

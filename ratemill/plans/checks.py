@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.codes import DEFAULT_TARGETS
 from ratemill.functions.dates import run_clock
 from ratemill.operators.quality import quality_report, required_columns
+from ratemill.plans.views import view_name
 from ratemill.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -35,10 +36,11 @@ def run_checks(
     report_location: str,
     run_time: datetime | None = None,
     targets: Sequence[str] = DEFAULT_TARGETS,
+    database: str | None = None,
 ) -> CheckRun:
     """Run every not-null check and add the result to the table of reports. A failed check raises nothing."""
     run_time, checks = run_clock(run_time), required_columns(targets)
-    report = quality_report({model: spark.table(model) for model in checks}, checks)
+    report = quality_report({model: spark.table(view_name(model, database)) for model in checks}, checks)
     reports = StoredTable(spark, report_location, REPORT_SCHEMA)
     reports.put(run_time.isoformat(), report.withColumn("checked_at", F.lit(run_time)))
 

@@ -12,7 +12,7 @@ from ratemill.operators.staging import DEFAULT_LOOKBACK_DAYS
 from ratemill.plans.checks import CheckRun, run_checks
 from ratemill.plans.ingest import IngestRun, run_ingest
 from ratemill.plans.loads import incremental_load
-from ratemill.plans.views import publish_views
+from ratemill.plans.views import publish_views, view_name
 from ratemill.sources.provider import Provider
 from ratemill.sources.raw_zone import RawZone, refresh_raw
 from ratemill.sources.staging_table import StagingTable
@@ -32,22 +32,27 @@ def run_transform(
     staging: StagingTable,
     report_location: str,
     run_time: datetime | None = None,
+    *,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     summary_window_days: int = DAILY_SUMMARY_WINDOW_DAYS,
     full_refresh: bool = False,
     trust_folders: bool = False,
+    database: str | None = None,
 ) -> TransformRun:
     """Refresh the named raw table, merge it into staging, publish both marts and run the checks.
 
     Checks come last and only report: a failure neither undoes the merge nor holds rows back. A given ``run_time``
-    also fixes the marts' "today"; without one their windows move with the clock.
+    also fixes the marts' "today"; without one their windows move with the clock. The views are published in the
+    catalog's ``database``, or else for the session.
     """
     spark, started = staging.spark, run_clock(run_time)
     incremental_load(refresh_raw(spark, raw_table), staging, started, lookback_days, full_refresh, trust_folders)
-    staging.publish(STAGING_MODEL)
-    publish_views(spark, STAGING_MODEL, started.date() if run_time else None, summary_window_days, staging.targets)
-    checks = run_checks(spark, report_location, started, staging.targets)
-    return TransformRun(spark.table(TREND_MODEL), spark.table(SUMMARY_MODEL), checks)
+    staging_view, today = view_name(STAGING_MODEL, database), started.date() if run_time else None
+    staging.publish(staging_view)
+    publish_views(spark, staging_view, today, summary_window_days, staging.targets, database)
+    checks = run_checks(spark, report_location, started, staging.targets, database)
+    trend, summary = (spark.table(view_name(model, database)) for model in (TREND_MODEL, SUMMARY_MODEL))
+    return TransformRun(trend, summary, checks)
 
 
 def run_ingest_and_transform(

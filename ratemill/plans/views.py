@@ -12,17 +12,23 @@ from ratemill.operators.quality import STAGING_MODEL, SUMMARY_MODEL, TREND_MODEL
 from ratemill.sources.stored_table import PERIOD
 
 
+def view_name(model: str, database: str | None = None) -> str:
+    return f"{database}.{model}" if database else model
+
+
 def publish_views(
     spark: SparkSession,
     staging: str = STAGING_MODEL,
     today: date | None = None,
     summary_window_days: int = marts.SUMMARY_WINDOW_DAYS,
     targets: Sequence[str] = DEFAULT_TARGETS,
+    database: str | None = None,
 ) -> None:
     """Publish ``currency_trend`` and ``currency_summary`` over the table or view named ``staging``.
 
     The views hold SQL text, so every read sees the table as it is then and, unless ``today`` is fixed, that day's
-    window. Over a table with periods they read only the folders that the window reaches.
+    window. Over a table with periods they read only the folders that the window reaches. With a ``database`` they
+    are kept in the catalog; otherwise they last for the session.
     """
     day = f"DATE '{today.isoformat()}'" if today else "to_date(convert_timezone('UTC', localtimestamp()))"
     has_periods = PERIOD in spark.table(staging).columns
@@ -33,7 +39,7 @@ def publish_views(
         since = f"date_sub({day}, {int(window_days)})"
         pruning = f"AND {PERIOD} >= trunc({since}, 'month')" if has_periods else ""
         spark.sql(
-            f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS
+            f"""CREATE OR REPLACE {"" if database else "TEMPORARY"} VIEW {view_name(name, database)} AS
             SELECT {", ".join([*keys, *measures])}
             FROM {staging}
             WHERE end_date >= {since} {pruning}

@@ -14,6 +14,10 @@ class SharedPath:
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
+    def __str__(self) -> str:
+        """The absolute path with its scheme, as Spark's readers take it."""
+        return self._path.toString()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded URI."""
@@ -25,13 +29,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
-
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

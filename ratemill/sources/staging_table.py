@@ -35,9 +35,15 @@ class StagingTable(DatedTable):
         return self.read(periods).where(F.col("end_date").between(first, last))
 
     def publish(self, name: str) -> None:
-        """Give the table a name in the session's SQL, which follows every commit made through this object."""
+        """Give the table a name in SQL, which follows every commit made through this object.
+
+        A plain name lasts for the session. One with a database is kept in the catalog, for dashboards to read.
+        """
         self._view_names.add(name)
-        self.read_with_period().createOrReplaceTempView(name)
+        if "." in name:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.as_sql()}")
+        else:
+            self.read_with_period().createOrReplaceTempView(name)
 
     def commit(self, version: Version) -> None:
         super().commit(version)

@@ -116,6 +116,17 @@ class DatedTable(StoredTable):
         """The rows with their ``period``, the first day of their part. A filter on it skips whole folders."""
         return self._scan(self.current(), None, StructType([*self.schema, StructField(PERIOD, DateType())]))
 
+    def as_sql(self) -> str:
+        """A query for :meth:`read_with_period` that needs nothing but Spark, so any session can run it."""
+        parts = self.current().parts
+        if not parts:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
+            return f"SELECT {', '.join(nulls)}, CAST(NULL AS date) AS {PERIOD} WHERE false"
+        folders = ", ".join(f"'{folder}'" for folder in parts.values())
+        source = str(self._path("data")).replace("`", "``")
+        return f"""SELECT {", ".join(self.schema.names)}, {PERIOD} FROM parquet.`{source}`
+            WHERE concat('data/write=', write, '/{PERIOD}=', {PERIOD}) IN ({folders})"""
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         base = self.current()

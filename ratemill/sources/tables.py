@@ -52,3 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     size = SharedPath(spark, table_path(data_dir, name)).size()
     tasks = min(cores, size // DOCUMENT_BYTES_PER_TASK)
     return table.repartition(tasks) if tasks > 1 and size < cores * SCAN_BYTES_PER_TASK else table
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the declared schema of the named table."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

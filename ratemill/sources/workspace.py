@@ -37,33 +37,50 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ratemill/{label}-{uuid4().hex}"
 
 
+class ScratchFolder(SharedPath):
+    """A new folder of this run, gone at the latest when the application ends. No other folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = new_folder(spark, label)
+        super().__init__(spark, self.path)
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Write the rows here as Parquet, and read them back."""
+        rows.write.parquet(self.path)
+        self._fs.deleteOnExit(self._path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a Parquet table in the shared folder that lasts as long as the application.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint it also gives the planner the true
     size, so Spark broadcasts the result exactly when it is under the session's broadcast threshold.
     """
-    return Intermediate(label).store(rows)
+    return ScratchFolder(rows.sparkSession, label).fill(rows)
 
 
 class Intermediate:
     """A materialized result that is needed only until the next one, or until the end of a ``with`` block.
 
-    It keeps iterative and streaming jobs from filling the shared folder, and removes only folders of its own.
+    It keeps iterative and streaming jobs from filling the shared folder.
     """
 
     def __init__(self, label: str):
         self._label = label
-        self._own_folder: SharedPath | None = None
+        self._folder: ScratchFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write the rows, which may be derived from those stored before, and read them back."""
-        spark, folder = rows.sparkSession, new_folder(rows.sparkSession, self._label)
-        rows.write.parquet(folder)
+        """Materialize the rows, which may be derived from those stored before."""
+        folder = ScratchFolder(rows.sparkSession, self._label)
+        stored = folder.fill(rows)
         self._release()
-        self._own_folder = SharedPath(spark, folder)
-        self._own_folder.remove_at_exit()
-        return spark.read.schema(rows.schema).parquet(folder)
+        self._folder = folder
+        return stored
 
     def __enter__(self) -> Self:
         return self
@@ -72,9 +89,9 @@ class Intermediate:
         self._release()
 
     def _release(self) -> None:
-        if self._own_folder:
-            self._own_folder.remove()
-            self._own_folder = None
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
 
 
 def ship_package(spark: SparkSession) -> None:

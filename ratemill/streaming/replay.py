@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.settings import parallelism
 from ratemill.sources.files import SharedPath
-from ratemill.sources.tables import SCAN_BYTES_PER_TASK, SCHEMAS, scan_table, table_path
-from ratemill.sources.workspace import new_folder
+from ratemill.sources.tables import SCAN_BYTES_PER_TASK, scan_table, stream_table, table_path
+from ratemill.sources.workspace import ScratchFolder
 
 # The column that says when a row of each table arrived.
 ARRIVAL_COLUMNS = {
@@ -33,11 +33,6 @@ class Replay:
     partitions: int
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = DEFAULT_BATCHES) -> Replay:
     """All rows of an input table, unchanged, in several batches.
 
@@ -49,9 +44,9 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = D
     cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(size // MIN_BYTES_PER_STATE_PARTITION, cores), size // SCAN_BYTES_PER_TASK)
     if files < batches:
-        folder, files = new_folder(spark, name), batches * tasks
+        inbox, files = ScratchFolder(spark, name), batches * tasks
         # The row number divides rows that arrived at the same instant, however many they are.
         numbered = table.select("*", "_metadata.row_index")
-        numbered.repartitionByRange(files, ARRIVAL_COLUMNS[name], "row_index").drop("row_index").write.parquet(folder)
-        SharedPath(spark, folder).remove_at_exit()
+        inbox.fill(numbered.repartitionByRange(files, ARRIVAL_COLUMNS[name], "row_index").drop("row_index"))
+        folder = inbox.path
     return Replay(stream_table(spark, folder, name, math.ceil(files / batches)), min(tasks, parallelism(spark)))

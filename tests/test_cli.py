@@ -1,15 +1,16 @@
 """The command line, from requests to a dashboard query."""
 
+import shutil
+
 import pytest
 
 from ratemill.cli import main
 from ratemill.queries.catalog import named_queries
 from ratemill.sources.outbox import Outbox
-from ratemill.sources.staging_table import StagingTable
-from ratemill.sources.tables import table_path
+from ratemill.sources.tables import SCHEMAS, table_path
 from tests.compare import assert_same_rows, run_sql
 from tests.frames import rows_of
-from tests.payloads import may, payload
+from tests.payloads import FIRST_RUN, may, payload
 
 
 def test_requests_reach_the_summary_and_failures_set_the_exit_status(spark, sample_dir, tmp_path):
@@ -22,8 +23,17 @@ def test_requests_reach_the_summary_and_failures_set_the_exit_status(spark, samp
     assert_same_rows(spark.read.parquet(f"{tmp_path}/summary").toArrow(), run_sql(sample_dir, "request_to_summary"))
 
 
+def test_one_request_can_be_given_as_arguments(spark, tmp_path):
+    answer = (1, may(1), may(2), 1, FIRST_RUN, 5, 200, payload({1: {"EUR": 1}}))
+    spark.createDataFrame([answer], SCHEMAS["provider_responses"]).write.parquet(f"{tmp_path}/answers")
+    request = ["--output-root=s3://bucket/raw/", "--start=2025-05-02", "--end=2025-05-01"]
+    assert main(["ingest", f"--raw={tmp_path}", f"--responses={tmp_path}/answers", *request]) == 0
+    assert (tmp_path / "bucket/raw/year=2025/month=05/timeframe_2025-05-01_to_2025-05-02.json").exists()
+
+
 def test_maintenance_of_a_table_with_other_targets(spark, tmp_path, capsys):
-    raw, staging = f"--raw={tmp_path}/raw", [f"--staging={tmp_path}/staging", "--targets=jpy"]
+    raw, staging = f"--raw={tmp_path}/raw", [f"--staging={tmp_path}/staging", "--targets=jpy", "--database=yen"]
+    spark.sql("CREATE DATABASE yen")
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/a.json").write_text(payload({9: {"JPY": 144}}))
     assert main(["follow", raw, *staging]) == 0
@@ -34,7 +44,7 @@ def test_maintenance_of_a_table_with_other_targets(spark, tmp_path, capsys):
     assert main(["repair", *staging, f"--quarantine={tmp_path}/quarantine"]) == 0
     assert main(["compact", raw, f"--archive={tmp_path}/archive"]) == 0
 
-    stored = StagingTable(spark, f"{tmp_path}/staging", ["JPY"]).read()
+    stored = spark.table("yen.stg_currency")
     assert rows_of(stored, "end_date", "jpy_rate") == [(may(2), 142.0), (may(9), 144.0), (may(10), 145.0)]
 
 
@@ -43,6 +53,13 @@ def test_notify_fills_the_outbox(spark, sample_dir, tmp_path):
     assert Outbox(spark, str(tmp_path)).read().count() == run_sql(sample_dir, "run_status_to_route").num_rows
 
 
+def test_route_writes_one_folder_per_route(spark, sample_dir, tmp_path):
+    (tmp_path / "events").mkdir()
+    shutil.copy(table_path(sample_dir, "job_events"), tmp_path / "events")
+    assert main(["route", f"--events={tmp_path}/events", f"--routes={tmp_path}/routes"]) == 0
+    assert {path.name for path in tmp_path.glob("routes/route=*")} == {"route=alert", "route=downstream", "route=none"}
+
+
 def test_named_queries_are_described_and_can_be_run(spark, sample_dir, capsys):
     assert all(query.__doc__ for query in named_queries().values())
     assert main(["query", "base_freshness", "--data", sample_dir]) == 0

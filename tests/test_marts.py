@@ -1,5 +1,6 @@
 """The published views, their checks and dashboard SQL."""
 
+import re
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -51,6 +52,22 @@ def test_views_follow_the_table_and_the_clock(spark, staging):
     assert rows_of(spark.table(SUMMARY_MODEL), "base_currency") == [("NEW",)]
 
 
+def test_catalog_views_show_other_sessions_the_committed_rows(spark, tmp_path, capsys):
+    staging, dashboard = StagingTable(spark, f"{tmp_path}/it's staging"), spark.newSession()
+    spark.sql("CREATE DATABASE published")
+    staging.publish(f"published.{STAGING_MODEL}")
+    publish_views(spark, f"published.{STAGING_MODEL}", may(31), 30, database="published")
+    assert dashboard.table("published.currency_summary").isEmpty()
+
+    staging.overwrite(staging_rows(staging, STAGED))
+    staging.upsert(staging_rows(staging, [("CAD", may(1), 7.0, None, None)]), DAY_KEY)
+    staging.prepare_upsert(staging_rows(staging, [("UNFINISHED", may(1), 1.0, None, None)]), DAY_KEY)
+    summary = dashboard.table("published.currency_summary")
+    assert rows_of(summary, "base_currency", "avg_eur_rate_30d") == [("CAD", 7.0), ("CHF", 1.0625), ("USD", 0.875)]
+    summary.explain("formatted")
+    assert re.search(r"PartitionFilters: .*period#\d+ >= 2025-05-01", capsys.readouterr().out)
+
+
 def test_every_check_runs_and_each_run_is_reported_once(spark, staging, tmp_path):
     reports = StoredTable(spark, f"{tmp_path}/reports", REPORT_SCHEMA)
     failing = run_checks(spark, reports.location, FIRST_RUN)

@@ -11,9 +11,9 @@ from ratemill.operators.conversion import rate_lookup
 from ratemill.queries.reporting_date import RUN_TIME, TODAY
 from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.staging_table import StagingTable
-from ratemill.sources.tables import SCHEMAS, read_table, table_path
+from ratemill.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from ratemill.streaming import operations, rates
-from ratemill.streaming.replay import ARRIVAL_COLUMNS, replay_table, stream_table
+from ratemill.streaming.replay import ARRIVAL_COLUMNS, replay_table
 from tests.compare import assert_same_rows, run_sql
 from tests.frames import rows_of
 from tests.payloads import FILES, LATER_FILES, RATE_COLUMNS, STAGED, may
