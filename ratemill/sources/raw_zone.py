@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote, urlsplit
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +20,8 @@ from ratemill.sources.workspace import materialize, ship_package
 
 # On these file systems an upload appears whole or not at all, and folders need not be made.
 OBJECT_STORES = ("s3", "gcs", "abfs")
+# Elsewhere a file is written in this folder, which readers do not see, and then renamed.
+DRAFT_FOLDER = "_drafts"
 # Writing a small file to remote storage is mostly waiting, so each task has several under way.
 UPLOADS_PER_TASK = 16
 
@@ -109,22 +111,21 @@ def refresh_raw(spark: SparkSession, table: str, complete: bool = False) -> Data
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-    write = partial(_write_whole, store, attempt=TaskContext.get().attemptNumber())
+    if store.type_name not in OBJECT_STORES:
+        store.create_dir(f"{root}/{DRAFT_FOLDER}")
     with ThreadPoolExecutor(UPLOADS_PER_TASK) as pool:
-        each = map if store.type_name == "local" else pool.map
+        for_each = map if store.type_name == "local" else pool.map
         for batch in batches:
-            paths = [f"{root}/{relative}" for relative in batch["stored_as"].to_pylist()]
-            list(each(write, paths, (body.as_buffer() for body in batch["body"])))
+            contents = (body.as_buffer() for body in batch["body"])
+            list(for_each(partial(_write_whole, store, root), batch["stored_as"].to_pylist(), contents))
             yield batch.drop_columns(["body", "stored_as"])
 
 
-def _write_whole(store: FileSystem, path: str, content: pa.Buffer, attempt: int) -> None:
-    """Write under a hidden name, then rename. A restarted job reuses the name, so no draft is left behind."""
-    folder, _, name = path.rpartition("/")
-    draft = path if store.type_name in OBJECT_STORES else f"{folder}/.{name}.{attempt}.part"
-    if draft != path:
-        store.create_dir(folder)
+def _write_whole(store: FileSystem, root: str, relative: str, content: pa.Buffer) -> None:
+    path = f"{root}/{relative}"
+    draft = path if store.type_name in OBJECT_STORES else f"{root}/{DRAFT_FOLDER}/{uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     if draft != path:
+        store.create_dir(path.rpartition("/")[0])
         store.move(draft, path)

@@ -35,13 +35,18 @@ def test_paths_outside_the_zone_are_refused(spark, tmp_path):
         land(RawZone(spark, str(tmp_path), stands_for="s3://other/"), {MAY_FILE: "{}"})
 
 
-def test_half_written_file_is_invisible_and_gone_after_a_restart(spark, tmp_path):
-    zone, folder = RawZone(spark, str(tmp_path)), tmp_path / "b/raw/year=2025/month=05"
-    folder.mkdir(parents=True)
-    (folder / ".a.json.0.part").write_text('{"quo')
-    assert zone.scan().isEmpty()
-    land(zone, {MAY_FILE: "{}"})
-    assert [path.name for path in folder.iterdir()] == ["a.json"]
+def test_a_stopped_landing_leaves_only_whole_files_and_can_be_repeated(spark, tmp_path):
+    zone, files = RawZone(spark, str(tmp_path)), {MAY_FILE: "[1]", JUNE_FILE: "[2]"}
+    in_the_way = tmp_path / JUNE_FILE.removeprefix("s3://")
+    in_the_way.mkdir(parents=True)
+    with pytest.raises(PySparkException, match="directory"):
+        land(zone, files)
+    assert set(rows_of(zone.scan(), "source_file", "raw_data")) <= {(MAY_FILE, "[1]")}
+
+    in_the_way.rmdir()
+    land(zone, files)
+    assert dict(rows_of(zone.scan(), "source_file", "raw_data")) == files
+    assert [path.name for path in tmp_path.glob("b/**/*") if path.is_file()] == ["a.json", "a.json"]
 
 
 def test_new_files_show_only_after_a_refresh(spark, tmp_path):
