@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_BASE
@@ -12,6 +12,7 @@ from ratemill.functions.dates import month_start
 from ratemill.operators.graph.periods import Graph, solve_each_period
 from ratemill.operators.quotes import PAIR_KEY
 from ratemill.operators.skew import join_splittable
+from ratemill.settings import shuffle_partitions
 from ratemill.sources.workspace import Intermediate
 
 
@@ -74,8 +75,15 @@ def islands_with_joins(period: str, anchor: str, links: DataFrame) -> DataFrame:
         edges = passes.store(gathered.distinct())
 
     members = edges.union(edges.select(period, parent, parent).toDF(*edges.columns).distinct())
-    members = members.toDF(period, "currency_code", "island_code")
-    islands = members.groupBy(period, "island_code").agg(
-        F.count("*").alias("island_size"), F.bool_or(F.col("currency_code") == anchor).alias("has_anchor")
+    return _with_island_totals(members.toDF(period, "currency_code", "island_code"), period, anchor)
+
+
+def _with_island_totals(members: DataFrame, period: str, anchor: str) -> DataFrame:
+    """One island usually holds nearly all currencies, so its members are salted, and each salt gets the totals."""
+    salted = members.withColumn("salt", F.pmod(F.hash("currency_code"), shuffle_partitions(members.sparkSession)))
+    keys, whole_island = [period, "island_code", "salt"], Window.partitionBy(period, "island_code")
+    totals = salted.groupBy(*keys).agg(
+        F.sum(F.count("*")).over(whole_island).alias("island_size"),
+        F.max(F.bool_or(F.col("currency_code") == anchor)).over(whole_island).alias("has_anchor"),
     )
-    return join_splittable(members, islands, [period, "island_code"])
+    return salted.join(totals, keys).drop("salt")

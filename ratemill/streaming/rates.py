@@ -12,6 +12,7 @@ from ratemill.operators.staging import DEFAULT_LOOKBACK_DAYS, stage_rates
 from ratemill.sources.files import SharedPath
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import DatedTable, StoredTable
+from ratemill.sources.workspace import Intermediate
 from ratemill.streaming.job import StreamJob, batch_job, checkpoint_of, upsert_job
 
 
@@ -89,11 +90,12 @@ def price_conversion(prices: DataFrame, rates: DataFrame, location: str, to: str
     converted, held = (StoredTable(prices.sparkSession, f"{location}/{name}", schema) for name in ("converted", "held"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        priced = convert(batch).persist()
-        try:
+        # Spark turns adaptive execution off in a stream's own session, to keep its state in place. This job has no
+        # state, and needs a hot currency split when the rates are too large to broadcast.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        with Intermediate("prices") as computed:
+            priced = computed.store(convert(batch))
             converted.put(f"batch_{batch_id}", priced.where(F.col("outcome") == "converted"))
             held.put(f"batch_{batch_id}", priced.where(F.col("outcome") != "converted"))
-        finally:
-            priced.unpersist()
 
     return batch_job(prices, "append", append, location, lambda: converted.read().unionByName(held.read()))
