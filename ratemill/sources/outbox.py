@@ -1,5 +1,7 @@
 """A folder of published job notifications, one JSON message per line."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,14 @@ class Outbox:
         SharedPath(self.spark, self.folder).make_folder()
         line = F.col("value")
         message = F.coalesce(F.get_json_object(line, "$.Records[0].Sns.Message"), line)
-        return self.spark.read.text(self.folder).select(
+        return self.spark.read.text(self.folder, recursiveFileLookup=True).select(
             F.get_json_object(message, "$.RunId").alias("event_id"), line.alias("event_json")
         )
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the ``message`` of every ``run_id`` that has none yet, so a rerun only adds what is missing."""
+        """Add the ``message`` of every ``run_id`` that has none yet, so a rerun only adds what is missing.
+
+        Each call writes a folder of its own. Appending to one would also publish what a killed job left in it.
+        """
         published = self.read().select(F.col("event_id").alias("run_id"))
-        messages.join(published, "run_id", "left_anti").select("message").write.mode("append").text(self.folder)
+        messages.join(published, "run_id", "left_anti").select("message").write.text(f"{self.folder}/{uuid4().hex}")

@@ -66,7 +66,7 @@ def test_a_rerun_publishes_only_newly_decided_runs(spark, tmp_path):
     publish_notifications(polls_of(spark, *early), outbox)
     publish_notifications(polls_of(spark, *early, ("b", "STOPPED", 0)), outbox)
 
-    messages = [json.loads(line) for path in tmp_path.glob("part-*") for line in path.read_text().splitlines()]
+    messages = [json.loads(line) for path in tmp_path.rglob("part-*") for line in path.read_text().splitlines()]
     shared = {"Project": "fx-rates", "Environment": "dev", "GlueJob": "job", "ScriptS3": "a.py"}
     shared |= {"StartTime": ODD_TEXT, "EndTime": None, "Metadata": {"triggered_by": "cron", "ticket": None}}
     assert sorted(messages, key=lambda message: message["RunId"]) == [
@@ -76,6 +76,15 @@ def test_a_rerun_publishes_only_newly_decided_runs(spark, tmp_path):
     assert rows_of(handle_notifications(outbox.read()), "event_id", "route") == [("a", "downstream"), ("b", "alert")]
 
 
+def test_what_a_killed_run_left_unpublished_does_not_double_a_message(spark, tmp_path):
+    left_behind = tmp_path / "_temporary/0/task_202507101200_0001_m_000000"
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-00000.txt").write_text('{"RunId": "a", "Status": "SUCCEEDED"}\n')
+    outbox = Outbox(spark, str(tmp_path))
+    publish_notifications(polls_of(spark, ("a", "SUCCEEDED", 0)), outbox)
+    assert rows_of(outbox.read(), "event_id") == [("a",)]
+
+
 def test_enveloped_messages_are_not_doubled_and_keep_their_text(spark, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     for _ in range(2):
