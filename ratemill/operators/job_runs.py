@@ -59,6 +59,32 @@ def decide_runs(
     )
 
 
+def contradicted_notifications(polls: DataFrame, max_undecided_polls: int = MAX_UNDECIDED_POLLS) -> DataFrame:
+    """Runs whose published ``status`` a later poll overturned, which nobody is told of.
+
+    Typically a run was given up while it waited, and then succeeded; its ``deciding_state`` shows that.
+    """
+    verdict = F.struct("polled_at", "job_name", "status", "run_state")
+    success, failure = (F.min(F.when(F.col("status") == status, verdict)) for status in (SUCCEEDED, FAILED))
+    earlier, later = F.least("success", "failure"), F.greatest("success", "failure")
+    return (
+        polls.withColumn("status", poll_decision(max_undecided_polls))
+        .where(F.col("status").isNotNull())
+        .groupBy("run_id")
+        .agg(success.alias("success"), failure.alias("failure"))
+        .dropna(subset=["success", "failure"])
+        .select(
+            "run_id",
+            earlier["job_name"].alias("job_name"),
+            earlier["status"].alias("status"),
+            earlier["run_state"].alias("deciding_state"),
+            earlier["polled_at"].alias("decided_at"),
+            later["run_state"].alias("later_state"),
+            later["polled_at"].alias("contradicted_at"),
+        )
+    )
+
+
 def job_run_statistics(runs: DataFrame) -> DataFrame:
     """Per job and month of the first poll: runs by status, and the median and longest time to a decision."""
     first_poll, status = F.col("first_polled_at"), F.col("status")

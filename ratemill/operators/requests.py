@@ -28,13 +28,14 @@ def normalize_requests(
     """One row per request, with its typed arguments parsed and its defaults filled in.
 
     A request's "today" is the UTC date on which it was submitted, and reversed dates are swapped. A request
-    that cannot run keeps only its id and a ``reject_reason``: ``missing_root``, ``bad_root``, ``bad_date`` or
+    that cannot run has no arguments but a ``reject_reason``: ``missing_root``, ``bad_root``, ``bad_date`` or
     ``bad_cap``, whichever applies first.
     """
     today = utc_date(F.col("submitted_at"))
     listed, cap = F.col("currencies"), F.col("max_days_per_call")
     parsed = requests.select(
         "request_id",
+        "submitted_at",
         "output_root",
         resolve_date(F.col("start_date"), today).alias("start"),
         resolve_date(F.col("end_date"), today).alias("end"),
@@ -61,7 +62,10 @@ def normalize_requests(
         "root": root,
     }
     return parsed.withColumn("reject_reason", once(reject_reason)).select(
-        "request_id", *(F.when(_is_accepted(), value).alias(name) for name, value in arguments.items()), "reject_reason"
+        "request_id",
+        "submitted_at",
+        *(F.when(_is_accepted(), value).alias(name) for name, value in arguments.items()),
+        "reject_reason",
     )
 
 
@@ -89,6 +93,7 @@ def month_chunks(normalized: DataFrame) -> DataFrame:
             F.least(F.last_day(start), last, F.date_add(start, step - 1)).alias("chunk_end"),
             "currencies",
             "root",
+            "submitted_at",
         )
     )
 

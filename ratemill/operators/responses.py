@@ -1,6 +1,6 @@
 """Provider answers: which are worth landing, what became of each chunk and request, and how calls went."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import utc_date
@@ -74,19 +74,34 @@ def settle_chunks(chunks: DataFrame, answers: DataFrame, max_attempts: int = MAX
     )
 
 
-def files_to_land(fetched: DataFrame, requests: DataFrame) -> DataFrame:
+def files_to_land(fetched: DataFrame) -> DataFrame:
     """One accepted answer per raw file. Where requests share a path, the last one submitted wins."""
     winner = F.struct("submitted_at", *CHUNK_KEY, "attempts", "day_count", "body")
     return (
         fetched.where(F.col("action") == "land")
-        .join(requests.select("request_id", "submitted_at"), "request_id")
-        .groupBy(raw_path(F.col("root"), F.col("chunk_start"), F.col("chunk_end")).alias("file_path"))
+        .groupBy(_file_path())
         .agg(F.max(winner).alias("winner"))
         .select("file_path", "winner.*")
         .drop("submitted_at")
     )
 
 
+def missing_files(fetched: DataFrame) -> DataFrame:
+    """The raw files that some request failed to fetch and no other landed, with what is needed to ask again."""
+    action, in_order = F.col("action"), F.struct("submitted_at", "request_id")
+    last_failure = F.max_by(F.struct("currencies", "verdict"), F.when(action == "fail", in_order))
+    return (
+        fetched.groupBy("root", "chunk_start", "chunk_end")
+        .agg(
+            F.count_if(action == "fail").alias("failed_requests"),
+            F.bool_or(action == "land").alias("has_landed"),
+            last_failure.alias("last_failure"),
+        )
+        .where((F.col("failed_requests") > 0) & ~F.col("has_landed"))
+        .select(_file_path(), "root", "chunk_start", "chunk_end", "last_failure.*", "failed_requests")
+    )
+
+
 def ingest_outcomes(normalized: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per request, what became of its chunks and whether it succeeded.
 
@@ -134,3 +149,7 @@ def provider_reliability(calls: DataFrame) -> DataFrame:
         F.avg("latency_ms").alias("mean_latency_ms"),
         F.max("latency_ms").alias("max_latency_ms"),
     )
+
+
+def _file_path() -> Column:
+    return raw_path(F.col("root"), F.col("chunk_start"), F.col("chunk_end")).alias("file_path")

@@ -52,7 +52,7 @@ def run_ingest(
     spark = requests.sparkSession
     normalized = normalize_requests(requests, default_currencies)
     fetched = materialize(fetch_chunks(month_chunks(normalized), provider, max_attempts), "fetched")
-    files = RawZone(spark, raw_folder).land(files_to_land(fetched, requests))
+    files = RawZone(spark, raw_folder).land(files_to_land(fetched))
 
     outcomes = ingest_outcomes(normalized, fetched)
     report = StoredTable(spark, f"{raw_folder}/{REPORT_FOLDER}", outcomes.schema)

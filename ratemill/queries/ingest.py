@@ -15,17 +15,17 @@ from ratemill.sources.workspace import new_folder
 
 def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its defaults filled in, or with the reason why it cannot run."""
-    return requests.normalize_requests(read_table(spark, data_dir, "ingest_requests"))
+    return _normalized(spark, data_dir).drop("submitted_at")
 
 
 def month_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider calls of every accepted request, each inside one month and under the request's day cap."""
-    return requests.month_chunks(normalize_requests(spark, data_dir)).drop("root")
+    return requests.month_chunks(_normalized(spark, data_dir)).drop("root", "submitted_at")
 
 
 def merged_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days asked for under each output root, and how many were asked for more than once."""
-    return requests.merged_request_ranges(normalize_requests(spark, data_dir))
+    return requests.merged_request_ranges(_normalized(spark, data_dir))
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +40,24 @@ def provider_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the fetch of every planned chunk ended, after up to three attempts."""
-    fetched = _fetch(normalize_requests(spark, data_dir), data_dir)
+    fetched = _fetch(_normalized(spark, data_dir), data_dir)
     return fetched.select(*responses.CHUNK_KEY, "attempts", "http_status", "verdict", "action")
 
 
 def ingest_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request succeeded, and what became of its chunks."""
-    normalized = normalize_requests(spark, data_dir)
+    normalized = _normalized(spark, data_dir)
     return responses.ingest_outcomes(normalized, _fetch(normalized, data_dir)).drop("reject_reason")
 
 
 def answer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and currencies that each landed answer lacks, though its request asked for them."""
-    return completeness.answer_completeness(_fetch(normalize_requests(spark, data_dir), data_dir))
+    return completeness.answer_completeness(_fetch(_normalized(spark, data_dir), data_dir))
+
+
+def missing_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files that ingest failed to fetch for every request that wanted them: the list to try again."""
+    return responses.missing_files(_fetch(_normalized(spark, data_dir), data_dir))
 
 
 def ingest_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +81,10 @@ def request_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.summary
 
 
+def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.normalize_requests(read_table(spark, data_dir, "ingest_requests"))
+
+
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.distinct_calls(read_table(spark, data_dir, "provider_responses"))
 

@@ -31,6 +31,11 @@ def handle_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.handle_notifications(_events(spark, data_dir))
 
 
+def contradicted_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that were reported as failed and later succeeded, or the other way around."""
+    return job_runs.contradicted_notifications(_polls(spark, data_dir))
+
+
 def job_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's monthly outcomes, and how long its runs took to be decided."""
     return job_runs.job_run_statistics(job_runs.decide_runs(_polls(spark, data_dir)))

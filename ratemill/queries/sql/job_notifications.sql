@@ -1,12 +1,5 @@
-WITH judged AS (
-    SELECT *, CASE WHEN run_state = 'SUCCEEDED' THEN 'SUCCEEDED'
-                   WHEN run_state IN ('FAILED', 'STOPPED', 'TIMEOUT') THEN 'FAILED'
-                   WHEN run_state IS DISTINCT FROM 'RUNNING' AND attempts >= 150 THEN 'FAILED'
-                   ELSE 'PENDING' END AS status,
-           if(status = 'PENDING', NULL, polled_at) AS decided_at
-    FROM job_polls
-)
+-- uses: judged_polls
 SELECT run_id, job_name, status, decided_at, if(status = 'PENDING', NULL, started_on) AS start_time,
        if(status = 'PENDING', NULL, completed_on) AS end_time,
        if(status = 'FAILED', error_message, NULL) AS error_message
-FROM judged QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY decided_at NULLS LAST, polled_at DESC) = 1
+FROM judged_polls QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY decided_at NULLS LAST, polled_at DESC) = 1

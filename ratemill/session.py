@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time that it takes to build a plan.
+    # Recording the Python call site of every column expression costs several calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -25,8 +25,8 @@ DRAFT_FOLDER = "_drafts"
 # Writing a small file to remote storage is mostly waiting, so each task has several under way.
 UPLOADS_PER_TASK = 16
 
-# Whole files are read as bytes, which costs a fifth of reading them as text. Spark would give each task only a few
-# dozen of these small files, so a scan is packed into this many tasks per core.
+# Whole files are read as bytes, which is far cheaper than reading them as text. Spark would give each task only a
+# few dozen of these small files, so a scan is packed into this many tasks per core.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SCAN_TASKS_PER_CORE = 4
 
