@@ -2,7 +2,7 @@
 
 In logarithms each quote says ``value(base) - value(target) = rate``. The least-squares values solve a linear
 system in the graph's Laplacian, with the anchor held at zero. Both solvers use conjugate gradients with the
-degrees as preconditioner.
+degrees as preconditioner. A link's ``weight`` is the number of quotes that it stands for.
 """
 
 from functools import partial
@@ -16,82 +16,131 @@ from ratemill.functions.codes import DEFAULT_BASE
 from ratemill.operators.graph.islands import island_numbers, islands_with_joins
 from ratemill.operators.graph.periods import Graph, solve_each_period
 from ratemill.operators.graph.routes import NODE
+from ratemill.operators.quotes import PAIR_KEY
+from ratemill.operators.skew import join_splittable
 from ratemill.sources.workspace import Intermediate, materialize
 
 # A day is solved when its squared residual, weighted by the inverse degrees, is below this.
 SOLVED_BELOW = 1e-26
+SOLUTION = "currency_code string, log_value double, degree double"
+NEIGHBOUR = ["end_date", "neighbour"]
 
 
 def consistent_valuations(links: DataFrame, anchor: str = DEFAULT_BASE) -> DataFrame:
     """Each day's best-fitting value in ``anchor`` for every currency connected to it, with its number of quotes."""
-    columns = "currency_code string, value double, quote_count bigint"
-    values = solve_each_period(
-        links, "end_date", columns, partial(_values_in_task, anchor), partial(_values_with_joins, anchor)
+    weighted = links.select("end_date", *PAIR_KEY, F.log("rate").alias("log_rate"), F.lit(1.0).alias("weight"))
+    in_task, by_families = partial(_values_in_task, anchor), partial(_values_by_families, anchor)
+    return solve_each_period(weighted, "end_date", SOLUTION, in_task, by_families).select(
+        *NODE, F.exp("log_value").alias(f"{anchor.lower()}_value"), F.col("degree").cast("bigint").alias("quote_count")
     )
-    return values.withColumnRenamed("value", f"{anchor.lower()}_value")
 
 
 def _values_in_task(anchor: str, graph: Graph) -> pa.Table:
-    size = len(graph.codes)
+    size, weight = len(graph.codes), graph.links["weight"].to_numpy()
     island, is_anchor = island_numbers(graph), graph.is_code(anchor)
     is_connected = np.isin(island, island[is_anchor])
     is_unknown = is_connected & ~is_anchor
-    degree = np.bincount(np.r_[graph.base, graph.target], minlength=size)
+    degree = np.bincount(graph.base, weight, size) + np.bincount(graph.target, weight, size)
 
     def net_outflow(per_link: np.ndarray) -> np.ndarray:
-        return is_unknown * (np.bincount(graph.base, per_link, size) - np.bincount(graph.target, per_link, size))
+        flow = weight * per_link
+        return is_unknown * (np.bincount(graph.base, flow, size) - np.bincount(graph.target, flow, size))
 
     log_value, direction, last_error = np.zeros(size), np.zeros(size), np.inf
-    residual = net_outflow(np.log(graph.links["rate"].to_numpy()))
+    residual = net_outflow(graph.links["log_rate"].to_numpy())
     while (error := residual @ (residual / degree)) >= SOLVED_BELOW:
         direction = residual / degree + error / last_error * direction
         effect = net_outflow(direction[graph.base] - direction[graph.target])
         step, last_error = error / (direction @ effect), error
         log_value += step * direction
         residual -= step * effect
-    values = pa.table({"currency_code": graph.codes, "value": np.exp(log_value), "quote_count": degree})
-    return values.filter(is_connected)
+    return pa.table({"currency_code": graph.codes, "log_value": log_value, "degree": degree}).filter(is_connected)
+
+
+def _values_by_families(anchor: str, links: DataFrame) -> DataFrame:
+    """Shrink large days before solving them, without changing the answer.
+
+    Most currencies are quoted against the same few others. Those with the same neighbours form a family, which
+    counts as one currency with the weight of all their quotes. A member's value then differs from its family's
+    by as much as its mean log rate does.
+    """
+    # Two sums of hashes tell sets of neighbours apart, without collecting those of a hub.
+    fingerprint = (F.sum(F.xxhash64("neighbour", F.lit(seed)).cast("decimal(20)")) for seed in (0, 1))
+    family = F.when(F.col("currency_code") == anchor, anchor).otherwise(F.concat_ws("/", *fingerprint))
+    measures = (family.alias("family"), F.sum("weight").alias("degree"), F.avg("log_rate").alias("own_rate"))
+    members = materialize(_both_ways(links).groupBy(*NODE).agg(*measures), "members")
+
+    def by_family(rows: DataFrame, end: str) -> DataFrame:
+        families = members.select("end_date", F.col("currency_code").alias(end), "family")
+        return join_splittable(rows, families, ["end_date", end]).drop(end).withColumnRenamed("family", end)
+
+    between_families = (
+        by_family(by_family(links, "base_currency"), "target_currency")
+        .groupBy("end_date", *PAIR_KEY)
+        .agg(F.avg("log_rate").alias("log_rate"), F.sum("weight").alias("weight"))
+    )
+    in_task, with_joins = partial(_values_in_task, anchor), partial(_values_with_joins, anchor)
+    solved = solve_each_period(between_families, "end_date", SOLUTION, in_task, with_joins)
+    offsets = (
+        members.groupBy("end_date", "family")
+        .agg(F.avg("own_rate").alias("family_rate"))
+        .join(solved.withColumnRenamed("currency_code", "family"), ["end_date", "family"])
+        .select("end_date", "family", (F.col("log_value") - F.col("family_rate")).alias("offset"))
+    )
+    valued = members.join(materialize(offsets, "offsets"), ["end_date", "family"])
+    return valued.select(*NODE, (F.col("own_rate") + F.col("offset")).alias("log_value"), "degree")
 
 
 def _values_with_joins(anchor: str, links: DataFrame) -> DataFrame:
     """All days at once, in the form of Chronopoulos and Gear (1989), whose step needs only one sum per day."""
-    outward = links.select("end_date", "base_currency", "target_currency", F.log("rate"))
-    inward = links.select("end_date", "target_currency", "base_currency", -F.log("rate"))
     connected = islands_with_joins("end_date", anchor, links).where("has_anchor")
-    sides = outward.union(inward).toDF(*NODE, "neighbour", "log_rate").join(connected, NODE, "left_semi")
-    sides = materialize(sides, "sides")
-
-    is_unknown = (F.col("currency_code") != anchor).cast("double")
-    state = sides.groupBy(*NODE).agg(F.count("*").alias("degree"), (F.sum("log_rate") * is_unknown).alias("residual"))
-    starting_at_zero = ("log_value", "direction", "effect", "last_error", "last_step")
-    state = state.withColumns(dict.fromkeys(starting_at_zero, F.lit(0.0)))
-    correction, error = F.col("residual") / F.col("degree"), F.col("error")
-    steps = Intermediate("valuations")
+    sides = materialize(_both_ways(links).join(connected, NODE, "left_semi"), "sides")
+    weight, residual, is_unknown = F.col("weight"), F.col("residual"), (F.col("currency_code") != anchor).cast("double")
+
+    state = sides.groupBy(*NODE).agg(
+        F.sum(weight).alias("degree"),
+        (F.sum(weight * F.col("log_rate")) * is_unknown).alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("log_value", "direction", "effect", "last_error", "last_step")),
+    )
+    correction, steps = F.col("correction"), Intermediate("valuations")
     while True:
-        offered = state.select(*NODE, correction).toDF("end_date", "neighbour", "correction")
-        around = sides.join(offered, ["end_date", "neighbour"]).groupBy(*NODE).agg(F.sum("correction").alias("around"))
-        pull = (F.col("residual") - F.col("around")) * is_unknown
+        state = state.withColumn("correction", residual / F.col("degree"))
+        offered = sides.join(state.select(*NODE, correction).toDF(*NEIGHBOUR, "correction"), NEIGHBOUR)
+        around = offered.groupBy(*NODE).agg(F.sum(weight * correction).alias("around"))
+        pull = (residual - F.col("around")) * is_unknown
         pulled = steps.store(state.join(around, NODE).select(*state.columns, pull.alias("pull")))
         days = pulled.groupBy("end_date").agg(
-            F.sum(correction * F.col("residual")).alias("error"), F.sum(correction * F.col("pull")).alias("curvature")
+            F.sum(correction * residual).alias("error"), F.sum(correction * F.col("pull")).alias("curvature")
         )
-        if days.where(error >= SOLVED_BELOW).isEmpty():
-            return pulled.select(*NODE, F.exp("log_value").alias("value"), F.col("degree").alias("quote_count"))
-
-        kept = F.zeroifnull(F.try_divide(error, "last_error"))
-        curvature = F.col("curvature") - F.zeroifnull(F.try_divide(kept * error, "last_step"))
+        if days.where(F.col("error") >= SOLVED_BELOW).isEmpty():
+            return pulled.select(*NODE, "log_value", "degree")
         # One row per day, so the calendar bounds this broadcast.
-        state = (
-            pulled.join(F.broadcast(days), "end_date")
-            .withColumns(
-                {
-                    "direction": correction + kept * F.col("direction"),
-                    "effect": F.col("pull") + kept * F.col("effect"),
-                    "last_step": F.when(error >= SOLVED_BELOW, error / curvature).otherwise(0.0),
-                    "last_error": error,
-                }
-            )
-            .withColumn("log_value", F.col("log_value") + F.col("last_step") * F.col("direction"))
-            .withColumn("residual", F.col("residual") - F.col("last_step") * F.col("effect"))
-            .select(*state.columns)
-        )
+        state = _take_step(pulled.join(F.broadcast(days), "end_date")).select(*state.columns)
+
+
+def _take_step(state: DataFrame) -> DataFrame:
+    """Move every unsolved day along its next conjugate direction."""
+    error, step = F.col("error"), F.col("last_step")
+    kept = F.zeroifnull(F.try_divide(error, "last_error"))
+    curvature = F.col("curvature") - F.zeroifnull(F.try_divide(kept * error, step))
+    turned = state.withColumns(
+        {
+            "direction": F.col("correction") + kept * F.col("direction"),
+            "effect": F.col("pull") + kept * F.col("effect"),
+            "last_step": F.when(error >= SOLVED_BELOW, error / curvature).otherwise(0.0),
+            "last_error": error,
+        }
+    )
+    return turned.withColumns(
+        {
+            "log_value": F.col("log_value") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("effect"),
+        }
+    )
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each link as either of its currencies sees it."""
+    outward = links.select("end_date", "base_currency", "target_currency", "log_rate", "weight")
+    inward = links.select("end_date", "target_currency", "base_currency", -F.col("log_rate"), "weight")
+    return outward.union(inward).toDF(*NODE, "neighbour", "log_rate", "weight")

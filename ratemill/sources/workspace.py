@@ -14,6 +14,7 @@ from ratemill.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_ID = uuid4().hex
 _contexts_with_package: WeakSet = WeakSet()
 
 
@@ -41,17 +42,19 @@ class ScratchFolder(SharedPath):
     """A new folder of this run, gone at the latest when the application ends. No other folder is ever removed."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self.path = new_folder(spark, label)
+        self.path = f"{shared_folder(spark)}/ratemill/scratch-{_RUN_ID}/{label}-{uuid4().hex}"
         super().__init__(spark, self.path)
+        folder_of_this_run = self._path.getParent()
+        if not self._fs.exists(folder_of_this_run):
+            self._fs.mkdirs(folder_of_this_run)
+            self._fs.deleteOnExit(folder_of_this_run)
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Write the rows here as Parquet, and read them back."""
         rows.write.parquet(self.path)
-        self._fs.deleteOnExit(self._path)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
 
@@ -106,7 +109,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        shipped = SharedPath(spark, new_folder(spark, package.name) + ".zip")
+        shipped = SharedPath(spark, f"{ScratchFolder(spark, 'code').path}/{package.name}-{uuid4().hex}.zip")
         shipped.create(content.getvalue())
         context.addPyFile(shipped.uri)
     _contexts_with_package.add(context)

@@ -73,11 +73,17 @@ def test_valuations_are_least_squares(spark, data_dir):
 
 
 def test_valuations_of_days_too_large_for_one_task(spark, set_conf):
-    set_conf(MAX_TASK_LINKS.key, 1)
-    first_day = [("USD", "A", 2), ("A", "USD", 0.4), ("A", "B", 3), ("B", "USD", 9), ("C", "B", 5), ("X", "Y", 2)]
-    rows = [(day_no(0), *link) for link in first_day] + [(day_no(1), *link) for link in first_day[:2]]
-    rows += [(day_no(2), "A", "USD", 7), (day_no(3), "X", "Y", 2), (day_no(3), "Y", "Z", 2)]
-    links = pd.DataFrame(rows, columns=["end_date", "base", "target", "rate"])
+    set_conf(MAX_TASK_LINKS.key, 2)
+    days = [
+        "USD>A A>USD A>B B>USD C>B X>Y P>A P>B Q>A B>Q R>A R>B B>R",
+        "A>USD A>EUR B>USD B>EUR C>USD C>EUR",
+        "A>USD A>P A>Q B>USD B>P B>Q",
+        "A>USD",
+        "X>Y Y>Z Z>X",
+    ]
+    rows = [(day_no(number), *link.split(">")) for number, day in enumerate(days) for link in day.split()]
+    links = pd.DataFrame(rows, columns=["end_date", "base", "target"])
+    links["rate"] = np.exp(np.random.default_rng(0).normal(size=len(links)))
     given = spark.createDataFrame(links).toDF("end_date", "base_currency", "target_currency", "rate")
     assert rows_of(consistent_valuations(given)) == dense_valuations(links)
 
