@@ -18,7 +18,7 @@ from ratemill.plans.daily import RAW_TABLE, run_transform
 from ratemill.plans.ingest import run_ingest
 from ratemill.plans.notify import publish_notifications
 from ratemill.plans.views import dashboard_sql, publish_views, view_name
-from ratemill.queries.catalog import named_queries
+from ratemill.queries.catalog import named_queries, parse_parameters
 from ratemill.session import build_session
 from ratemill.sources.outbox import Outbox
 from ratemill.sources.provider import MAX_CONCURRENT_CALLS, HttpTransport, LiveProvider, RecordedProvider
@@ -36,11 +36,11 @@ STAGED_CURRENCIES = (DEFAULT_BASE, *DEFAULT_TARGETS)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratemill").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    return options.run(build_session(f"ratemill {options.command}", settings), options) or 0
+    return options.run(build_session(f"ratemill {options.command}", dict(options.conf)), options) or 0
 
 
 def ingest(spark: SparkSession, options: Namespace) -> int:
@@ -120,7 +120,8 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    _deliver(named_queries()[options.name](spark, options.data), options.output)
+    chosen = named_queries()[options.name]
+    _deliver(chosen(spark, options.data, **parse_parameters(chosen, dict(options.set))), options.output)
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -145,6 +146,11 @@ def _codes(text: str) -> list[str]:
     return text.upper().split(",")
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     raw, staging, lookback, window, trigger, output = (ArgumentParser(add_help=False) for _ in range(6))
     raw.add_argument("--raw", required=True, help="the raw zone's folder")
@@ -158,7 +164,8 @@ def _parser() -> ArgumentParser:
     output.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
 
     parser = ArgumentParser(prog="ratemill", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    pairs = {"action": "append", "type": _pair, "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting", **pairs)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run: Command, *shared: ArgumentParser) -> ArgumentParser:
@@ -212,4 +219,5 @@ def _parser() -> ArgumentParser:
     command = add(query, output)
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--data", required=True, help="the folder of the input tables")
+    command.add_argument("--set", help="one of the query's parameters, as in today=2026-01-31", **pairs)
     return parser

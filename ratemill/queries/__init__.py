@@ -1,6 +1,6 @@
 """Named queries: each takes a session and the folder of the input tables, and returns a DataFrame.
 
-They run the library's jobs for one fixed reporting date, so their results can be repeated and compared. A query
-that stores something does so in a new folder under ``spark.checkpoint.dir`` and never changes its input. The
-folder ``sql`` states in plain SQL what the queries return.
+Unless given other dates they report on one fixed run, so their results can be repeated and compared. A query that
+stores something does so in a new folder under ``spark.checkpoint.dir`` and never changes its input. The folder
+``sql`` states in plain SQL what the queries return.
 """

@@ -1,16 +1,27 @@
-"""Find the named queries."""
+"""Find the named queries, and read their parameters from text."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from ratemill.functions.dates import run_clock
 from ratemill.queries import dashboards, ingest, jobs, learning, prices, quotes, raw_zone, staging, statistics, streams
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 MODULES = (ingest, raw_zone, staging, dashboards, quotes, prices, statistics, learning, jobs, streams)
 
+# How a parameter is read from text, by the type of its default.
+PARSERS: dict[type, Callable[[str], object]] = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: lambda text: run_clock(datetime.fromisoformat(text)),
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the query modules that returns a DataFrame, by its name."""
@@ -23,3 +34,17 @@ def named_queries() -> dict[str, Query]:
         and not name.startswith("_")
         and function.__annotations__["return"] is DataFrame
     }
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """The query's optional parameters with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for the query from their texts."""
+    defaults = parameters_of(query)
+    if unknown := texts.keys() - defaults.keys():
+        raise ValueError(f"{query.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
+    return {name: PARSERS[type(defaults[name])](text) for name, text in texts.items()}

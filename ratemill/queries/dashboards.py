@@ -1,7 +1,7 @@
 """The marts, their checks and the data behind the dashboard's charts."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +40,17 @@ def raw_to_summary(
     return marts.summary_from_raw(read_table(spark, data_dir, "raw_payloads"), today, window_days)
 
 
-def currency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_trend(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The trend view: daily EUR, GBP and INR rates per base over the last 90 days."""
-    _publish(spark, data_dir)
+    _publish(spark, data_dir, today)
     return spark.table(quality.TREND_MODEL)
 
 
-def currency_summary(spark: SparkSession, data_dir: str, window_days: int = marts.SUMMARY_WINDOW_DAYS) -> DataFrame:
+def currency_summary(
+    spark: SparkSession, data_dir: str, window_days: int = marts.SUMMARY_WINDOW_DAYS, today: date = TODAY
+) -> DataFrame:
     """The summary view: row count and mean, lowest and highest rates per base over a trailing window."""
-    _publish(spark, data_dir, window_days)
+    _publish(spark, data_dir, today, window_days)
     return spark.table(quality.SUMMARY_MODEL)
 
 
@@ -58,27 +60,30 @@ def trend_series(
     targets: Sequence[str] = marts.CHARTED_TARGETS,
     start: date = CHART_START,
     end: date = CHART_END,
+    today: date = TODAY,
 ) -> DataFrame:
     """The line chart: rates by day, base and target over a chosen range."""
-    return marts.trend_series(marts.currency_trend(_staged(spark, data_dir), TODAY), targets, start, end)
+    return marts.trend_series(marts.currency_trend(_staged(spark, data_dir), today), targets, start, end)
 
 
-def summary_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_series(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The bar chart: each base's three 30-day mean rates."""
-    summary = marts.currency_summary(_staged(spark, data_dir), TODAY, marts.DAILY_SUMMARY_WINDOW_DAYS)
+    summary = marts.currency_summary(_staged(spark, data_dir), today, marts.DAILY_SUMMARY_WINDOW_DAYS)
     return marts.summary_series(summary)
 
 
-def dashboard_custom_sql(spark: SparkSession, data_dir: str, sql: str = LATEST_RATE_IN_RANGE) -> DataFrame:
+def dashboard_custom_sql(
+    spark: SparkSession, data_dir: str, sql: str = LATEST_RATE_IN_RANGE, today: date = TODAY
+) -> DataFrame:
     """A user's own query over ``stg_currency``, ``currency_trend`` and the 30-day ``currency_summary``."""
-    _publish(spark, data_dir)
+    _publish(spark, data_dir, today)
     return dashboard_sql(spark, sql)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The 18 not-null checks on the staging table and both marts."""
-    _publish(spark, data_dir)
-    return run_checks(spark, new_folder(spark, "reports"), RUN_TIME).report
+    _publish(spark, data_dir, run_time.date())
+    return run_checks(spark, new_folder(spark, "reports"), run_time).report
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +96,8 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_rates")
 
 
-def _publish(spark: SparkSession, data_dir: str, window_days: int = marts.DAILY_SUMMARY_WINDOW_DAYS) -> None:
+def _publish(
+    spark: SparkSession, data_dir: str, today: date, window_days: int = marts.DAILY_SUMMARY_WINDOW_DAYS
+) -> None:
     _staged(spark, data_dir).createOrReplaceTempView(quality.STAGING_MODEL)
-    publish_views(spark, quality.STAGING_MODEL, TODAY, window_days)
+    publish_views(spark, quality.STAGING_MODEL, today, window_days)

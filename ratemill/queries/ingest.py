@@ -1,5 +1,7 @@
 """Ingest, with the recorded responses standing in for the provider."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators import completeness, requests, responses
@@ -66,7 +68,7 @@ def ingest_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_ingest(submitted, _provider(spark, data_dir), new_folder(spark, "raw")).files
 
 
-def request_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_to_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the whole chain from requests, through raw files and a new staging table, to the 365-day summary."""
     folder = new_folder(spark, "chain")
     _, transform = run_ingest_and_transform(
@@ -75,7 +77,7 @@ def request_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/raw",
         StagingTable(spark, f"{folder}/staging"),
         f"{folder}/reports",
-        RUN_TIME,
+        run_time,
         SUMMARY_WINDOW_DAYS,
     )
     return transform.summary

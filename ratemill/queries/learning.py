@@ -17,9 +17,9 @@ FAILURE_TEST_START = datetime(2025, 4, 1, tzinfo=UTC)
 ANOMALY_SCORING_START = datetime(2025, 6, 1, tzinfo=UTC)
 
 
-def rate_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_trend_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every series' trend over the last 90 days, projected a week ahead."""
-    return regressions.rate_trend_forecast(daily_series(_staged(spark, data_dir)), TODAY)
+    return regressions.rate_trend_forecast(daily_series(_staged(spark, data_dir)), today)
 
 
 def rate_forecast_backtest(spark: SparkSession, data_dir: str, test_from: date = FORECAST_TEST_START) -> DataFrame:
@@ -38,10 +38,10 @@ def currency_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.currency_clusters(daily_moves(daily_series(_staged(spark, data_dir))))
 
 
-def approx_similar_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_currencies(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """For every base, the three others that moved most like it against EUR lately: stand-ins if its feed fails."""
     # The window's first move needs the rate of the day before it.
-    recent = trailing_window(_staged(spark, data_dir), TREND_WINDOW_DAYS + 1, TODAY)
+    recent = trailing_window(_staged(spark, data_dir), TREND_WINDOW_DAYS + 1, today)
     return neighbours.similar_currencies(daily_moves(daily_series(recent, ["EUR"])))
 
 

@@ -1,6 +1,6 @@
 """The raw zone: its payloads, its files and their lifecycle."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,19 +65,20 @@ def raw_zone_refresh(spark: SparkSession, data_dir: str, first_listing: datetime
     )
 
 
-def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Whether the lifecycle rules keep, cool or expire each version of a raw object."""
-    return _lifecycle(spark, data_dir).select("version_id", *retention.OBJECT_KEY, "is_current", "age_days", "action")
+    report = _lifecycle(spark, data_dir, today)
+    return report.select("version_id", *retention.OBJECT_KEY, "is_current", "age_days", "action")
 
 
-def storage_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
+def storage_by_action(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Raw storage per bucket and lifecycle action, with the bytes spent on rewrites of unchanged content."""
-    return retention.storage_by_action(_lifecycle(spark, data_dir))
+    return retention.storage_by_action(_lifecycle(spark, data_dir, today))
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_payloads")
 
 
-def _lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention.retention_report(read_table(spark, data_dir, "object_versions"), TODAY)
+def _lifecycle(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    return retention.retention_report(read_table(spark, data_dir, "object_versions"), today)

@@ -1,4 +1,4 @@
-"""The run that the named queries report on."""
+"""The run that the named queries report on by default."""
 
 from datetime import UTC, datetime
 

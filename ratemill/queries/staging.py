@@ -1,6 +1,6 @@
 """Loads, repairs and audits of the staging table. Jobs that change it work on a copy of ``staged_rates``."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,60 +17,64 @@ from ratemill.sources.workspace import new_folder
 LAST_QUARTER_START, LAST_QUARTER_END = date(2025, 4, 1), date(2025, 6, 30)
 
 
-def staging_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_full_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build a staging table from all raw payloads, and read it back."""
     staging = StagingTable(spark, new_folder(spark, "staging"))
-    loads.full_load(_raw(spark, data_dir), staging, RUN_TIME)
+    loads.full_load(_raw(spark, data_dir), staging, run_time)
     return staging.read()
 
 
-def staging_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_incremental_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stored table after new days and recent corrections have been merged into it."""
     staging = copy_of_stored_table(spark, data_dir)
-    loads.incremental_load(_raw(spark, data_dir), staging, RUN_TIME)
+    loads.incremental_load(_raw(spark, data_dir), staging, run_time)
     return staging.read()
 
 
-def staging_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_load_preview(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """A dry run of the next incremental load: the rows it would write, and whether each is new, changed or not."""
     staged = _staged(spark, data_dir)
     cutoff = incremental_cutoff(staged)
-    candidates = stage_rates(_raw(spark, data_dir), RUN_TIME, since=cutoff)
+    candidates = stage_rates(_raw(spark, data_dir), run_time, since=cutoff)
     return classify_changes(candidates, staged.where(F.col("end_date") >= cutoff))
 
 
-def staging_with_rates_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_with_rates_field(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Staging rows that also use payloads with their days under ``rates``, which ingest lands but loads ignore."""
-    return stage_rates(_raw(spark, data_dir), RUN_TIME, accept_rates=True)
+    return stage_rates(_raw(spark, data_dir), run_time, accept_rates=True)
 
 
-def staging_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_successive_runs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stored table after the last three daily runs, each seeing the files that had landed by its time.
 
     It doubles as a recovery drill: the second run stops after writing its data, before its commit, and is retried.
     """
     staging, raw = copy_of_stored_table(spark, data_dir), _raw(spark, data_dir)
     for days_ago, is_stopped_once in ((2, False), (1, True), (0, False)):
-        run_time = RUN_TIME - timedelta(days=days_ago)
-        landed = raw.where(F.col("landed_at") < run_time)
+        started = run_time - timedelta(days=days_ago)
+        landed = raw.where(F.col("landed_at") < started)
         if is_stopped_once:
-            loads.prepare_incremental_load(landed, staging, run_time)
-        loads.incremental_load(landed, staging, run_time)
+            loads.prepare_incremental_load(landed, staging, started)
+        loads.incremental_load(landed, staging, started)
     return staging.read()
 
 
-def daily_transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_transform_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Refresh, merge, publish and check as the daily run does, and return the 30-day summary view."""
     _raw(spark, data_dir).createOrReplaceTempView(RAW_TABLE)
     staging = copy_of_stored_table(spark, data_dir)
-    return run_transform(RAW_TABLE, staging, new_folder(spark, "reports"), RUN_TIME).summary
+    return run_transform(RAW_TABLE, staging, new_folder(spark, "reports"), run_time).summary
 
 
 def staging_backfill_merge(
-    spark: SparkSession, data_dir: str, first: date = LAST_QUARTER_START, last: date = LAST_QUARTER_END
+    spark: SparkSession,
+    data_dir: str,
+    first: date = LAST_QUARTER_START,
+    last: date = LAST_QUARTER_END,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Merge a past range of days, applying the corrections that the lookback never reaches."""
-    return loads.backfill_merge(_raw(spark, data_dir), copy_of_stored_table(spark, data_dir), first, last, RUN_TIME)
+    return loads.backfill_merge(_raw(spark, data_dir), copy_of_stored_table(spark, data_dir), first, last, run_time)
 
 
 def staging_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +82,9 @@ def staging_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.repair_keys(copy_of_stored_table(spark, data_dir), new_folder(spark, "quarantine"))
 
 
-def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_reconciliation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The keys on which the stored table and a rebuild from the raw files disagree."""
-    return staging_audits.staging_reconciliation(stage_rates(_raw(spark, data_dir), RUN_TIME), _staged(spark, data_dir))
+    return staging_audits.staging_reconciliation(stage_rates(_raw(spark, data_dir), run_time), _staged(spark, data_dir))
 
 
 def rebuild_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The streaming jobs, fed with whole tables in several batches and read once the stream is drained."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators.conversion import rate_lookup
@@ -11,11 +13,11 @@ from ratemill.streaming import operations, rates
 from ratemill.streaming.replay import replay_table
 
 
-def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_staging_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stored staging table after a stream of payloads has been merged into it."""
     payloads = replay_table(spark, data_dir, "raw_payloads")
     staging = copy_of_stored_table(spark, data_dir)
-    return rates.staging_load(payloads.stream, staging, RUN_TIME).drain(payloads.partitions)
+    return rates.staging_load(payloads.stream, staging, run_time).drain(payloads.partitions)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +26,10 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.latest_quote_table(quotes.stream, new_folder(spark, "latest")).drain(quotes.partitions)
 
 
-def stream_currency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_currency_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The 30-day summary, kept live from a stream of quotes that revise each other."""
     quotes = replay_table(spark, data_dir, "quote_revisions")
-    return rates.live_summary(quotes.stream, new_folder(spark, "summary"), TODAY).drain(quotes.partitions)
+    return rates.live_summary(quotes.stream, new_folder(spark, "summary"), today).drain(quotes.partitions)
 
 
 def stream_convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from ratemill.settings import table_grain
 from ratemill.sources.files import SharedPath
 from ratemill.sources.workspace import Intermediate
 
+COMMIT_FOLDER = "_commits"
 PERIOD = "period"
 GRAINS = ("month", "day")
 
@@ -51,7 +52,7 @@ class StoredTable:
     def current(self) -> Version:
         """The last committed version; number 0 if there is no table yet."""
         if self._last_seen is None or self._commit_file(self._last_seen.number + 1).exists():
-            numbers = [int(name[:-5]) for name in self._path("_commits").names() if name.endswith(".json")]
+            numbers = [int(name[:-5]) for name in self._path(COMMIT_FOLDER).names() if name.endswith(".json")]
             self._last_seen = Version(**json.loads(self._commit_file(max(numbers)).read())) if numbers else Version()
         return self._last_seen
 
@@ -86,7 +87,7 @@ class StoredTable:
         return reader.parquet(*(f"{self.location}/{folder}" for folder in folders)).select(*schema.names)
 
     def _commit_file(self, number: int) -> SharedPath:
-        return self._path(f"_commits/{number:010d}.json")
+        return self._path(f"{COMMIT_FOLDER}/{number:010d}.json")
 
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{relative}")

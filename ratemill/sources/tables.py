@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.sources.files import SharedPath
+from ratemill.sources.staging_table import StagingTable
+from ratemill.sources.stored_table import COMMIT_FOLDER
 
 SCHEMAS = {
     "ingest_requests": """request_id bigint, submitted_at timestamp, start_date string, end_date string,
@@ -43,8 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, ready for batch work.
 
     A table of documents that is too small to give every core a split is dealt out first, so that parsing
-    runs in parallel. A large one is read as it lies.
+    runs in parallel. A large one is read as it lies. ``staged_rates`` may also be the staging table that the daily
+    run maintains, at ``<data_dir>/staged_rates``.
     """
+    if name == "staged_rates" and SharedPath(spark, f"{data_dir}/{name}/{COMMIT_FOLDER}").exists():
+        return StagingTable(spark, f"{data_dir}/{name}").read()
     table = scan_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if name not in DOCUMENT_TABLES or len(table.inputFiles()) >= cores:

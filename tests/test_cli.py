@@ -5,12 +5,14 @@ import shutil
 import pytest
 
 from ratemill.cli import main
-from ratemill.queries.catalog import named_queries
+from ratemill.plans.loads import full_load
+from ratemill.queries.catalog import PARSERS, named_queries, parameters_of
 from ratemill.sources.outbox import Outbox
+from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.tables import SCHEMAS, table_path
 from tests.compare import assert_same_rows, run_sql
-from tests.frames import rows_of
-from tests.payloads import FIRST_RUN, may, payload
+from tests.frames import raw_table, rows_of
+from tests.payloads import FILES, FIRST_RUN, may, payload
 
 
 def test_requests_reach_the_summary_and_failures_set_the_exit_status(spark, sample_dir, tmp_path):
@@ -60,9 +62,18 @@ def test_route_writes_one_folder_per_route(spark, sample_dir, tmp_path):
     assert {path.name for path in tmp_path.glob("routes/route=*")} == {"route=alert", "route=downstream", "route=none"}
 
 
-def test_named_queries_are_described_and_can_be_run(spark, sample_dir, capsys):
-    assert all(query.__doc__ for query in named_queries().values())
-    assert main(["query", "base_freshness", "--data", sample_dir]) == 0
-    assert "will_skip_days" in capsys.readouterr().out
-    with pytest.raises(SystemExit):
-        main(["query", "no_such_query", "--data", sample_dir])
+def test_a_named_query_takes_parameters_and_reads_a_maintained_table(spark, tmp_path):
+    full_load(raw_table(spark, FILES), StagingTable(spark, f"{tmp_path}/staged_rates"))
+    chosen = ["--set=today=2025-05-31", "--set=start=2025-05-02", "--set=end=2025-05-02", "--set=targets=INR,EUR"]
+    assert main(["query", "trend_series", f"--data={tmp_path}", *chosen, f"--output={tmp_path}/chart"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/chart"), "rate") == [(0.9375,), (84.0,)]
+    with pytest.raises(ValueError, match="not .'colour'"):
+        main(["query", "trend_series", f"--data={tmp_path}", "--set=colour=red"])
+
+
+def test_every_named_query_is_documented_and_its_parameters_can_be_set(pytestconfig):
+    listed = (pytestconfig.rootpath / "docs/queries.md").read_text()
+    for name, query in named_queries().items():
+        assert query.__doc__
+        assert f"| `{name}` |" in listed
+        assert {type(default) for default in parameters_of(query).values()} <= PARSERS.keys()
