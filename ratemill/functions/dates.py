@@ -29,11 +29,13 @@ def today_or(today: date | None) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
+    """The UTC date of a timestamp. Spark's ``to_date`` would give the date in the session's time zone."""
     micros = F.unix_micros(instant)
     return F.date_from_unix_date(((micros - F.pmod(micros, MICROS_PER_DAY)) / MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(instant: Column) -> Column:
+    """The UTC hour of a timestamp, from 0 to 23."""
     return (F.pmod(F.unix_micros(instant), MICROS_PER_DAY) / MICROS_PER_HOUR).cast("int")
 
 

@@ -29,6 +29,7 @@ class FailureModel:
     by_hour: list[float]
 
     def probability(self) -> Column:
+        """The chance that a call fails, as an expression over the columns of a response log."""
         attempt, days, hour = _features()
         log_odds = (
             self.baseline

@@ -18,11 +18,11 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if rows.isStreaming:
         ship_package(rows.sparkSession)
-        rows = rows.mapInArrow(partial(first_in_each_block, list(keys)), rows.schema.toNullable())
+        rows = rows.mapInArrow(partial(_first_in_each_block, list(keys)), rows.schema.toNullable())
     return rows.dropDuplicates(list(keys))
 
 
-def first_in_each_block(keys: list[str], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_in_each_block(keys: list[str], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks:
         numbered = pa.table(block.select(keys).append_column("_row", pa.array(np.arange(block.num_rows))))
         firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from ratemill.settings import MAX_TASK_LINKS, shuffle_partitions
 from ratemill.sources.workspace import materialize, ship_package
 
+# Sized by its bytes, as Spark would, this work gets too few tasks. One is worth starting for about this many links.
+LINKS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -29,6 +32,7 @@ class Graph:
         return cls(links, codes, *(pc.index_in(end, codes).to_numpy() for end in ends))
 
     def is_code(self, code: str) -> np.ndarray:
+        """A mask over the currencies that is true for this one, if the graph has it."""
         return pc.equal(self.codes, code).to_numpy(zero_copy_only=False)
 
 
@@ -48,14 +52,16 @@ def solve_each_period(
     spark = links.sparkSession
     ship_package(spark)
     links = materialize(links, "links")
-    too_large = links.groupBy(period).count().where(F.col("count") > MAX_TASK_LINKS.of(spark))
-    large_periods = [row[period] for row in too_large.collect()]
+    # One row per day or month, so the calendar bounds this.
+    sizes, limit = dict(links.groupBy(period).count().collect()), MAX_TASK_LINKS.of(spark)
+    large_periods = [start for start, size in sizes.items() if size > limit]
     is_large = F.col(period).isin(large_periods)
+    tasks = min(shuffle_partitions(spark), 1 + sum(size for size in sizes.values() if size <= limit) // LINKS_PER_TASK)
 
     def solve(group: pa.Table) -> pa.Table:
         solved = in_task(Graph.of(group))
         return solved.add_column(0, period, pa.repeat(group[period][0], solved.num_rows))
 
-    small = links.where(~is_large).repartition(shuffle_partitions(spark), period)
+    small = links.where(~is_large).repartition(tasks, period)
     solved = small.groupBy(period).applyInArrow(solve, f"{period} date, {columns}")
     return solved.unionByName(with_joins(links.where(is_large))) if large_periods else solved

@@ -59,6 +59,7 @@ def filed_since(raw: DataFrame, since: date) -> DataFrame:
 
 
 def payload_columns(raw: DataFrame) -> list[str]:
+    """Those of the ``PAYLOAD_COLUMNS`` that this raw table has."""
     names = [name for name in PAYLOAD_COLUMNS if name in raw.columns]
     if not names:
         raise ValueError(f"A raw table needs one of the columns {PAYLOAD_COLUMNS}")

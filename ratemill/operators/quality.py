@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ def quality_report(models: Mapping[str, DataFrame], checks: Mapping[str, Sequenc
     """One row per check with its number of ``failures`` and whether it ``passed``, in one pass per model."""
 
     def count_nulls(model: str, columns: Sequence[str]) -> DataFrame:
-        counts = models[model].agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in columns))
-        named = counts.withColumn("model_name", F.lit(model))
-        return named.unpivot("model_name", list(columns), "column_name", "failures")
+        counts = (F.count_if(F.col(name).isNull()).alias(name) for name in columns)
+        counted = _with_any_null(models[model], columns).agg(F.lit(model).alias("model_name"), *counts)
+        return counted.unpivot("model_name", list(columns), "column_name", "failures")
 
     report = reduce(DataFrame.unionByName, (count_nulls(model, columns) for model, columns in checks.items()))
     return report.withColumn("passed", F.col("failures") == 0)
@@ -45,10 +46,14 @@ def quality_report(models: Mapping[str, DataFrame], checks: Mapping[str, Sequenc
 
 def not_null_failures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every row once for each of the columns that is null in it, named in ``column_name``."""
-    is_null = {name: F.col(name).isNull() for name in columns}
-    names = F.array(*(F.when(test, name) for name, test in is_null.items()))
+    names = F.array(*(F.when(F.col(name).isNull(), name) for name in columns))
     return (
-        rows.where(reduce(lambda left, right: left | right, is_null.values()))
+        _with_any_null(rows, columns)
         .select(F.explode(names).alias("column_name"), "*")
         .where(F.col("column_name").isNotNull())
     )
+
+
+def _with_any_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """This filter reaches the scan, where Parquet's null counts spare reading the clean parts of a table."""
+    return rows.where(reduce(or_, (F.col(name).isNull() for name in columns)))

@@ -234,6 +234,7 @@ def frozen_rate_runs(series: DataFrame, min_days: int = 5) -> DataFrame:
 
 
 def by_date() -> WindowSpec:
+    """Each series in date order. Use it only on rows that are unique per pair and day."""
     return Window.partitionBy(*PAIR_KEY).orderBy("end_date")
 
 

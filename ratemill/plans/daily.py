@@ -22,6 +22,8 @@ RAW_TABLE = "raw_rates"
 
 @dataclass(frozen=True)
 class TransformRun:
+    """Both marts as a daily run published them, and the outcome of its checks."""
+
     trend: DataFrame
     summary: DataFrame
     checks: CheckRun

@@ -32,6 +32,8 @@ Transport = Callable[[date, date, Sequence[str]], tuple[int, str]]
 
 
 class Provider(Protocol):
+    """Whatever answers the calls that ingest plans."""
+
     def answer(self, chunks: DataFrame, max_attempts: int) -> DataFrame:
         """The classified answers to the chunks' calls, each with the number of its ``attempt``."""
 

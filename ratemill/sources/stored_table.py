@@ -138,6 +138,7 @@ class DatedTable(StoredTable):
         self.commit(self.prepare_upsert(updates, keys))
 
     def prepare_upsert(self, updates: DataFrame, keys: Sequence[str]) -> Version:
+        """All the work of :meth:`upsert` except its commit."""
         moving_keys = () if self.dated_by in keys else keys
         return self.prepare_merge(updates, partial(upsert, keys=keys), moving_keys)
 

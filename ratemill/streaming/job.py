@@ -56,6 +56,7 @@ def checkpoint_of(location: str) -> str:
 def batch_job(
     stream: DataFrame, mode: str, handle: BatchHandler, location: str, read: Callable[[], DataFrame]
 ) -> StreamJob:
+    """A job that hands each batch of the stream, in the given output mode, to ``handle``."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return StreamJob(stream.sparkSession, writer, checkpoint_of(location), read)
 

@@ -67,6 +67,7 @@ def test_each_text_is_parsed_in_one_place(plan_of, name, texts):
         ("currency_trend", "GreaterThanOrEqual(end_date,2025-04-12)"),
         ("trend_series", "LessThanOrEqual(end_date,2025-06-30)"),
         ("rate_trend_forecast", "GreaterThanOrEqual(end_date,2025-04-12)"),
+        ("not_null_failures", "IsNull(inr_rate)"),
         ("retention_report", "StringStartsWith(object_key,raw/)"),
     ],
 )
