@@ -113,8 +113,9 @@ def route(spark: SparkSession, options: Namespace) -> None:
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a query over stg_currency, currency_trend and currency_summary."""
-    _staging(spark, options).publish(STAGING_MODEL)
-    publish_views(spark, STAGING_MODEL, options.today, options.window_days, options.targets)
+    staging = _staging(spark, options)
+    staging.publish(STAGING_MODEL)
+    publish_views(spark, STAGING_MODEL, options.today, options.window_days, staging.targets)
     _deliver(dashboard_sql(spark, options.statement), options.output)
 
 
@@ -155,7 +156,7 @@ def _parser() -> ArgumentParser:
     raw, staging, lookback, window, trigger, output = (ArgumentParser(add_help=False) for _ in range(6))
     raw.add_argument("--raw", required=True, help="the raw zone's folder")
     staging.add_argument("--staging", required=True, help="the staging table's location")
-    staging.add_argument("--targets", type=_codes, default=DEFAULT_TARGETS, help="its currencies, as in EUR,GBP,INR")
+    staging.add_argument("--targets", type=_codes, help="the currencies of a new table; EUR,GBP,INR by default")
     staging.add_argument("--grain", choices=GRAINS, help="how a new table is divided; by month by default")
     staging.add_argument("--database", help="the catalog database in which it is published for dashboards")
     lookback.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="days open to corrections")

@@ -1,5 +1,7 @@
 """Rates: target units per one base unit."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def rate_column(code: str) -> str:
     if not (code.isascii() and code.isalnum()):
         raise ValueError(f"A pivoted currency code must consist of letters and digits, not {code!r}")
     return f"{code.lower()}_rate"
+
+
+def targets_in(columns: Iterable[str]) -> list[str]:
+    """The codes whose :func:`rate_column` is among the columns."""
+    return [name.removesuffix("_rate").upper() for name in columns if name.endswith("_rate")]

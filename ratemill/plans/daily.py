@@ -67,6 +67,8 @@ def run_ingest_and_transform(
     summary_window_days: int = DAILY_SUMMARY_WINDOW_DAYS,
 ) -> tuple[IngestRun, TransformRun]:
     """Land the requested rates, then transform the whole raw zone, read back from its files."""
-    RawZone(staging.spark, raw_folder).register(RAW_TABLE)
+    zone = RawZone(staging.spark, raw_folder)
+    zone.create()
+    zone.register(RAW_TABLE)
     ingest = run_ingest(requests, provider, raw_folder)
     return ingest, run_transform(RAW_TABLE, staging, report_location, run_time, summary_window_days=summary_window_days)

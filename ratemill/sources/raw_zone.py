@@ -40,12 +40,17 @@ class RawZone:
         self.stands_for = stands_for
         self._root = SharedPath(spark, folder)
 
+    def create(self) -> None:
+        """Make the zone's folder. Reading never does, so that a mistyped path cannot pass for an empty zone."""
+        self._root.make_folder()
+
     def land(self, files: DataFrame) -> DataFrame:
         """Write each ``body`` to its ``file_path``, which must be unique, and return the other columns.
 
         Spark's writers cannot name files, so the tasks write them. Each file appears whole or not at all, and
         landing it again replaces it, so retried tasks and restarted jobs leave the same zone.
         """
+        self.create()
         ship_package(self.spark)
         path = F.col("file_path")
         relative = F.when(path.startswith(self.stands_for), F.substr(path, F.lit(len(self.stands_for) + 1))).otherwise(
@@ -82,7 +87,6 @@ class RawZone:
         self.scan().createOrReplaceTempView(name)
 
     def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        self._root.make_folder()
         files = reader.load(self.folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
         encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
         absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_TARGETS
+from ratemill.functions.rates import targets_in
 from ratemill.operators.staging import incremental_cutoff, staging_schema
-from ratemill.sources.stored_table import DatedTable, Version
+from ratemill.sources.stored_table import DatedTable, Version, last_version
 
 
 class StagingTable(DatedTable):
     """Daily rates, one row per base and day, divided by the month of ``end_date``.
 
-    Choose ``grain="day"`` where a month is too much to rewrite in every daily run.
+    ``targets`` are by default those of the existing table, or else EUR, GBP and INR. Only a full load can change
+    them. Choose ``grain="day"`` where a month is too much to rewrite in every daily run.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, targets: Sequence[str] = DEFAULT_TARGETS, grain: str | None = None
+        self, spark: SparkSession, location: str, targets: Sequence[str] | None = None, grain: str | None = None
     ):
-        super().__init__(spark, location, staging_schema(targets), "end_date", grain)
-        self.targets = tuple(targets)
+        self.targets = tuple(targets or targets_in(last_version(spark, location).columns) or DEFAULT_TARGETS)
+        super().__init__(spark, location, staging_schema(self.targets), "end_date", grain)
         self._view_names: set[str] = set()
 
     def cutoff(self, lookback_days: int) -> date:

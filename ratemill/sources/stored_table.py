@@ -33,13 +33,21 @@ GRAINS = ("month", "day")
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each part, and notes that must change together with the rows."""
+    """One state of a table: the folder of each part, its columns, and notes that change together with the rows."""
 
     number: int = 0
     parts: Mapping[str, str] = field(default_factory=dict)
+    columns: Sequence[str] = ()
     notes: Mapping[str, str | int] = field(default_factory=dict)
 
 
+def last_version(spark: SparkSession, location: str) -> Version:
+    """The last committed version of the table at a location; number 0 if there is none yet."""
+    folder = f"{location}/{COMMIT_FOLDER}"
+    commits = [name for name in SharedPath(spark, folder).names() if name.endswith(".json")]
+    return Version(**json.loads(SharedPath(spark, f"{folder}/{commits[-1]}").read())) if commits else Version()
+
+
 class StoredTable:
     """A table of named parts, such as one per batch or run. Writing a part again replaces it."""
 
@@ -50,10 +58,9 @@ class StoredTable:
         self._last_seen: Version | None = None
 
     def current(self) -> Version:
-        """The last committed version; number 0 if there is no table yet."""
+        """The last committed version. The commits are listed again only if another writer has added one."""
         if self._last_seen is None or self._commit_file(self._last_seen.number + 1).exists():
-            numbers = [int(name[:-5]) for name in self._path(COMMIT_FOLDER).names() if name.endswith(".json")]
-            self._last_seen = Version(**json.loads(self._commit_file(max(numbers)).read())) if numbers else Version()
+            self._last_seen = last_version(self.spark, self.location)
         return self._last_seen
 
     def exists(self) -> bool:
@@ -67,7 +74,7 @@ class StoredTable:
         """Add the rows as one part. A retry under the same name leaves them in the table once."""
         base, folder = self.current(), self._new_folder()
         rows.select(*self.schema.names).write.parquet(f"{self.location}/{folder}")
-        self.commit(Version(base.number + 1, {**base.parts, part: folder}, base.notes))
+        self.commit(Version(base.number + 1, {**base.parts, part: folder}, self.schema.names, base.notes))
 
     def commit(self, version: Version) -> None:
         """Make a prepared version the table. Raises ``FileExistsError`` if another writer got there first."""
@@ -80,6 +87,9 @@ class StoredTable:
         return [f"{self.location}/data/{name}" for name in self._path("data").names() if name not in used]
 
     def _scan(self, version: Version, parts: Collection[str] | None, schema: StructType) -> DataFrame:
+        if version.parts and list(version.columns) != self.schema.names:
+            # Reading would fill the unknown columns with nulls, and a merge would then store them.
+            raise ValueError(f"{self.location} has the columns {version.columns}, not {self.schema.names}")
         folders = [folder for part, folder in version.parts.items() if parts is None or part in parts]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -185,7 +195,7 @@ class DatedTable(StoredTable):
             if period in parts:
                 raise ValueError(f"Rows dated {period} would hide stored rows that are not being replaced")
             parts[period] = f"{folder}/{name}"
-        return Version(base.number + 1, parts, {**base.notes, "grain": self.grain})
+        return Version(base.number + 1, parts, self.schema.names, {**base.notes, "grain": self.grain})
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that the rows fall into; the calendar bounds their number."""

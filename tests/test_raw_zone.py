@@ -30,6 +30,11 @@ def test_files_come_back_whole_under_their_own_names_and_stay_inside_the_zone(sp
     assert all(path.is_relative_to(zone.folder) for path in tmp_path.rglob("*") if path.is_file())
 
 
+def test_a_missing_zone_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        RawZone(spark, f"{tmp_path}/mistyped").scan()
+
+
 def test_paths_outside_the_zone_are_refused(spark, tmp_path):
     with pytest.raises(PySparkException, match="outside the zone"):
         land(RawZone(spark, str(tmp_path), stands_for="s3://other/"), {MAY_FILE: "{}"})

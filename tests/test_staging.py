@@ -78,6 +78,16 @@ def test_older_corrections_need_a_longer_lookback_or_a_full_refresh(staging, all
     assert rows_of(corrected, "base_currency", "eur_rate") == [("CHF", 1.125), ("USD", 2.0)]
 
 
+def test_only_a_full_load_changes_the_targets(spark, staging, all_files):
+    with_yen = StagingTable(spark, staging.location, ["JPY", "EUR"])
+    with pytest.raises(ValueError, match="has the columns"):
+        loads.incremental_load(all_files, with_yen)
+    loads.full_load(all_files, with_yen)
+    reopened = StagingTable(spark, staging.location)
+    assert reopened.targets == ("JPY", "EUR")
+    assert rows_of(reopened.read_between(may(4), may(4)), "jpy_rate") == [(144.0,)]
+
+
 def test_stopped_loads_leave_the_table_as_it_was(staging, all_files):
     text = F.when(F.col("source_file") == "k", F.raise_error("stopped")).otherwise(F.col("raw_data"))
     with pytest.raises(PySparkException, match="stopped"):
