@@ -43,7 +43,8 @@ def stream_convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_job_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's current outcome, followed through its stream of polls."""
     polls = replay_table(spark, data_dir, "job_polls")
-    return operations.run_outcomes(polls.stream, new_folder(spark, "runs")).drain(polls.partitions)
+    runs = operations.run_outcomes(polls.stream, new_folder(spark, "runs")).drain(polls.partitions)
+    return runs.select("run_id", "job_name", "status", "decided_at", "poll_count", "last_polled_at")
 
 
 def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,35 +143,39 @@ class DatedTable(StoredTable):
         base = self.current()
         self.commit(self.prepare_rewrite(base, rows, base.parts))
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, updates: DataFrame, keys: Sequence[str], reaching_back_to: Column | None = None) -> None:
         """Replace all stored rows that share a key with an update, and insert the other updates."""
-        self.commit(self.prepare_upsert(updates, keys))
+        self.commit(self.prepare_upsert(updates, keys, reaching_back_to))
 
-    def prepare_upsert(self, updates: DataFrame, keys: Sequence[str]) -> Version:
+    def prepare_upsert(
+        self, updates: DataFrame, keys: Sequence[str], reaching_back_to: Column | None = None
+    ) -> Version:
         """All the work of :meth:`upsert` except its commit."""
-        moving_keys = () if self.dated_by in keys else keys
-        return self.prepare_merge(updates, partial(upsert, keys=keys), moving_keys)
+        if self.dated_by not in keys and reaching_back_to is None:
+            raise ValueError(f"A key without {self.dated_by} can change its period, so it needs reaching_back_to")
+        return self.prepare_merge(updates, partial(upsert, keys=keys), reaching_back_to)
 
     def prepare_merge(
         self,
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        moving_keys: Sequence[str] = (),
+        reaching_back_to: Column | None = None,
     ) -> Version:
         """Rewrite the periods that the updates fall into as ``combine(stored rows, updates)``.
 
-        If a key's date can change, ``moving_keys`` names it, and the period where it lies now is rewritten too.
+        If an update can affect rows of other dates, ``reaching_back_to`` gives the earliest of them, and all periods
+        from there on are rewritten.
         """
         base = self.current()
         if not base.parts:
             return self.prepare_rewrite(base, combine(self._scan(base, None, self.schema), updates), ())
         with Intermediate("updates") as computed:
             updates = computed.store(updates)
-            touched = updates.select(self.dated_by)
-            if moving_keys:
-                moved = self._scan(base, None, self.schema).join(updates, list(moving_keys), "left_semi")
-                touched = moved.select(self.dated_by).union(touched)
-            periods = self.periods_of(touched)
+            if reaching_back_to is None:
+                periods = self._periods_of(updates)
+            else:
+                reached = self._periods_of(updates.select(reaching_back_to.alias(self.dated_by)))
+                periods = {period for period in base.parts if reached and period >= min(reached)}
             return self.prepare_rewrite(base, combine(self._scan(base, periods, self.schema), updates), periods)
 
     def prepare_rewrite(self, base: Version, rows: DataFrame, replaced: Collection[str]) -> Version:
@@ -197,7 +201,7 @@ class DatedTable(StoredTable):
             parts[period] = f"{folder}/{name}"
         return Version(base.number + 1, parts, self.schema.names, {**base.notes, "grain": self.grain})
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
+    def _periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that the rows fall into; the calendar bounds their number."""
         return {period for (period,) in rows.select(self._period().cast("string")).distinct().collect()}
 

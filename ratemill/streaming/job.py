@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratemill.sources.stored_table import DatedTable, Version
@@ -61,9 +61,15 @@ def batch_job(
     return StreamJob(stream.sparkSession, writer, checkpoint_of(location), read)
 
 
-def upsert_job(aggregate: DataFrame, table: DatedTable, keys: Sequence[str]) -> StreamJob:
+def upsert_job(
+    aggregate: DataFrame, table: DatedTable, keys: Sequence[str], reaching_back_to: Column | None = None
+) -> StreamJob:
     """Keep a table equal to a streaming aggregate. Changed rows replace their keys, so a replay is harmless."""
-    return batch_job(aggregate, "update", lambda changed, _: table.upsert(changed, keys), table.location, table.read)
+
+    def store(changed: DataFrame, _: int) -> None:
+        table.upsert(changed, keys, reaching_back_to)
+
+    return batch_job(aggregate, "update", store, table.location, table.read)
 
 
 def apply_once(table: DatedTable, prepare: Callable[[DataFrame], Version]) -> BatchHandler:

@@ -11,21 +11,18 @@ from ratemill.operators.job_runs import DECIDING_COLUMNS, POLL_KEY, decide_runs
 from ratemill.operators.notifications import ALERT, DOWNSTREAM, NO_ROUTE, UNKNOWN_JOB, handle_notifications
 from ratemill.operators.responses import CALL_KEY
 from ratemill.sources.stored_table import DatedTable, Version
-from ratemill.sources.workspace import Intermediate
 from ratemill.streaming.job import StreamJob, apply_once, batch_job, checkpoint_of, upsert_job
 
 INCIDENT_GAP = timedelta(minutes=30)
 ANSWER_DEADLINE = timedelta(hours=1)
-# The answers to one request are dealt over this many join keys, and the request is offered to each.
-ANSWER_LANES = 8
 
 
 def run_outcomes(polls: DataFrame, location: str) -> StreamJob:
     """Keep each run's current outcome. A late poll that decides the run earlier replaces the decision."""
-    runs = decide_runs(drop_copies(polls.select(*DECIDING_COLUMNS), POLL_KEY), with_details=False).select(
-        "run_id", "job_name", "status", "decided_at", F.col("poll_rows").alias("poll_count"), "last_polled_at"
-    )
-    return upsert_job(runs, DatedTable(polls.sparkSession, location, runs.schema, "last_polled_at"), ["run_id"])
+    distinct_polls = drop_copies(polls.select(*DECIDING_COLUMNS), POLL_KEY)
+    runs = decide_runs(distinct_polls, with_details=False).withColumnRenamed("poll_rows", "poll_count")
+    table = DatedTable(polls.sparkSession, location, runs.schema, "last_polled_at")
+    return upsert_job(runs, table, ["run_id"], reaching_back_to=F.col("first_polled_at"))
 
 
 def event_routing(events: DataFrame, location: str) -> StreamJob:
@@ -74,11 +71,8 @@ def alert_incidents(events: DataFrame, location: str, gap: timedelta = INCIDENT_
     table = DatedTable(events.sparkSession, location, alerts.schema, "last_alert_at")
 
     def absorb(batch: DataFrame) -> Version:
-        with Intermediate("alerts") as computed:
-            base, batch = table.current(), computed.store(batch)
-            reached = table.periods_of(batch.select((F.col("first_alert_at") - gap).alias("last_alert_at")))
-            periods = [period for period in base.parts if reached and period >= min(reached)]
-            return table.prepare_rewrite(base, merge_incidents(table.read(periods).unionByName(batch), gap), periods)
+        earliest = F.col("first_alert_at") - gap
+        return table.prepare_merge(batch, lambda stored, new: merge_incidents(stored.unionByName(new), gap), earliest)
 
     return batch_job(alerts, "append", apply_once(table, absorb), location, table.read)
 
@@ -109,20 +103,21 @@ def merge_incidents(incidents: DataFrame, gap: timedelta = INCIDENT_GAP) -> Data
 
 
 def request_answers(
-    requests: DataFrame, responses: DataFrame, location: str, deadline: timedelta = ANSWER_DEADLINE
+    requests: DataFrame, responses: DataFrame, location: str, deadline: timedelta = ANSWER_DEADLINE, lanes: int = 8
 ) -> StreamJob:
     """Keep, for every request, its answers within ``deadline``; a request without any is ``overdue``.
 
     An outer join of two streams needs a watermark, which would drop late rows. So an inner join finds the timely
-    answers, whichever side comes first, and each request also adds a row of its own that counts nothing.
+    answers, whichever side comes first, and each request also adds a row of its own that counts nothing. The answers
+    to one request are salted over ``lanes`` join keys, a number that must not change between restarts.
     """
     answers = responses.where(F.col("http_status").isNotNull()).select(*CALL_KEY, "received_at")
-    lane = F.pmod(F.hash(*CALL_KEY), ANSWER_LANES)
+    lane = F.pmod(F.hash(*CALL_KEY), lanes)
     answers = drop_copies(answers, CALL_KEY).select("request_id", "received_at", lane.alias("lane"))
     asked = requests.select("request_id", "submitted_at")
     waited = F.unix_micros("received_at") - F.unix_micros("submitted_at")
     timely = (
-        asked.withColumn("lane", F.explode(F.lit(list(range(ANSWER_LANES)))))
+        asked.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
         .join(answers, ["request_id", "lane"])
         .where(waited.between(0, deadline // timedelta(microseconds=1)))
         .select("request_id", "submitted_at", F.col("received_at").alias("first_answer_at"))

@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ratemill.sources.stored_table import DatedTable, StoredTable
 from ratemill.sources.workspace import Intermediate, materialize, shared_folder
@@ -41,7 +42,9 @@ def test_upsert_rewrites_only_touched_periods_and_removes_no_file(spark, table,
 
 
 def test_a_key_can_move_to_another_period(spark, table):
-    table.upsert(frame(spark, (MAY, "a", 3)), ["key"])
+    with pytest.raises(ValueError, match="reaching_back_to"):
+        table.upsert(frame(spark, (MAY, "a", 3)), ["key"])
+    table.upsert(frame(spark, (MAY, "a", 3)), ["key"], reaching_back_to=F.date_sub("day", 1))
     assert rows_of(table.read()) == [(MAY, "a", 3), (MAY, "b", 2)]
     assert len(table.unused_folders()) == 1
 
