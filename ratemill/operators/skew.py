@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratemill.functions.evaluation import once
 from ratemill.settings import MIN_SLICE_ROWS, TILE_ROWS, shuffle_partitions
 
 # These bound the sample, and with it everything that this module collects or broadcasts.
@@ -128,7 +129,8 @@ class OrderedGroups:
             further = F.col("_slice") + (1 << bit)
             is_past_cut = F.get("_cuts", further - 1) <= F.col("_position")
             sliced = sliced.withColumn("_slice", F.when(is_past_cut, further).otherwise(F.col("_slice")))
-        return sliced.drop("_key", "_cuts", "_position")
+        # Spark traces a join key back by inlining the steps that made it, which here would take exponential time.
+        return sliced.drop("_key", "_cuts", "_position").withColumn("_slice", once(F.col("_slice")))
 
 
 def _cut_points(positions: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Work on a hot key is spread over many slices or tiles, and gives the same answer as in one piece."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -36,6 +38,19 @@ def test_sliced_windows_equal_plain_windows(rows):
     assert max(rows_of(sliced.groupBy("key", "_slice").count(), "count")) < (ROWS / 12,)
 
 
+def test_thousands_of_slices_are_planned_quickly(rows, set_conf):
+    set_conf(MIN_SLICE_ROWS.key, 1)
+    set_conf("spark.sql.shuffle.partitions", 4000)
+    hot = rows.where(F.col("key") == "hot")
+    groups = skew.OrderedGroups(hot, ["key"], ["id"])
+    set_conf("spark.sql.shuffle.partitions", 8)
+
+    started = time.monotonic()
+    numbered = rows_of(groups.annotate(hot, before=skew.count_before(F.lit(True))), "id", "before", "_slice")
+    assert time.monotonic() - started < 30
+    assert numbered == [(3 * number, number, number) for number in range(ROWS // 3)]
+
+
 def test_medians_are_exact(rows):
     found = skew.mark_middle(rows, ["key"], "value", "id").groupBy("key").agg(F.avg("middle"))
     assert rows_of(found) == rows_of(rows.groupBy("key").agg(F.median("value")))
