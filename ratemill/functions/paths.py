@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 RAW_FILE_FORMAT = "%s/year=%04d/month=%02d/timeframe_%s_to_%s.json"
 MONTH_FOLDER = r"/year=(\d{4})/month=(\d{2})/"
 URI_PARTS = r"(?s)^([^:/]+)://([^/]*)/?(.*)"
+# Object stores take keys of 1,024 bytes, some of which the zone's own folder needs.
+MAX_PATH_LENGTH = 900
 
 
 def without_trailing_slashes(path: Column) -> Column:
@@ -44,6 +46,12 @@ def escape_path(path: Column) -> Column:
     return F.regexp_replace(escaped, r"(?<![^/])(?=[._/]|\z)", "~")
 
 
+def short_enough(escaped: Column) -> Column:
+    """The path, or a hash of it if no store would take it. One absurd root must not stop all other files."""
+    hashed = F.concat(F.lit("overlong/"), F.sha2(escaped, 256), F.lit(".json"))
+    return F.when(F.length(escaped) <= MAX_PATH_LENGTH, escaped).otherwise(hashed)
+
+
 def unescape_path(escaped: Column) -> Column:
     """The inverse of :func:`escape_path`. A name that was never escaped comes back as it is, where it can."""
     return F.coalesce(F.try_url_decode(F.regexp_replace(escaped, r"!/|(?<![^/])~", "")), escaped)

@@ -32,30 +32,32 @@ def conversion_routes(links: DataFrame, anchor: str = DEFAULT_BASE) -> DataFrame
 def best_conversion_rates(links: DataFrame, to: str = "EUR", max_legs: int = 4) -> DataFrame:
     """The most ``to`` that one unit of each currency yields on each day, over up to ``max_legs`` quoted legs.
 
-    Routes are never listed. Each step keeps one best yield per currency and extends it by one leg.
+    Routes are never listed. Each step keeps one best yield per currency and puts one more leg before it. Only the
+    last step needs all currencies; the others need only those that some leg leads to, which are usually few.
     """
     legs = links.select("end_date", "base_currency", "target_currency", "rate").toDF(*NODE, "next_currency", "rate")
     legs = materialize(legs.where(F.col("currency_code") != to), "legs")
+    stopovers = legs.select(*NEXT_NODE).toDF(*NODE).distinct()
+    onward_legs = materialize(join_splittable(legs, stopovers, NODE, "left_semi"), "legs")
+
+    best = None
+    for step in [onward_legs] * (max_legs - 1) + [legs]:
+        best = _best_yields(step, best, to)
+    return best
+
+
+def _best_yields(legs: DataFrame, onward: DataFrame | None, to: str) -> DataFrame:
+    """Each currency's best route that takes one of the legs and then arrives, or follows a known ``onward`` route."""
     rate, arrives = F.col("rate"), F.col("next_currency") == to
-    direct = legs.where(arrives).select(
-        *NODE, rate.alias("best_rate"), F.lit(1).alias("fewest_legs"), rate.alias("direct_rate")
+    routes = legs.where(arrives).withColumns({"best_rate": F.lit(1.0), "fewest_legs": F.lit(0)})
+    if onward is not None:
+        known = onward.drop("direct_rate").withColumnRenamed("currency_code", "next_currency")
+        routes = routes.unionByName(join_splittable(legs.where(~arrives), known, NEXT_NODE))
+    return routes.groupBy(*NODE).agg(
+        F.max(rate * F.col("best_rate")).alias("best_rate"),
+        F.min(F.col("fewest_legs") + 1).alias("fewest_legs"),
+        F.max(F.when(arrives, rate)).alias("direct_rate"),
     )
-    best = direct
-    for _ in range(max_legs - 1):
-        onward = best.withColumnRenamed("currency_code", "next_currency")
-        extended = join_splittable(legs.where(~arrives), onward, NEXT_NODE).select(
-            *NODE, (rate * F.col("best_rate")).alias("best_rate"), (F.col("fewest_legs") + 1).alias("fewest_legs")
-        )
-        best = (
-            direct.unionByName(extended, allowMissingColumns=True)
-            .groupBy(*NODE)
-            .agg(
-                F.max("best_rate").alias("best_rate"),
-                F.min("fewest_legs").alias("fewest_legs"),
-                F.max("direct_rate").alias("direct_rate"),
-            )
-        )
-    return best
 
 
 def _routes_in_task(anchor: str, graph: Graph) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ratemill.functions.json_values import json_parse
-from ratemill.functions.paths import MONTH_FOLDER, escape_path, unescape_path
+from ratemill.functions.paths import MONTH_FOLDER, escape_path, short_enough, unescape_path
 from ratemill.settings import parallelism
 from ratemill.sources.files import SharedPath
 from ratemill.sources.workspace import materialize, ship_package
@@ -56,7 +56,7 @@ class RawZone:
         relative = F.when(path.startswith(self.stands_for), F.substr(path, F.lit(len(self.stands_for) + 1))).otherwise(
             F.raise_error(F.concat(path, F.lit(f" is outside the zone of {self.stands_for}")))
         )
-        written = files.withColumn("stored_as", escape_path(relative)).mapInArrow(
+        written = files.withColumn("stored_as", short_enough(escape_path(relative))).mapInArrow(
             partial(_write_files, self._root.uri), files.drop("body").schema.toNullable()
         )
         return materialize(written, "landed")

@@ -30,6 +30,12 @@ def test_files_come_back_whole_under_their_own_names_and_stay_inside_the_zone(sp
     assert all(path.is_relative_to(zone.folder) for path in tmp_path.rglob("*") if path.is_file())
 
 
+def test_paths_too_long_for_any_store_land_under_their_hashes(spark, tmp_path):
+    zone = RawZone(spark, str(tmp_path))
+    land(zone, {f"s3://b/{'x' * 5000}/{number}.json": str(number) for number in (1, 2)})
+    assert rows_of(zone.scan().where("source_file LIKE 's3://overlong/%'"), "raw_data") == [("1",), ("2",)]
+
+
 def test_a_missing_zone_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         RawZone(spark, f"{tmp_path}/mistyped").scan()
