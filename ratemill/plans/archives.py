@@ -31,7 +31,7 @@ def compact_raw_zone(raw: DataFrame, location: str) -> DataFrame:
 
 def quarantine_rejects(raw: DataFrame, location: str) -> DataFrame:
     """Store every rejected file, day and entry with its reason and raw text."""
-    return _store_whole(rejected_quotes(raw), location)
+    return _store(rejected_quotes(raw), location)
 
 
 def store_revision_history(quotes: DataFrame, location: str) -> DataFrame:
@@ -42,12 +42,15 @@ def store_revision_history(quotes: DataFrame, location: str) -> DataFrame:
     return table.read()
 
 
-def store_coverage_sketches(quotes: DataFrame, location: str) -> DataFrame:
-    """Store one small, mergeable summary per month of delivery."""
-    return _store_whole(monthly_coverage_sketches(quotes), location)
+def store_coverage_sketches(quotes: DataFrame, location: str, delivery: str = "all") -> DataFrame:
+    """Store one small, mergeable summary per month in which the quotes arrived.
+
+    Summaries under other ``delivery`` names stay, so new quotes can be added without reading the old ones again.
+    """
+    return _store(monthly_coverage_sketches(quotes), location, delivery)
 
 
-def _store_whole(rows: DataFrame, location: str) -> DataFrame:
+def _store(rows: DataFrame, location: str, part: str = "all") -> DataFrame:
     table = StoredTable(rows.sparkSession, location, rows.schema)
-    table.put("all", rows.hint("rebalance"))
+    table.put(part, rows.hint("rebalance"))
     return table.read()

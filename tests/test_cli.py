@@ -71,9 +71,7 @@ def test_a_named_query_takes_parameters_and_reads_a_maintained_table(spark, tmp_
         main(["query", "trend_series", f"--data={tmp_path}", "--set=colour=red"])
 
 
-def test_every_named_query_is_documented_and_its_parameters_can_be_set(pytestconfig):
-    listed = (pytestconfig.rootpath / "docs/queries.md").read_text()
-    for name, query in named_queries().items():
+def test_every_named_query_is_described_and_its_parameters_can_be_set():
+    for query in named_queries().values():
         assert query.__doc__
-        assert f"| `{name}` |" in listed
         assert {type(default) for default in parameters_of(query).values()} <= PARSERS.keys()

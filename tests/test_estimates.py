@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ratemill.models.neighbours import similar_currencies
 from ratemill.operators import sketches
+from ratemill.plans.archives import store_coverage_sketches
 from ratemill.queries import learning, statistics
 from ratemill.settings import TILE_ROWS
-from ratemill.sources.tables import table_path
+from ratemill.sources.tables import read_table, table_path
 from tests.compare import run_sql
 from tests.frames import rows_of
 
@@ -62,6 +63,14 @@ def test_quote_coverage(spark, data_dir):
         assert pair_days == pytest.approx(len(set(keys[period])), rel=0.05, abs=3)
 
 
+def test_sketches_of_separate_deliveries_add_up(spark, awkward_dir, tmp_path):
+    quotes = read_table(spark, awkward_dir, "quote_revisions")
+    is_early = F.col("received_at") < datetime(2025, 6, 15, tzinfo=UTC)
+    for delivery, rows in (("early", is_early), ("late", ~is_early), ("late", ~is_early)):
+        stored = store_coverage_sketches(quotes.where(rows), str(tmp_path), delivery)
+    assert rows_of(sketches.quote_coverage(stored)) == rows_of(statistics.approx_quote_coverage(spark, awkward_dir))
+
+
 def test_sketches_stay_accurate_when_a_group_outgrows_them(spark):
     count, number = 300_000, F.col("id")
     quotes = spark.range(count, numPartitions=16).select(

@@ -12,8 +12,8 @@ from ratemill.operators import series
 from ratemill.operators.graph.valuations import consistent_valuations
 from ratemill.queries import learning, quotes
 from ratemill.settings import MAX_TASK_LINKS
-from ratemill.sources.tables import SCHEMAS
-from tests.compare import run_sql
+from ratemill.sources.tables import SCHEMAS, read_table
+from tests.compare import connect, run_sql
 from tests.frames import rows_of
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -183,8 +183,28 @@ def test_glitches_are_flagged_but_a_devaluation_is_not(spark):
     assert [row[:3] for row in rows_of(scored.where("verdict = 'glitch'"))] == sorted(glitches)
 
 
+def test_glitches_planted_in_realistic_quotes_are_found_with_few_false_alarms(spark, sample_dir):
+    log, start = read_table(spark, sample_dir, "quote_revisions"), learning.ANOMALY_SCORING_START
+    planted_at = start + timedelta(days=365)
+    # Every recent quote is delivered once more, deliberately half again too large.
+    planted = log.where(F.col("received_at") >= start).withColumns(
+        {"rate": F.col("rate") * 1.5, "received_at": F.lit(planted_at)}
+    )
+    scored = anomalies.score_quotes(log.union(planted), start).where(F.col("anomaly_score").isNotNull())
+    share_flagged = F.avg((F.col("verdict") == "glitch").cast("int")).alias("share")
+    shares = dict(rows_of(scored.groupBy((F.col("received_at") == planted_at).alias("planted")).agg(share_flagged)))
+    assert shares[True] > 0.98
+    assert shares[False] < 0.01
+
+
 def test_every_arriving_quote_gets_a_verdict(spark, data_dir):
     verdicts = rows_of(learning.quote_anomaly_model(spark, data_dir), "verdict", "anomaly_score")
+    with connect(data_dir) as connection:
+        arriving = connection.sql(
+            """FROM quote_revisions WHERE received_at >= '2025-06-01' AND end_date IS NOT NULL
+            AND base_currency NOT IN ('', target_currency) AND target_currency <> ''"""
+        ).to_arrow_table()
+    assert len(verdicts) == arriving.num_rows
     assert all(score >= 0 if verdict in ("normal", "glitch") else score is None for verdict, score in verdicts)
 
 

@@ -1,11 +1,15 @@
 """Landing, listing and refreshing raw files. Their texts, the broken one included, are made up for these tests."""
 
 from datetime import date
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 
 from ratemill.operators.payloads import filed_since
+from ratemill.sources import raw_zone
 from ratemill.sources.raw_zone import RawZone, refresh_raw
 from tests.frames import rows_of
 
@@ -60,6 +64,17 @@ def test_a_stopped_landing_leaves_only_whole_files_and_can_be_repeated(spark, tm
     assert [path.name for path in tmp_path.glob("b/**/*") if path.is_file()] == ["a.json", "a.json"]
 
 
+def test_object_stores_get_their_files_without_drafts(tmp_path, monkeypatch):
+    store = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+    monkeypatch.setattr(raw_zone, "FileSystem", SimpleNamespace(from_uri={"s3://b": (store, tmp_path.name)}.get))
+    monkeypatch.setattr(raw_zone, "OBJECT_STORES", (store.type_name,))
+    names = [f"{number}.json" for number in range(100)]
+    files = pa.record_batch({"file_path": names, "stored_as": names, "body": names})
+    (written,) = raw_zone._write_files("s3a://b", iter([files]))
+    assert written.to_pydict() == {"file_path": names}
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {name: name for name in names}
+
+
 def test_new_files_show_only_after_a_refresh(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path))
     land(zone, {MAY_FILE: "1"})
