@@ -99,6 +99,12 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     archives.compact_raw_zone(RawZone(spark, options.raw).scan(), options.archive)
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the staging table's outdated folders, which may be expired while no job runs."""
+    for folder in _staging(spark, options).unused_folders():
+        print(folder)
+
+
 def notify(spark: SparkSession, options: Namespace) -> None:
     """Publish one message for every ingest run that has ended and has none yet."""
     polls = _read(spark, options.polls, "job_polls")
@@ -174,19 +180,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command = add(ingest, raw)
-    requests = command.add_mutually_exclusive_group(required=True)
-    requests.add_argument("--requests", help="a Parquet table of requests")
-    requests.add_argument("--output-root", help="make one request, whose files belong under this s3://bucket/prefix")
-    command.add_argument("--start", help="its first day; today by default")
-    command.add_argument("--end", help="its last day; today by default")
-    command.add_argument("--currencies", help="its currencies, as in EUR,GBP,INR")
-    command.add_argument("--max-days", help="the most days that one of its calls may ask for")
-    provider = command.add_mutually_exclusive_group(required=True)
-    provider.add_argument("--url", help="the provider's time-frame endpoint")
-    provider.add_argument("--responses", help="a Parquet table of recorded answers to use instead")
-    command.add_argument("--key-variable", help="the executors' environment variable that holds the access key")
-    command.add_argument("--max-concurrent-calls", type=int, default=MAX_CONCURRENT_CALLS)
+    _add_ingest_options(add(ingest, raw))
 
     command = add(transform, raw, staging, lookback, window)
     command.add_argument("--reports", required=True, help="the location of the table of check reports")
@@ -202,6 +196,7 @@ def _parser() -> ArgumentParser:
 
     add(repair, staging).add_argument("--quarantine", required=True, help="where the removed rows go")
     add(compact, raw).add_argument("--archive", required=True, help="the location of the table of quotes")
+    add(unused, staging)
 
     command = add(notify)
     command.add_argument("--polls", required=True, help="a Parquet table of polled run states")
@@ -222,3 +217,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("--data", required=True, help="the folder of the input tables")
     command.add_argument("--set", help="one of the query's parameters, as in today=2026-01-31", **pairs)
     return parser
+
+
+def _add_ingest_options(command: ArgumentParser) -> None:
+    requests = command.add_mutually_exclusive_group(required=True)
+    requests.add_argument("--requests", help="a Parquet table of requests")
+    requests.add_argument("--output-root", help="make one request, whose files belong under this s3://bucket/prefix")
+    command.add_argument("--start", help="its first day; today by default")
+    command.add_argument("--end", help="its last day; today by default")
+    command.add_argument("--currencies", help="its currencies, as in EUR,GBP,INR")
+    command.add_argument("--max-days", help="the most days that one of its calls may ask for")
+    provider = command.add_mutually_exclusive_group(required=True)
+    provider.add_argument("--url", help="the provider's time-frame endpoint")
+    provider.add_argument("--responses", help="a Parquet table of recorded answers to use instead")
+    command.add_argument("--key-variable", help="the executors' environment variable that holds the access key")
+    command.add_argument("--max-concurrent-calls", type=int, default=MAX_CONCURRENT_CALLS)

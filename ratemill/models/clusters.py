@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,23 @@ def currency_clusters(
 
     This separates pegged, managed and volatile currencies. Clusters are numbered from the calmest.
     """
+    points = materialize(_mean_move_sizes(moves, min_moves, targets), "points")
+    coordinates = points.columns[1:]
+    (total_scatter,) = points.agg(F.count("*") * sum(map(F.var_pop, coordinates))).first()
+    if not total_scatter:
+        return points.withColumn("cluster_no", F.lit(0))
+
+    features = VectorAssembler(inputCols=coordinates, outputCol="features").transform(points)
+    model = _best_fit(features, clusters, (1 - MIN_EXPLAINED_SHARE) * total_scatter)
+    number_of_cluster = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()])).tolist()
+    cluster_no = F.get(F.lit(number_of_cluster), "prediction")
+    return model.transform(features).select(*points.columns, cluster_no.alias("cluster_no"))
+
+
+def _mean_move_sizes(moves: DataFrame, min_moves: int, targets: Sequence[str]) -> DataFrame:
+    """One point per base that has enough moves against every target."""
     sizes = {f"{code.lower()}_move": rate_if(F.col("target_currency"), code, F.abs("move")) for code in targets}
-    points = (
+    return (
         moves.groupBy("base_currency")
         .agg(
             *(F.avg(size).alias(name) for name, size in sizes.items()),
@@ -34,20 +50,18 @@ def currency_clusters(
         .where(F.col("fewest_moves") >= min_moves)
         .drop("fewest_moves")
     )
-    points = materialize(points, "points")
-    (total_scatter,) = points.agg(F.count("*") * sum(map(F.var_pop, sizes))).first()
-    if not total_scatter:
-        return points.withColumn("cluster_no", F.lit(0))
 
-    features = VectorAssembler(inputCols=list(sizes), outputCol="features").transform(points)
+
+def _best_fit(features: DataFrame, clusters: int, acceptable_scatter: float) -> KMeansModel:
+    """The first fit that fills every cluster tightly enough, or else the best of all starts."""
+
+    def faults(model: KMeansModel) -> tuple[int, float]:
+        empty_clusters = clusters - np.count_nonzero(model.summary.clusterSizes)
+        return empty_clusters, model.summary.trainingCost
+
     fits = []
     for seed in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9).fit(features)
-        filled, scatter = sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
-        fits.append((-filled, scatter, seed, model))
-        if filled == clusters and scatter <= (1 - MIN_EXPLAINED_SHARE) * total_scatter:
+        fits.append(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9).fit(features))
+        if faults(fits[-1]) <= (0, acceptable_scatter):
             break
-    *_, best = min(fits)
-    strengths = [(float(centre.sum()), index) for index, centre in enumerate(best.clusterCenters())]
-    numbers = F.lit([sorted(strengths).index(strength) for strength in strengths])
-    return best.transform(features).select(*points.columns, F.get(numbers, "prediction").alias("cluster_no"))
+    return min(fits, key=faults)

@@ -45,22 +45,14 @@ def similar_currencies(
         .withColumn("draw", F.xxhash64("base_currency"))
     )
     profiles = materialize(profiles, "profiles")
-    bases, days = (
-        profiles.select(F.posexplode("profile.label")).agg(F.count_if(F.col("pos") == 0), F.collect_set("col")).first()
-    )
+    moved_days = profiles.select(F.posexplode("profile.label").alias("position", "day"))
+    bases, days = moved_days.agg(F.count_if(F.col("position") == 0), F.collect_set("day")).first()
     search = _Search(pa.array(sorted(days), pa.date32()), neighbours)
 
     if bases <= TILE_ROWS.of(spark):
         placed = profiles.withColumn("cells", F.array(F.lit(0)))
     else:
-        cells = min(math.isqrt(bases), MAX_CELLS)
-        centres = search.unit_vectors(profiles.orderBy("draw").limit(cells).toArrow())
-        sampled = profiles.orderBy(F.desc("draw")).limit(CALIBRATION_BASES)
-        sample = materialize(search.place(sampled, centres, cells), "sample")
-        exact = search.candidates(sample, materialize(search.place(profiles, centres, 1), "cells"))
-        probes = _cells_needed(exact, neighbours, tolerance)
-        placed = materialize(search.place(profiles, centres, probes), "cells")
-
+        placed = _place_in_cells(profiles, search, min(math.isqrt(bases), MAX_CELLS), tolerance)
     return _best(search.candidates(placed, placed), ["base_currency"], neighbours).select(
         "base_currency", "neighbour_rank", "neighbour_currency", "similarity"
     )
@@ -68,6 +60,8 @@ def similar_currencies(
 
 @dataclass(frozen=True)
 class _Search:
+    """The steps that run in tasks, on dense blocks of profiles with one column for each of the ``days``."""
+
     days: pa.Array
     neighbours: int
 
@@ -118,6 +112,16 @@ class _Search:
         )
 
 
+def _place_in_cells(profiles: DataFrame, search: _Search, cells: int, tolerance: float) -> DataFrame:
+    """Give every profile as many of its nearest cells as the sampled bases needed."""
+    centres = search.unit_vectors(profiles.orderBy("draw").limit(cells).toArrow())
+    sampled = profiles.orderBy(F.desc("draw")).limit(CALIBRATION_BASES)
+    in_every_cell = materialize(search.place(sampled, centres, cells), "sample")
+    in_own_cell = materialize(search.place(profiles, centres, 1), "cells")
+    probes = _cells_needed(search.candidates(in_every_cell, in_own_cell), search.neighbours, tolerance)
+    return materialize(search.place(profiles, centres, probes), "cells")
+
+
 def _best(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
     by_similarity = Window.partitionBy(*keys).orderBy(F.desc("similarity"), "neighbour_currency")
     ranked = candidates.withColumn("neighbour_rank", F.row_number().over(by_similarity))

@@ -1,5 +1,6 @@
 """One least-squares fit per series or base, in closed form from sums, so that any number are fitted at once."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from itertools import combinations_with_replacement
@@ -86,29 +87,10 @@ def basket_weights(moves: DataFrame, min_days: int = 10) -> DataFrame:
     )
     # The anchors have one row per day, and so has each base: the calendar bounds the broadcast and the window.
     days = moves.where(~base.isin(BASKET_NUMERAIRE, *BASKET_ANCHORS)).join(F.broadcast(anchor_moves), "end_date")
-    terms = sorted([*BASKET_ANCHORS, "move"])
-    sums = {
-        f"{a}_{b}": F.sum(F.col(a) * F.col(b)).over(Window.partitionBy(base))
-        for a, b in combinations_with_replacement(terms, 2)
-    }
-
-    def determinant_with(columns: Sequence[str]) -> Column:
-        return _determinant([[F.col("_".join(sorted((row, column)))) for column in columns] for row in BASKET_ANCHORS])
-
-    # Cramer's rule on the normal equations.
-    weights = {
-        _weight(code): F.try_divide(
-            determinant_with(["move" if other == code else other for other in BASKET_ANCHORS]), "determinant"
-        )
-        for code in BASKET_ANCHORS
-    }
-    first, second, third = (F.col(f"{code}_{code}") for code in BASKET_ANCHORS)
+    weights = [_weight(code) for code in BASKET_ANCHORS]
     error = y - sum(F.col(_weight(code)) * F.col(code) for code in BASKET_ANCHORS)
     return (
-        days.withColumns(sums)
-        .withColumn("determinant", determinant_with(BASKET_ANCHORS))
-        .where(F.col("determinant") > COLLINEAR_BELOW * first * second * third)
-        .withColumns(weights)
+        _with_fitted_weights(days)
         .groupBy(base)
         .agg(
             F.count("*").alias("day_count"),
@@ -121,6 +103,29 @@ def basket_weights(moves: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
+def _with_fitted_weights(days: DataFrame) -> DataFrame:
+    """Give each day its base's weights, by Cramer's rule on the normal equations, if they have one solution."""
+    sums_of_products = {
+        f"{a}_{b}": F.sum(F.col(a) * F.col(b)).over(Window.partitionBy("base_currency"))
+        for a, b in combinations_with_replacement(sorted([*BASKET_ANCHORS, "move"]), 2)
+    }
+
+    def determinant_with(columns: Sequence[str]) -> Column:
+        return _determinant([[F.col("_".join(sorted((row, column)))) for column in columns] for row in BASKET_ANCHORS])
+
+    def weight_of(code: str) -> Column:
+        with_moves_instead = ["move" if anchor == code else anchor for anchor in BASKET_ANCHORS]
+        return F.try_divide(determinant_with(with_moves_instead), "determinant")
+
+    greatest_determinant = math.prod(F.col(f"{code}_{code}") for code in BASKET_ANCHORS)
+    return (
+        days.withColumns(sums_of_products)
+        .withColumn("determinant", determinant_with(BASKET_ANCHORS))
+        .where(F.col("determinant") > COLLINEAR_BELOW * greatest_determinant)
+        .withColumns({_weight(code): weight_of(code) for code in BASKET_ANCHORS})
+    )
+
+
 def _weight(code: str) -> str:
     return f"{code.lower()}_weight"
 

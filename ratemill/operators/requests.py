@@ -31,22 +31,6 @@ def normalize_requests(
     that cannot run has no arguments but a ``reject_reason``: ``missing_root``, ``bad_root``, ``bad_date`` or
     ``bad_cap``, whichever applies first.
     """
-    today = utc_date(F.col("submitted_at"))
-    listed, cap = F.col("currencies"), F.col("max_days_per_call")
-    parsed = requests.select(
-        "request_id",
-        "submitted_at",
-        "output_root",
-        resolve_date(F.col("start_date"), today).alias("start"),
-        resolve_date(F.col("end_date"), today).alias("end"),
-        F.when(is_missing(listed), ",".join(default_currencies))
-        .otherwise(F.array_join(currency_list(listed), ","))
-        .alias("currencies"),
-        F.when(is_missing(cap), DEFAULT_MAX_DAYS)
-        .when(strip(cap).rlike(r"^\+?\d+\z"), strip(cap).try_cast("int"))
-        .alias("max_days"),
-        without_trailing_slashes(F.col("output_root")).alias("root"),
-    )
     root, max_days = F.col("root"), F.col("max_days")
     reject_reason = (
         F.when(is_missing(F.col("output_root")), "missing_root")
@@ -61,6 +45,7 @@ def normalize_requests(
         "max_days": max_days,
         "root": root,
     }
+    parsed = _parse_arguments(requests, default_currencies)
     return parsed.withColumn("reject_reason", once(reject_reason)).select(
         "request_id",
         "submitted_at",
@@ -130,6 +115,24 @@ def merged_request_ranges(normalized: DataFrame) -> DataFrame:
     )
 
 
+def _parse_arguments(requests: DataFrame, default_currencies: Sequence[str]) -> DataFrame:
+    """Each argument in its own type: the default if it is left out, and null if it cannot be read."""
+    today = utc_date(F.col("submitted_at"))
+    listed, cap = F.col("currencies"), F.col("max_days_per_call")
+    currencies = F.when(is_missing(listed), F.lit(list(default_currencies))).otherwise(currency_list(listed))
+    whole_number = F.when(strip(cap).rlike(r"^\+?\d+\z"), strip(cap).try_cast("int"))
+    return requests.select(
+        "request_id",
+        "submitted_at",
+        "output_root",
+        resolve_date(F.col("start_date"), today).alias("start"),
+        resolve_date(F.col("end_date"), today).alias("end"),
+        F.array_join(currencies, ",").alias("currencies"),
+        F.when(is_missing(cap), DEFAULT_MAX_DAYS).otherwise(whole_number).alias("max_days"),
+        without_trailing_slashes(F.col("output_root")).alias("root"),
+    )
+
+
 def _is_accepted() -> Column:
     return F.col("reject_reason").isNull()
 

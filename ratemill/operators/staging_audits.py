@@ -37,7 +37,8 @@ def backfill_plan(staged: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -
     """The days without any rate inside each base's span, as month-aligned chunks to fetch again.
 
     ``blank_days`` of a chunk's ``missing_days`` do have stored rows, but no rate in them. Gaps are worked out
-    from their ends, never day by day.
+    from their ends, never day by day: each stored day accounts for the days up to the next stored one, and for itself
+    if it is blank. The pieces between two complete days form one ``stretch``.
     """
     has_rate = F.coalesce(*map(rate_column, targets)).isNotNull()
     by_date = Window.partitionBy("base_currency").orderBy("end_date")

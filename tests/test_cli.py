@@ -44,6 +44,8 @@ def test_maintenance_of_a_table_with_other_targets(spark, tmp_path, capsys):
     assert main(["backfill", raw, *staging, "--first=2025-05-02", "--last=2025-05-03"]) == 0
     assert "inserted" in capsys.readouterr().out
     assert main(["repair", *staging, f"--quarantine={tmp_path}/quarantine"]) == 0
+    assert main(["unused", *staging]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
     assert main(["compact", raw, f"--archive={tmp_path}/archive"]) == 0
 
     stored = spark.table("yen.stg_currency")

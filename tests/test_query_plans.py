@@ -83,6 +83,10 @@ def test_unused_columns_are_not_read(plan_of, name, unread):
     assert unread not in plan_of(name)
 
 
+def test_each_task_keeps_its_own_top_movers_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_movers"))
+
+
 def test_rates_are_broadcast_only_under_the_threshold(plan_of, set_conf):
     assert "Broadcast" in plan_of("convert_prices")
     set_conf("spark.sql.autoBroadcastJoinThreshold", 100)
