@@ -60,7 +60,7 @@ def ingest(spark: SparkSession, options: Namespace) -> int:
 
 def transform(spark: SparkSession, options: Namespace) -> int:
     """The daily run: merge the raw zone into the staging table, then check it and both marts."""
-    RawZone(spark, options.raw).register(RAW_TABLE)
+    _raw(spark, options).createOrReplaceTempView(RAW_TABLE)
     run = run_transform(
         RAW_TABLE,
         _staging(spark, options),
@@ -77,15 +77,14 @@ def transform(spark: SparkSession, options: Namespace) -> int:
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Merge newly landed files into the staging table as a restartable stream."""
-    files = RawZone(spark, options.raw).stream()
-    job = staging_load(files, _staging(spark, options), lookback_days=options.lookback_days)
+    payloads = _raw(spark, options, as_stream=True)
+    job = staging_load(payloads, _staging(spark, options), lookback_days=options.lookback_days)
     job.start(options.every).awaitTermination()
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Merge a past range of days, which the daily run's lookback never reaches."""
-    raw = RawZone(spark, options.raw).scan()
-    merged = loads.backfill_merge(raw, _staging(spark, options), options.first, options.last)
+    merged = loads.backfill_merge(_raw(spark, options), _staging(spark, options), options.first, options.last)
     merged.groupBy("change_type").count().show()
 
 
@@ -96,7 +95,7 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Keep the raw zone's winning quotes in a table that outlives the files."""
-    archives.compact_raw_zone(RawZone(spark, options.raw).scan(), options.archive)
+    archives.compact_raw_zone(_raw(spark, options), options.archive)
 
 
 def unused(spark: SparkSession, options: Namespace) -> None:
@@ -135,6 +134,13 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def _raw(spark: SparkSession, options: Namespace, as_stream: bool = False) -> DataFrame:
+    if options.raw_table:
+        return (stream_table if as_stream else _read)(spark, options.raw_table, "raw_payloads")
+    zone = RawZone(spark, options.raw)
+    return zone.stream() if as_stream else zone.scan()
+
+
 def _staging(spark: SparkSession, options: Namespace) -> StagingTable:
     staging = StagingTable(spark, options.staging, options.targets, options.grain)
     if options.database:
@@ -160,7 +166,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     raw, staging, lookback, window, trigger, output = (ArgumentParser(add_help=False) for _ in range(6))
-    raw.add_argument("--raw", required=True, help="the raw zone's folder")
+    payloads = raw.add_mutually_exclusive_group(required=True)
+    payloads.add_argument("--raw", help="the raw zone's folder")
+    payloads.add_argument("--raw-table", help="a folder of Parquet files that hold the payloads instead")
     staging.add_argument("--staging", required=True, help="the staging table's location")
     staging.add_argument("--targets", type=_codes, help="the currencies of a new table; EUR,GBP,INR by default")
     staging.add_argument("--grain", choices=GRAINS, help="how a new table is divided; by month by default")
@@ -180,7 +188,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    _add_ingest_options(add(ingest, raw))
+    _add_ingest_options(add(ingest))
 
     command = add(transform, raw, staging, lookback, window)
     command.add_argument("--reports", required=True, help="the location of the table of check reports")
@@ -220,6 +228,7 @@ def _parser() -> ArgumentParser:
 
 
 def _add_ingest_options(command: ArgumentParser) -> None:
+    command.add_argument("--raw", required=True, help="the raw zone's folder, which stands for s3://")
     requests = command.add_mutually_exclusive_group(required=True)
     requests.add_argument("--requests", help="a Parquet table of requests")
     requests.add_argument("--output-root", help="make one request, whose files belong under this s3://bucket/prefix")

@@ -52,6 +52,13 @@ def test_maintenance_of_a_table_with_other_targets(spark, tmp_path, capsys):
     assert rows_of(stored, "end_date", "jpy_rate") == [(may(2), 142.0), (may(9), 144.0), (may(10), 145.0)]
 
 
+def test_payloads_can_come_from_a_parquet_table(spark, sample_dir, tmp_path):
+    raw, staging = table_path(sample_dir, "raw_payloads"), StagingTable(spark, f"{tmp_path}/staging")
+    places = [f"--raw-table={raw}", f"--staging={staging.location}", f"--reports={tmp_path}/reports"]
+    main(["transform", *places, "--run-time=2025-07-11T02:00"])
+    assert_same_rows(staging.read().toArrow(), run_sql(sample_dir, "staging_full_load"))
+
+
 def test_notify_fills_the_outbox(spark, sample_dir, tmp_path):
     assert main(["notify", "--polls", table_path(sample_dir, "job_polls"), "--outbox", str(tmp_path)]) == 0
     assert Outbox(spark, str(tmp_path)).read().count() == run_sql(sample_dir, "run_status_to_route").num_rows
