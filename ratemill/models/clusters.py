@@ -60,8 +60,9 @@ def _best_fit(features: DataFrame, clusters: int, acceptable_scatter: float) ->
         return empty_clusters, model.summary.trainingCost
 
     fits = []
-    for seed in range(MAX_STARTS):
-        fits.append(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9).fit(features))
+    for start in range(MAX_STARTS):
+        # Later starts look longer for first centres, which finds points that lie very close to a crowd.
+        fits.append(KMeans(k=clusters, seed=start, initSteps=2 + 2 * start, maxIter=100, tol=1e-9).fit(features))
         if faults(fits[-1]) <= (0, acceptable_scatter):
             break
     return min(fits, key=faults)

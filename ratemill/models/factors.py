@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.models.vectors import dense_block, sparse_vector
+from ratemill.settings import TILE_ROWS
 from ratemill.sources.workspace import materialize, ship_package
 
 
 def market_factors(moves: DataFrame, factors: int = 3) -> DataFrame:
     """Each target's loading on the leading factors of the ``moves`` against one base, and their variance shares.
 
-    Moves form a table of days by currencies, with zeros in the gaps. Spark sums the table's cross products along
-    its longer side, so only a square of the shorter side is decomposed, and the calendar bounds that. A factor's
-    largest loading is positive.
+    Moves form a table of days by currencies, with zeros in the gaps. Spark sums its cross products, and only
+    that square is decomposed: currencies by currencies or, if they are very many, days by days, which the calendar
+    bounds. A factor's largest loading is positive.
     """
     cells = materialize(moves.select(F.col("target_currency").alias("currency_code"), "end_date", "move"), "moves")
     currencies, days = cells.agg(F.count_distinct("currency_code"), F.count_distinct("end_date")).first()
-    side, along = ("currency_code", "end_date") if currencies <= days else ("end_date", "currency_code")
+    has_few_currencies = currencies <= max(days, TILE_ROWS.of(moves.sparkSession))
+    side, along = ("currency_code", "end_date") if has_few_currencies else ("end_date", "currency_code")
     labels = cells.select(side).distinct().toArrow()[side].combine_chunks().sort()
     products, sums = _cross_products(cells, side, along, labels)
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill.models import anomalies, factors, fetch_failures, regressions
+from ratemill.models.clusters import currency_clusters
 from ratemill.operators import series
 from ratemill.operators.graph.valuations import consistent_valuations
 from ratemill.queries import learning, quotes
-from ratemill.settings import MAX_TASK_LINKS
+from ratemill.settings import MAX_TASK_LINKS, TILE_ROWS
 from ratemill.sources.tables import SCHEMAS, read_table
 from tests.compare import connect, run_sql
 from tests.frames import rows_of
@@ -107,7 +108,8 @@ def test_factors_are_principal_components(spark, data_dir):
 
 
 @pytest.mark.parametrize(("currencies", "days"), [(40, 9), (2, 9)])
-def test_factors_of_many_or_very_few_currencies(spark, currencies, days):
+def test_factors_of_many_or_very_few_currencies(spark, set_conf, currencies, days):
+    set_conf(TILE_ROWS.key, 20)
     cells = np.ndenumerate(np.random.default_rng(0).normal(0.002, 0.01, (currencies, days)))
     rows = [(f"C{code}", day_no(day), move) for (code, day), move in cells if (code + day) % 7]
     moves = pd.DataFrame(rows, columns=["code", "end_date", "move"])
@@ -115,6 +117,21 @@ def test_factors_of_many_or_very_few_currencies(spark, currencies, days):
     assert rows_of(found) == dense_factors(moves)
 
 
+def test_two_days_still_give_three_factors_of_unit_length(spark):
+    rows = [(code, day_no(day), (day + 1) * ord(code) / 1000) for code in "ABCDE" for day in (0, 1)]
+    found = factors.market_factors(spark.createDataFrame(rows, "target_currency string, end_date date, move double"))
+    lengths = found.groupBy("factor_no", "variance_share").agg(F.sum(F.col("loading") ** 2).alias("length"))
+    assert rows_of(lengths) == approximately([(1, 1, 1), (2, 0, 1), (3, 0, 1)])
+
+
+def test_four_distinct_points_fill_four_clusters_however_unequal(spark):
+    sizes = [0.0] * 200 + [1e-7, 1e-4, 1e-1]
+    rows = [(f"B{base}", "EUR", size) for base, size in enumerate(sizes)]
+    moves = spark.createDataFrame(rows, "base_currency string, target_currency string, move double")
+    found = currency_clusters(moves, min_moves=1, targets=["EUR"])
+    assert set(rows_of(found, "cluster_no", "eur_move")) == set(enumerate(sizes[-4:]))
+
+
 def test_clusters_are_tight_and_hold_their_nearest_points(spark, data_dir):
     moves = run_sql(data_dir, "daily_moves").to_pandas().assign(size=lambda rows: rows["move"].abs())
     sizes = moves.groupby(["base_currency", "target_currency"])["size"]
