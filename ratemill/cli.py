@@ -55,7 +55,11 @@ def ingest(spark: SparkSession, options: Namespace) -> int:
         typed = (options.start, options.end, options.currencies, options.max_days, options.output_root)
         requests = spark.createDataFrame([(1, run_clock(), *typed)], SCHEMAS["ingest_requests"])
     run = run_ingest(requests, provider, options.raw, default_currencies=STAGED_CURRENCIES)
-    return 0 if run.all_succeeded else 1
+    if run.all_succeeded:
+        return 0
+    run.outcomes.where("outcome <> 'succeeded'").show()
+    run.missing.select("file_path", "verdict").show(truncate=False)
+    return 1
 
 
 def transform(spark: SparkSession, options: Namespace) -> int:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ratemill.operators.requests import DEFAULT_CURRENCIES, month_chunks, normalize_requests
-from ratemill.operators.responses import MAX_ATTEMPTS, files_to_land, ingest_outcomes, settle_chunks
+from ratemill.operators.responses import MAX_ATTEMPTS, files_to_land, ingest_outcomes, missing_files, settle_chunks
 from ratemill.sources.provider import Provider
 from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.stored_table import StoredTable
@@ -21,9 +21,10 @@ REPORT_FOLDER = "_ingest_report"
 
 @dataclass(frozen=True)
 class IngestRun:
-    """The ``files`` that a run landed, the ``outcomes`` of its requests, and how many had each outcome."""
+    """The ``files`` that a run landed and those still ``missing``, its requests' ``outcomes``, and their ``counts``."""
 
     files: DataFrame
+    missing: DataFrame
     outcomes: DataFrame
     counts: dict[str, int]
 
@@ -58,6 +59,6 @@ def run_ingest(
     report = StoredTable(spark, f"{raw_folder}/{REPORT_FOLDER}", outcomes.schema)
     report.put("last_run", outcomes)
     stored = report.read()
-    run = IngestRun(files, stored, dict(stored.groupBy("outcome").count().collect()))
+    run = IngestRun(files, missing_files(fetched), stored, dict(stored.groupBy("outcome").count().collect()))
     log.log(logging.INFO if run.all_succeeded else logging.WARNING, "Requests: %s; see %s", run.counts, report.location)
     return run

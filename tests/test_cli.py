@@ -15,10 +15,13 @@ from tests.frames import raw_table, rows_of
 from tests.payloads import FILES, FIRST_RUN, may, payload
 
 
-def test_requests_reach_the_summary_and_failures_set_the_exit_status(spark, sample_dir, tmp_path):
+def test_requests_reach_the_summary_and_failures_set_the_exit_status(spark, sample_dir, tmp_path, capsys):
     raw, staging = f"--raw={tmp_path}/raw", f"--staging={tmp_path}/staging"
     requests, responses = (table_path(sample_dir, name) for name in ("ingest_requests", "provider_responses"))
     assert main(["ingest", raw, "--requests", requests, "--responses", responses]) == 1
+    shown = capsys.readouterr().out
+    assert "fetch_failed" in shown
+    assert "/timeframe_" in shown
     assert main(["transform", raw, staging, f"--reports={tmp_path}/reports", "--run-time=2025-07-11T02:00"]) == 1
     window = ["--today=2025-07-11", "--window-days=365"]
     assert main(["sql", "SELECT * FROM currency_summary", staging, *window, f"--output={tmp_path}/summary"]) == 0
