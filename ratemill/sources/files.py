@@ -2,9 +2,15 @@
 
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path behind a :attr:`SharedPath.uri`, for Python tasks, which have no JVM to ask."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class SharedPath:
     """A path on storage that the whole cluster sees."""
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from ratemill.functions.json_values import json_parse
 from ratemill.functions.paths import MONTH_FOLDER, escape_path, short_enough, unescape_path
 from ratemill.settings import parallelism
-from ratemill.sources.files import SharedPath
+from ratemill.sources.files import SharedPath, task_store
 from ratemill.sources.workspace import materialize, ship_package
 
 # On these file systems an upload appears whole or not at all, and folders need not be made.
@@ -114,7 +114,7 @@ def refresh_raw(spark: SparkSession, table: str, complete: bool = False) -> Data
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+    store, root = task_store(root_uri)
     if store.type_name not in OBJECT_STORES:
         store.create_dir(f"{root}/{DRAFT_FOLDER}")
     with ThreadPoolExecutor(UPLOADS_PER_TASK) as pool:

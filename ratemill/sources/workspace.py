@@ -3,6 +3,7 @@
 import io
 import tempfile
 import zipfile
+from functools import cache
 from pathlib import Path
 from typing import Self
 from uuid import uuid4
@@ -21,16 +22,20 @@ _contexts_with_package: WeakSet = WeakSet()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; a temporary folder then takes its place.
+    Only a session that runs in a single process may leave it unset; a temporary folder then takes its place.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratemill-"))
-    return context.getCheckpointDir()
+    return _single_process_folder()
+
+
+@cache
+def _single_process_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="ratemill-")).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
