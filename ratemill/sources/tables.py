@@ -44,17 +44,20 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, ready for batch work.
 
-    A table of documents that is too small to give every core a split is dealt out first, so that parsing
-    runs in parallel. A large one is read as it lies. ``staged_rates`` may also be the staging table that the daily
-    run maintains, at ``<data_dir>/staged_rates``.
+    ``staged_rates`` may also be the staging table that the daily run maintains, at ``<data_dir>/staged_rates``.
     """
     if name == "staged_rates" and SharedPath(spark, f"{data_dir}/{name}/{COMMIT_FOLDER}").exists():
         return StagingTable(spark, f"{data_dir}/{name}").read()
     table = scan_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if name not in DOCUMENT_TABLES or len(table.inputFiles()) >= cores:
+    return deal_out_if_small(table, table_path(data_dir, name)) if name in DOCUMENT_TABLES else table
+
+
+def deal_out_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal out a table of documents that is too small to give every core a split. A large one is read as it lies."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= cores:
         return table
-    size = SharedPath(spark, table_path(data_dir, name)).size()
+    size = SharedPath(table.sparkSession, path).size()
     tasks = min(cores, size // DOCUMENT_BYTES_PER_TASK)
     return table.repartition(tasks) if tasks > 1 and size < cores * SCAN_BYTES_PER_TASK else table
 
