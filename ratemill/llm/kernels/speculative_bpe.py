@@ -5,22 +5,22 @@ and van der Merwe 2023). So the longest match is taken greedily, all neighbours
 only the words with a failing pair are merged the slow way.
 """
 
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratemill.llm.kernels.blocks import Texts, offsets_of, owners, ranges
+from ratemill.llm.kernels.blocks import Texts, lists_of, offsets_of, opens_run, owners, ranges
 from ratemill.llm.kernels.pre_tokens import pre_token_edges
 
 # A longer word is guessed in stretches side by side. Their seams are tested like any other pair.
 STRETCH_BYTES = 64
-REMEMBERED_WORDS = 1 << 17
+# Merging side by side takes one pass per merge of the longest word, so a longer word is merged alone.
+MAX_BYTES_SIDE_BY_SIDE = 128
 NONE = -1
 
 
@@ -41,9 +41,9 @@ class BytePairCodec:
         """The ids of all texts, and where each text's ids start. Each distinct word is encoded once."""
         edges = pre_token_edges(texts, self._added)
         words = Texts(texts.data, edges).to_arrow().dictionary_encode()
-        ids, starts, counts = self._encode_words(words.dictionary)
-        word = words.indices.to_numpy()
-        return ids[ranges(starts[word], counts[word])], offsets_of(counts[word])[np.searchsorted(edges, texts.offsets)]
+        ids, offsets = self._encode_words(words.dictionary)
+        encoded = lists_of(ids.astype(np.int32), offsets).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(edges, texts.offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each list of ids. Unknown ids are skipped, and broken characters become U+FFFD."""
@@ -52,8 +52,8 @@ class BytePairCodec:
         texts = Texts(pieces.data, pieces.offsets[offsets_of(is_known)[offsets]])
         return [content.decode(errors="replace") for content in texts.to_arrow().to_pylist()]
 
-    def speculate(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The longest token again and again: the ids of all words, and where each word's ids start."""
+    def speculate(self, words: Texts) -> np.ndarray:
+        """A guess at the token that starts at each byte, or ``NONE``: always the longest one that fits."""
         stretches = -(-np.diff(words.offsets) // STRETCH_BYTES)
         start = np.repeat(words.offsets[:-1], stretches) + STRETCH_BYTES * ranges(0, stretches)
         stop = np.append(start, len(words.data))[1:]
@@ -61,8 +61,7 @@ class BytePairCodec:
         while len(start):
             token_at[start], reached = self._longest_tokens(words.data, start, stop)
             start, stop = reached[reached < stop], stop[reached < stop]
-        starts = np.flatnonzero(token_at != NONE)
-        return token_at[starts], np.searchsorted(starts, words.offsets)
+        return token_at
 
     def are_compatible(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
         """Whether merging each pair's bytes, with the ranks below ``limit``, leaves the seam between them alone.
@@ -74,8 +73,7 @@ class BytePairCodec:
         compatible, pair = np.ones(len(left), bool), np.arange(len(left))
         limit = np.full(len(left), never) if limit is None else limit
         while len(pair):
-            across = self._merge_index.get_indexer(left * len(self._tokens) + right)
-            is_broken = (across != NONE) & (across < limit)
+            is_broken = self._merge_ranks(left, right) < limit
             compatible[pair[is_broken]] = False
             latest = np.maximum(self._rank[left], self._rank[right])
             goes_on = np.flatnonzero(~is_broken & (latest != NONE))
@@ -86,8 +84,28 @@ class BytePairCodec:
             limit = latest + undo_right
         return compatible
 
-    def merge_exactly(self, word: bytes) -> tuple[int, ...]:
-        """Apply the merges by rank, leftmost first. A heap keeps a word of any length from taking quadratic time."""
+    def merge_side_by_side(self, words: Texts) -> np.ndarray:
+        """The exact token that starts at each byte, or ``NONE``. In each pass every word makes its earliest merge."""
+        never = len(self._merges)
+        token_at = np.array(self._byte_ids)[words.data]
+        at, counts = np.arange(len(token_at)), np.diff(words.offsets)
+        ranks = self._merge_ranks(token_at, np.roll(token_at, -1))
+        ranks[words.offsets[1:] - 1] = never
+        while len(counts):
+            offsets = offsets_of(counts)
+            rank, left = np.divmod(np.minimum.reduceat(ranks * len(at) + np.arange(len(at)), offsets[:-1]), len(at))
+            goes_on = rank < never
+            left, first, stop = left[goes_on], offsets[:-1][goes_on], offsets[1:][goes_on]
+            token_at[at[left]], token_at[at[left + 1]], ranks[left] = self._merges[rank[goes_on], 2], NONE, never
+            for pair, gap in ((left[left > first] - 1, 1), (left[left + 2 < stop], 2)):
+                ranks[pair] = self._merge_ranks(token_at[at[pair]], token_at[at[pair + gap]])
+            stays = np.repeat(goes_on, counts)
+            stays[left + 1] = False
+            at, ranks, counts = at[stays], ranks[stays], counts[goes_on] - 1
+        return token_at
+
+    def merge_alone(self, word: bytes) -> list[int]:
+        """The exact token that starts at each byte, or ``NONE``. A heap spares a long word quadratic time."""
         merges, size = self._merge_table, len(word)
         tokens = [*map(self._byte_ids.__getitem__, word), NONE]
         before, after = list(range(-1, size)), list(range(1, size + 2))
@@ -104,22 +122,34 @@ class BytePairCodec:
                 heappush(waiting, (merge, before[at]))
             if merge := merges.get((tokens[at], tokens[after[at]])):
                 heappush(waiting, (merge, at))
-        return tuple(token for token in tokens if token != NONE)
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of ids, and where each word's ids start in it and how many they are."""
-        ids, offsets = self.speculate(Texts.of(words))
+        return tokens[:-1]
+
+    def _encode_words(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word's ids start."""
+        words = Texts.of(spelled)
+        token_at, lengths = self.speculate(words), np.diff(words.offsets)
+        failing = self._failing_words(*_gathered(token_at, words.offsets))
+        short = failing[lengths[failing] <= MAX_BYTES_SIDE_BY_SIDE]
+        token_at[ranges(words.offsets[short], lengths[short])] = self.merge_side_by_side(Texts.of(spelled.take(short)))
+        for word in failing[lengths[failing] > MAX_BYTES_SIDE_BY_SIDE]:
+            token_at[words.offsets[word] : words.offsets[word + 1]] = self.merge_alone(spelled[word].as_py())
+        for word in np.flatnonzero(pc.is_in(spelled, pa.array(list(self._added), spelled.type))):
+            token_at[words.offsets[word] : words.offsets[word + 1]] = NONE
+            token_at[words.offsets[word]] = self._added[spelled[word].as_py()]
+        return _gathered(token_at, words.offsets)
+
+    def _failing_words(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The words in which two neighbours are not compatible. Each distinct pair is tested once."""
         word = owners(offsets)
         seams = np.flatnonzero(word[:-1] == word[1:])
-        failing = word[seams[~self.are_compatible(ids[seams], ids[seams + 1])]]
-        is_added = pc.is_in(words, pa.array(list(self._added), words.type))
-        redone = np.union1d(failing, np.flatnonzero(is_added))
+        pair, distinct = pd.factorize(ids[seams] * len(self._tokens) + ids[seams + 1])
+        failing = word[seams[~self.are_compatible(*np.divmod(distinct, len(self._tokens)))[pair]]]
+        return failing[opens_run(failing)]
 
-        merged = list(map(self._merge_remembering, words.take(redone).to_numpy(zero_copy_only=False)))
-        starts, counts = offsets[:-1].copy(), np.diff(offsets)
-        counts[redone] = list(map(len, merged))
-        starts[redone] = len(ids) + offsets_of(counts[redone])[:-1]
-        return np.append(ids, np.fromiter(chain.from_iterable(merged), np.int64)).astype(np.int32), starts, counts
+    def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or one beyond the last rank."""
+        ranks = self._merge_index.get_indexer(left * len(self._tokens) + right)
+        return np.where(ranks == NONE, len(self._merges), ranks)
 
     def _longest_tokens(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all starts together: the longest token at each, and where it ends."""
@@ -142,14 +172,6 @@ class BytePairCodec:
     def _merge_table(self) -> dict[tuple[int, int], tuple[int, int]]:
         return {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(self._merges.tolist())}
 
-    @cached_property
-    def _merge_remembering(self) -> Callable[[bytes], tuple[int, ...]]:
-        @lru_cache(REMEMBERED_WORDS)
-        def encode(word: bytes) -> tuple[int, ...]:
-            return (self._added[word],) if word in self._added else self.merge_exactly(word)
-
-        return encode
-
     @cached_property
     def _trie(self) -> tuple[pd.Index, np.ndarray]:
         """Each node by its parent and byte, and its token. It holds the tokens that their own bytes encode to."""
@@ -166,3 +188,8 @@ class BytePairCodec:
                 node = nodes.setdefault(node * 256 + byte, len(nodes))
             ends[node] = token
         return pd.Index(list(nodes)), np.array([ends.get(node, NONE) for node in range(len(nodes))])
+
+
+def _gathered(token_at: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(token_at != NONE)
+    return token_at[starts], np.searchsorted(starts, offsets)
