@@ -37,19 +37,19 @@ def lowest_reachable(steps: Steps, links: DataFrame) -> DataFrame:
 def roots_and_depths(steps: Steps, parents: DataFrame) -> DataFrame:
     """For a forest given as ``node`` and ``parent``, each such node's ``root`` and ``depth``.
 
-    Every node jumps to its ancestor's ancestor, so a chain of a thousand takes ten passes.
+    Every node jumps to its ancestor's ancestor until it has arrived, so a chain of a thousand takes ten passes.
     """
-    climbed = steps.store(parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth")))
-    is_climbing = True
-    while is_climbing:
-        further = climbed.select("node", "root", "depth").toDF("root", "higher", "steps")
-        climbed = steps.store(
-            climbed.join(further, "root", "left").select(
-                "node",
-                F.coalesce("higher", "root").alias("root"),
-                (F.col("depth") + F.zeroifnull("steps")).alias("depth"),
-                F.col("steps").isNotNull().alias("moved"),
-            )
+    columns, has_arrived = ["node", "root", "depth", "has_arrived"], F.col("has_arrived")
+    climbing = parents.select("node", "parent", F.lit(1).cast("bigint"), F.lit(False)).toDF(*columns)
+    arrived = climbing.limit(0)
+    while not climbing.isEmpty():
+        further = arrived.union(climbing).toDF("root", "higher", "steps", "is_root")
+        jumped = climbing.join(further, "root", "left").select(
+            "node",
+            F.coalesce("higher", "root"),
+            F.col("depth") + F.zeroifnull("steps"),
+            F.coalesce("is_root", F.lit(True)),
         )
-        is_climbing = not climbed.where("moved").isEmpty()
-    return climbed.drop("moved")
+        jumped = steps.store(jumped.toDF(*columns))
+        arrived, climbing = arrived.union(jumped.where(has_arrived)), jumped.where(~has_arrived)
+    return arrived.drop("has_arrived")
