@@ -25,7 +25,8 @@ def search_block(block: pa.RecordBatch) -> dict[str, list]:
 def _compile(phrases: pa.StructArray) -> Automaton:
     """An automaton that gives each phrase's earliest known id and start, and its length."""
     automaton = Automaton()
-    for *place, text in zip(*(field.to_pylist() for field in phrases.flatten()), strict=True):
+    fields = (phrases.field(name).to_pylist() for name in ("text", "origin", "start", "length"))
+    for text, *place in zip(*fields, strict=True):
         pattern = _between_spaces(text).decode("latin-1")
         automaton.add_word(pattern, min(place, automaton.get(pattern, place)))
     automaton.make_automaton()
