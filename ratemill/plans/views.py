@@ -51,12 +51,12 @@ def publish_views(
 def dashboard_sql(spark: SparkSession, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Answer a dashboard user's query over the published views, with values bound to its ``:name`` markers.
 
-    Spark runs commands as soon as it has parsed them, so anything that is not a query is refused first. This
-    guards against mistakes; it is no substitute for access control.
+    Spark runs a command as soon as it gets one, so the text is first only parsed, by the grammar of queries alone.
+    This guards against mistakes; it is no substitute for access control.
     """
     query, args = sql.strip().removesuffix(";"), dict(parameters or {})
     try:
-        spark.sql(f"WITH checked AS (\n{query}\n) SELECT 1", args=args)
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
     except ParseException as error:
         raise ValueError("Dashboard SQL must be one valid query") from error
     return spark.sql(query, args=args)
