@@ -9,47 +9,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.models.vectors import dense_block, sparse_vector
-from ratemill.settings import TILE_ROWS
 from ratemill.sources.workspace import materialize, ship_package
 
+# A factor with less than this share of the moves' summed squares is rounding noise.
+NEGLIGIBLE_SHARE = 1e-12
+AXIS_COLUMNS = "factor_no int, currency_code string, weight double, variance_share double"
+
 
 def market_factors(moves: DataFrame, factors: int = 3) -> DataFrame:
     """Each target's loading on the leading factors of the ``moves`` against one base, and their variance shares.
 
-    Moves form a table of days by currencies, with zeros in the gaps. Spark sums its cross products, and only
-    that square is decomposed: currencies by currencies or, if they are very many, days by days, which the calendar
-    bounds. A factor's largest loading is positive.
+    Moves form a table of days by currencies, with zeros in the gaps. Spark sums its cross products along the longer
+    side, and only that square is decomposed, so the calendar bounds it. Either side gives the same factors. There
+    are as many as asked for, or as there are currencies. A factor's largest loading is positive.
     """
     cells = materialize(moves.select(F.col("target_currency").alias("currency_code"), "end_date", "move"), "moves")
     currencies, days = cells.agg(F.count_distinct("currency_code"), F.count_distinct("end_date")).first()
-    has_few_currencies = currencies <= max(days, TILE_ROWS.of(moves.sparkSession))
-    side, along = ("currency_code", "end_date") if has_few_currencies else ("end_date", "currency_code")
-    labels = cells.select(side).distinct().toArrow()[side].combine_chunks().sort()
-    products, sums = _cross_products(cells, side, along, labels)
-
-    if side == "currency_code":
-        scatter = products - np.outer(sums, sums) / max(days, 1)
-    else:
-        scatter = products - products.mean(axis=0) - products.mean(axis=1, keepdims=True) + products.mean()
-    axes = cells.sparkSession.createDataFrame(_leading_axes(scatter, side, labels, factors))
-    if side == "end_date":
-        # These axes are the factors' own daily moves; a currency's loading is its projection on them.
-        axes = (
-            cells.join(F.broadcast(axes), "end_date")
-            .groupBy("factor_no", "currency_code", "variance_share")
-            .agg(F.sum(F.col("move") * F.col("weight")).alias("weight"))
-        )
+    axes, found = (_axes_by_currency if currencies <= days else _axes_by_day)(cells, days, factors)
+    if found < min(factors, currencies):
+        axes = axes.unionByName(_axes_without_variance(cells, axes, found, factors))
     weight = F.col("weight")
     signed_length = F.sqrt(F.sum(weight * weight)) * F.signum(F.max_by(weight, F.abs(weight)))
     lengths = axes.groupBy("factor_no").agg(signed_length.alias("length"))
     return axes.join(F.broadcast(lengths), "factor_no").select(
-        "factor_no", "currency_code", F.try_divide(weight, "length").alias("loading"), "variance_share"
+        "factor_no", "currency_code", (weight / F.col("length")).alias("loading"), "variance_share"
+    )
+
+
+def _axes_by_currency(cells: DataFrame, days: int, factors: int) -> tuple[DataFrame, int]:
+    labels, products, sums = _cross_products(cells, "currency_code", "end_date")
+    scatter = products - np.outer(sums, sums) / max(days, 1)
+    axes, found = _leading_axes(scatter, np.trace(products), "currency_code", labels, factors)
+    return cells.sparkSession.createDataFrame(axes), found
+
+
+def _axes_by_day(cells: DataFrame, _days: int, factors: int) -> tuple[DataFrame, int]:
+    """These axes are the factors' own daily moves, and a currency's weight is its projection on them."""
+    labels, products, _ = _cross_products(cells, "end_date", "currency_code")
+    scatter = products - products.mean(axis=0) - products.mean(axis=1, keepdims=True) + products.mean()
+    axes, found = _leading_axes(scatter, np.trace(products), "end_date", labels, factors)
+    projected = cells.join(F.broadcast(cells.sparkSession.createDataFrame(axes)), "end_date")
+    weight = F.sum(F.col("move") * F.col("weight")).alias("weight")
+    return projected.groupBy("factor_no", "currency_code", "variance_share").agg(weight), found
+
+
+def _axes_without_variance(cells: DataFrame, axes: DataFrame, found: int, factors: int) -> DataFrame:
+    """Too few days leave the last factors open. Any directions square to the others do, so few currencies make them."""
+    codes = cells.select("currency_code").distinct()
+    chosen = [code for (code,) in codes.orderBy("currency_code").limit(factors).collect()]
+    known = np.zeros((len(chosen), len(chosen)))
+    for axis in axes.where(F.col("currency_code").isin(chosen)).collect():
+        known[axis.factor_no - 1, chosen.index(axis.currency_code)] = axis.weight
+    free = np.linalg.svd(known).Vh[found:].tolist()
+    place = F.array_position(F.lit(chosen), F.col("currency_code")).cast("int") - 1
+    rows = (
+        F.struct(F.lit(number), "currency_code", F.zeroifnull(F.get(F.lit(weights), place)), F.lit(0.0))
+        for number, weights in enumerate(free, start=found + 1)
     )
+    return codes.select(F.inline(F.array(*rows).cast(f"array<struct<{AXIS_COLUMNS}>>")))
 
 
-def _cross_products(cells: DataFrame, side: str, along: str, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The summed outer products of the table's lines, and the sum of the lines."""
+def _cross_products(cells: DataFrame, side: str, along: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The labels of one side, the summed outer products of the table's lines, and the sum of the lines."""
     ship_package(cells.sparkSession)
+    labels = cells.select(side).distinct().toArrow()[side].combine_chunks().sort()
     totals = (
         cells.groupBy(along)
         .agg(sparse_vector(side, "move").alias("line"))
@@ -60,7 +83,7 @@ def _cross_products(cells: DataFrame, side: str, along: str, labels: pa.Array) -
     )
     products = np.zeros((len(labels) + 1, len(labels)))
     products.flat[totals["position"].to_numpy()] = totals["total"].to_numpy()
-    return products[:-1], products[-1]
+    return labels, products[:-1], products[-1]
 
 
 def _partial_products(labels: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +94,15 @@ def _partial_products(labels: pa.Array, batches: Iterator[pa.RecordBatch]) -> It
     yield pa.record_batch({"position": np.arange(totals.size), "total": totals.ravel()})
 
 
-def _leading_axes(scatter: np.ndarray, side: str, labels: pa.Array, factors: int) -> pa.Table:
+def _leading_axes(
+    scatter: np.ndarray, squares: float, side: str, labels: pa.Array, factors: int
+) -> tuple[pa.Table, int]:
+    """The leading axes that have any variance, and how many they are."""
     variances, axes = np.linalg.eigh(scatter)
     leading = np.argsort(-variances)[:factors]
-    shares = variances[leading].clip(0) / (np.trace(scatter) or 1.0)
-    return pa.table(
+    leading = leading[variances[leading] > NEGLIGIBLE_SHARE * squares]
+    shares = variances[leading] / np.trace(scatter)
+    table = pa.table(
         {
             "factor_no": np.repeat(np.arange(1, len(leading) + 1, dtype=np.int32), len(labels)),
             side: labels.take(np.tile(np.arange(len(labels)), len(leading))),
@@ -83,3 +110,4 @@ def _leading_axes(scatter: np.ndarray, side: str, labels: pa.Array, factors: int
             "variance_share": np.repeat(shares, len(labels)),
         }
     )
+    return table, len(leading)

@@ -1,7 +1,8 @@
 """Find the bases that moved most alike, without comparing every base with every other.
 
-Profiles are sorted into cells around sampled centres, and each base searches only the cells nearest to it. How
-many it takes depends on the data, so that is measured first, by an exact search for a small sample of bases.
+Profiles are sorted into cells around trained centres, as many as the square root of their number, and each base
+searches only the cells nearest to it. How many it takes depends on the data, so that is measured first, by an exact
+search for a small sample of bases. The method is the same for any number of bases.
 """
 
 import math
@@ -17,11 +18,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ratemill.models.vectors import dense_block, sparse_vector
 from ratemill.operators.skew import TILE, tile_sides
-from ratemill.settings import TILE_ROWS
 from ratemill.sources.workspace import materialize, ship_package
 
-# These bound the profiles that are collected as centres, and those that are searched exactly.
-MAX_CELLS = 4_096
+# The centres are trained on a sample of this many profiles, or of one for each cell if the cells are more.
+TRAINING_BASES = 65_536
+TRAINING_PASSES = 8
+# The most similarities of profiles to centres that are held at once.
+SIMILARITIES_AT_ONCE = 1 << 22
+# Similarities are rounded, so that ties do not depend on how a tile's product was summed.
+SIMILARITY_DIGITS = 10
 CALIBRATION_BASES = 256
 # The share of the calibration sample's neighbours that must come within the tolerance.
 WANTED_RECALL = 0.97
@@ -49,10 +54,7 @@ def similar_currencies(
     bases, days = moved_days.agg(F.count_if(F.col("position") == 0), F.collect_set("day")).first()
     search = _Search(pa.array(sorted(days), pa.date32()), neighbours)
 
-    if bases <= TILE_ROWS.of(spark):
-        placed = profiles.withColumn("cells", F.array(F.lit(0)))
-    else:
-        placed = _place_in_cells(profiles, search, min(math.isqrt(bases), MAX_CELLS), tolerance)
+    placed = _place_in_cells(profiles, search, math.isqrt(bases), tolerance)
     return _best(search.candidates(placed, placed), ["base_currency"], neighbours).select(
         "base_currency", "neighbour_rank", "neighbour_currency", "similarity"
     )
@@ -71,14 +73,11 @@ class _Search:
 
     def place(self, profiles: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
         """Add each profile's nearest ``cells``; it belongs to the first."""
-        salts = np.random.default_rng(0).integers(2**31, size=len(centres))
 
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                # A trace of noise deals identical profiles, such as pegs to one currency, among equal centres.
-                noise = (batch["draw"].to_numpy()[:, None] ^ salts) % 1_000_003 * 1e-15
-                order = np.argsort(noise - self.unit_vectors(batch) @ centres.T, axis=1)[:, :probes]
-                yield batch.append_column("cells", pa.array(list(order), pa.list_(pa.int32())))
+                cells = _nearest_centres(self.unit_vectors(batch), centres, probes)
+                yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
 
         schema = StructType([*profiles.schema, StructField("cells", ArrayType(IntegerType()))])
         return profiles.mapInArrow(nearest, schema)
@@ -87,10 +86,11 @@ class _Search:
         """Each seeker's best few in every tile of the cells that it searches; ``probe`` is the cell's place."""
 
         def best_in_tile(seeking: pa.Table, present: pa.Table) -> pa.Table:
-            similarity = self.unit_vectors(seeking) @ self.unit_vectors(present).T
+            present = present.sort_by("base_currency")
+            similarity = (self.unit_vectors(seeking) @ self.unit_vectors(present).T).round(SIMILARITY_DIGITS)
             kept = min(self.neighbours + 1, present.num_rows)
             row = np.repeat(np.arange(seeking.num_rows), kept)
-            column = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
+            column = np.argsort(-similarity, axis=1, kind="stable")[:, :kept].ravel()
             return pa.table(
                 {
                     "base_currency": seeking["base_currency"].take(row),
@@ -114,14 +114,35 @@ class _Search:
 
 def _place_in_cells(profiles: DataFrame, search: _Search, cells: int, tolerance: float) -> DataFrame:
     """Give every profile as many of its nearest cells as the sampled bases needed."""
-    centres = search.unit_vectors(profiles.orderBy("draw").limit(cells).toArrow())
+    training = profiles.orderBy("draw").limit(max(TRAINING_BASES, cells)).toArrow()
+    centres = _train_centres(search.unit_vectors(training), cells)
     sampled = profiles.orderBy(F.desc("draw")).limit(CALIBRATION_BASES)
-    in_every_cell = materialize(search.place(sampled, centres, cells), "sample")
+    in_every_cell = materialize(search.place(sampled, centres, len(centres)), "sample")
     in_own_cell = materialize(search.place(profiles, centres, 1), "cells")
     probes = _cells_needed(search.candidates(in_every_cell, in_own_cell), search.neighbours, tolerance)
     return materialize(search.place(profiles, centres, probes), "cells")
 
 
+def _train_centres(vectors: np.ndarray, cells: int) -> np.ndarray:
+    """Spherical k-means. Centres that end up without a profile are left out."""
+    centres = vectors[:cells]
+    for _ in range(TRAINING_PASSES if cells else 0):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest_centres(vectors, centres, 1)[:, 0], vectors)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+    return centres[np.unique(_nearest_centres(vectors, centres, 1))] if cells else centres
+
+
+def _nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    def nearest(block: np.ndarray) -> np.ndarray:
+        distance = -(block @ centres.T).round(SIMILARITY_DIGITS)
+        return distance.argmin(axis=1, keepdims=True) if count == 1 else distance.argsort(kind="stable")[:, :count]
+
+    blocks = np.array_split(vectors, 1 + len(vectors) * len(centres) // SIMILARITIES_AT_ONCE)
+    return np.concatenate([nearest(block) for block in blocks])
+
+
 def _best(candidates: DataFrame, keys: list[str], count: int) -> DataFrame:
     by_similarity = Window.partitionBy(*keys).orderBy(F.desc("similarity"), "neighbour_currency")
     ranked = candidates.withColumn("neighbour_rank", F.row_number().over(by_similarity))
@@ -136,5 +157,5 @@ def _cells_needed(exact: DataFrame, neighbours: int, tolerance: float) -> int:
         for _, own in found.groupby("base_currency")
         for rank, truth in enumerate(own["similarity"].nlargest(neighbours))
     ]
-    # Every cell holds at least its centre, so this many are sure to hold enough other bases.
-    return max(int(np.quantile(needed, WANTED_RECALL, method="higher")), neighbours + 1)
+    # No cell is empty, so this many are sure to hold enough other bases.
+    return max(int(np.quantile(needed or [0], WANTED_RECALL, method="higher")), neighbours + 1)

@@ -105,8 +105,7 @@ def test_similar_currencies(spark, data_dir):
     assert_near_true_neighbours(rows_of(learning.approx_similar_currencies(spark, data_dir)), recent)
 
 
-def test_search_by_cells_copes_with_pegs_and_unrelated_bases(spark, set_conf):
-    set_conf(TILE_ROWS.key, 64)
+def test_the_search_copes_with_pegs_and_unrelated_bases_whatever_its_tiles(spark, set_conf):
     random, days = np.random.default_rng(0), 60
     pegged = np.tile(random.normal(size=days), (300, 1))
     related = np.repeat(random.normal(size=(10, days)), 30, axis=0) + random.normal(size=(300, days))
@@ -115,4 +114,7 @@ def test_search_by_cells_copes_with_pegs_and_unrelated_bases(spark, set_conf):
         [(f"B{base}", date(2025, 1, 1) + timedelta(days=day), move) for (base, day), move in np.ndenumerate(profiles)],
         columns=["base_currency", "end_date", "move"],
     )
-    assert_near_true_neighbours(rows_of(similar_currencies(spark.createDataFrame(moves))), moves)
+    found = rows_of(similar_currencies(spark.createDataFrame(moves)))
+    assert_near_true_neighbours(found, moves)
+    set_conf(TILE_ROWS.key, 64)
+    assert [row[:3] for row in rows_of(similar_currencies(spark.createDataFrame(moves)))] == [row[:3] for row in found]
