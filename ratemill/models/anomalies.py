@@ -2,11 +2,14 @@
 
 A quote is suspect when it is far from its pair's recent level and related pairs do not explain the distance. A
 real devaluation moves every pair of a currency at once; a misplaced decimal point moves only one.
+
+A quote is judged only by what had been received when it arrived, so later deliveries never change a score.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rates import is_positive
@@ -17,8 +20,8 @@ from ratemill.sources.workspace import materialize
 
 # A pair's level is the median of this many earlier days, and of no fewer than the second number.
 LEVEL_DAYS, MIN_LEVEL_DAYS = 5, 3
-# The median move of a currency's pairs counts only if there are enough of them to outvote one glitch.
-MIN_RELATED_PAIRS = 3
+# A currency's move on a day is the median of its first pairs to arrive, once there are enough to outvote one glitch.
+MIN_RELATED_PAIRS, MAX_RELATED_PAIRS = 3, 15
 # Pairs with little history are pulled towards this daily spread, as if it had been seen on so many days.
 PRIOR_SPREAD, PRIOR_DAYS = 0.01, 10
 PRIOR_SQUARES = PRIOR_DAYS * PRIOR_SPREAD**2
@@ -33,48 +36,70 @@ PRIOR_BEHAVIOUR = {
 
 
 def score_quotes(quotes: DataFrame, arriving_from: datetime, threshold: float = 6.0) -> DataFrame:
-    """Learn from the quotes received before an instant, and score every dated quote received since.
+    """Learn from the quotes received before an instant, and score every quote received since.
 
     ``anomaly_score`` is the distance from ``expected_rate`` in units of the pair's learned spread. The
-    ``verdict`` is ``invalid_rate`` (not a positive number), ``no_history``, ``glitch`` or ``normal``.
+    ``verdict`` is ``invalid_key`` (no date, or not two named currencies), ``invalid_rate`` (not a positive number),
+    ``no_history``, ``glitch`` or ``normal``.
     """
     dated = between_codes(quotes).where(F.col("end_date").isNotNull())
     days = materialize(with_related_moves(first_deliveries(dated)), "moves")
     behaviour = fit_pair_behaviour(days.where(F.col("first_received_at") < arriving_from))
     expectations = _expectations(days.join(behaviour, PAIR_KEY, "left").fillna(PRIOR_BEHAVIOUR))
     rate, score = F.col("rate"), F.col("anomaly_score")
+    base, target, received = F.col("base_currency"), F.col("target_currency"), F.col("received_at")
     verdict = (
-        F.when(rate.isNull() | ~is_positive(rate), "invalid_rate")
+        F.when(F.col("end_date").isNull() | (base == "") | (target == "") | (base == target), "invalid_key")
+        .when(rate.isNull() | ~is_positive(rate), "invalid_rate")
         .when(score.isNull(), "no_history")
         .when(score > threshold, "glitch")
         .otherwise("normal")
     )
     distance = F.abs(F.log(rate) - F.log("expected_rate")) / F.col("spread")
     return (
-        join_splittable(dated.where(F.col("received_at") >= arriving_from), expectations, QUOTE_KEY, "left")
+        join_splittable(quotes.where(received >= arriving_from), expectations, QUOTE_KEY, "left")
+        .withColumn("expected_rate", F.when(F.col("first_received_at") <= received, F.col("expected_rate")))
         .withColumn("anomaly_score", F.when(is_positive(rate), distance))
         .select(*QUOTE_KEY, "received_at", rate, "expected_rate", score, verdict.alias("verdict"))
     )
 
 
 def first_deliveries(quotes: DataFrame) -> DataFrame:
-    """Per pair and day, the ``log_rate`` that arrived first and its ``move``. Corrections would be hindsight."""
-    first = F.min(F.struct("received_at", "rate"))
+    """Per pair and day, the ``log_rate`` that arrived first. Corrections would be hindsight.
+
+    A day ``is_timely`` unless a later day of its pair arrived before it. Only timely days make the pair's history, in
+    which earlier days are therefore earlier arrivals. They have a ``move``, and ``step`` numbers a day's place in it.
+    """
+    first, arrival, is_timely = F.min(F.struct("received_at", "rate")), F.col("first_received_at"), F.col("is_timely")
+    from_the_end = Window.partitionBy(*PAIR_KEY).orderBy(F.desc("end_date"))
+    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(F.when(is_timely, F.col("log_rate")), ignorenulls=True).over(before)
     return (
         quotes.where(is_positive(F.col("rate")))
         .groupBy(*QUOTE_KEY)
         .agg(first["received_at"].alias("first_received_at"), F.log(first["rate"]).alias("log_rate"))
-        .withColumn("move", F.col("log_rate") - F.lag("log_rate").over(by_date()))
+        .withColumn("is_timely", arrival == F.min(arrival).over(from_the_end))
+        .withColumn("move", F.when(is_timely, F.col("log_rate") - previous))
+        .withColumn("step", F.count_if(is_timely).over(before))
     )
 
 
 def with_related_moves(days: DataFrame) -> DataFrame:
-    """Add ``base_move`` and ``target_move``: the day's median move of the pairs with the same base or target."""
+    """Add ``base_move`` and ``target_move``: the day's median move of the pairs with the same base or target.
+
+    Only the pairs that had arrived by then count.
+    """
     related = days = materialize(days, "days")
-    median = F.when(F.count("move") >= MIN_RELATED_PAIRS, F.percentile_approx("move", 0.5, 1000)).otherwise(0.0)
+    moved = days.where(F.col("move").isNotNull())
+    known = F.filter("panel", lambda pair: pair["first_received_at"] <= F.col("first_received_at"))["move"]
+    median = F.when(F.size(known) >= MIN_RELATED_PAIRS, _median(known)).otherwise(0.0)
     for side in ("base", "target"):
         keys = [f"{side}_currency", "end_date"]
-        related = join_splittable(related, days.groupBy(*keys).agg(median.alias(f"{side}_move")), keys)
+        # Each task keeps only its own first arrivals before the shuffle.
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("first_received_at", F.xxhash64(*QUOTE_KEY)))
+        earliest = moved.withColumn("place", place).where(F.col("place") <= MAX_RELATED_PAIRS)
+        panels = earliest.groupBy(*keys).agg(F.collect_list(F.struct("first_received_at", "move")).alias("panel"))
+        related = join_splittable(related, panels, keys, "left").withColumn(f"{side}_move", median).drop("panel")
     return related
 
 
@@ -111,22 +136,29 @@ def _expectations(days: DataFrame) -> DataFrame:
     base_move, target_move, earlier = F.col("base_move"), F.col("target_move"), F.col("earlier")
     explained = F.col("follows_base") * base_move + F.col("follows_target") * target_move
     novelty = F.col("base_leverage") * base_move**2 + F.col("target_leverage") * target_move**2
-    unexplained = F.collect_list(F.col("log_rate") - F.col("explained")).over(by_date().rowsBetween(-LEVEL_DAYS, -1))
-    level = F.get(F.sort_array(earlier), (F.size(earlier) / 2).cast("int"))
+    is_timely, history = F.col("is_timely"), Window.partitionBy(*PAIR_KEY).orderBy("step")
+
+    def over_last(steps: int, aggregate: Callable[[Column], Column], value: Column) -> Column:
+        return aggregate(F.when(is_timely, value)).over(history.rangeBetween(-steps, -1))
+
     return (
         days.select(
             *QUOTE_KEY,
-            "log_rate",
-            "spread",
-            F.sum(explained).over(by_date().rowsBetween(Window.unboundedPreceding, 0)).alias("explained"),
-            F.sum(novelty).over(by_date().rowsBetween(-LEVEL_DAYS, 0)).alias("novelty"),
-            F.datediff("end_date", F.lag("end_date", MIN_LEVEL_DAYS).over(by_date())).alias("level_age"),
+            *("first_received_at", "is_timely", "step", "log_rate", "spread"),
+            (explained + F.zeroifnull(over_last(Window.unboundedFollowing, F.sum, explained))).alias("explained"),
+            (novelty + over_last(LEVEL_DAYS, F.sum, novelty)).alias("novelty"),
+            F.datediff("end_date", over_last(MIN_LEVEL_DAYS, F.min, F.col("end_date"))).alias("level_age"),
         )
-        .withColumn("earlier", unexplained)
+        .withColumn("earlier", over_last(LEVEL_DAYS, F.collect_list, F.col("log_rate") - F.col("explained")))
         .where(F.size(earlier) >= MIN_LEVEL_DAYS)
         .select(
             *QUOTE_KEY,
-            F.exp(level + F.col("explained")).alias("expected_rate"),
+            "first_received_at",
+            F.exp(_median(earlier) + F.col("explained")).alias("expected_rate"),
             (F.col("spread") * F.sqrt(F.col("level_age") + F.col("novelty"))).alias("spread"),
         )
     )
+
+
+def _median(values: Column) -> Column:
+    return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))

@@ -116,8 +116,13 @@ def smoothed_rates(series: DataFrame, fast: float = 0.2, slow: float = 0.02) ->
     earlier = Window.partitionBy(*PAIR_KEY).orderBy("block", "end_date").rowsBetween(Window.unboundedPreceding, -1)
 
     def from_own_block(weight: float) -> Column:
-        term = F.when(index == 0, 1.0).otherwise(weight) * F.col("rate") / F.pow(F.lit(1 - weight), offset)
-        return F.sum(term).over(in_block) * F.pow(F.lit(1 - weight), offset)
+        def running_sum(applies: Column, unit: float) -> Column:
+            scale = F.pow(F.lit(1 - weight), offset) * unit
+            term = F.col("rate") * (F.when(index == 0, 1.0).otherwise(weight) / scale)
+            return F.sum(F.when(applies, term).otherwise(0.0)).over(in_block) * scale
+
+        # Small rates are only ever scaled up and large ones down, so that neither leaves the range of a double.
+        return running_sum(F.col("rate") < 1, 1.0) + running_sum(F.col("rate") >= 1, MAX_WEIGHT)
 
     def from_earlier_blocks(name: str, decay: float) -> Column:
         closes = F.collect_list(F.when(offset == block_size - 1, F.col(name))).over(earlier)

@@ -12,7 +12,7 @@ from ratemill.models.clusters import currency_clusters
 from ratemill.operators import series
 from ratemill.operators.graph.valuations import consistent_valuations
 from ratemill.queries import learning, quotes
-from ratemill.settings import MAX_TASK_LINKS, TILE_ROWS
+from ratemill.settings import MAX_TASK_LINKS
 from ratemill.sources.tables import SCHEMAS, read_table
 from tests.compare import connect, run_sql
 from tests.frames import rows_of
@@ -107,9 +107,8 @@ def test_factors_are_principal_components(spark, data_dir):
     assert rows_of(learning.market_factors(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize(("currencies", "days"), [(40, 9), (2, 9)])
-def test_factors_of_many_or_very_few_currencies(spark, set_conf, currencies, days):
-    set_conf(TILE_ROWS.key, 20)
+@pytest.mark.parametrize(("currencies", "days"), [(40, 9), (10, 9), (9, 9), (2, 9)])
+def test_factors_of_many_or_very_few_currencies(spark, currencies, days):
     cells = np.ndenumerate(np.random.default_rng(0).normal(0.002, 0.01, (currencies, days)))
     rows = [(f"C{code}", day_no(day), move) for (code, day), move in cells if (code + day) % 7]
     moves = pd.DataFrame(rows, columns=["code", "end_date", "move"])
@@ -117,11 +116,15 @@ def test_factors_of_many_or_very_few_currencies(spark, set_conf, currencies, day
     assert rows_of(found) == dense_factors(moves)
 
 
-def test_two_days_still_give_three_factors_of_unit_length(spark):
-    rows = [(code, day_no(day), (day + 1) * ord(code) / 1000) for code in "ABCDE" for day in (0, 1)]
-    found = factors.market_factors(spark.createDataFrame(rows, "target_currency string, end_date date, move double"))
-    lengths = found.groupBy("factor_no", "variance_share").agg(F.sum(F.col("loading") ** 2).alias("length"))
-    assert rows_of(lengths) == approximately([(1, 1, 1), (2, 0, 1), (3, 0, 1)])
+@pytest.mark.parametrize(("currencies", "days"), [(3, 5), (5, 2), (1_025, 2), (4, 1)])
+def test_moves_that_all_run_alike_still_give_three_square_unit_factors(spark, currencies, days):
+    rows = [(f"C{code}", day_no(day), (day + 1) * (code + 1) / 1e4) for code, day in np.ndindex(currencies, days)]
+    moves = spark.createDataFrame(rows, "target_currency string, end_date date, move double")
+    found = factors.market_factors(moves).toPandas()
+    loadings = found.pivot(index="currency_code", columns="factor_no", values="loading").to_numpy()
+    assert loadings.shape == (currencies, 3)
+    assert loadings.T @ loadings == pytest.approx(np.eye(3), abs=1e-9)
+    assert list(found.groupby("factor_no")["variance_share"].max()) == pytest.approx([min(days - 1, 1), 0, 0], abs=1e-9)
 
 
 def test_four_distinct_points_fill_four_clusters_however_unequal(spark):
@@ -217,14 +220,33 @@ def test_glitches_planted_in_realistic_quotes_are_found_with_few_false_alarms(sp
 def test_every_arriving_quote_gets_a_verdict(spark, data_dir):
     verdicts = rows_of(learning.quote_anomaly_model(spark, data_dir), "verdict", "anomaly_score")
     with connect(data_dir) as connection:
-        arriving = connection.sql(
-            """FROM quote_revisions WHERE received_at >= '2025-06-01' AND end_date IS NOT NULL
-            AND base_currency NOT IN ('', target_currency) AND target_currency <> ''"""
-        ).to_arrow_table()
+        arriving = connection.sql("FROM quote_revisions WHERE received_at >= '2025-06-01'").to_arrow_table()
     assert len(verdicts) == arriving.num_rows
     assert all(score >= 0 if verdict in ("normal", "glitch") else score is None for verdict, score in verdicts)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_later_arrivals_change_no_earlier_score(spark, request, tables):
+    log, start = read_table(spark, request.getfixturevalue(tables), "quote_revisions"), learning.ANOMALY_SCORING_START
+    is_early = F.col("received_at") < start + timedelta(days=20, hours=3)
+
+    def early_scores(quotes):
+        rounded = {name: F.format_string("%.6e", name) for name in ("rate", "expected_rate")}
+        scored = anomalies.score_quotes(quotes, start).where(is_early)
+        return rows_of(scored.withColumns(rounded | {"anomaly_score": F.round("anomaly_score", 5)}))
+
+    assert early_scores(log) == early_scores(log.where(is_early))
+
+
+@pytest.mark.parametrize("extreme", [1e300, 1e-300])
+def test_smoothing_stays_between_the_least_and_greatest_rate(spark, extreme):
+    rates = pd.Series([extreme] * 400 + [1.0] * 200 + [extreme] + [1.0] * 200)
+    rows = [("USD", "EUR", day_no(day), rate) for day, rate in rates.items()]
+    given = spark.createDataFrame(rows, "base_currency string, target_currency string, end_date date, rate double")
+    smoothed = series.smoothed_rates(given).orderBy("end_date").toPandas()
+    assert list(smoothed["fast_rate"] / rates.ewm(alpha=0.2, adjust=False).mean()) == pytest.approx([1] * len(rates))
+
+
 @pytest.mark.parametrize("fast", [0.2, 0.9])
 def test_smoothing_equals_its_recursion_over_a_long_history(spark, fast):
     rates = pd.Series(np.exp(np.random.default_rng(0).normal(0, 1, 4000)))
