@@ -1,6 +1,7 @@
 """Chains of conversions between currencies that are not quoted against each other."""
 
-from functools import partial, reduce
+from functools import partial
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_BASE
+from ratemill.operators.graph.chains import NEIGHBOUR, NODE, contract_chains
 from ratemill.operators.graph.periods import Graph, solve_each_period
 from ratemill.operators.skew import join_splittable
 from ratemill.sources.workspace import Intermediate, materialize
 
-NODE = ["end_date", "currency_code"]
 NEXT_NODE = ["end_date", "next_currency"]
+# What describes a route, in the order in which routes are preferred.
+ROUTE = ["hops", "next_currency", "value"]
 
 
 def conversion_routes(links: DataFrame, anchor: str = DEFAULT_BASE) -> DataFrame:
@@ -89,25 +92,53 @@ def _routes_in_task(anchor: str, graph: Graph) -> pa.Table:
 
 
 def _routes_with_joins(anchor: str, links: DataFrame) -> DataFrame:
-    """Breadth-first search of all days at once, one join per hop.
-
-    Only the legs from currencies that are not reached yet stay open. Most currencies are one hop from the anchor, so
-    the later hops of long chains cost little.
-    """
+    """All days at once. A leg is a route of one hop."""
     quoted = links.select("end_date", "base_currency", "target_currency", F.lit(False), "rate")
     inverted = links.select("end_date", "target_currency", "base_currency", F.lit(True), 1 / F.col("rate"))
-    legs = quoted.union(inverted).toDF(*NODE, "next_currency", "is_inverted", "rate")
-    is_anchor = F.col("currency_code") == anchor
-    leg = F.struct("next_currency", "is_inverted", (F.col("rate") * F.col("value")).alias("value"))
+    both = quoted.union(inverted).toDF(*NODE, "neighbour", "is_inverted", "rate")
+    legs = both.groupBy(*NODE, "neighbour").agg(F.min_by("rate", "is_inverted").alias("value"))
+    legs = materialize(legs.withColumns({"hops": F.lit(1), "next_currency": F.col("neighbour")}), "legs")
 
+    nodes = legs.select(*NODE).distinct()
     at_anchor = {"hops": F.lit(0), "next_currency": F.lit(None).cast("string"), "value": F.lit(1.0)}
-    start = legs.where(is_anchor).select(*NODE).distinct().withColumns(at_anchor)
-    rings, open_legs, remaining = [materialize(start, "ring")], legs.where(~is_anchor), Intermediate("legs")
-    while not rings[-1].isEmpty():
-        frontier = rings[-1].select(*NODE, "value").toDF(*NEXT_NODE, "value")
-        reached = open_legs.join(frontier, NEXT_NODE).groupBy(*NODE).agg(F.min(leg).alias("leg"))
-        ring = reached.select(*NODE, F.lit(len(rings)).alias("hops"), "leg.next_currency", "leg.value")
-        rings.append(materialize(ring, "ring"))
-        open_legs = remaining.store(open_legs.join(rings[-1], NODE, "left_anti"))
-    unreached = open_legs.select(*NODE).distinct()
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*rings, unreached])
+    start = nodes.where(F.col("currency_code") == anchor).withColumns(at_anchor)
+    return nodes.join(_shortest_routes(anchor, start, legs), NODE, "left")
+
+
+def _shortest_routes(anchor: str, start: DataFrame, legs: DataFrame) -> DataFrame:
+    """Solve the graph without its chains. A currency on a chain then takes the better of its two ends."""
+    contracted = contract_chains(legs, anchor, {"hops": add, "value": mul})
+    if contracted is None:
+        return _spread_routes(start, legs)
+    smaller = materialize(_best_routes(contracted.between_junctions, [*NODE, "neighbour"]), "legs")
+    of_junctions = _shortest_routes(anchor, start, smaller)
+    of_others = _best_routes(_continued(contracted.from_chains, of_junctions), NODE)
+    return materialize(of_junctions.unionByName(of_others), "routes")
+
+
+def _spread_routes(start: DataFrame, legs: DataFrame) -> DataFrame:
+    """Offer the routes that changed in one pass to their neighbours in the next, until none changes."""
+    passes, route, is_known = Intermediate("routes"), F.struct(*ROUTE), F.col("is_known")
+    routes = passes.store(start.withColumn("has_changed", F.lit(True)))
+    while not (changed := routes.where("has_changed")).isEmpty():
+        offers = _continued(legs, changed).withColumn("is_known", F.lit(False))
+        # An offer replaces the known route with the same length and first leg, whose value may be outdated.
+        best = F.min_by(route, F.struct("hops", "next_currency", is_known))
+        routes = passes.store(
+            offers.unionByName(routes.select(*NODE, *ROUTE, F.lit(True).alias("is_known")))
+            .groupBy(*NODE)
+            .agg(best.alias("best"), (~best.eqNullSafe(F.max(F.when(is_known, route)))).alias("has_changed"))
+            .select(*NODE, "best.*", "has_changed")
+        )
+    return routes.drop("has_changed")
+
+
+def _continued(legs: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each leg followed by the route of its neighbour."""
+    onward = routes.select(*NODE, "hops", "value").toDF(*NEIGHBOUR, "onward_hops", "onward_value")
+    hops, value = F.col("hops") + F.col("onward_hops"), F.col("value") * F.col("onward_value")
+    return legs.join(onward, NEIGHBOUR).select(*NODE, hops.alias("hops"), "next_currency", value.alias("value"))
+
+
+def _best_routes(routes: DataFrame, keys: list[str]) -> DataFrame:
+    return routes.groupBy(*keys).agg(F.min(F.struct(*ROUTE)).alias("best")).select(*keys, "best.*")

@@ -6,24 +6,27 @@ degrees as preconditioner. A link's ``weight`` is the number of quotes that it s
 """
 
 from functools import partial
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_BASE
+from ratemill.operators.graph.chains import NEIGHBOUR, NODE, contract_chains
 from ratemill.operators.graph.islands import island_numbers, islands_with_joins
 from ratemill.operators.graph.periods import Graph, solve_each_period
-from ratemill.operators.graph.routes import NODE
 from ratemill.operators.quotes import PAIR_KEY
 from ratemill.operators.skew import join_splittable
 from ratemill.sources.workspace import Intermediate, materialize
 
-# A day is solved when its squared residual, weighted by the inverse degrees, is below this.
-SOLVED_BELOW = 1e-26
+# A day is solved when its squared residual, weighted by the inverse degrees, has fallen to this share of the first.
+SOLVED_SHARE = 1e-26
+# Without rounding, a day takes at most one step per currency. One that takes this many times more has stalled.
+MAX_STEPS_PER_CURRENCY = 20
+STALLED = "The valuations of a day do not converge"
 SOLUTION = "currency_code string, log_value double, degree double"
-NEIGHBOUR = ["end_date", "neighbour"]
 
 
 def consistent_valuations(links: DataFrame, anchor: str = DEFAULT_BASE) -> DataFrame:
@@ -48,13 +51,17 @@ def _values_in_task(anchor: str, graph: Graph) -> pa.Table:
 
     log_value, direction, last_error = np.zeros(size), np.zeros(size), np.inf
     residual = net_outflow(graph.links["log_rate"].to_numpy())
-    while (error := residual @ (residual / degree)) >= SOLVED_BELOW:
+    first_error = residual @ (residual / degree)
+    for _ in range(MAX_STEPS_PER_CURRENCY * size):
+        if (error := residual @ (residual / degree)) <= SOLVED_SHARE * first_error:
+            solved = pa.table({"currency_code": graph.codes, "log_value": log_value, "degree": degree})
+            return solved.filter(is_connected)
         direction = residual / degree + error / last_error * direction
         effect = net_outflow(direction[graph.base] - direction[graph.target])
         step, last_error = error / (direction @ effect), error
         log_value += step * direction
         residual -= step * effect
-    return pa.table({"currency_code": graph.codes, "log_value": log_value, "degree": degree}).filter(is_connected)
+    raise ArithmeticError(STALLED)
 
 
 def _values_by_families(anchor: str, links: DataFrame) -> DataFrame:
@@ -92,6 +99,35 @@ def _values_by_families(anchor: str, links: DataFrame) -> DataFrame:
 
 
 def _values_with_joins(anchor: str, links: DataFrame) -> DataFrame:
+    """Take chains and dead ends out exactly, solve what is left, and value their currencies from its values.
+
+    Like resistors in a row, a chain acts as one link with the sum of its log rates and of its inverse weights.
+    """
+    weight, log_rate = F.col("weight"), F.col("log_rate")
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    merged = weighted_mean(log_rate).alias("log_rate"), F.sum(weight).alias("weight")
+    legs = materialize(_both_ways(links).groupBy(*NODE, "neighbour").agg(*merged), "legs")
+    in_a_row = {"log_rate": add, "weight": lambda first, second: first * second / (first + second)}
+    contracted = contract_chains(legs, anchor, in_a_row)
+    if contracted is None:
+        return _conjugate_gradients(anchor, links)
+
+    one_way = contracted.between_junctions.where(F.col("currency_code") < F.col("neighbour"))
+    solvers = partial(_values_in_task, anchor), partial(_values_with_joins, anchor)
+    smaller = one_way.toDF("end_date", *PAIR_KEY, "log_rate", "weight")
+    solved = solve_each_period(smaller, "end_date", SOLUTION, *solvers)
+    degrees, is_anchor = legs.groupBy(*NODE).agg(F.sum(weight).alias("degree")), F.col("currency_code") == anchor
+    anchors = degrees.where(is_anchor).select(*NODE, F.lit(0.0))
+    junctions = materialize(solved.where(~is_anchor).select(*NODE, "log_value").union(anchors), "junctions")
+    ends = contracted.from_chains.join(junctions.toDF(*NEIGHBOUR, "log_value"), NEIGHBOUR)
+    others = ends.groupBy(*NODE).agg(weighted_mean(log_rate + F.col("log_value")))
+    return junctions.union(others).join(degrees, NODE)
+
+
+def _conjugate_gradients(anchor: str, links: DataFrame) -> DataFrame:
     """All days at once, in the form of Chronopoulos and Gear (1989), whose step needs only one sum per day."""
     connected = islands_with_joins("end_date", anchor, links).where("has_anchor")
     sides = materialize(_both_ways(links).join(connected, NODE, "left_semi"), "sides")
@@ -101,21 +137,27 @@ def _values_with_joins(anchor: str, links: DataFrame) -> DataFrame:
         F.sum(weight).alias("degree"),
         (F.sum(weight * F.col("log_rate")) * is_unknown).alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("log_value", "direction", "effect", "last_error", "last_step")),
+        F.lit(None).cast("double").alias("goal"),
     )
     correction, steps = F.col("correction"), Intermediate("valuations")
-    while True:
+    largest_day = state.groupBy("end_date").count().agg(F.max("count")).first()[0] or 1
+    for _ in range(MAX_STEPS_PER_CURRENCY * largest_day):
         state = state.withColumn("correction", residual / F.col("degree"))
         offered = sides.join(state.select(*NODE, correction).toDF(*NEIGHBOUR, "correction"), NEIGHBOUR)
         around = offered.groupBy(*NODE).agg(F.sum(weight * correction).alias("around"))
         pull = (residual - F.col("around")) * is_unknown
         pulled = steps.store(state.join(around, NODE).select(*state.columns, pull.alias("pull")))
+        error = F.sum(correction * residual)
         days = pulled.groupBy("end_date").agg(
-            F.sum(correction * residual).alias("error"), F.sum(correction * F.col("pull")).alias("curvature")
+            error.alias("error"),
+            F.sum(correction * F.col("pull")).alias("curvature"),
+            F.coalesce(F.max("goal"), SOLVED_SHARE * error).alias("goal"),
         )
-        if days.where(F.col("error") >= SOLVED_BELOW).isEmpty():
+        if days.where(F.col("error") > F.col("goal")).isEmpty():
             return pulled.select(*NODE, "log_value", "degree")
         # One row per day, so the calendar bounds this broadcast.
-        state = _take_step(pulled.join(F.broadcast(days), "end_date")).select(*state.columns)
+        state = _take_step(pulled.drop("goal").join(F.broadcast(days), "end_date")).select(*state.columns)
+    raise ArithmeticError(STALLED)
 
 
 def _take_step(state: DataFrame) -> DataFrame:
@@ -127,7 +169,7 @@ def _take_step(state: DataFrame) -> DataFrame:
         {
             "direction": F.col("correction") + kept * F.col("direction"),
             "effect": F.col("pull") + kept * F.col("effect"),
-            "last_step": F.when(error >= SOLVED_BELOW, error / curvature).otherwise(0.0),
+            "last_step": F.when(error > F.col("goal"), error / curvature).otherwise(0.0),
             "last_error": error,
         }
     )
