@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.codes import DEFAULT_BASE
 from ratemill.functions.dates import month_start
 from ratemill.operators.skew import mark_middle
+from ratemill.sources.workspace import materialize
 
 # The name of each grouping of month and currency, by Spark's grouping id.
 TOTAL_LEVELS = ("month_currency", "month", "currency", "total")
@@ -71,6 +72,7 @@ def product_price_spread(converted: DataFrame) -> DataFrame:
     prices = converted.where(F.col("product_id").isNotNull() & (F.col("amount_eur") > 0)).select(
         "product_id", month_start("amount_date").alias("price_month"), "currency_code", "amount_eur", "amount_id"
     )
+    prices = materialize(prices, "prices")
     medians = mark_middle(prices, offer, "amount_eur", "amount_id").groupBy(*offer).agg(F.avg("middle").alias("median"))
     median = F.col("median")
     return (

@@ -66,13 +66,13 @@ def run_side_by_side(spark: SparkSession, request: pytest.FixtureRequest) -> Ite
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Realistic input tables with enough rows to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -89,3 +89,9 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each set of input tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
