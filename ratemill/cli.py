@@ -22,12 +22,13 @@ from ratemill.queries.catalog import named_queries, parse_parameters
 from ratemill.session import build_session
 from ratemill.sources.outbox import Outbox
 from ratemill.sources.provider import MAX_CONCURRENT_CALLS, HttpTransport, LiveProvider, RecordedProvider
+from ratemill.sources.raw_tables import CatalogRawTable, RawSource, RawTable
 from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import GRAINS
 from ratemill.sources.tables import SCHEMAS, stream_table
 from ratemill.streaming.operations import event_routing
-from ratemill.streaming.rates import staging_load
+from ratemill.streaming.rates import follow_zone, staging_load
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -64,26 +65,35 @@ def ingest(spark: SparkSession, options: Namespace) -> int:
 
 def transform(spark: SparkSession, options: Namespace) -> int:
     """The daily run: merge the raw zone into the staging table, then check it and both marts."""
-    _raw(spark, options).createOrReplaceTempView(RAW_TABLE)
     run = run_transform(
-        RAW_TABLE,
+        _raw(spark, options),
         _staging(spark, options),
         options.reports,
         run_time=options.run_time,
         lookback_days=options.lookback_days,
         summary_window_days=options.window_days,
         full_refresh=options.full_refresh,
-        trust_folders=options.trust_folders,
         database=options.database,
     )
     return 0 if run.checks.all_passed else 1
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:
-    """Merge newly landed files into the staging table as a restartable stream."""
-    payloads = _raw(spark, options, as_stream=True)
-    job = staging_load(payloads, _staging(spark, options), lookback_days=options.lookback_days)
-    job.start(options.every).awaitTermination()
+    """Merge new and overwritten files into the staging table as a restartable stream."""
+    staging = _staging(spark, options)
+    if options.raw:
+        job = follow_zone(RawZone(spark, options.raw), staging, lookback_days=options.lookback_days)
+    elif options.raw_name:
+        job = staging_load(spark.readStream.table(options.raw_name), staging, lookback_days=options.lookback_days)
+    else:
+        payloads = stream_table(spark, options.raw_table, "raw_payloads")
+        job = staging_load(payloads, staging, lookback_days=options.lookback_days)
+    job.run(options.every)
+
+
+def catalog(spark: SparkSession, options: Namespace) -> None:
+    """Publish the raw zone in the catalog as raw_rates, or bring that table up to date."""
+    CatalogRawTable(RawZone(spark, options.raw), options.table).register(view_name(RAW_TABLE, options.database))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -99,7 +109,7 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Keep the raw zone's winning quotes in a table that outlives the files."""
-    archives.compact_raw_zone(_raw(spark, options), options.archive)
+    archives.compact_raw_zone(_raw(spark, options).scan(), options.archive)
 
 
 def unused(spark: SparkSession, options: Namespace) -> None:
@@ -116,8 +126,11 @@ def notify(spark: SparkSession, options: Namespace) -> None:
 
 def route(spark: SparkSession, options: Namespace) -> None:
     """Route arriving job notifications to the downstream, alert and other outputs, each exactly once."""
-    events = stream_table(spark, options.events, "job_events")
-    event_routing(events, options.routes).start(options.every).awaitTermination()
+    if options.outbox:
+        events = Outbox(spark, options.outbox).stream()
+    else:
+        events = stream_table(spark, options.events, "job_events")
+    event_routing(events, options.routes).run(options.every)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -138,11 +151,12 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def _raw(spark: SparkSession, options: Namespace, as_stream: bool = False) -> DataFrame:
-    if options.raw_table:
-        return (stream_table if as_stream else _read)(spark, options.raw_table, "raw_payloads")
-    zone = RawZone(spark, options.raw)
-    return zone.stream() if as_stream else zone.scan()
+def _raw(spark: SparkSession, options: Namespace) -> RawSource:
+    if options.raw:
+        return RawZone(spark, options.raw)
+    if options.raw_name:
+        return RawTable.refreshed(spark, options.raw_name, options.complete)
+    return RawTable(_read(spark, options.raw_table, "raw_payloads"))
 
 
 def _staging(spark: SparkSession, options: Namespace) -> StagingTable:
@@ -173,9 +187,11 @@ def _parser() -> ArgumentParser:
     payloads = raw.add_mutually_exclusive_group(required=True)
     payloads.add_argument("--raw", help="the raw zone's folder")
     payloads.add_argument("--raw-table", help="a folder of Parquet files that hold the payloads instead")
+    payloads.add_argument("--raw-name", help="a table in the catalog that holds them; it is refreshed first")
+    raw.add_argument("--complete", action="store_true", help="let that table also forget vanished partitions")
     staging.add_argument("--staging", required=True, help="the staging table's location")
     staging.add_argument("--targets", type=_codes, help="the currencies of a new table; EUR,GBP,INR by default")
-    staging.add_argument("--grain", choices=GRAINS, help="how a new table is divided; by month by default")
+    staging.add_argument("--grain", choices=GRAINS, help="how a new table is divided; by day by default")
     staging.add_argument("--database", help="the catalog database in which it is published for dashboards")
     lookback.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="days open to corrections")
     window.add_argument("--window-days", type=int, default=DAILY_SUMMARY_WINDOW_DAYS, help="the summary's window")
@@ -198,10 +214,14 @@ def _parser() -> ArgumentParser:
     command.add_argument("--reports", required=True, help="the location of the table of check reports")
     command.add_argument("--run-time", type=datetime.fromisoformat, help="the time of the run; now by default")
     command.add_argument("--full-refresh", action="store_true", help="rebuild the table from the raw zone")
-    command.add_argument("--trust-folders", action="store_true", help="skip the folders of earlier months")
 
     add(follow, raw, staging, lookback, trigger)
 
+    command = add(catalog)
+    command.add_argument("--raw", required=True, help="the raw zone's folder")
+    command.add_argument("--table", required=True, help="where the table keeps its rows")
+    command.add_argument("--database", required=True, help="the catalog database in which it is published")
+
     command = add(backfill, raw, staging)
     command.add_argument("--first", type=date.fromisoformat, required=True)
     command.add_argument("--last", type=date.fromisoformat, required=True)
@@ -217,7 +237,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--environment", default=DEFAULT_ENVIRONMENT)
 
     command = add(route, trigger)
-    command.add_argument("--events", required=True, help="the folder in which Parquet files of events arrive")
+    events = command.add_mutually_exclusive_group(required=True)
+    events.add_argument("--outbox", help="the folder that the notify command publishes to")
+    events.add_argument("--events", help="a folder in which Parquet files of events arrive instead")
     command.add_argument("--routes", required=True, help="the folder of the three outputs")
 
     command = add(sql, staging, window, output)

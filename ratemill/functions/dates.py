@@ -1,5 +1,6 @@
 """Calendar arithmetic in UTC, and the date and time formats of requests and payloads."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -44,6 +45,13 @@ def is_within(day: Column, first: date | None, last: date | None) -> Column:
     return (day >= first if first else F.lit(True)) & (day <= last if last else F.lit(True))
 
 
+def is_among(day: Column, days: Collection[date]) -> Column:
+    """Whether the day is one of the given ones. They make one literal, a character for each day of their range."""
+    first, wanted = min(days, default=date.min), {one.toordinal() for one in days}
+    marks = "".join("x" if number in wanted else "-" for number in range(first.toordinal(), max(wanted, default=0) + 1))
+    return (day >= first) & (F.substring(F.lit(marks.encode()), F.datediff(day, F.lit(first)) + 1, 1) == b"x")
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 RAW_FILE_FORMAT = "%s/year=%04d/month=%02d/timeframe_%s_to_%s.json"
 MONTH_FOLDER = r"/year=(\d{4})/month=(\d{2})/"
 URI_PARTS = r"(?s)^([^:/]+)://([^/]*)/?(.*)"
-# Object stores take keys of 1,024 bytes, some of which the zone's own folder needs.
-MAX_PATH_LENGTH = 900
+
+# A name that starts with this mark is percent-encoded. If it ends with the second, the next name continues it.
+ESCAPE_MARK, CONTINUED = "~escaped~", "!"
+ESCAPED_CHARACTERS = "%+:_!\x00"
+# Names that cannot be stored as they are: empty or hidden ones, those that Hadoop refuses, and those with our mark.
+REFUSED_NAME = rf"\A(?:[._]|{ESCAPE_MARK}|\z)|[:\x00]|\._COPYING_\z"
+MAX_NAME_BYTES = 255
+CHARACTERS_PER_NAME = 60
 
 
 def without_trailing_slashes(path: Column) -> Column:
@@ -33,25 +39,31 @@ def folder_month(path: Column) -> Column:
 
 
 def escape_path(path: Column) -> Column:
-    """Spell any text as a relative path that stays inside its folder and that Spark lists.
+    """Spell any text as a relative path that stays inside its folder and that readers list.
 
-    Output roots are typed by users, so they may hold ``..``, ``//``, names that Spark hides, or names too
-    long for a file system. Odd characters are percent-encoded, ``!/`` breaks a long name, and ``~`` goes
-    before a name that is empty or starts with a dot or an underscore. Ordinary paths stay as they are.
+    Output roots are typed by users, so they may hold ``..``, ``//``, hidden names, or names too long for a file
+    system. Only such names are changed, and they are marked.
     """
-    escaped = F.url_encode(path)
-    for found, wanted in (("%2F", "/"), ("%3D", "="), ("*", "%2A")):
-        escaped = F.replace(escaped, F.lit(found), F.lit(wanted))
-    escaped = F.regexp_replace(escaped, r"([^/]{200})(?=[^/])", "$1!/")
-    return F.regexp_replace(escaped, r"(?<![^/])(?=[._/]|\z)", "~")
+
+    def marked(part: Column) -> Column:
+        for character in ESCAPED_CHARACTERS:
+            part = F.replace(part, F.lit(character), F.lit(f"%{ord(character):02X}"))
+        return F.concat(F.lit(ESCAPE_MARK), part)
+
+    def spelled(name: Column) -> Column:
+        parts = F.regexp_extract_all(name, F.lit(rf"(?s).{{1,{CHARACTERS_PER_NAME}}}|\A"), 0)
+        is_refused = name.rlike(REFUSED_NAME) | (F.octet_length(name) > MAX_NAME_BYTES)
+        return F.when(is_refused, F.array_join(F.transform(parts, marked), f"{CONTINUED}/")).otherwise(name)
+
+    return F.array_join(F.transform(F.split(path, "/"), spelled), "/")
 
 
-def short_enough(escaped: Column) -> Column:
-    """The path, or a hash of it if no store would take it. One absurd root must not stop all other files."""
-    hashed = F.concat(F.lit("overlong/"), F.sha2(escaped, 256), F.lit(".json"))
-    return F.when(F.length(escaped) <= MAX_PATH_LENGTH, escaped).otherwise(hashed)
+def unescape_path(stored: Column) -> Column:
+    """The inverse of :func:`escape_path`. A name without the mark comes back as it is, whoever wrote it."""
 
+    def with_separator(name: Column) -> Column:
+        part = F.substr(name, F.lit(len(ESCAPE_MARK) + 1))
+        decoded = F.try_url_decode(F.replace(F.concat(part, F.lit("/")), F.lit(f"{CONTINUED}/")))
+        return F.coalesce(F.when(name.startswith(ESCAPE_MARK), decoded), F.concat(name, F.lit("/")))
 
-def unescape_path(escaped: Column) -> Column:
-    """The inverse of :func:`escape_path`. A name that was never escaped comes back as it is, where it can."""
-    return F.coalesce(F.try_url_decode(F.regexp_replace(escaped, r"!/|(?<![^/])~", "")), escaped)
+    return F.regexp_replace(F.array_join(F.transform(F.split(stored, "/"), with_separator), ""), r"/\z", "")

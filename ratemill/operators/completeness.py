@@ -11,38 +11,44 @@ from ratemill.operators.payloads import extract_header
 from ratemill.operators.responses import CHUNK_KEY
 
 
-def answer_completeness(fetched: DataFrame) -> DataFrame:
-    """For every landed chunk, the days and currencies that its answer lacks, and the days it has beyond the chunk.
+def answer_completeness(accepted: DataFrame) -> DataFrame:
+    """For every accepted chunk, the cells of days by currencies that were asked for and that its ``body`` lacks.
 
-    Ingest lands any answer with some content, so a partial one passes unnoticed. A day or currency counts as
-    delivered if it has one well-formed quote; the answer's own base needs none. Each answer is judged in its row,
-    without a shuffle.
+    Ingest lands any answer with some content, so a partial one passes unnoticed. A cell is delivered if it has a
+    well-formed quote; the answer's own base needs none. ``gaps`` lists each incomplete day with what it lacks, and
+    ``stray_days`` counts quoted days beyond the chunk. Each answer is judged in its row, and copies count once.
     """
 
-    def usable_keys(day_key: Column, entries: Column) -> Column:
+    def delivered_codes(_: Column, entries: Column) -> Column:
         usable = F.map_filter(entries, lambda _, text: is_finite(parse_rate(text)))
-        return F.struct(parse_rate_date(day_key).alias("date"), F.map_keys(usable).alias("keys"))
+        return F.transform(F.map_keys(usable), lambda key: target_code(key, F.col("key_prefix")))
 
-    def is_quoted(day: Column) -> Column:
-        return day["date"].isNotNull() & (F.size(day["keys"]) > 0)
+    def lacking_on(offset: Column) -> Column:
+        day = F.date_add("chunk_start", offset).cast("string")
+        delivered = F.coalesce(F.try_element_at("delivered", day), F.array())
+        return F.struct(day.alias("day"), F.array_except("asked", delivered).alias("codes"))
 
-    def is_asked_for(day: Column) -> Column:
-        return day["date"].between(F.col("chunk_start"), F.col("chunk_end"))
+    def is_stray(day_key: Column, codes: Column) -> Column:
+        return (F.size(codes) > 0) & ~parse_rate_date(day_key).between(F.col("chunk_start"), F.col("chunk_end"))
 
-    base, days_asked = F.col("base_currency"), F.datediff("chunk_end", "chunk_start") + 1
-    quoted = F.filter(F.map_values(F.transform_values("days", usable_keys)), is_quoted)
-    delivered = F.transform(F.flatten("in_chunk.keys"), lambda key: target_code(key, base))
-    lacking = F.array_except(F.split("currencies", ","), F.concat(delivered, F.array(base, F.lit(""))))
-    landed = fetched.where(F.col("action") == "land").withColumnRenamed("body", "raw_data")
+    asked = F.sort_array(F.array_except(F.split("currencies", ","), F.array("base_currency", F.lit(""))))
+    last_offset, lacking = F.datediff("chunk_end", "chunk_start"), F.flatten("gaps.codes")
+    gaps = F.filter(F.transform(F.sequence(F.lit(0), last_offset), lacking_on), lambda gap: F.size(gap["codes"]) > 0)
+    listed = F.transform("gaps", lambda gap: F.concat_ws(" ", gap["day"], F.array_join(gap["codes"], ",")))
+    payloads = accepted.withColumnRenamed("body", "raw_data")
     return (
-        extract_header(landed, accept_rates=True, carried=[*CHUNK_KEY, "currencies"])
-        .withColumn("quoted", once(F.coalesce(quoted, F.array())))
-        .withColumn("in_chunk", F.filter("quoted", is_asked_for))
+        extract_header(payloads, accept_rates=True, carried=[*CHUNK_KEY, "currencies"])
+        .withColumns({"asked": asked, "delivered": once(F.transform_values("days", delivered_codes))})
+        .withColumn("gaps", once(gaps))
         .select(
             *CHUNK_KEY,
-            base,
-            (days_asked - F.size("in_chunk")).alias("missing_days"),
-            (F.size("quoted") - F.size("in_chunk")).alias("stray_days"),
-            F.array_join(F.sort_array(lacking), ",").alias("missing_currencies"),
+            "base_currency",
+            ((last_offset + 1) * F.size("asked")).alias("asked_cells"),
+            F.size(lacking).alias("missing_cells"),
+            F.size("gaps").alias("missing_days"),
+            F.greatest(F.size(F.map_filter("delivered", is_stray)), F.lit(0)).alias("stray_days"),
+            F.array_join(F.array_intersect("asked", lacking), ",").alias("missing_currencies"),
+            F.array_join(listed, "; ").alias("gaps"),
         )
+        .distinct()
     )

@@ -111,4 +111,5 @@ def handle_notifications(
 ) -> DataFrame:
     """Unwrap, normalise and route events. Delivery is at least once, so each ``event_id`` is kept only once."""
     routed = route_events(normalize_events(unwrap_events(events), project, environment))
-    return drop_copies(routed, STREAM_EVENT_KEY if events.isStreaming else ["event_id"])
+    is_timed_stream = events.isStreaming and "published_at" in events.columns
+    return drop_copies(routed, STREAM_EVENT_KEY if is_timed_stream else ["event_id"])

@@ -16,8 +16,7 @@ from pyspark.sql.types import VariantType
 from ratemill.functions.codes import DEFAULT_BASE, base_code, target_code
 from ratemill.functions.dates import is_within, parse_api_timestamp, parse_rate_date
 from ratemill.functions.evaluation import once
-from ratemill.functions.json_values import json_document
-from ratemill.functions.paths import folder_month
+from ratemill.functions.json_values import json_document, json_field, json_keys
 from ratemill.functions.rates import is_finite, parse_rate
 
 # The columns of the raw table that may hold the payload, as text or as a variant, in order of preference.
@@ -49,13 +48,18 @@ def mentioning_days(raw: DataFrame, since: date | None = None, until: date | Non
     return raw.where(reduce(or_, map(can_hold, payload_columns(raw))))
 
 
-def filed_since(raw: DataFrame, since: date) -> DataFrame:
-    """The raw rows that do not lie in the folder of an earlier month. Over a raw zone, no other file is opened.
+def mentioned_days(raw: DataFrame) -> Column:
+    """The dates that a raw row can quote. Only a text that may spell them with escapes is parsed to find them."""
 
-    Unlike :func:`mentioning_days`, this loses the days that a file holds beyond its folder's month.
-    """
-    month = folder_month(F.col("source_file"))
-    return raw.where(month.isNull() | (month >= f"{since.year:04d}-{since.month:02d}"))
+    def keys(name: str) -> Column:
+        column = F.col(name)
+        parsed = json_keys(json_field(column if _is_parsed(raw, name) else F.try_parse_json(column), "quotes"))
+        if _is_parsed(raw, name):
+            return parsed
+        return F.when(column.contains(ASCII_ESCAPE), parsed).otherwise(F.regexp_extract_all(name, F.lit(DAY_KEY_TEXT)))
+
+    all_keys = F.array_distinct(F.flatten(F.array_compact(F.array(*map(keys, payload_columns(raw))))))
+    return F.array_compact(all_keys.try_cast("array<date>"))
 
 
 def payload_columns(raw: DataFrame) -> list[str]:
@@ -87,17 +91,20 @@ def extract_header(
 ) -> DataFrame:
     """The ``carried`` columns, the header fields and the map of quoted days of every raw row that has a payload.
 
-    Some answers carry their days under ``rates`` instead of ``quotes``. They are read only on request.
+    Some answers carry their days under ``rates`` instead of ``quotes``. They are read only on request. Their keys
+    are plain codes, so their ``key_prefix`` is empty; that of the others is the base.
     """
     day_fields = ("quotes", "rates") if accept_rates else ("quotes",)
     fields = [f"{name}: string" for name in HEADER_FIELDS] + [f"{name}: map<string,{day_type}>" for name in day_fields]
     payload = F.col("payload")["value"]
+    base = base_code(payload["source"], payload["base"], default_base)
     return (
         choose_payload(raw, f"struct<{', '.join(fields)}>")
         .where(F.col("payload").isNotNull())
         .select(
             *carried,
-            base_code(payload["source"], payload["base"], default_base).alias("base_currency"),
+            base.alias("base_currency"),
+            F.when(F.size(payload["quotes"]) > 0, base).otherwise("").alias("key_prefix"),
             parse_api_timestamp(payload["timestamp"]).alias("api_timestamp"),
             payload["end_date"].alias("header_end_date"),
             payload["privacy"].alias("privacy"),
@@ -109,7 +116,7 @@ def extract_header(
 def payload_headers(raw: DataFrame) -> DataFrame:
     """One row per readable payload: its base, revision time, other header fields and number of quoted days."""
     day_count = F.greatest(F.size("days"), F.lit(0))
-    return extract_header(raw, DAY_UNREAD).withColumn("day_count", day_count).drop("days")
+    return extract_header(raw, DAY_UNREAD).withColumn("day_count", day_count).drop("days", "key_prefix")
 
 
 def flatten_dates(headers: DataFrame) -> DataFrame:
@@ -128,8 +135,8 @@ def flatten_pairs(days: DataFrame) -> DataFrame:
         days.select("*", F.explode("entries").alias("quote_key", "rate_text"))
         .withColumn("rate", once(parse_rate(F.col("rate_text"))))
         .where(is_finite(F.col("rate")))
-        .withColumn("target_currency", target_code(F.col("quote_key"), F.col("base_currency")))
-        .drop("entries", "rate_text")
+        .withColumn("target_currency", target_code(F.col("quote_key"), F.col("key_prefix")))
+        .drop("entries", "rate_text", "key_prefix")
     )
 
 

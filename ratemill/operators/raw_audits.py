@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_start, parse_rate_date, utc_date
 from ratemill.functions.json_values import json_kind, json_text
-from ratemill.functions.paths import folder_month
+from ratemill.functions.paths import MONTH_FOLDER, folder_month
 from ratemill.functions.rates import is_finite, parse_rate
-from ratemill.operators.payloads import choose_payload, flatten_quotes, payload_columns
+from ratemill.operators.payloads import choose_payload, flatten_quotes, payload_columns, payload_headers
 from ratemill.operators.quotes import BY_TIME_AND_FILE, latest_quotes
 from ratemill.sources.workspace import materialize
 
@@ -131,3 +131,28 @@ def describe_compacted(winners: DataFrame) -> DataFrame:
         F.count_distinct("source_file").alias("file_count"),
         F.max("api_timestamp").alias("newest_api_timestamp"),
     )
+
+
+def compare_readings(earlier: DataFrame, present: DataFrame) -> DataFrame:
+    """Each file of the raw table with its folder and header, and what an ``earlier`` reading knew of it."""
+
+    def described(raw: DataFrame) -> DataFrame:
+        return raw.select("source_file").join(payload_headers(raw), "source_file", "left")
+
+    before = described(earlier).select("source_file", F.struct("api_timestamp").alias("before"))
+    innermost_folders = rf"{MONTH_FOLDER}[^/]*\z"
+    year, month = (F.regexp_extract("source_file", innermost_folders, group).try_cast("int") for group in (1, 2))
+    return (
+        described(present)
+        .join(before, "source_file", "left")
+        .select(
+            F.col("source_file").alias("file_path"),
+            year.alias("folder_year"),
+            month.alias("folder_month"),
+            "base_currency",
+            "api_timestamp",
+            "day_count",
+            F.col("before").isNotNull().alias("seen_before"),
+            F.col("before.api_timestamp").alias("earlier_api_timestamp"),
+        )
+    )

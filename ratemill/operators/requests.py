@@ -83,6 +83,12 @@ def month_chunks(normalized: DataFrame) -> DataFrame:
     )
 
 
+def request_params() -> Column:
+    """A chunk's call as the provider gets it: the query parameters, all text. The access key is never among them."""
+    values = {"start_date": "chunk_start", "end_date": "chunk_end", "currencies": "currencies"}
+    return F.struct(*(F.col(column).cast("string").alias(name) for name, column in values.items()))
+
+
 def merged_request_ranges(normalized: DataFrame) -> DataFrame:
     """Join the accepted ranges of each root that overlap or touch, and count the days asked for twice.
 

@@ -55,28 +55,51 @@ def distinct_calls(responses: DataFrame) -> DataFrame:
     return classify_responses(responses).select(*CALL_KEY, "received_at", "latency_ms", "verdict", "action").distinct()
 
 
-def settle_chunks(chunks: DataFrame, answers: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Give each chunk the classified answer that ends its attempts: the first that does not fail, or the last.
+def with_answers(chunks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add ``answers``: the classified answers to calls with the chunk's ``params``, without their bodies.
+
+    An answer names the call by its ``request_id`` and ``params``. Repeated rows count once, so the number of attempts
+    bounds the list.
+    """
+    call = ["request_id", "start_date", "end_date"]
+    outcome = F.struct("attempt", "http_status", "verdict", "action", "day_count")
+    gathered = answers.select("request_id", "params.*", outcome.alias("outcome")).groupBy(*call)
+    asked = chunks.select("*", "params.start_date", "params.end_date")
+    answered = asked.join(gathered.agg(F.collect_set("outcome").alias("answers")), call, "left")
+    return answered.select(*chunks.columns, "answers")
+
+
+def calls_made(answered: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """One row per chunk and ``attempt``, up to the first that does not fail; ``attempts`` is their number.
 
     An attempt that has no answer is a transport error.
     """
-    attempt = F.col("attempt")
-    outcome = ("attempt", "http_status", "verdict", "action", "day_count", "body")
-    final = (
-        answers.where(attempt.between(1, max_attempts) & ((F.col("action") != "fail") | (attempt == max_attempts)))
-        .groupBy(*CHUNK_KEY)
-        .agg(*(F.min_by(name, attempt).alias(name) for name in outcome))
-    )
+    settling = F.filter("answers", lambda answer: answer["action"] != "fail")
+    attempts = F.least(F.array_min(settling["attempt"]), F.lit(max_attempts))
+    answer = F.get(F.filter("answers", lambda answer: answer["attempt"] == F.col("attempt")), 0)
     return (
-        chunks.join(final, CHUNK_KEY, "left")
-        .fillna({"attempt": max_attempts, "verdict": "transport_error", "action": "fail"})
-        .withColumnRenamed("attempt", "attempts")
+        answered.withColumn("attempts", attempts)
+        .withColumn("attempt", F.explode(F.sequence(F.lit(1), "attempts")))
+        .withColumn("answer", answer.dropFields("attempt"))
+        .select("*", "answer.*")
+        .fillna({"verdict": "transport_error", "action": "fail"})
+        .drop("answers", "answer")
     )
 
 
+def settle_chunks(answered: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Each chunk with the call that ends its attempts: the first that does not fail, or the last."""
+    return calls_made(answered, max_attempts).where(F.col("attempt") == F.col("attempts")).drop("attempt")
+
+
+def with_body(settled: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Add the ``body`` of the call that settled each chunk. One that was recorded twice gives two equal rows."""
+    return bodies.withColumnRenamed("attempt", "attempts").join(settled, [*CHUNK_KEY, "attempts"])
+
+
 def files_to_land(fetched: DataFrame) -> DataFrame:
-    """One accepted answer per raw file. Where requests share a path, the last one submitted wins."""
-    winner = F.struct("submitted_at", *CHUNK_KEY, "attempts", "day_count", "body")
+    """One accepted call per raw file. Where requests share a path, the last one submitted wins."""
+    winner = F.struct("submitted_at", *CHUNK_KEY, "attempts", "day_count")
     return (
         fetched.where(F.col("action") == "land")
         .groupBy(_file_path())
@@ -86,6 +109,15 @@ def files_to_land(fetched: DataFrame) -> DataFrame:
     )
 
 
+def fail_refused(fetched: DataFrame, refused: DataFrame) -> DataFrame:
+    """Turn the accepted chunks whose ``file_path`` the store has refused into failures, as ``path_refused``."""
+    marked = fetched.select("*", _file_path()).join(refused.select("file_path", "is_refused"), "file_path", "left")
+    is_lost = F.col("is_refused") & (F.col("action") == "land")
+    failure = {"verdict": "path_refused", "action": "fail"}
+    changes = {name: F.when(is_lost, value).otherwise(F.col(name)) for name, value in failure.items()}
+    return marked.withColumns(changes).select(*fetched.columns)
+
+
 def missing_files(fetched: DataFrame) -> DataFrame:
     """The raw files that some request failed to fetch and no other landed, with what is needed to ask again."""
     action, in_order = F.col("action"), F.struct("submitted_at", "request_id")
@@ -105,7 +137,7 @@ def missing_files(fetched: DataFrame) -> DataFrame:
 def ingest_outcomes(normalized: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per request, what became of its chunks and whether it succeeded.
 
-    The ``outcome`` is ``rejected``, ``fetch_failed`` (a chunk used up its attempts), ``nothing_landed`` or
+    The ``outcome`` is ``rejected``, ``fetch_failed`` (a chunk has failed), ``nothing_landed`` or
     ``succeeded``. Skipped chunks do not fail a request that landed something.
     """
     action = F.col("action")

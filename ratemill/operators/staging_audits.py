@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.codes import DEFAULT_TARGETS
 from ratemill.functions.dates import month_start, months_touched, utc_date
-from ratemill.functions.rates import rate_column
+from ratemill.functions.rates import rate_column, rate_if
 from ratemill.operators.payloads import extract_header, flatten_dates, flatten_pairs
 from ratemill.operators.quotes import DAY_KEY
 from ratemill.operators.retention import RAW_ZONE_LIFECYCLE, Lifecycle
@@ -96,19 +96,30 @@ def staging_reconciliation(
     )
 
 
-def rebuild_horizon(raw: DataFrame, staged: DataFrame, rules: Lifecycle = RAW_ZONE_LIFECYCLE) -> DataFrame:
-    """Per base and month of the stored table: how long the raw files can still rebuild its days.
+def rebuild_horizon(
+    raw: DataFrame, staged: DataFrame, rules: Lifecycle = RAW_ZONE_LIFECYCLE, targets: Sequence[str] = DEFAULT_TARGETS
+) -> DataFrame:
+    """Per base and month of the stored table: how long the raw files can still rebuild its days whole.
 
-    A day is lost to a full refresh once the last file that quotes it expires. ``unbacked_days`` are lost already,
-    and the others go between ``first_expiry`` and ``last_expiry``.
+    A stored rate is lost to a full refresh once the last file that quotes its target on that day expires, and a day
+    lasts until the first of its rates is lost. A day without rates needs any quote. ``unbacked_days`` are lost
+    already, and the others go between ``first_expiry`` and ``last_expiry``.
     """
     quotes = flatten_pairs(flatten_dates(extract_header(raw, carried=["landed_at"])))
-    backing = quotes.select(*DAY_KEY, F.date_add(utc_date(F.col("landed_at")), rules.expire_after).alias("expiry"))
+    expires = F.date_add(utc_date(F.col("landed_at")), rules.expire_after).alias("expiry")
+    rates = [rate_column(code) for code in targets]
+
+    def expiry_of(code: str) -> Column:
+        quoted = F.max(rate_if(F.col("target_currency"), code, F.col("expiry")))
+        return F.when(F.count(rate_column(code)) > 0, quoted).otherwise(F.max("expiry"))
+
+    # A null sorts first, so one rate without a quote leaves the day without an expiry.
+    earliest = F.sort_array(F.array(*map(expiry_of, targets)))[0]
     return (
-        staged.select(*DAY_KEY, F.lit(True).alias("is_stored"))
-        .unionByName(backing, allowMissingColumns=True)
+        staged.select(*DAY_KEY, *rates, F.lit(True).alias("is_stored"))
+        .unionByName(quotes.select(*DAY_KEY, "target_currency", expires), allowMissingColumns=True)
         .groupBy(*DAY_KEY)
-        .agg(F.max("is_stored").alias("is_stored"), F.max("expiry").alias("expiry"))
+        .agg(F.max("is_stored").alias("is_stored"), earliest.alias("expiry"))
         .where("is_stored")
         .groupBy("base_currency", month_start("end_date").alias("rate_month"))
         .agg(

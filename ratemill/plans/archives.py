@@ -21,7 +21,7 @@ def compact_raw_zone(raw: DataFrame, location: str) -> DataFrame:
         return latest_quotes(stored.unionByName(new), BY_TIME_AND_FILE)
 
     quotes = latest_quotes(flatten_quotes(raw), BY_TIME_AND_FILE)
-    table = DatedTable(raw.sparkSession, location, quotes.schema, "end_date")
+    table = DatedTable(raw.sparkSession, location, quotes.schema, "end_date", "month")
     if table.exists():
         table.commit(table.prepare_merge(quotes, winners))
     else:
@@ -37,7 +37,7 @@ def quarantine_rejects(raw: DataFrame, location: str) -> DataFrame:
 def store_revision_history(quotes: DataFrame, location: str) -> DataFrame:
     """Store the validity periods of every daily rate, by the month of the rate."""
     history = rate_revision_history(quotes)
-    table = DatedTable(quotes.sparkSession, location, history.schema, "end_date")
+    table = DatedTable(quotes.sparkSession, location, history.schema, "end_date", "month")
     table.overwrite(history)
     return table.read()
 

@@ -14,7 +14,8 @@ from ratemill.plans.ingest import IngestRun, run_ingest
 from ratemill.plans.loads import incremental_load
 from ratemill.plans.views import publish_views, view_name
 from ratemill.sources.provider import Provider
-from ratemill.sources.raw_zone import RawZone, refresh_raw
+from ratemill.sources.raw_tables import RawSource
+from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.staging_table import StagingTable
 
 RAW_TABLE = "raw_rates"
@@ -30,7 +31,7 @@ class TransformRun:
 
 
 def run_transform(
-    raw_table: str,
+    raw: RawSource,
     staging: StagingTable,
     report_location: str,
     run_time: datetime | None = None,
@@ -38,17 +39,16 @@ def run_transform(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     summary_window_days: int = DAILY_SUMMARY_WINDOW_DAYS,
     full_refresh: bool = False,
-    trust_folders: bool = False,
     database: str | None = None,
 ) -> TransformRun:
-    """Refresh the named raw table, merge it into staging, publish both marts and run the checks.
+    """Find newly landed payloads, merge them into staging, publish both marts and run the checks.
 
     Checks come last and only report: a failure neither undoes the merge nor holds rows back. A given ``run_time``
     also fixes the marts' "today"; without one their windows move with the clock. The views are published in the
     catalog's ``database``, or else for the session.
     """
     spark, started = staging.spark, run_clock(run_time)
-    incremental_load(refresh_raw(spark, raw_table), staging, started, lookback_days, full_refresh, trust_folders)
+    incremental_load(raw, staging, started, lookback_days, full_refresh)
     staging_view, today = view_name(STAGING_MODEL, database), started.date() if run_time else None
     staging.publish(staging_view)
     publish_views(spark, staging_view, today, summary_window_days, staging.targets, database)
@@ -67,8 +67,5 @@ def run_ingest_and_transform(
     summary_window_days: int = DAILY_SUMMARY_WINDOW_DAYS,
 ) -> tuple[IngestRun, TransformRun]:
     """Land the requested rates, then transform the whole raw zone, read back from its files."""
-    zone = RawZone(staging.spark, raw_folder)
-    zone.create()
-    zone.register(RAW_TABLE)
-    ingest = run_ingest(requests, provider, raw_folder)
-    return ingest, run_transform(RAW_TABLE, staging, report_location, run_time, summary_window_days=summary_window_days)
+    ingest, zone = run_ingest(requests, provider, raw_folder), RawZone(staging.spark, raw_folder)
+    return ingest, run_transform(zone, staging, report_location, run_time, summary_window_days=summary_window_days)

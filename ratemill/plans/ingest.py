@@ -4,19 +4,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratemill.operators.requests import DEFAULT_CURRENCIES, month_chunks, normalize_requests
-from ratemill.operators.responses import MAX_ATTEMPTS, files_to_land, ingest_outcomes, missing_files, settle_chunks
-from ratemill.sources.provider import Provider
+from ratemill.operators import responses
+from ratemill.operators.merge import upsert
+from ratemill.operators.requests import DEFAULT_CURRENCIES, month_chunks, normalize_requests, request_params
+from ratemill.operators.responses import MAX_ATTEMPTS
+from ratemill.sources.provider import Answers, Provider
 from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.stored_table import StoredTable
 from ratemill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# The underscore hides this folder from readers of the raw zone.
-REPORT_FOLDER = "_ingest_report"
+# The underscores hide these folders from readers of the raw zone.
+REPORT_FOLDER, MANIFEST_FOLDER = "_ingest_report", "_ingest_manifest"
+MANIFEST_COLUMNS = "file_path string, request_id bigint, chunk_start date, chunk_end date, attempts int, day_count int"
 
 
 @dataclass(frozen=True)
@@ -33,9 +37,21 @@ class IngestRun:
         return self.counts.keys() <= {"succeeded"}
 
 
+def call_provider(chunks: DataFrame, provider: Provider, max_attempts: int = MAX_ATTEMPTS) -> Answers:
+    """Build the ``params`` of every chunk's call, and hand them to the provider."""
+    return provider.answer(chunks.withColumn("params", request_params()), max_attempts)
+
+
 def fetch_chunks(chunks: DataFrame, provider: Provider, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Ask the provider for every chunk, again after each failure, and add the answer that settled it."""
-    return settle_chunks(chunks, provider.answer(chunks, max_attempts), max_attempts)
+    """Ask the provider for every chunk, again after each failure, and add the verdict that settled it."""
+    return responses.settle_chunks(call_provider(chunks, provider, max_attempts).chunks, max_attempts)
+
+
+def fetch_payloads(chunks: DataFrame, provider: Provider, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The chunks whose answer is worth landing, each with its ``body``; twice where that was recorded twice."""
+    answers = call_provider(chunks, provider, max_attempts)
+    accepted = responses.settle_chunks(answers.chunks, max_attempts).where(F.col("action") == "land")
+    return responses.with_body(materialize(accepted, "accepted"), answers.bodies)
 
 
 def run_ingest(
@@ -52,13 +68,27 @@ def run_ingest(
     """
     spark = requests.sparkSession
     normalized = normalize_requests(requests, default_currencies)
-    fetched = materialize(fetch_chunks(month_chunks(normalized), provider, max_attempts), "fetched")
-    files = RawZone(spark, raw_folder).land(files_to_land(fetched))
+    answers = call_provider(month_chunks(normalized), provider, max_attempts)
+    fetched = materialize(responses.settle_chunks(answers.chunks, max_attempts).drop("params"), "fetched")
+    written = RawZone(spark, raw_folder).land(responses.with_body(responses.files_to_land(fetched), answers.bodies))
+    files, manifest = written.where(~F.col("is_refused")).drop("is_refused"), _manifest(spark, raw_folder)
+    manifest.put("all", upsert(manifest.read(), files, ["file_path"]))
 
-    outcomes = ingest_outcomes(normalized, fetched)
+    fetched = responses.fail_refused(fetched, written.where("is_refused"))
+    outcomes = responses.ingest_outcomes(normalized, fetched)
     report = StoredTable(spark, f"{raw_folder}/{REPORT_FOLDER}", outcomes.schema)
     report.put("last_run", outcomes)
     stored = report.read()
-    run = IngestRun(files, missing_files(fetched), stored, dict(stored.groupBy("outcome").count().collect()))
+    run = IngestRun(files, responses.missing_files(fetched), stored, dict(stored.groupBy("outcome").count().collect()))
     log.log(logging.INFO if run.all_succeeded else logging.WARNING, "Requests: %s; see %s", run.counts, report.location)
     return run
+
+
+def zone_manifest(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """One row per file that is in the zone now, with the call of whichever run landed it; nulls if none did."""
+    present = RawZone(spark, raw_folder).listing().select(F.col("source_file").alias("file_path"))
+    return present.join(_manifest(spark, raw_folder).read(), "file_path", "left")
+
+
+def _manifest(spark: SparkSession, raw_folder: str) -> StoredTable:
+    return StoredTable(spark, f"{raw_folder}/{MANIFEST_FOLDER}", MANIFEST_COLUMNS)

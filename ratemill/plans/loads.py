@@ -5,60 +5,67 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.payloads import filed_since
 from ratemill.operators.quotes import DAY_KEY
 from ratemill.operators.staging import DEFAULT_LOOKBACK_DAYS, classify_changes, one_row_per_key, stage_rates
+from ratemill.sources.day_index import DayIndex
+from ratemill.sources.raw_tables import RawSource
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import StoredTable, Version
 from ratemill.sources.workspace import materialize
 
+INDEX_FOLDER = "_day_index"
 
-def full_load(raw: DataFrame, staging: StagingTable, run_time: datetime | None = None) -> None:
+
+def day_index(raw: RawSource, staging: StagingTable) -> DayIndex:
+    """The index of raw files that is kept beside the table, brought up to date."""
+    index = DayIndex(staging.spark, raw, f"{staging.location}/{INDEX_FOLDER}")
+    index.refresh()
+    return index
+
+
+def full_load(raw: RawSource, staging: StagingTable, run_time: datetime | None = None) -> None:
     """Replace the table by a rebuild from all raw payloads. Days whose files have expired are lost."""
-    staging.overwrite(stage_rates(raw, run_time, staging.targets))
+    staging.overwrite(stage_rates(raw.scan(), run_time, staging.targets))
 
 
 def incremental_load(
-    raw: DataFrame,
+    raw: RawSource,
     staging: StagingTable,
     run_time: datetime | None = None,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     full_refresh: bool = False,
-    trust_folders: bool = False,
 ) -> None:
     """Merge new days and recent corrections into the table; load in full if there is none yet, or on request."""
     if full_refresh or not staging.exists():
         full_load(raw, staging, run_time)
     else:
-        staging.commit(prepare_incremental_load(raw, staging, run_time, lookback_days, trust_folders))
+        staging.commit(prepare_incremental_load(raw, staging, run_time, lookback_days))
 
 
 def prepare_incremental_load(
-    raw: DataFrame,
+    raw: RawSource,
     staging: StagingTable,
     run_time: datetime | None = None,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
-    trust_folders: bool = False,
 ) -> Version:
     """All the work of an incremental load except its commit.
 
-    Days from the table's high-water mark less the lookback are rebuilt from all payloads, old ones included, and
-    replace their stored rows whole. Earlier corrections need :func:`backfill_merge`. Where every file is known to
-    stay within its folder's month, ``trust_folders`` spares reading the earlier folders.
+    Days from the table's high-water mark less the lookback are rebuilt from all payloads that hold one, old and
+    misfiled ones included, and replace their stored rows whole. Earlier corrections need :func:`backfill_merge`.
     """
     cutoff = staging.cutoff(lookback_days)
-    candidates = stage_rates(filed_since(raw, cutoff) if trust_folders else raw, run_time, staging.targets, cutoff)
+    candidates = stage_rates(day_index(raw, staging).between(cutoff), run_time, staging.targets, cutoff)
     return staging.prepare_upsert(candidates, DAY_KEY)
 
 
 def backfill_merge(
-    raw: DataFrame, staging: StagingTable, first: date, last: date, run_time: datetime | None = None
+    raw: RawSource, staging: StagingTable, first: date, last: date, run_time: datetime | None = None
 ) -> DataFrame:
     """Merge a closed range of past days, and return each rebuilt key's stored row with its ``change_type``.
 
     Unchanged rows keep their load time, and stored days that the raw files no longer cover stay.
     """
-    candidates = stage_rates(raw, run_time, staging.targets, first, last)
+    candidates = stage_rates(day_index(raw, staging).between(first, last), run_time, staging.targets, first, last)
     changes = materialize(classify_changes(candidates, staging.read_between(first, last), staging.targets), "changes")
     staging.upsert(changes.where(F.col("change_type") != "unchanged").drop("change_type"), DAY_KEY)
     return (

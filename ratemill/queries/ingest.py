@@ -1,16 +1,21 @@
 """Ingest, with the recorded responses standing in for the provider."""
 
+from collections.abc import Iterator
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratemill.operators import completeness, requests, responses
+from ratemill.operators import completeness, raw_audits, requests, responses
 from ratemill.operators.marts import SUMMARY_WINDOW_DAYS
 from ratemill.plans import ingest
-from ratemill.plans.daily import run_ingest_and_transform
-from ratemill.queries.reporting_date import RUN_TIME
+from ratemill.plans.daily import RAW_TABLE, run_ingest_and_transform
+from ratemill.queries.reporting_date import EARLIER_RUN_TIME, RUN_TIME
+from ratemill.queries.staging import new_staging_table
 from ratemill.sources.provider import RecordedProvider
-from ratemill.sources.staging_table import StagingTable
+from ratemill.sources.raw_tables import CatalogRawTable
+from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.tables import read_table
 from ratemill.sources.workspace import new_folder
 
@@ -46,6 +51,13 @@ def fetch_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select(*responses.CHUNK_KEY, "attempts", "http_status", "verdict", "action")
 
 
+def provider_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call that ingest makes, retries included, with the parameters sent and the verdict on its answer."""
+    answers = ingest.call_provider(requests.month_chunks(_normalized(spark, data_dir)), _provider(spark, data_dir))
+    calls = responses.calls_made(answers.chunks)
+    return calls.select("request_id", "chunk_no", "attempt", "params.*", "http_status", "verdict")
+
+
 def ingest_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request succeeded, and what became of its chunks."""
     normalized = _normalized(spark, data_dir)
@@ -54,7 +66,8 @@ def ingest_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and currencies that each landed answer lacks, though its request asked for them."""
-    return completeness.answer_completeness(_fetch(_normalized(spark, data_dir), data_dir))
+    chunks = requests.month_chunks(_normalized(spark, data_dir))
+    return completeness.answer_completeness(ingest.fetch_payloads(chunks, _provider(spark, data_dir)))
 
 
 def missing_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +76,24 @@ def missing_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingest into an empty raw zone, and list the files that it landed."""
-    submitted = read_table(spark, data_dir, "ingest_requests")
-    return ingest.run_ingest(submitted, _provider(spark, data_dir), new_folder(spark, "raw")).files
+    """Run ingest into an empty raw zone, and list the files that are there afterwards."""
+    folder = new_folder(spark, "raw")
+    ingest.run_ingest(read_table(spark, data_dir, "ingest_requests"), _provider(spark, data_dir), folder)
+    return ingest.zone_manifest(spark, folder)
+
+
+def raw_catalog_table(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN_TIME) -> DataFrame:
+    """What another session finds in the catalog's raw table after a later ingest run, beside what it found before."""
+    zone, analyst = RawZone(spark, new_folder(spark, "raw")), spark.newSession()
+    table, name = CatalogRawTable(zone, new_folder(spark, "raw-table")), f"default.{RAW_TABLE}_{uuid4().hex}"
+    readings = []
+    for _ in two_ingest_runs(spark, data_dir, zone, earlier_run):
+        table.register(name)
+        readings.append(analyst.table(name))
+    report = new_folder(spark, "readings")
+    raw_audits.compare_readings(*readings).write.parquet(report)
+    spark.sql(f"DROP VIEW {name}")
+    return spark.read.parquet(report)
 
 
 def request_to_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -75,7 +103,7 @@ def request_to_summary(spark: SparkSession, data_dir: str, run_time: datetime =
         read_table(spark, data_dir, "ingest_requests"),
         _provider(spark, data_dir),
         f"{folder}/raw",
-        StagingTable(spark, f"{folder}/staging"),
+        new_staging_table(spark, data_dir, "provider_responses"),
         f"{folder}/reports",
         run_time,
         SUMMARY_WINDOW_DAYS,
@@ -83,6 +111,13 @@ def request_to_summary(spark: SparkSession, data_dir: str, run_time: datetime =
     return transform.summary
 
 
+def two_ingest_runs(spark: SparkSession, data_dir: str, zone: RawZone, between: datetime) -> Iterator[ingest.IngestRun]:
+    """Ingest the requests that were submitted before a time, and when asked again the others."""
+    submitted, is_earlier = read_table(spark, data_dir, "ingest_requests"), F.col("submitted_at") < between
+    for chosen in (is_earlier, ~is_earlier):
+        yield ingest.run_ingest(submitted.where(chosen), _provider(spark, data_dir), zone.folder)
+
+
 def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.normalize_requests(read_table(spark, data_dir, "ingest_requests"))
 

@@ -9,9 +9,10 @@ from ratemill.operators import payloads, raw_audits, retention
 from ratemill.plans import archives
 from ratemill.plans.daily import RAW_TABLE
 from ratemill.queries.reporting_date import TODAY
-from ratemill.sources.raw_zone import RawZone, refresh_raw
+from ratemill.sources.raw_tables import CatalogRawTable
+from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.tables import read_table
-from ratemill.sources.workspace import materialize, new_folder
+from ratemill.sources.workspace import new_folder
 
 FIRST_LISTING_TIME = datetime(2025, 6, 15, tzinfo=UTC)
 
@@ -53,13 +54,14 @@ def raw_zone_refresh(spark: SparkSession, data_dir: str, first_listing: datetime
     rest have followed.
     """
     zone, raw = RawZone(spark, new_folder(spark, "raw")), _raw(spark, data_dir)
-    is_early = F.col("landed_at") < first_listing
+    table, is_early = CatalogRawTable(zone, new_folder(spark, "raw-table")), F.col("landed_at") < first_listing
 
     zone.restore(raw.where(is_early))
-    zone.register(RAW_TABLE)
-    before = materialize(raw_audits.folder_inventory(spark.table(RAW_TABLE)).select("folder_month", "files"), "listing")
+    table.register(RAW_TABLE)
+    before = raw_audits.folder_inventory(spark.table(RAW_TABLE)).select("folder_month", "files")
     zone.restore(raw.where(~is_early))
-    after = raw_audits.folder_inventory(refresh_raw(spark, RAW_TABLE)).withColumnRenamed("files", "files_after")
+    table.refresh()
+    after = raw_audits.folder_inventory(spark.table(RAW_TABLE)).withColumnRenamed("files", "files_after")
     return after.join(before, "folder_month", "left").select(
         "folder_month", F.zeroifnull("files").alias("files_before"), "files_after", "unparsed_files", "text_bytes"
     )

@@ -4,3 +4,5 @@ from datetime import UTC, datetime
 
 RUN_TIME = datetime(2025, 7, 11, 2, tzinfo=UTC)
 TODAY = RUN_TIME.date()
+# Queries that show a job running twice give its first run what came before this time.
+EARLIER_RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)

@@ -1,6 +1,6 @@
 -- uses: quoted_days
 WITH entries AS (
-    SELECT source_file, day_key, end_date, entry.key AS quote_key, trim(entry.value ->> '$', ' ') AS text
+    SELECT source_file, has_pairs, day_key, end_date, entry.key AS quote_key, trim(entry.value ->> '$', ' ') AS text
     FROM quoted_days, json_each(entries) AS entry
     WHERE has_entries AND end_date IS NOT NULL
 )

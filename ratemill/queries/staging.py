@@ -10,8 +10,9 @@ from ratemill.operators.staging import classify_changes, incremental_cutoff, sta
 from ratemill.plans import loads
 from ratemill.plans.daily import RAW_TABLE, run_transform
 from ratemill.queries.reporting_date import RUN_TIME
+from ratemill.sources.raw_tables import RawTable
 from ratemill.sources.staging_table import StagingTable
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import fitting_grain, read_table
 from ratemill.sources.workspace import new_folder
 
 LAST_QUARTER_START, LAST_QUARTER_END = date(2025, 4, 1), date(2025, 6, 30)
@@ -19,15 +20,15 @@ LAST_QUARTER_START, LAST_QUARTER_END = date(2025, 4, 1), date(2025, 6, 30)
 
 def staging_full_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build a staging table from all raw payloads, and read it back."""
-    staging = StagingTable(spark, new_folder(spark, "staging"))
-    loads.full_load(_raw(spark, data_dir), staging, run_time)
+    staging = new_staging_table(spark, data_dir, "raw_payloads")
+    loads.full_load(RawTable(_raw(spark, data_dir)), staging, run_time)
     return staging.read()
 
 
 def staging_incremental_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stored table after new days and recent corrections have been merged into it."""
     staging = copy_of_stored_table(spark, data_dir)
-    loads.incremental_load(_raw(spark, data_dir), staging, run_time)
+    loads.incremental_load(RawTable(_raw(spark, data_dir)), staging, run_time)
     return staging.read()
 
 
@@ -52,7 +53,7 @@ def staging_successive_runs(spark: SparkSession, data_dir: str, run_time: dateti
     staging, raw = copy_of_stored_table(spark, data_dir), _raw(spark, data_dir)
     for days_ago, is_stopped_once in ((2, False), (1, True), (0, False)):
         started = run_time - timedelta(days=days_ago)
-        landed = raw.where(F.col("landed_at") < started)
+        landed = RawTable(raw.where(F.col("landed_at") < started))
         if is_stopped_once:
             loads.prepare_incremental_load(landed, staging, started)
         loads.incremental_load(landed, staging, started)
@@ -63,7 +64,7 @@ def daily_transform_run(spark: SparkSession, data_dir: str, run_time: datetime =
     """Refresh, merge, publish and check as the daily run does, and return the 30-day summary view."""
     _raw(spark, data_dir).createOrReplaceTempView(RAW_TABLE)
     staging = copy_of_stored_table(spark, data_dir)
-    return run_transform(RAW_TABLE, staging, new_folder(spark, "reports"), run_time).summary
+    return run_transform(RawTable.refreshed(spark, RAW_TABLE), staging, new_folder(spark, "reports"), run_time).summary
 
 
 def staging_backfill_merge(
@@ -74,7 +75,8 @@ def staging_backfill_merge(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Merge a past range of days, applying the corrections that the lookback never reaches."""
-    return loads.backfill_merge(_raw(spark, data_dir), copy_of_stored_table(spark, data_dir), first, last, run_time)
+    raw, staging = RawTable(_raw(spark, data_dir)), copy_of_stored_table(spark, data_dir)
+    return loads.backfill_merge(raw, staging, first, last, run_time)
 
 
 def staging_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +104,14 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_audits.backfill_plan(_staged(spark, data_dir))
 
 
+def new_staging_table(spark: SparkSession, data_dir: str, made_from: str) -> StagingTable:
+    """An empty staging table, divided to suit the size of the named input table."""
+    return StagingTable(spark, new_folder(spark, "staging"), grain=fitting_grain(spark, data_dir, made_from))
+
+
 def copy_of_stored_table(spark: SparkSession, data_dir: str) -> StagingTable:
     """A new staging table with the rows of ``staged_rates``."""
-    staging = StagingTable(spark, new_folder(spark, "staging"))
+    staging = new_staging_table(spark, data_dir, "staged_rates")
     staging.overwrite(_staged(spark, data_dir))
     return staging
 

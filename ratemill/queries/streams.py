@@ -3,14 +3,20 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratemill.operators.conversion import rate_lookup
-from ratemill.queries.reporting_date import RUN_TIME, TODAY
-from ratemill.queries.staging import copy_of_stored_table
+from ratemill.operators.notifications import MESSAGE_FIELDS
+from ratemill.plans.notify import publish_notifications
+from ratemill.queries.ingest import two_ingest_runs
+from ratemill.queries.reporting_date import EARLIER_RUN_TIME, RUN_TIME, TODAY
+from ratemill.queries.staging import copy_of_stored_table, new_staging_table
+from ratemill.sources.outbox import Outbox
+from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.tables import read_table
 from ratemill.sources.workspace import new_folder
 from ratemill.streaming import operations, rates
-from ratemill.streaming.replay import replay_table
+from ratemill.streaming.replay import replay_table, state_partitions
 
 
 def stream_staging_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -20,16 +26,27 @@ def stream_staging_load(spark: SparkSession, data_dir: str, run_time: datetime =
     return rates.staging_load(payloads.stream, staging, run_time).drain(payloads.partitions)
 
 
+def stream_relanded_files(
+    spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN_TIME, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """A staging table that followed the raw zone through two ingest runs, of which the second overwrote files."""
+    zone, staging = RawZone(spark, new_folder(spark, "raw")), new_staging_table(spark, data_dir, "provider_responses")
+    for _ in two_ingest_runs(spark, data_dir, zone, earlier_run):
+        rates.follow_zone(zone, staging, run_time).drain()
+    return staging.read()
+
+
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rate per base, day and target, kept up to date from out-of-order revisions."""
     quotes = replay_table(spark, data_dir, "quote_revisions")
-    return rates.latest_quote_table(quotes.stream, new_folder(spark, "latest")).drain(quotes.partitions)
+    return rates.latest_quote_table(quotes.stream, new_folder(spark, "latest"), quotes.grain).drain(quotes.partitions)
 
 
 def stream_currency_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The 30-day summary, kept live from a stream of quotes that revise each other."""
     quotes = replay_table(spark, data_dir, "quote_revisions")
-    return rates.live_summary(quotes.stream, new_folder(spark, "summary"), today).drain(quotes.partitions)
+    job = rates.live_summary(quotes.stream, new_folder(spark, "summary"), today, grain=quotes.grain)
+    return job.drain(quotes.partitions)
 
 
 def stream_convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +60,7 @@ def stream_convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_job_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's current outcome, followed through its stream of polls."""
     polls = replay_table(spark, data_dir, "job_polls")
-    runs = operations.run_outcomes(polls.stream, new_folder(spark, "runs")).drain(polls.partitions)
+    runs = operations.run_outcomes(polls.stream, new_folder(spark, "runs"), polls.grain).drain(polls.partitions)
     return runs.select("run_id", "job_name", "status", "decided_at", "poll_count", "last_polled_at")
 
 
@@ -54,21 +71,35 @@ def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("event_id", "published_at", "job_name", "status", "route")
 
 
+def stream_outbox_routing(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN_TIME) -> DataFrame:
+    """The messages of an outbox that is filled twice, each routed once, with the publication that it came in."""
+    polls, routes = read_table(spark, data_dir, "job_polls"), new_folder(spark, "routes")
+    outbox, partitions = Outbox(spark, new_folder(spark, "outbox")), state_partitions(spark, data_dir, "job_polls")
+    for number, seen in enumerate((polls.where(F.col("polled_at") < earlier_run), polls), start=1):
+        publish_notifications(seen, outbox)
+        messages = outbox.stream().withColumn("round_no", F.lit(number))
+        routed = operations.event_routing(messages, routes).drain(partitions)
+    return routed.select(F.col("event_id").alias("run_id"), "round_no", *MESSAGE_FIELDS, "route")
+
+
 def stream_hourly_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job successes and failures in one-hour windows that start every 15 minutes."""
     events = replay_table(spark, data_dir, "job_events")
-    return operations.job_health(events.stream, new_folder(spark, "health")).drain(events.partitions)
+    job = operations.job_health(events.stream, new_folder(spark, "health"), grain=events.grain)
+    return job.drain(events.partitions)
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of failure alerts per job, so that operators are called once per burst."""
     events = replay_table(spark, data_dir, "job_events")
-    return operations.alert_incidents(events.stream, new_folder(spark, "incidents")).drain(events.partitions)
+    job = operations.alert_incidents(events.stream, new_folder(spark, "incidents"), grain=events.grain)
+    return job.drain(events.partitions)
 
 
 def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests matched with the provider's answers, flagging those that got none within an hour."""
     requests = replay_table(spark, data_dir, "ingest_requests")
     responses = replay_table(spark, data_dir, "provider_responses")
-    job = operations.request_answers(requests.stream, responses.stream, new_folder(spark, "answers"))
+    folder = new_folder(spark, "answers")
+    job = operations.request_answers(requests.stream, responses.stream, folder, grain=requests.grain)
     return job.drain(max(requests.partitions, responses.partitions))

@@ -26,6 +26,9 @@ MAX_TASK_LINKS = Limit("spark.ratemill.maxTaskLinks", 1_000_000)
 # The side of one tile, where currencies are compared with each other.
 TILE_ROWS = Limit("spark.ratemill.tileRows", 1_024)
 
+# What one task reads of a large input.
+SCAN_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,6 +39,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one batch of a stream takes: a full task for every core."""
+    return parallelism(spark) * SCAN_BYTES_PER_TASK
+
+
 def table_grain(spark: SparkSession) -> str:
-    """Whether new dated tables are divided by ``month`` or, where a month is too much to rewrite, by ``day``."""
-    return spark.conf.get("spark.ratemill.tableGrain", "month")
+    """Whether new dated tables are divided by ``day``, so that a late row rewrites little, or by ``month``."""
+    return spark.conf.get("spark.ratemill.tableGrain", "day")

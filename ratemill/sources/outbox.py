@@ -2,9 +2,11 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from ratemill.settings import batch_bytes
 from ratemill.sources.files import SharedPath
 
 
@@ -16,13 +18,15 @@ class Outbox:
         self.folder = folder
 
     def read(self) -> DataFrame:
-        """The messages as events for the notification handler; a message's run id is its ``event_id``."""
-        SharedPath(self.spark, self.folder).make_folder()
-        line = F.col("value")
-        message = F.coalesce(F.get_json_object(line, "$.Records[0].Sns.Message"), line)
-        return self.spark.read.text(self.folder, recursiveFileLookup=True).select(
-            F.get_json_object(message, "$.RunId").alias("event_id"), line.alias("event_json")
-        )
+        """The messages as events for the notification handler.
+
+        A message's run id is its ``event_id``. A line that names no run, which no publisher writes, gets its hash.
+        """
+        return self._events(self.spark.read)
+
+    def stream(self) -> DataFrame:
+        """The events of :meth:`read` as a stream, which grows as messages are published."""
+        return self._events(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark)))
 
     def publish(self, messages: DataFrame) -> None:
         """Add the ``message`` of every ``run_id`` that has none yet, so a rerun only adds what is missing.
@@ -31,3 +35,11 @@ class Outbox:
         """
         published = self.read().select(F.col("event_id").alias("run_id"))
         messages.join(published, "run_id", "left_anti").select("message").write.text(f"{self.folder}/{uuid4().hex}")
+
+    def _events(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        SharedPath(self.spark, self.folder).make_folder()
+        line = F.col("value")
+        message = F.coalesce(F.get_json_object(line, "$.Records[0].Sns.Message"), line)
+        event_id = F.coalesce(F.get_json_object(message, "$.RunId"), F.sha2(line, 256))
+        lines = reader.text(self.folder, recursiveFileLookup=True)
+        return lines.select(event_id.alias("event_id"), line.alias("event_json"))

@@ -1,11 +1,11 @@
 """Rate providers: a live one that is called from the executors, and one that replays recorded answers."""
 
+import math
 import os
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -16,26 +16,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.responses import CHUNK_KEY, classify_responses
-from ratemill.sources.workspace import materialize, ship_package
+from ratemill.operators.requests import request_params
+from ratemill.operators.responses import CALL_KEY, CHUNK_KEY, classify_responses, with_answers
+from ratemill.sources.workspace import ScratchFolder, materialize_measured, ship_package
 
 # How long a live provider is given to answer, and to recover before the next attempt.
 TIMEOUT_SECONDS = 30.0
 RETRY_PAUSE_SECONDS = 1.5
 MAX_CONCURRENT_CALLS = 8
-
-ANSWER_SCHEMA = "request_id bigint, chunk_start date, chunk_end date, currencies string, http_status int, body string"
+# A task makes about this many calls before its answers are stored. No more are repeated if it is lost.
+CALLS_PER_TASK = 256
 ANSWERS_PER_BATCH = 64
 
-# One call: (start date, end date, currencies) -> (HTTP status, body). It raises OSError if there is no answer.
-Transport = Callable[[date, date, Sequence[str]], tuple[int, str]]
+# One call: its query parameters -> (HTTP status, body). It raises OSError if there is no answer.
+Transport = Callable[[Mapping[str, str]], tuple[int, str]]
+
+
+@dataclass(frozen=True)
+class Answers:
+    """The ``chunks`` that a provider was handed, each with its ``answers``, and apart from them the calls' ``bodies``.
+
+    Which attempt and which request win is settled on the narrow rows, so that only winning bodies are ever moved.
+    """
+
+    chunks: DataFrame
+    bodies: DataFrame
 
 
 class Provider(Protocol):
     """Whatever answers the calls that ingest plans."""
 
-    def answer(self, chunks: DataFrame, max_attempts: int) -> DataFrame:
-        """The classified answers to the chunks' calls, each with the number of its ``attempt``."""
+    def answer(self, chunks: DataFrame, max_attempts: int) -> Answers:
+        """Make the call that each chunk's ``params`` describe, and again after each failure."""
 
 
 @dataclass(frozen=True)
@@ -44,41 +56,56 @@ class RecordedProvider:
 
     responses: DataFrame
 
-    def answer(self, chunks: DataFrame, max_attempts: int) -> DataFrame:
-        return classify_responses(self.responses.where(F.col("attempt").between(1, max_attempts)))
+    def answer(self, chunks: DataFrame, max_attempts: int) -> Answers:
+        recorded = self.responses.where(F.col("attempt").between(1, max_attempts))
+        # The log does not say which currencies a call asked for; its request does.
+        calls = recorded.withColumn("currencies", F.lit(None)).withColumn("params", request_params())
+        return Answers(with_answers(chunks, classify_responses(calls)), recorded.select(*CALL_KEY, "body"))
 
 
 @dataclass(frozen=True)
 class LiveProvider:
     """Calls a transport for every chunk, from at most ``max_concurrent_calls`` tasks with one call open each.
 
-    Every attempt is one Spark job over the chunks that still fail. Its answers are stored before anything reads
-    them, so losing an executor afterwards repeats no call.
+    The calls of an attempt are made in waves, each one Spark job whose answers are stored before the next begins.
     """
 
     transport: Transport
     max_concurrent_calls: int = MAX_CONCURRENT_CALLS
     pause_seconds: float = RETRY_PAUSE_SECONDS
-
-    def answer(self, chunks: DataFrame, max_attempts: int) -> DataFrame:
-        ship_package(chunks.sparkSession)
-        pending, attempts = chunks, []
+    calls_per_task: int = CALLS_PER_TASK
+
+    def answer(self, chunks: DataFrame, max_attempts: int) -> Answers:
+        spark, pending = chunks.sparkSession, chunks.select(*CHUNK_KEY, "params")
+        ship_package(spark)
+        folder = ScratchFolder(spark, "answers")
+        folder.make_folder()
+        read_answers = partial(spark.read.schema(self._call(pending, 1).schema).parquet, folder.path)
         for attempt in range(1, max_attempts + 1):
-            calls = pending.select(*CHUNK_KEY, "currencies").repartition(self.max_concurrent_calls)
-            answers = calls.mapInArrow(partial(_call_each, self.transport), ANSWER_SCHEMA)
-            attempts.append(materialize(classify_responses(answers).withColumn("attempt", F.lit(attempt)), "answers"))
-            pending = attempts[-1].where(F.col("action") == "fail")
-            if attempt == max_attempts or pending.isEmpty():
+            pending, (calls,) = materialize_measured(pending, "calls", F.count("*"))
+            if not calls:
                 break
-            time.sleep(self.pause_seconds)
-        return reduce(DataFrame.unionByName, attempts)
+            if attempt > 1:
+                time.sleep(self.pause_seconds)
+            waves = math.ceil(calls / (self.max_concurrent_calls * self.calls_per_task))
+            for wave in range(waves):
+                in_wave = pending.where(F.pmod(F.xxhash64(*CHUNK_KEY), F.lit(waves)) == wave)
+                self._call(in_wave, attempt).write.mode("append").parquet(folder.path)
+            failed = read_answers().where((F.col("attempt") == attempt) & (F.col("action") == "fail"))
+            pending = failed.select(*pending.columns)
+        answers = read_answers()
+        return Answers(with_answers(chunks, answers), answers.select(*CALL_KEY, "body"))
+
+    def _call(self, calls: DataFrame, attempt: int) -> DataFrame:
+        answered = calls.schema.toNullable().add("http_status", "integer").add("body", "string")
+        answers = calls.repartition(self.max_concurrent_calls).mapInArrow(partial(_call_each, self.transport), answered)
+        return classify_responses(answers).withColumn("attempt", F.lit(attempt))
 
 
 def _call_each(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def call(chunk: dict) -> tuple[int | None, str | None]:
-        currencies = [code for code in chunk["currencies"].split(",") if code]
+    def call(params: Mapping[str, str]) -> tuple[int | None, str | None]:
         try:
-            return transport(chunk["chunk_start"], chunk["chunk_end"], currencies)
+            return transport(params)
         except (OSError, HTTPException):
             # The error is not logged, because its text may quote the URL and with it the access key.
             return None, None
@@ -86,16 +113,11 @@ def _call_each(transport: Transport, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         for offset in range(0, batch.num_rows, ANSWERS_PER_BATCH):
             calls = batch.slice(offset, ANSWERS_PER_BATCH)
-            statuses, bodies = zip(*map(call, calls.to_pylist()), strict=True)
+            statuses, bodies = zip(*map(call, calls["params"].to_pylist()), strict=True)
             answered = calls.append_column("http_status", pa.array(statuses, pa.int32()))
             yield answered.append_column("body", pa.array(bodies, pa.string()))
 
 
-def request_params(start: date, end: date, currencies: Sequence[str]) -> dict[str, str]:
-    """The query parameters of one call, without the access key."""
-    return {"start_date": start.isoformat(), "end_date": end.isoformat(), "currencies": ",".join(currencies)}
-
-
 @dataclass(frozen=True)
 class HttpTransport:
     """A provider's time-frame endpoint.
@@ -112,9 +134,9 @@ class HttpTransport:
         if not self.url.startswith(("https://", "http://")):
             raise ValueError("The provider's URL must start with https:// or http://")
 
-    def __call__(self, start: date, end: date, currencies: Sequence[str]) -> tuple[int, str]:
+    def __call__(self, params: Mapping[str, str]) -> tuple[int, str]:
         key = os.environ[self.key_variable] if self.key_variable else ""
-        params = request_params(start, end, currencies) | ({"access_key": key} if key else {})
+        params = dict(params) | ({"access_key": key} if key else {})
         try:
             response = urlopen(f"{self.url}?{urlencode(params)}", timeout=self.timeout_seconds)
         except HTTPError as refusal:

@@ -1,34 +1,20 @@
 """The raw zone: one JSON file per payload, under year and month folders, read as one row per file."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from urllib.parse import unquote, urlsplit
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import math
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from ratemill.functions.json_values import json_parse
-from ratemill.functions.paths import MONTH_FOLDER, escape_path, short_enough, unescape_path
-from ratemill.settings import parallelism
-from ratemill.sources.files import SharedPath, task_store
-from ratemill.sources.workspace import materialize, ship_package
-
-# On these file systems an upload appears whole or not at all, and folders need not be made.
-OBJECT_STORES = ("s3", "gcs", "abfs")
-# Elsewhere a file is written in this folder, which readers do not see, and then renamed.
-DRAFT_FOLDER = "_drafts"
-# Writing a small file to remote storage is mostly waiting, so each task has several under way.
-UPLOADS_PER_TASK = 16
+from ratemill.functions.paths import MONTH_FOLDER, escape_path, unescape_path
+from ratemill.settings import SCAN_BYTES_PER_TASK, parallelism
+from ratemill.sources import zone_files
+from ratemill.sources.files import SharedPath
+from ratemill.sources.workspace import materialize, materialize_measured, ship_package
 
-# Whole files are read as bytes, which is far cheaper than reading them as text. Spark would give each task only a
-# few dozen of these small files, so a scan is packed into this many tasks per core.
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-SCAN_TASKS_PER_CORE = 4
+# Opening a file takes about as long as reading and parsing this many bytes.
+OPENING_BYTES = 64 * 1024
 
 
 class RawZone:
@@ -39,27 +25,25 @@ class RawZone:
         self.folder = folder.rstrip("/")
         self.stands_for = stands_for
         self._root = SharedPath(spark, folder)
-
-    def create(self) -> None:
-        """Make the zone's folder. Reading never does, so that a mistyped path cannot pass for an empty zone."""
-        self._root.make_folder()
+        ship_package(spark)
 
     def land(self, files: DataFrame) -> DataFrame:
-        """Write each ``body`` to its ``file_path``, which must be unique, and return the other columns.
+        """Write each ``body`` to its ``file_path``, and return the other columns once, with ``is_refused``.
 
-        Spark's writers cannot name files, so the tasks write them. Each file appears whole or not at all, and
-        landing it again replaces it, so retried tasks and restarted jobs leave the same zone.
+        Rows that share a path must be copies. Each file appears whole or not at all, and landing it again replaces
+        it, so retried tasks and restarted jobs leave the same zone. A path that is too long for the store is
+        refused, and stops no other.
         """
-        self.create()
-        ship_package(self.spark)
+        SharedPath(self.spark, f"{self.folder}/{zone_files.DRAFT_FOLDER}").make_folder()
         path = F.col("file_path")
         relative = F.when(path.startswith(self.stands_for), F.substr(path, F.lit(len(self.stands_for) + 1))).otherwise(
             F.raise_error(F.concat(path, F.lit(f" is outside the zone of {self.stands_for}")))
         )
-        written = files.withColumn("stored_as", short_enough(escape_path(relative))).mapInArrow(
-            partial(_write_files, self._root.uri), files.drop("body").schema.toNullable()
+        reported = files.drop("body").schema.toNullable().add("is_refused", "boolean")
+        written = files.withColumn("stored_as", escape_path(relative)).mapInArrow(
+            partial(zone_files.write_files, self._root.uri), reported
         )
-        return materialize(written, "landed")
+        return materialize(written, "landed").distinct()
 
     def restore(self, raw: DataFrame) -> DataFrame:
         """Lay the texts of a raw table out as files again, for example after a bucket was lost.
@@ -70,66 +54,39 @@ class RawZone:
         name = F.concat(F.lit(f"{self.stands_for}restored"), folder, F.sha2("source_file", 256), F.lit(".json"))
         return self.land(raw.where(F.col("raw_data") != "").select(name, "raw_data").toDF("file_path", "body"))
 
-    def scan(self) -> DataFrame:
-        """The raw table: each file's name, time and whole text, and its ``parsed`` JSON or null.
+    def listing(self) -> DataFrame:
+        """Each file that is there now: its ``source_file``, ``landed_at`` and ``size_bytes``, and how it is stored.
 
-        Files are listed now; those that land later show after :func:`refresh_raw`. A filter on ``source_file`` or
-        ``landed_at`` is applied to the listing, so the other files are never opened.
+        The executors walk the folders, in as many passes as the zone's size needs, and no process holds the result.
+        A zone without a folder is an error, so that a mistyped path cannot pass for an empty zone.
         """
-        return self._read(self.spark.read).coalesce(SCAN_TASKS_PER_CORE * parallelism(self.spark))
-
-    def stream(self, files_per_batch: int = 100_000) -> DataFrame:
-        """The raw table as a stream of newly landed files. A file that is replaced later is not read again."""
-        return self._read(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
-
-    def register(self, name: str) -> None:
-        """Name the raw table in the session's SQL."""
-        self.scan().createOrReplaceTempView(name)
-
-    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.load(self.folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-        encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
-        absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        root = unquote(urlsplit(self._root.uri).path).rstrip("/")
-        relative = unescape_path(F.substr(absolute, F.lit(len(root) + 2)))
-        text = F.col("content").cast("string")
-        return files.select(
-            F.concat(F.lit(self.stands_for), relative).alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            text.alias("raw_data"),
-            json_parse(text).alias("parsed"),
-        )
-
+        if not self._root.exists():
+            raise FileNotFoundError(f"There is no raw zone at {self._root}")
+        walk, found = partial(zone_files.list_folders, self._root.uri), []
+        folders = self.spark.range(1, numPartitions=1).select(F.lit("").alias("stored_as"))
+        while folders is not None:
+            walked = folders.mapInArrow(walk, zone_files.ENTRY_COLUMNS)
+            entries, (unlisted,) = materialize_measured(walked, "listing", F.count_if("is_folder"))
+            found.append(entries.where(~F.col("is_folder")))
+            tasks = min(unlisted, parallelism(self.spark))
+            folders = entries.where("is_folder").repartition(tasks) if tasks else None
+        source_file = F.concat(F.lit(self.stands_for), unescape_path(F.col("stored_as"))).alias("source_file")
+        return reduce(DataFrame.union, found).select(source_file, "landed_at", "size_bytes", "stored_as")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add ``raw_data``, the whole text, to some rows of a listing. No other file is opened.
+
+        The tasks are sized by the files' bytes. A file that has expired since it was listed gives no row.
+        """
+        files, (count, size) = materialize_measured(files, "files", F.count("*"), F.zeroifnull(F.sum("size_bytes")))
+        for_all_cores = min(math.ceil(count / zone_files.FILES_PER_BATCH), parallelism(self.spark))
+        tasks = max(1, for_all_cores, (size + count * OPENING_BYTES) // SCAN_BYTES_PER_TASK)
+        with_content = files.schema.toNullable().add("content", "binary")
+        contents = files.repartition(tasks).mapInArrow(partial(zone_files.read_files, self._root.uri), with_content)
+        content = F.col("content")
+        return contents.where(content.isNotNull()).withColumn("raw_data", content.cast("string")).drop("content")
 
-def refresh_raw(spark: SparkSession, table: str, complete: bool = False) -> DataFrame:
-    """Make newly landed files and folders visible in a raw table or view, and return it.
-
-    A partitioned catalog table also gets its new partitions; ``complete`` lets it forget the vanished ones.
-    """
-    is_temporary = spark.catalog.getTable(table).isTemporary
-    if not is_temporary and any(column.isPartition for column in spark.catalog.listColumns(table)):
-        spark.sql(f"REPAIR TABLE IDENTIFIER(:table) {'SYNC' if complete else 'ADD'} PARTITIONS", args={"table": table})
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = task_store(root_uri)
-    if store.type_name not in OBJECT_STORES:
-        store.create_dir(f"{root}/{DRAFT_FOLDER}")
-    with ThreadPoolExecutor(UPLOADS_PER_TASK) as pool:
-        for_each = map if store.type_name == "local" else pool.map
-        for batch in batches:
-            contents = (body.as_buffer() for body in batch["body"])
-            list(for_each(partial(_write_whole, store, root), batch["stored_as"].to_pylist(), contents))
-            yield batch.drop_columns(["body", "stored_as"])
-
-
-def _write_whole(store: FileSystem, root: str, relative: str, content: pa.Buffer) -> None:
-    path = f"{root}/{relative}"
-    draft = path if store.type_name in OBJECT_STORES else f"{root}/{DRAFT_FOLDER}/{uuid4().hex}"
-    with store.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if draft != path:
-        store.create_dir(path.rpartition("/")[0])
-        store.move(draft, path)
+    def scan(self) -> DataFrame:
+        """The raw table as it is now: each file's name, time and whole text, and its ``parsed`` JSON or null."""
+        files = self.read(self.listing())
+        return files.select("source_file", "landed_at", "raw_data", json_parse(F.col("raw_data")).alias("parsed"))

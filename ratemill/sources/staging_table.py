@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from ratemill.functions.codes import DEFAULT_TARGETS
 from ratemill.functions.rates import targets_in
 from ratemill.operators.staging import incremental_cutoff, staging_schema
-from ratemill.sources.stored_table import DatedTable, Version, last_version
+from ratemill.sources.published_table import PublishedTable
+from ratemill.sources.stored_table import last_version
 
 
-class StagingTable(DatedTable):
-    """Daily rates, one row per base and day, divided by the month of ``end_date``.
+class StagingTable(PublishedTable):
+    """Daily rates, one row per base and day, divided by ``end_date``.
 
     ``targets`` are by default those of the existing table, or else EUR, GBP and INR. Only a full load can change
-    them. Choose ``grain="day"`` where a month is too much to rewrite in every daily run.
+    them. Choose ``grain="month"`` where a day holds too little for a folder of its own.
     """
 
     def __init__(
@@ -24,7 +25,6 @@ class StagingTable(DatedTable):
     ):
         self.targets = tuple(targets or targets_in(last_version(spark, location).columns) or DEFAULT_TARGETS)
         super().__init__(spark, location, staging_schema(self.targets), "end_date", grain)
-        self._view_names: set[str] = set()
 
     def cutoff(self, lookback_days: int) -> date:
         """The first day that an incremental load may change. Only the newest period is read to find it."""
@@ -35,19 +35,3 @@ class StagingTable(DatedTable):
         """The rows of a closed date range, read from the periods that can hold them."""
         periods = [part for part in self.current().parts if first.replace(day=1) <= date.fromisoformat(part) <= last]
         return self.read(periods).where(F.col("end_date").between(first, last))
-
-    def publish(self, name: str) -> None:
-        """Give the table a name in SQL, which follows every commit made through this object.
-
-        A plain name lasts for the session. One with a database is kept in the catalog, for dashboards to read.
-        """
-        self._view_names.add(name)
-        if "." in name:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.as_sql()}")
-        else:
-            self.read_with_period().createOrReplaceTempView(name)
-
-    def commit(self, version: Version) -> None:
-        super().commit(version)
-        for name in self._view_names:
-            self.publish(name)

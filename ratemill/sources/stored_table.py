@@ -6,8 +6,9 @@ always writes to a new folder, and a small commit file then says which folders m
     <location>/data/write=<id>/period=2025-07-01/*.parquet
     <location>/_commits/0000000007.json
 
-Readers see the table before a change or after it, never in between. Nothing is deleted. A table has one writer
-at a time: a change that was prepared from an outdated version is refused.
+Readers see the table before a change or after it, never in between. Nothing is deleted. A table must have one writer
+at a time. A change that was prepared from an outdated version is refused, but on an object store two commits in the
+same instant can both pass.
 """
 
 import json
@@ -18,7 +19,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from ratemill.functions.dates import month_start, utc_date
 from ratemill.operators.merge import upsert
@@ -82,10 +83,13 @@ class StoredTable:
         self._last_seen = version
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not need, for operators to expire once no job runs."""
-        used = {folder.split("/")[1] for folder in self.current().parts.values()}
+        """Data folders that neither the table nor its views need, for operators to expire once no job runs."""
+        used = {folder.split("/")[1] for version in self._versions_in_use() for folder in version.parts.values()}
         return [f"{self.location}/data/{name}" for name in self._path("data").names() if name not in used]
 
+    def _versions_in_use(self) -> list[Version]:
+        return [self.current()]
+
     def _scan(self, version: Version, parts: Collection[str] | None, schema: StructType) -> DataFrame:
         if version.parts and list(version.columns) != self.schema.names:
             # Reading would fill the unknown columns with nulls, and a merge would then store them.
@@ -123,21 +127,6 @@ class DatedTable(StoredTable):
         if self.grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
 
-    def read_with_period(self) -> DataFrame:
-        """The rows with their ``period``, the first day of their part. A filter on it skips whole folders."""
-        return self._scan(self.current(), None, StructType([*self.schema, StructField(PERIOD, DateType())]))
-
-    def as_sql(self) -> str:
-        """A query for :meth:`read_with_period` that needs nothing but Spark, so any session can run it."""
-        parts = self.current().parts
-        if not parts:
-            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
-            return f"SELECT {', '.join(nulls)}, CAST(NULL AS date) AS {PERIOD} WHERE false"
-        folders = ", ".join(f"'{folder}'" for folder in parts.values())
-        source = str(self._path("data")).replace("`", "``")
-        return f"""SELECT {", ".join(self.schema.names)}, {PERIOD} FROM parquet.`{source}`
-            WHERE concat('data/write=', write, '/{PERIOD}=', {PERIOD}) IN ({folders})"""
-
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         base = self.current()
@@ -172,9 +161,9 @@ class DatedTable(StoredTable):
         with Intermediate("updates") as computed:
             updates = computed.store(updates)
             if reaching_back_to is None:
-                periods = self._periods_of(updates)
+                periods = self.periods_of(updates)
             else:
-                reached = self._periods_of(updates.select(reaching_back_to.alias(self.dated_by)))
+                reached = self.periods_of(updates.select(reaching_back_to.alias(self.dated_by)))
                 periods = {period for period in base.parts if reached and period >= min(reached)}
             return self.prepare_rewrite(base, combine(self._scan(base, periods, self.schema), updates), periods)
 
@@ -201,7 +190,7 @@ class DatedTable(StoredTable):
             parts[period] = f"{folder}/{name}"
         return Version(base.number + 1, parts, self.schema.names, {**base.notes, "grain": self.grain})
 
-    def _periods_of(self, rows: DataFrame) -> set[str]:
+    def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that the rows fall into; the calendar bounds their number."""
         return {period for (period,) in rows.select(self._period().cast("string")).distinct().collect()}
 

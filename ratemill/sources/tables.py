@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratemill.settings import SCAN_BYTES_PER_TASK, batch_bytes
 from ratemill.sources.files import SharedPath
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import COMMIT_FOLDER
@@ -29,7 +30,8 @@ SCHEMAS = {
 # Tables whose rows are JSON documents, which take far longer to parse than to read.
 DOCUMENT_TABLES = ("provider_responses", "raw_payloads", "job_events")
 DOCUMENT_BYTES_PER_TASK = 128 * 1024
-SCAN_BYTES_PER_TASK = 128 * 1024 * 1024
+# Below this size a folder for every day would hold only tiny files, and a whole month is quickly rewritten.
+MIN_BYTES_FOR_DAY_GRAIN = 1024 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,6 +64,13 @@ def deal_out_if_small(table: DataFrame, path: str) -> DataFrame:
     return table.repartition(tasks) if tasks > 1 and size < cores * SCAN_BYTES_PER_TASK else table
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def fitting_grain(spark: SparkSession, data_dir: str, name: str) -> str:
+    """How to divide a stored table that is made from the named input. It never changes the table's rows."""
+    path = SharedPath(spark, table_path(data_dir, name))
+    return "month" if path.exists() and path.size() < MIN_BYTES_FOR_DAY_GRAIN else "day"
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    limit = bytes_per_batch or batch_bytes(spark)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit).parquet(folder)

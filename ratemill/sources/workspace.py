@@ -3,13 +3,16 @@
 import io
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Self
 from uuid import uuid4
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratemill.sources.files import SharedPath
 
@@ -17,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_ID = uuid4().hex
 _contexts_with_package: WeakSet = WeakSet()
+_passing_folders: ContextVar[list | None] = ContextVar("passing_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,7 +73,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a checkpoint it also gives the planner the true
     size, so Spark broadcasts the result exactly when it is under the session's broadcast threshold.
     """
-    return ScratchFolder(rows.sparkSession, label).fill(rows)
+    folder = ScratchFolder(rows.sparkSession, label)
+    if (passing := _passing_folders.get()) is not None:
+        passing.append(folder)
+    return folder.fill(rows)
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove what this thread materializes inside the block at its end, as a job that never ends must."""
+    folders: list[ScratchFolder] = []
+    token = _passing_folders.set(folders)
+    try:
+        yield
+    finally:
+        _passing_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, tuple]:
+    """:func:`materialize`, and some aggregates over the rows that decide the next step."""
+    stored = materialize(rows, label)
+    return stored, tuple(stored.agg(*measures).first())
 
 
 class Intermediate:

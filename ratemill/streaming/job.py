@@ -1,10 +1,12 @@
 """How streaming jobs are started, and how their batches reach stored tables exactly once."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratemill.sources.stored_table import DatedTable, Version
@@ -22,18 +24,24 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A defined job. It resumes from ``checkpoint`` whenever it is started, and ``read`` gives what it has stored."""
+    """A defined job. It resumes from ``checkpoint`` whenever it is started, and ``read`` gives what it has stored.
+
+    A job with ``discover`` has input that Spark's own sources would not notice. It looks for that at every start.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
     read: Callable[[], DataFrame]
+    discover: Callable[[], None] | None = None
 
     def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or else until the input now available is handled.
 
         ``partitions`` divides the job's state. Spark fixes it at the first start.
         """
+        if self.discover:
+            self.discover()
         settings = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
@@ -42,6 +50,13 @@ class StreamJob:
         with _session_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def run(self, every: str | None = None) -> None:
+        """Start the job and wait for it: until it is up to date, or with an interval until the process is ended."""
+        while every and self.discover:
+            self.start().awaitTermination()
+            time.sleep(self.spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0].total_seconds())
+        self.start(every).awaitTermination()
+
     def drain(self, partitions: int | None = None) -> DataFrame:
         """Handle all available input, stop, and return the stored result."""
         self.start(partitions=partitions).awaitTermination()

@@ -17,11 +17,11 @@ INCIDENT_GAP = timedelta(minutes=30)
 ANSWER_DEADLINE = timedelta(hours=1)
 
 
-def run_outcomes(polls: DataFrame, location: str) -> StreamJob:
+def run_outcomes(polls: DataFrame, location: str, grain: str | None = None) -> StreamJob:
     """Keep each run's current outcome. A late poll that decides the run earlier replaces the decision."""
     distinct_polls = drop_copies(polls.select(*DECIDING_COLUMNS), POLL_KEY)
     runs = decide_runs(distinct_polls, with_details=False).withColumnRenamed("poll_rows", "poll_count")
-    table = DatedTable(polls.sparkSession, location, runs.schema, "last_polled_at")
+    table = DatedTable(polls.sparkSession, location, runs.schema, "last_polled_at", grain)
     return upsert_job(runs, table, ["run_id"], reaching_back_to=F.col("first_polled_at"))
 
 
@@ -33,7 +33,9 @@ def event_routing(events: DataFrame, location: str) -> StreamJob:
     return StreamJob(spark, writer, checkpoint_of(location), read)
 
 
-def job_health(events: DataFrame, location: str, length: str = "1 hour", every: str = "15 minutes") -> StreamJob:
+def job_health(
+    events: DataFrame, location: str, length: str = "1 hour", every: str = "15 minutes", grain: str | None = None
+) -> StreamJob:
     """Keep the counts of events by route in sliding windows of publication time."""
     route = F.col("route")
     windows = (
@@ -48,11 +50,13 @@ def job_health(events: DataFrame, location: str, length: str = "1 hour", every:
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
         .drop("window")
     )
-    table = DatedTable(events.sparkSession, location, windows.schema, "window_start")
+    table = DatedTable(events.sparkSession, location, windows.schema, "window_start", grain)
     return upsert_job(windows, table, ["window_start"])
 
 
-def alert_incidents(events: DataFrame, location: str, gap: timedelta = INCIDENT_GAP) -> StreamJob:
+def alert_incidents(
+    events: DataFrame, location: str, gap: timedelta = INCIDENT_GAP, grain: str | None = None
+) -> StreamJob:
     """Keep each job's incidents: bursts of alerts that follow each other within ``gap``, open ones included.
 
     A new alert is an incident of its own that merges with stored ones, so a late alert can join two. Only
@@ -68,7 +72,7 @@ def alert_incidents(events: DataFrame, location: str, gap: timedelta = INCIDENT_
             F.lit(1).cast("bigint").alias("alert_count"),
         )
     )
-    table = DatedTable(events.sparkSession, location, alerts.schema, "last_alert_at")
+    table = DatedTable(events.sparkSession, location, alerts.schema, "last_alert_at", grain)
 
     def absorb(batch: DataFrame) -> Version:
         earliest = F.col("first_alert_at") - gap
@@ -103,7 +107,12 @@ def merge_incidents(incidents: DataFrame, gap: timedelta = INCIDENT_GAP) -> Data
 
 
 def request_answers(
-    requests: DataFrame, responses: DataFrame, location: str, deadline: timedelta = ANSWER_DEADLINE, lanes: int = 8
+    requests: DataFrame,
+    responses: DataFrame,
+    location: str,
+    deadline: timedelta = ANSWER_DEADLINE,
+    lanes: int = 8,
+    grain: str | None = None,
 ) -> StreamJob:
     """Keep, for every request, its answers within ``deadline``; a request without any is ``overdue``.
 
@@ -125,7 +134,7 @@ def request_answers(
     tallies = timely.unionByName(asked, allowMissingColumns=True).withColumn(
         "answer_count", F.col("first_answer_at").isNotNull().cast("bigint")
     )
-    table = DatedTable(requests.sparkSession, location, tallies.schema, "submitted_at")
+    table = DatedTable(requests.sparkSession, location, tallies.schema, "submitted_at", grain)
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (

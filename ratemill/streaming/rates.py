@@ -1,18 +1,24 @@
 """Keep rate tables up to date from streams of payloads and quotes, and convert prices as they arrive."""
 
 from datetime import date, datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import is_among
 from ratemill.operators.conversion import amount_column, conversion_outcome, convert_prices
 from ratemill.operators.marts import DAILY_SUMMARY_WINDOW_DAYS, currency_summary, trailing_window
-from ratemill.operators.quotes import DAY_KEY, keep_well_formed, latest_quotes, pivot_rates
+from ratemill.operators.quotes import DAY_KEY, QUOTE_KEY, keep_well_formed, latest_quotes, pivot_rates
 from ratemill.operators.staging import DEFAULT_LOOKBACK_DAYS, stage_rates
+from ratemill.settings import batch_bytes
+from ratemill.sources.day_index import DayIndex
 from ratemill.sources.files import SharedPath
+from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import DatedTable, StoredTable
-from ratemill.sources.workspace import Intermediate
+from ratemill.sources.workspace import passing_scratch
 from ratemill.streaming.job import StreamJob, batch_job, checkpoint_of, upsert_job
 
 
@@ -22,37 +28,76 @@ def staging_load(
     """Merge arriving payloads into the staging table, to the same result as an incremental load of them all.
 
     The state holds the winning revision of each rate, so a later file neither erases a rate that it lacks nor
-    replaces one by an older revision. The cutoff is taken once and kept with the checkpoint; if it followed the
-    table, one batch could shut out the days of the next.
+    replaces one by an older revision. Each file must arrive once; :func:`follow_zone` also takes overwritten ones.
     """
-    saved_cutoff = SharedPath(staging.spark, f"{checkpoint_of(staging.location)}/cutoff")
-    if not saved_cutoff.exists():
-        saved_cutoff.create(staging.cutoff(lookback_days).isoformat().encode())
-    cutoff = date.fromisoformat(saved_cutoff.read().decode())
+    cutoff = _fixed_cutoff(staging, checkpoint_of(staging.location), lookback_days)
     return upsert_job(stage_rates(raw, run_time, staging.targets, since=cutoff), staging, DAY_KEY)
 
 
-def latest_quote_table(quotes: DataFrame, location: str) -> StreamJob:
+def follow_zone(
+    zone: RawZone, staging: StagingTable, run_time: datetime | None = None, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> StreamJob:
+    """Merge a raw zone's new and overwritten files into the staging table, to the same result as a load of them all.
+
+    Spark's file source reads a path only once, so the stream is one of changes, which an index of the zone announces.
+    A batch rebuilds the days that its files hold or held, from all files that hold them now. An overwritten text
+    therefore leaves no trace in a key that is still quoted, and applying a batch again changes nothing.
+    """
+    spark, folder = zone.spark, f"{staging.location}/_follow"
+    cutoff, index = _fixed_cutoff(staging, folder, lookback_days), DayIndex(spark, zone, f"{folder}/index")
+    SharedPath(spark, f"{folder}/changes").make_folder()
+
+    def announce(files: DataFrame) -> None:
+        batches = 1 + files.agg(F.sum("size_bytes")).first()[0] // batch_bytes(spark)
+        in_order = files.repartitionByRange(batches, "last_day", "source_file")
+        in_order.select("source_file", "days").write.parquet(f"{folder}/changes/{uuid4().hex}")
+
+    def discover() -> None:
+        with passing_scratch():
+            index.refresh(announce)
+
+    def rebuild(changed_days: DataFrame, _: int) -> None:
+        # The calendar bounds this list.
+        if days := [day for (day,) in changed_days.distinct().collect()]:
+            with passing_scratch():
+                rebuilt = stage_rates(index.on_days(days), run_time, staging.targets)
+                staging.upsert(rebuilt.where(is_among(F.col("end_date"), days)), DAY_KEY)
+
+    reader = spark.readStream.schema("days array<date>").options(recursiveFileLookup=True, maxFilesPerTrigger=1)
+    changes = reader.parquet(f"{folder}/changes").select(F.explode("days").alias("day")).where(F.col("day") >= cutoff)
+    return StreamJob(spark, changes.writeStream.foreachBatch(rebuild), checkpoint_of(folder), staging.read, discover)
+
+
+def latest_quote_table(quotes: DataFrame, location: str, grain: str | None = None) -> StreamJob:
     """Keep the newest rate of every base, day and target, and when a revision of it last arrived.
 
     The table is its own state: a stored row competes with a batch like any other revision. That gives the same
-    winner however often a batch is applied, and only the months that a batch touches are read.
+    winner however often a batch is applied. A batch is reduced first, only its own keys are contested, and only
+    the periods that it touches are rewritten.
     """
 
     def newest(revisions: DataFrame) -> DataFrame:
         return latest_quotes(revisions, last_received_at=F.max("last_received_at"))
 
     revisions = keep_well_formed(quotes).withColumnRenamed("received_at", "last_received_at")
-    table = DatedTable(quotes.sparkSession, location, newest(revisions).schema, "end_date")
+    table = DatedTable(quotes.sparkSession, location, newest(revisions).schema, "end_date", grain)
+
+    def contest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        winners = newest(stored.join(new, QUOTE_KEY, "left_semi").unionByName(new))
+        return stored.join(new, QUOTE_KEY, "left_anti").unionByName(winners)
 
     def merge(batch: DataFrame, _: int) -> None:
-        table.commit(table.prepare_merge(batch, lambda stored, new: newest(stored.unionByName(new))))
+        table.commit(table.prepare_merge(newest(batch), contest))
 
     return batch_job(revisions, "append", merge, location, table.read)
 
 
 def live_summary(
-    quotes: DataFrame, location: str, today: date | None = None, window_days: int = DAILY_SUMMARY_WINDOW_DAYS
+    quotes: DataFrame,
+    location: str,
+    today: date | None = None,
+    window_days: int = DAILY_SUMMARY_WINDOW_DAYS,
+    grain: str | None = None,
 ) -> StreamJob:
     """Refresh the stored summary after every batch of quotes.
 
@@ -61,7 +106,7 @@ def live_summary(
     """
     spark = quotes.sparkSession
     daily_rates = pivot_rates(trailing_window(quotes, window_days, today))
-    days = DatedTable(spark, f"{location}/days", daily_rates.schema, "end_date")
+    days = DatedTable(spark, f"{location}/days", daily_rates.schema, "end_date", grain)
 
     def summarize() -> DataFrame:
         return currency_summary(days.read(), today, window_days)
@@ -76,26 +121,24 @@ def live_summary(
 
 
 def price_conversion(prices: DataFrame, rates: DataFrame, location: str, to: str = "EUR") -> StreamJob:
-    """Append converted prices to the table ``converted``, and the others, with the reason, to ``held``.
+    """Append converted prices to the folder ``output=converted``, and the others, with the reason, to ``output=held``.
 
-    ``rates`` is a static rate lookup. Held prices keep all their columns, so they can be fed in again.
+    ``rates`` is a static rate lookup. Held prices keep all their columns, so they can be fed in again. The job has no
+    state, so Spark still plans it adaptively, and splits a hot currency when the rates are too large to broadcast.
     """
-
-    def convert(rows: DataFrame) -> DataFrame:
-        return convert_prices(rows, rates, to).select(
-            *prices.columns, "currency_code", amount_column(to), conversion_outcome(to).alias("outcome")
-        )
-
-    schema = convert(prices).schema
-    converted, held = (StoredTable(prices.sparkSession, f"{location}/{name}", schema) for name in ("converted", "held"))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off in a stream's own session, to keep its state in place. This job has no
-        # state, and needs a hot currency split when the rates are too large to broadcast.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        with Intermediate("prices") as computed:
-            priced = computed.store(convert(batch))
-            converted.put(f"batch_{batch_id}", priced.where(F.col("outcome") == "converted"))
-            held.put(f"batch_{batch_id}", priced.where(F.col("outcome") != "converted"))
-
-    return batch_job(prices, "append", append, location, lambda: converted.read().unionByName(held.read()))
+    spark = prices.sparkSession
+    priced = convert_prices(prices, rates, to).select(
+        *prices.columns, "currency_code", amount_column(to), conversion_outcome(to).alias("outcome")
+    )
+    divided = priced.withColumn("output", F.when(F.col("outcome") == "converted", "converted").otherwise("held"))
+    writer = divided.writeStream.format("parquet").partitionBy("output").option("path", location)
+    read = partial(spark.read.schema(divided.schema).parquet, location)
+    return StreamJob(spark, writer, checkpoint_of(location), read)
+
+
+def _fixed_cutoff(staging: StagingTable, folder: str, lookback_days: int) -> date:
+    """The cutoff is taken once and kept; if it followed the table, one batch could shut out the days of the next."""
+    saved = SharedPath(staging.spark, f"{folder}/cutoff")
+    if not saved.exists():
+        saved.create(staging.cutoff(lookback_days).isoformat().encode())
+    return date.fromisoformat(saved.read().decode())

@@ -1,13 +1,12 @@
 """Feed a stored table to a streaming job, for example to build the job's state from history."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.settings import parallelism
+from ratemill.settings import SCAN_BYTES_PER_TASK, batch_bytes, parallelism
 from ratemill.sources.files import SharedPath
-from ratemill.sources.tables import SCAN_BYTES_PER_TASK, scan_table, stream_table, table_path
+from ratemill.sources.tables import fitting_grain, scan_table, stream_table, table_path
 from ratemill.sources.workspace import ScratchFolder
 
 # The column that says when a row of each table arrived.
@@ -20,33 +19,44 @@ ARRIVAL_COLUMNS = {
     "job_polls": "polled_at",
     "job_events": "published_at",
 }
-DEFAULT_BATCHES = 3
+MIN_BATCHES = 3
 # Every state partition writes files in every batch, which only pays off from about this much input.
 MIN_BYTES_PER_STATE_PARTITION = 512 * 1024
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A table's rows as a ``stream``, and a number of state ``partitions`` that suits their size."""
+    """A table's rows as a ``stream``, and the state ``partitions`` and table ``grain`` that suit their size."""
 
     stream: DataFrame
     partitions: int
+    grain: str
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = DEFAULT_BATCHES) -> Replay:
-    """All rows of an input table, unchanged, in several batches.
+def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = MIN_BATCHES) -> Replay:
+    """All rows of an input table, unchanged, in at least ``batches`` batches of bounded bytes.
 
     A table of many files is streamed where it lies. One with fewer files than batches is first divided by arrival
     time, in the shared folder.
     """
     table, folder = scan_table(spark, data_dir, name), table_path(data_dir, name)
     size, files = SharedPath(spark, folder).size(), len(table.inputFiles())
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(size // MIN_BYTES_PER_STATE_PARTITION, cores), size // SCAN_BYTES_PER_TASK)
     if files < batches:
-        inbox, files = ScratchFolder(spark, name), batches * tasks
+        inbox, files = ScratchFolder(spark, name), batches * _tasks_for(spark, size)
         # The row number divides rows that arrived at the same instant, however many they are.
         numbered = table.select("*", "_metadata.row_index")
         inbox.fill(numbered.repartitionByRange(files, ARRIVAL_COLUMNS[name], "row_index").drop("row_index"))
-        folder = inbox.path
-    return Replay(stream_table(spark, folder, name, math.ceil(files / batches)), min(tasks, parallelism(spark)))
+        folder, size = inbox.path, inbox.size()
+    # With a little room, files of slightly different sizes make no further batch.
+    stream = stream_table(spark, folder, name, min(batch_bytes(spark), int(size / (batches - 0.6)) + 1))
+    return Replay(stream, state_partitions(spark, data_dir, name), fitting_grain(spark, data_dir, name))
+
+
+def state_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How to divide the state of a job that is fed the named table."""
+    return min(_tasks_for(spark, SharedPath(spark, table_path(data_dir, name)).size()), parallelism(spark))
+
+
+def _tasks_for(spark: SparkSession, size: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(size // MIN_BYTES_PER_STATE_PARTITION, cores), size // SCAN_BYTES_PER_TASK)

@@ -5,11 +5,22 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.sources.raw_tables import RawTable
+from ratemill.sources.raw_zone import RawZone
+
 
 def raw_table(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     return spark.createDataFrame(list(files.items()), "source_file string, raw_data string")
 
 
+def raw_source(spark: SparkSession, files: Mapping[str, str]) -> RawTable:
+    return RawTable(raw_table(spark, files).withColumn("landed_at", F.timestamp_seconds(F.lit(0))))
+
+
+def land(zone: RawZone, files: Mapping[str, str]) -> DataFrame:
+    return zone.land(zone.spark.createDataFrame(list(files.items()), "file_path string, body string").coalesce(1))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows in ascending order, with timestamps in UTC whatever the machine's time zone."""
     chosen = frame.select(*columns) if columns else frame

@@ -7,11 +7,10 @@ import pytest
 from ratemill.cli import main
 from ratemill.plans.loads import full_load
 from ratemill.queries.catalog import PARSERS, named_queries, parameters_of
-from ratemill.sources.outbox import Outbox
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.tables import SCHEMAS, table_path
 from tests.compare import assert_same_rows, run_sql
-from tests.frames import raw_table, rows_of
+from tests.frames import raw_source, rows_of
 from tests.payloads import FILES, FIRST_RUN, may, payload
 
 
@@ -22,7 +21,8 @@ def test_requests_reach_the_summary_and_failures_set_the_exit_status(spark, samp
     shown = capsys.readouterr().out
     assert "fetch_failed" in shown
     assert "/timeframe_" in shown
-    assert main(["transform", raw, staging, f"--reports={tmp_path}/reports", "--run-time=2025-07-11T02:00"]) == 1
+    options = [f"--reports={tmp_path}/reports", "--run-time=2025-07-11T02:00", "--grain=month"]
+    assert main(["transform", raw, staging, *options]) == 1
     window = ["--today=2025-07-11", "--window-days=365"]
     assert main(["sql", "SELECT * FROM currency_summary", staging, *window, f"--output={tmp_path}/summary"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/summary").toArrow(), run_sql(sample_dir, "request_to_summary"))
@@ -43,28 +43,38 @@ def test_maintenance_of_a_table_with_other_targets(spark, tmp_path, capsys):
     (tmp_path / "raw/a.json").write_text(payload({9: {"JPY": 144}}))
     assert main(["follow", raw, *staging]) == 0
     (tmp_path / "raw/b.json").write_text(payload({1: {"JPY": 141}, 2: {"JPY": 142}, 10: {"JPY": 145}}))
-    assert main(["transform", raw, *staging, f"--reports={tmp_path}/reports", "--trust-folders"]) == 0
+    assert main(["transform", raw, *staging, f"--reports={tmp_path}/reports"]) == 0
     assert main(["backfill", raw, *staging, "--first=2025-05-02", "--last=2025-05-03"]) == 0
     assert "inserted" in capsys.readouterr().out
     assert main(["repair", *staging, f"--quarantine={tmp_path}/quarantine"]) == 0
     assert main(["unused", *staging]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert main(["catalog", raw, f"--table={tmp_path}/raw-table", "--database=yen"]) == 0
+    assert rows_of(spark.newSession().table("yen.raw_rates"), "source_file") == [("s3://a.json",), ("s3://b.json",)]
     assert main(["compact", raw, f"--archive={tmp_path}/archive"]) == 0
 
     stored = spark.table("yen.stg_currency")
     assert rows_of(stored, "end_date", "jpy_rate") == [(may(2), 142.0), (may(9), 144.0), (may(10), 145.0)]
 
 
-def test_payloads_can_come_from_a_parquet_table(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("by_name", [False, True])
+def test_payloads_can_come_from_a_parquet_table(spark, sample_dir, tmp_path, by_name):
     raw, staging = table_path(sample_dir, "raw_payloads"), StagingTable(spark, f"{tmp_path}/staging")
-    places = [f"--raw-table={raw}", f"--staging={staging.location}", f"--reports={tmp_path}/reports"]
-    main(["transform", *places, "--run-time=2025-07-11T02:00"])
+    spark.read.parquet(raw).createOrReplaceTempView("payloads")
+    source = "--raw-name=payloads" if by_name else f"--raw-table={raw}"
+    places = [source, f"--staging={staging.location}", f"--reports={tmp_path}/reports"]
+    main(["transform", *places, "--run-time=2025-07-11T02:00", "--grain=month"])
     assert_same_rows(staging.read().toArrow(), run_sql(sample_dir, "staging_full_load"))
 
 
-def test_notify_fills_the_outbox(spark, sample_dir, tmp_path):
-    assert main(["notify", "--polls", table_path(sample_dir, "job_polls"), "--outbox", str(tmp_path)]) == 0
-    assert Outbox(spark, str(tmp_path)).read().count() == run_sql(sample_dir, "run_status_to_route").num_rows
+def test_route_handles_what_notify_published(spark, sample_dir, tmp_path):
+    outbox = f"--outbox={tmp_path}/outbox"
+    for _ in range(2):
+        assert main(["notify", "--polls", table_path(sample_dir, "job_polls"), outbox]) == 0
+        assert main(["route", outbox, f"--routes={tmp_path}/routes"]) == 0
+    expected = run_sql(sample_dir, "run_status_to_route")
+    routed = spark.read.parquet(f"{tmp_path}/routes").withColumnRenamed("event_id", "run_id")
+    assert_same_rows(routed.select(*expected.column_names).toArrow(), expected)
 
 
 def test_route_writes_one_folder_per_route(spark, sample_dir, tmp_path):
@@ -75,7 +85,7 @@ def test_route_writes_one_folder_per_route(spark, sample_dir, tmp_path):
 
 
 def test_a_named_query_takes_parameters_and_reads_a_maintained_table(spark, tmp_path):
-    full_load(raw_table(spark, FILES), StagingTable(spark, f"{tmp_path}/staged_rates"))
+    full_load(raw_source(spark, FILES), StagingTable(spark, f"{tmp_path}/staged_rates"))
     chosen = ["--set=today=2025-05-31", "--set=start=2025-05-02", "--set=end=2025-05-02", "--set=targets=INR,EUR"]
     assert main(["query", "trend_series", f"--data={tmp_path}", *chosen, f"--output={tmp_path}/chart"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/chart"), "rate") == [(0.9375,), (84.0,)]

@@ -15,7 +15,7 @@ import pytest
 from ratemill.operators.completeness import answer_completeness
 from ratemill.operators.requests import month_chunks, normalize_requests
 from ratemill.operators.responses import classify_responses
-from ratemill.plans.ingest import fetch_chunks, run_ingest
+from ratemill.plans.ingest import fetch_chunks, fetch_payloads, run_ingest, zone_manifest
 from ratemill.sources import provider
 from ratemill.sources.provider import HttpTransport, LiveProvider, RecordedProvider
 from ratemill.sources.tables import SCHEMAS
@@ -94,16 +94,23 @@ def test_verdicts(spark):
 
 
 def test_partial_answers_show_what_they_lack(spark):
-    days = {"2025-05-01": {"USDEUR": 1, "USDINR": "n/a"}, "2025-05-02": {}, "2025-06-01": {"USDGBP": 1}}
-    chunks = chunks_of(spark, request(1, "2025-05-01", "2025-05-31", currencies="usd,inr,gbp,eur"))
-    fetched = fetch_chunks(chunks, recorded(spark, (1, MAY, 1, json.dumps({"quotes": days}))))
-    assert rows_of(answer_completeness(fetched)) == [(1, *MAY, "USD", 30, 1, "GBP,INR")]
+    three_days = date(2025, 5, 1), date(2025, 5, 3)
+    quotes = {"2025-05-01": {"USDEUR": 1, "USDGBP": 1}, "2025-05-02": {"USDJPY": 1}, "2025-05-03": {"USDJPY": 1}}
+    rates = {f"2025-05-0{day}": {"USD": 1, "GBP": "n/a" if day == 2 else 1} for day in (1, 2, 3, 4)}
+    bodies = {1: {"quotes": quotes}, 2: {"base": "EUR", "rates": rates}}
+    chunks = chunks_of(spark, *(request(number, *map(str, three_days), currencies="usd,gbp,eur") for number in bodies))
+    answers = recorded(spark, *[(number, three_days, 1, json.dumps(body)) for number, body in bodies.items()] * 2)
+    assert rows_of(answer_completeness(fetch_payloads(chunks, answers))) == [
+        (1, *three_days, "USD", 6, 4, 2, 0, "EUR,GBP", "2025-05-02 EUR,GBP; 2025-05-03 EUR,GBP"),
+        (2, *three_days, "EUR", 6, 1, 1, 1, "GBP", "2025-05-02 GBP"),
+    ]
 
 
 def test_live_provider_retries_only_failures_and_limits_concurrent_calls(spark, tmp_path):
     good_body = GOOD_BODY
 
-    def transport(start, end, currencies):
+    def transport(params):
+        start, currencies = date.fromisoformat(params["start_date"]), params["currencies"]
         is_retry, began = any(tmp_path.glob(f"{start}*")), time.time()
         time.sleep(0.05)
         (tmp_path / f"{start}-{uuid4()}").write_text(json.dumps([began, time.time(), currencies]))
@@ -112,12 +119,12 @@ def test_live_provider_retries_only_failures_and_limits_concurrent_calls(spark,
         return 200, "{}" if start.month == 3 else good_body
 
     chunks = chunks_of(spark, request(1, "2024-01-01", "2024-12-31", currencies="eur, gbp"))
-    fetched = fetch_chunks(chunks, LiveProvider(transport, max_concurrent_calls=2, pause_seconds=0))
+    fetched = fetch_chunks(chunks, LiveProvider(transport, max_concurrent_calls=2, pause_seconds=0, calls_per_task=2))
     outcomes = [row[1:] for row in rows_of(fetched, "chunk_no", "attempts", "verdict")]
     assert outcomes == [(3, "transport_error"), (2, "ok"), (1, "no_rates"), *[(1, "ok")] * 9]
 
     calls = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
-    assert [currencies for *_, currencies in calls] == [["EUR", "GBP"]] * 15
+    assert [currencies for *_, currencies in calls] == ["EUR,GBP"] * 15
     assert max(sum(began <= instant < ended for began, ended, _ in calls) for instant, *_ in calls) <= 2
 
 
@@ -131,7 +138,7 @@ def test_access_key_reaches_the_provider_and_nothing_else(monkeypatch):
     monkeypatch.setenv("RATES_KEY", MADE_UP_KEY)
     monkeypatch.setattr(provider, "urlopen", refuse)
     transport = HttpTransport("https://rates.example/timeframe", "RATES_KEY")
-    status, body = transport(*MAY, ["EUR", "GBP"])
+    status, body = transport({"start_date": "2025-05-01", "end_date": "2025-05-31", "currencies": "EUR,GBP"})
 
     parameters = {"start_date": ["2025-05-01"], "end_date": ["2025-05-31"], "currencies": ["EUR,GBP"]}
     assert asked == [(parameters | {"access_key": [MADE_UP_KEY]}, 30)]
@@ -161,3 +168,20 @@ def test_ingest_keeps_the_files_of_a_failed_request_and_can_run_again(spark, tmp
             "rejected",
         ]
         assert not run.all_succeeded
+
+
+def test_a_path_that_the_store_refuses_fails_only_its_own_request(spark, tmp_path):
+    roots = {1: "s3://bucket/raw", 2: f"s3://{'x' * 5000}"}
+    requests = requests_of(spark, *(request(number, *map(str, MAY), root=root) for number, root in roots.items()))
+    run = run_ingest(requests, recorded(spark, *((number, MAY, 1, GOOD_BODY) for number in roots)), str(tmp_path))
+    assert rows_of(run.files, "request_id") == [(1,)]
+    assert rows_of(run.missing, "root", "verdict") == [(roots[2], "path_refused")]
+    assert run.counts == {"succeeded": 1, "fetch_failed": 1}
+
+
+def test_the_manifest_has_the_files_of_all_runs_and_of_other_tools(spark, tmp_path):
+    for number, chunk in enumerate((MAY, JUNE)):
+        requests = requests_of(spark, request(number, *map(str, chunk)))
+        run_ingest(requests, recorded(spark, (number, chunk, 1, GOOD_BODY)), str(tmp_path))
+    (tmp_path / "foreign.json").write_text("{}")
+    assert rows_of(zone_manifest(spark, str(tmp_path)), "request_id") == [(None,), (0,), (1,)]

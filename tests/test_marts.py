@@ -68,6 +68,26 @@ def test_catalog_views_show_other_sessions_the_committed_rows(spark, tmp_path, c
     assert re.search(r"PartitionFilters: .*period#\d+ >= 2025-05-01", capsys.readouterr().out)
 
 
+def test_views_follow_a_commit_through_another_object_and_session(spark, staging):
+    spark.sql("CREATE DATABASE followed")
+    staging.publish(f"followed.{STAGING_MODEL}")
+    publish_views(spark, f"followed.{STAGING_MODEL}", may(31), 30, database="followed")
+    other = StagingTable(spark.newSession(), staging.location)
+    other.overwrite(staging_rows(other, [("NEW", may(9), 1.0, 2.0, 3.0)]))
+    for summary in (SUMMARY_MODEL, f"followed.{SUMMARY_MODEL}"):
+        assert rows_of(spark.table(summary), "base_currency") == [("NEW",)]
+    (outdated,) = staging.unused_folders()
+    assert not any(outdated in file for file in spark.table(f"followed.{STAGING_MODEL}").inputFiles())
+
+
+def test_the_folders_of_a_view_that_a_stopped_job_left_behind_are_not_unused(spark, staging):
+    staging.publish("default.left_behind")
+    replacement = staging_rows(staging, [("NEW", may(9), 1.0, 2.0, 3.0)])
+    StoredTable.commit(staging, staging.prepare_rewrite(staging.current(), replacement, staging.current().parts))
+    assert spark.table("left_behind").count() == len(STAGED)
+    assert staging.unused_folders() == []
+
+
 def test_every_check_runs_and_each_run_is_reported_once(spark, staging, tmp_path):
     reports = StoredTable(spark, f"{tmp_path}/reports", REPORT_SCHEMA)
     failing = run_checks(spark, reports.location, FIRST_RUN)
@@ -97,3 +117,10 @@ def test_dashboard_sql_refuses_commands(spark, staging):
         with pytest.raises(ValueError, match="one valid query"):
             dashboard_sql(spark, command)
     assert spark.table(TREND_MODEL).count() == len(STAGED)
+
+
+def test_dashboard_sql_cannot_break_out_into_an_insert(spark, tmp_path):
+    spark.sql(f"CREATE TABLE victim (c int) USING parquet LOCATION '{tmp_path}'")
+    with pytest.raises(ValueError, match="one valid query"):
+        dashboard_sql(spark, "SELECT 1) INSERT INTO victim (c")
+    assert spark.table("victim").isEmpty()

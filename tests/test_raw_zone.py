@@ -1,47 +1,74 @@
-"""Landing, listing and refreshing raw files. Their texts, the broken one included, are made up for these tests."""
-
-from datetime import date
-from types import SimpleNamespace
+"""Landing, listing, indexing and publishing raw files. Their texts, the broken one included, are made up."""
 
 import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 
-from ratemill.operators.payloads import filed_since
-from ratemill.sources import raw_zone
-from ratemill.sources.raw_zone import RawZone, refresh_raw
-from tests.frames import rows_of
+from ratemill.plans import loads
+from ratemill.sources import zone_files
+from ratemill.sources.day_index import DayIndex
+from ratemill.sources.raw_tables import CatalogRawTable, RawTable
+from ratemill.sources.raw_zone import RawZone
+from ratemill.sources.staging_table import StagingTable
+from tests.frames import land, rows_of
+from tests.payloads import FIRST_RUN, RATE_COLUMNS, SECOND_RUN, may, payload
 
 MAY_FILE, JUNE_FILE = "s3://b/raw/year=2025/month=05/a.json", "s3://b/raw/year=2025/month=06/a.json"
 
 
-def land(zone, files):
-    return zone.land(zone.spark.createDataFrame(list(files.items()), "file_path string, body string"))
+class WatchedZone(RawZone):
+    """Notes which files it is asked to read."""
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self.opened = set()
+
+    def read(self, files):
+        self.opened |= {name for (name,) in rows_of(files, "source_file")}
+        return super().read(files)
 
 
 def test_files_come_back_whole_under_their_own_names_and_stay_inside_the_zone(spark, tmp_path):
     files = {
         MAY_FILE: '{\n"é": 1\r\n}\n',
         "s3://../../up.json": "{cut",
-        "s3://b//_hidden/.a b+%41*[?]{:}#.json": "null",
-        "s3://b/" + "long" * 100: "[" + "1," * 100_000 + "1]",
+        "s3://b//_hidden/.a b+%41*[?]{:}#\x00!/~escaped~x/a._COPYING_": "null",
+        "s3://b/" + "long!" * 100: "[" + "1," * 100_000 + "1]",
+        "s3://b/" + "🙂" * 300 + "/": "1",
     }
     zone = RawZone(spark, f"{tmp_path}/nested/a zone")
     land(zone, files)
-    assert dict(rows_of(zone.scan(), "source_file", "raw_data")) == files
-    assert rows_of(zone.scan().where("parsed IS NULL"), "raw_data") == [("{cut",)]
+    scanned = zone.scan()
+    assert dict(rows_of(scanned, "source_file", "raw_data")) == files
+    assert rows_of(scanned.where("parsed IS NULL"), "raw_data") == [("{cut",)]
     assert all(path.is_relative_to(zone.folder) for path in tmp_path.rglob("*") if path.is_file())
 
 
-def test_paths_too_long_for_any_store_land_under_their_hashes(spark, tmp_path):
-    zone = RawZone(spark, str(tmp_path))
-    land(zone, {f"s3://b/{'x' * 5000}/{number}.json": str(number) for number in (1, 2)})
-    assert rows_of(zone.scan().where("source_file LIKE 's3://overlong/%'"), "raw_data") == [("1",), ("2",)]
+def test_names_that_other_tools_wrote_are_not_decoded(spark, tmp_path):
+    names = ["a b.json", "a%20b.json", "a+b.json", "~a.json"]
+    for name in names:
+        (tmp_path / name).write_text("{}")
+    assert rows_of(RawZone(spark, str(tmp_path), "").listing(), "source_file") == [(name,) for name in names]
+
+
+def test_a_long_name_in_another_script_wins_its_tie(spark, tmp_path):
+    zone, staging = RawZone(spark, f"{tmp_path}/raw"), StagingTable(spark, f"{tmp_path}/staging")
+    land(zone, {f"s3://{'為' * 100}/a.json": payload({1: {"EUR": 2}}), "s3://z/a.json": payload({1: {"EUR": 1}})})
+    loads.full_load(zone, staging)
+    assert rows_of(staging.read(), "eur_rate") == [(2.0,)]
+
+
+def test_a_zone_of_more_folders_than_one_task_lists(spark, tmp_path):
+    names = {f"{number % 70}/{number}/a.json" for number in range(zone_files.FOLDERS_PER_TASK + 500)}
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).touch()
+    assert rows_of(RawZone(spark, str(tmp_path), "").listing(), "source_file") == [(name,) for name in sorted(names)]
 
 
 def test_a_missing_zone_is_an_error_and_not_an_empty_table(spark, tmp_path):
-    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no raw zone"):
         RawZone(spark, f"{tmp_path}/mistyped").scan()
 
 
@@ -66,22 +93,75 @@ def test_a_stopped_landing_leaves_only_whole_files_and_can_be_repeated(spark, tm
 
 def test_object_stores_get_their_files_without_drafts(tmp_path, monkeypatch):
     store = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
-    monkeypatch.setattr(raw_zone, "FileSystem", SimpleNamespace(from_uri={"s3://b": (store, tmp_path.name)}.get))
-    monkeypatch.setattr(raw_zone, "OBJECT_STORES", (store.type_name,))
+    monkeypatch.setattr(zone_files, "task_store", {"s3a://b": (store, tmp_path.name)}.get)
+    monkeypatch.setattr(zone_files, "OBJECT_STORES", (store.type_name,))
     names = [f"{number}.json" for number in range(100)]
     files = pa.record_batch({"file_path": names, "stored_as": names, "body": names})
-    (written,) = raw_zone._write_files("s3a://b", iter([files]))
-    assert written.to_pydict() == {"file_path": names}
+    (written,) = zone_files.write_files("s3a://b", iter([files]))
+    assert written.to_pydict() == {"file_path": names, "is_refused": [False] * 100}
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {name: name for name in names}
 
 
-def test_new_files_show_only_after_a_refresh(spark, tmp_path):
-    zone = RawZone(spark, str(tmp_path))
-    land(zone, {MAY_FILE: "1"})
-    zone.register("raw_files")
-    land(zone, {JUNE_FILE: "2"})
-    assert rows_of(spark.table("raw_files"), "raw_data") == [("1",)]
-    assert rows_of(refresh_raw(spark, "raw_files"), "raw_data") == [("1",), ("2",)]
+def test_a_later_load_opens_only_changed_files_and_those_that_reach_its_cutoff(spark, tmp_path):
+    zone, staging = WatchedZone(spark, f"{tmp_path}/raw", ""), StagingTable(spark, f"{tmp_path}/staging")
+    misfiled = "year=2020/month=01/misfiled"
+    escaped = '{"quotes": {"2025-05-2\\u0030": {"INR": 80}}}'
+    old = {"old": payload({1: {"EUR": 1}}), "overwritten": payload({2: {"EUR": 1}}), "broken": "{"}
+    land(zone, old | {misfiled: payload({3: {"EUR": 1}, 20: {"EUR": 0.9}}), "escaped": escaped})
+    loads.full_load(zone, staging, FIRST_RUN)
+    loads.incremental_load(zone, staging, FIRST_RUN)
+
+    land(zone, {"overwritten": payload({21: {"EUR": 3}}), "new": payload({20: {"GBP": 2}, "2099-01-01": {"EUR": 4}})})
+    zone.opened.clear()
+    loads.incremental_load(zone, staging, SECOND_RUN)
+    assert zone.opened == {misfiled, "escaped", "overwritten", "new"}
+    merged = staging.read_between(may(20), may(31))
+    assert rows_of(merged, *RATE_COLUMNS) == [("USD", may(20), 0.9, 2.0, 80.0), ("USD", may(21), 3.0, None, None)]
+    assert staging.cutoff(0).year == 2099
+
+
+def test_the_index_forgets_expired_files_and_is_not_rewritten_without_a_change(spark, tmp_path):
+    zone = RawZone(spark, f"{tmp_path}/raw", "")
+    land(zone, {"expiring": payload({1: {"EUR": 1}}), "staying": payload({2: {"EUR": 1}, "2025-02-30": {}})})
+    index = DayIndex(spark, zone, f"{tmp_path}/index")
+    index.refresh()
+    (tmp_path / "raw/expiring").unlink()
+    assert rows_of(index.between(may(1)), "source_file") == [("staying",)]
+    for _ in range(2):
+        index.refresh()
+    assert rows_of(index.table.read(), "source_file", "days") == [("staying", [may(2)])]
+    assert index.table.current().number == 2
+
+
+def test_the_time_of_the_earliest_wanted_file_reaches_the_scan_of_a_raw_table(spark, tmp_path, capsys):
+    rows = [("old", FIRST_RUN, payload({1: {"EUR": 1}})), ("new", SECOND_RUN, payload({5: {"EUR": 1}}))]
+    columns = "source_file string, landed_at timestamp, raw_data string"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/t")
+    index = DayIndex(spark, RawTable(spark.read.parquet(f"{tmp_path}/t")), f"{tmp_path}/index")
+    index.refresh()
+    wanted = index.between(may(3))
+    assert rows_of(wanted, "source_file") == [("new",)]
+    wanted.explain("formatted")
+    assert "GreaterThanOrEqual(landed_at,2025-05-0" in capsys.readouterr().out
+
+
+def test_other_sessions_see_new_overwritten_and_expired_files_after_a_refresh(spark, tmp_path):
+    zone, analyst = RawZone(spark, f"{tmp_path}/raw"), spark.newSession()
+
+    def seen():
+        return rows_of(analyst.sql("SELECT raw_data, parsed IS NULL FROM default.raw_files"))
+
+    land(zone, {MAY_FILE: "1", "s3://b/expiring": "2", "s3://b/broken": "{"})
+    CatalogRawTable(zone, f"{tmp_path}/table").register("default.raw_files")
+    land(zone, {MAY_FILE: "3", JUNE_FILE: "4"})
+    (tmp_path / "raw/b/expiring").unlink()
+    assert seen() == [("1", False), ("2", False), ("{", True)]
+
+    reopened = CatalogRawTable(zone, f"{tmp_path}/table")
+    for _ in range(2):
+        reopened.refresh()
+        assert seen() == [("3", False), ("4", False), ("{", True)]
+    assert reopened.current().number == 2
 
 
 def test_refresh_finds_new_partitions_of_a_catalog_table(spark, tmp_path):
@@ -89,16 +169,8 @@ def test_refresh_finds_new_partitions_of_a_catalog_table(spark, tmp_path):
     (tmp_path / "year=2025").mkdir()
     (tmp_path / "year=2025/a.json").write_text("{}")
     assert spark.table("listed").isEmpty()
-    assert rows_of(refresh_raw(spark, "listed")) == [("{}", 2025)]
+    assert rows_of(RawTable.refreshed(spark, "listed").scan()) == [("{}", 2025)]
 
     (tmp_path / "year=2025").rename(tmp_path / "year=2024")
-    assert rows_of(refresh_raw(spark, "listed", complete=True)) == [("{}", 2024)]
+    assert rows_of(RawTable.refreshed(spark, "listed", complete=True).scan()) == [("{}", 2024)]
     assert rows_of(spark.sql("SHOW PARTITIONS listed")) == [("year=2024",)]
-
-
-def test_files_of_earlier_folders_are_not_opened(spark, tmp_path):
-    zone = RawZone(spark, str(tmp_path))
-    land(zone, {MAY_FILE: "1", JUNE_FILE: "2", "s3://b/loose.json": "3"})
-    listed = zone.scan()
-    (tmp_path / MAY_FILE.removeprefix("s3://")).unlink()
-    assert rows_of(filed_since(listed, date(2025, 6, 30)), "raw_data") == [("2",), ("3",)]

@@ -1,5 +1,7 @@
 """Building, merging and repairing the staging table."""
 
+from datetime import UTC, date, datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,23 +9,25 @@ from pyspark.sql import functions as F
 from ratemill.operators.merge import upsert
 from ratemill.operators.payloads import flatten_quotes, mentioning_days
 from ratemill.operators.staging import stage_rates
+from ratemill.operators.staging_audits import rebuild_horizon
 from ratemill.plans import archives, loads
+from ratemill.sources.raw_tables import RawTable
 from ratemill.sources.staging_table import StagingTable
 from ratemill.sources.stored_table import GRAINS, StoredTable
-from tests.frames import raw_table, rows_of
+from tests.frames import raw_source, raw_table, rows_of
 from tests.payloads import FILES, FIRST_RUN, LATER_FILES, MERGED, RATE_COLUMNS, SECOND_RUN, STAGED, may, payload
 
 
 @pytest.fixture
 def staging(spark, tmp_path):
     table = StagingTable(spark, f"{tmp_path}/staging")
-    loads.incremental_load(raw_table(spark, FILES), table, FIRST_RUN)
+    loads.incremental_load(raw_source(spark, FILES), table, FIRST_RUN)
     return table
 
 
 @pytest.fixture
 def all_files(spark):
-    return raw_table(spark, FILES | LATER_FILES)
+    return raw_source(spark, FILES | LATER_FILES)
 
 
 def test_first_load_takes_the_latest_well_formed_quotes(staging):
@@ -41,6 +45,29 @@ def test_rates_field_and_other_targets_are_read_on_request(spark):
     assert rows_of(staged, "end_date", "jpy_rate", "eur_rate") == [(may(4), 144.0, None), (may(5), None, 0.875)]
 
 
+def test_codes_under_rates_keep_their_spelling(spark):
+    plain = '{"base": "EUR", "rates": {"2025-05-01": {"EUR": 1.0, "EURGBP": 9.0, "inr": 95.0}}}'
+    staged = stage_rates(raw_table(spark, {"plain": plain}), accept_rates=True)
+    assert rows_of(staged, *RATE_COLUMNS) == [("EUR", may(1), 1.0, None, 95.0)]
+
+
+def test_a_stored_day_can_be_rebuilt_until_the_first_of_its_rates_expires(spark):
+    def file(landed_on, days):
+        return str(landed_on), datetime(2025, 6, landed_on, tzinfo=UTC), payload(days)
+
+    files = [
+        file(1, {1: {"EUR": 1, "GBP": 1}, 2: {"JPY": 1}, 3: {"EUR": 1}}),
+        file(5, {1: {"EUR": 1}}),
+        file(9, {1: {"JPY": 1}, 4: {"JPY": 1}}),
+    ]
+    raw = spark.createDataFrame(files, "source_file string, landed_at timestamp, raw_data string")
+    rates = {1: (1.0, 1.0), 2: (1.0, None), 3: (1.0, 1.0), 4: (None, None), 5: (None, None)}
+    columns = "base_currency string, end_date date, eur_rate double, gbp_rate double"
+    staged = spark.createDataFrame([("USD", may(day), *both) for day, both in rates.items()], columns)
+    horizon = rebuild_horizon(raw, staged, targets=["EUR", "GBP"])
+    assert rows_of(horizon) == [("USD", may(1), 5, 3, date(2026, 6, 1), date(2026, 6, 9))]
+
+
 def test_only_payloads_that_can_hold_a_wanted_day_are_parsed(spark):
     files = {
         "around": payload({1: {"EUR": 1}, 9: {"EUR": 1}}, end_date="2025-05-04"),
@@ -62,7 +89,7 @@ def test_upsert_replaces_whole_rows_and_keeps_other_repeats(spark):
 
 @pytest.mark.parametrize("grain", GRAINS)
 def test_incremental_load_changes_only_days_from_the_cutoff(spark, tmp_path, all_files, grain):
-    loads.full_load(raw_table(spark, FILES), StagingTable(spark, str(tmp_path), grain=grain), FIRST_RUN)
+    loads.full_load(raw_source(spark, FILES), StagingTable(spark, str(tmp_path), grain=grain), FIRST_RUN)
     for _ in range(2):
         reopened = StagingTable(spark, str(tmp_path))
         loads.incremental_load(all_files, reopened, SECOND_RUN)
@@ -91,7 +118,7 @@ def test_only_a_full_load_changes_the_targets(spark, staging, all_files):
 def test_stopped_loads_leave_the_table_as_it_was(staging, all_files):
     text = F.when(F.col("source_file") == "k", F.raise_error("stopped")).otherwise(F.col("raw_data"))
     with pytest.raises(PySparkException, match="stopped"):
-        loads.full_load(all_files.withColumn("raw_data", text), staging, SECOND_RUN)
+        loads.full_load(RawTable(all_files.rows.withColumn("raw_data", text)), staging, SECOND_RUN)
     loads.prepare_incremental_load(all_files, staging, SECOND_RUN)
 
     reopened = StagingTable(staging.spark, staging.location)
@@ -101,7 +128,7 @@ def test_stopped_loads_leave_the_table_as_it_was(staging, all_files):
 
 
 def test_backfill_applies_old_corrections_and_keeps_days_without_files(spark, staging):
-    raw = raw_table(spark, {name: text for name, text in (FILES | LATER_FILES).items() if "tied" not in name})
+    raw = raw_source(spark, {name: text for name, text in (FILES | LATER_FILES).items() if "tied" not in name})
     merged = loads.backfill_merge(raw, staging, may(1), may(2), SECOND_RUN)
     assert rows_of(merged, "base_currency", "end_date", "change_type", "loaded_at") == [
         ("CHF", may(1), "unchanged", FIRST_RUN),
@@ -131,7 +158,7 @@ def test_key_repair_quarantines_exactly_the_removed_rows(spark, tmp_path):
 def test_compacted_quotes_outlive_their_files(spark, tmp_path, all_files):
     archives.compact_raw_zone(raw_table(spark, FILES), f"{tmp_path}/in_steps")
     in_steps = archives.compact_raw_zone(raw_table(spark, LATER_FILES), f"{tmp_path}/in_steps")
-    assert rows_of(in_steps) == rows_of(archives.compact_raw_zone(all_files, f"{tmp_path}/at_once"))
+    assert rows_of(in_steps) == rows_of(archives.compact_raw_zone(all_files.scan(), f"{tmp_path}/at_once"))
 
 
 def test_rejected_items_are_quarantined_with_their_text(spark, tmp_path):

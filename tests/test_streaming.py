@@ -8,15 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratemill.operators.conversion import rate_lookup
+from ratemill.plans.loads import full_load
 from ratemill.queries.reporting_date import RUN_TIME, TODAY
+from ratemill.sources.outbox import Outbox
 from ratemill.sources.raw_zone import RawZone
 from ratemill.sources.staging_table import StagingTable
+from ratemill.sources.stored_table import last_version
 from ratemill.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from ratemill.streaming import operations, rates
 from ratemill.streaming.replay import ARRIVAL_COLUMNS, replay_table
 from tests.compare import assert_same_rows, run_sql
-from tests.frames import rows_of
-from tests.payloads import FILES, LATER_FILES, RATE_COLUMNS, STAGED, may
+from tests.frames import land, rows_of
+from tests.payloads import FILES, LATER_FILES, RATE_COLUMNS, STAGED, may, payload
 
 FILE_COUNT = 4
 
@@ -36,7 +39,8 @@ class Feed:
                 pq.write_table(table.filter(file_of_row == number), self.folder / name / f"{number}.parquet")
 
     def stream(self, name):
-        return stream_table(self.spark, str(self.folder / name), name, files_per_batch=2)
+        two_files = sum((self.folder / name / f"{number}.parquet").stat().st_size for number in range(3)) - 1
+        return stream_table(self.spark, str(self.folder / name), name, bytes_per_batch=two_files)
 
     def staging(self):
         table = StagingTable(self.spark, self.output)
@@ -78,6 +82,7 @@ def results(run_side_by_side, awkward_dir, tmp_path_factory):
 
     def run_with_a_crash(session, name):
         (root / name).mkdir()
+        session.conf.set("spark.ratemill.tableGrain", "month")
         feed = Feed(session, awkward_dir, root / name)
         feed.deliver(0, 1, 2)
         job = JOBS[name](feed)
@@ -98,7 +103,7 @@ def test_shuffled_input_and_a_repeated_batch_change_nothing(results, awkward_dir
 def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     events = [(0, RUN_TIME, "{}")] * 5000 + [(event_id, RUN_TIME, "{}") for event_id in range(1, 100)]
     spark.createDataFrame(events, SCHEMAS["job_events"]).coalesce(2).write.parquet(f"{tmp_path}/inbox")
-    job = operations.event_routing(stream_table(spark, f"{tmp_path}/inbox", "job_events", 2), f"{tmp_path}/routes")
+    job = operations.event_routing(stream_table(spark, f"{tmp_path}/inbox", "job_events"), f"{tmp_path}/routes")
     query = job.start(partitions=2)
     query.awaitTermination()
     assert job.read().count() == 100
@@ -108,7 +113,7 @@ def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
 def test_a_watermark_on_the_events_bounds_the_state(spark, awkward_dir, tmp_path):
     feed = Feed(spark, awkward_dir, tmp_path)
     feed.deliver(*range(FILE_COUNT))
-    events = stream_table(spark, f"{tmp_path}/job_events", "job_events", FILE_COUNT)
+    events = stream_table(spark, f"{tmp_path}/job_events", "job_events")
     job = operations.job_health(events.withWatermark("published_at", "1 hour"), feed.output)
     query = job.start(partitions=1)
     query.awaitTermination()
@@ -116,16 +121,52 @@ def test_a_watermark_on_the_events_bounds_the_state(spark, awkward_dir, tmp_path
     assert all(state.numRowsRemoved > 5 * state.numRowsTotal for state in query.lastProgress.stateOperators)
 
 
-def test_staging_follows_the_files_of_a_raw_zone(spark, tmp_path):
+def test_following_new_and_overwritten_files_equals_loading_them(spark, tmp_path):
     zone, staging = RawZone(spark, f"{tmp_path}/raw", stands_for=""), StagingTable(spark, f"{tmp_path}/staging")
+    land(zone, FILES)
+    job = rates.follow_zone(zone, staging)
+    assert rows_of(job.drain(), *RATE_COLUMNS) == STAGED
+
+    forget_that_batch_finished(job, 0)
+    withdrawn = {"b revised": payload({6: {"USDEUR": 0.25}}), "i tied": "{", "d loose spelling": "{}"}
+    land(zone, {"k": LATER_FILES["k"]} | withdrawn)
+    followed = rows_of(rates.follow_zone(zone, staging).drain(), *RATE_COLUMNS)
+    rebuilt = StagingTable(spark, f"{tmp_path}/rebuilt")
+    full_load(zone, rebuilt)
+    no_longer_quoted = STAGED[1]
+    assert followed == sorted([*rows_of(rebuilt.read(), *RATE_COLUMNS), no_longer_quoted])
+    assert {("CAD", may(1), 0.625, None, None), ("USD", may(2), 0.5, 0.625, 84.0)} <= set(followed)
+
+
+def test_one_late_quote_rewrites_one_day(spark, tmp_path):
+    def deliver_and_drain(days, rate):
+        rows = [("USD", may(day), "EUR", rate, None, RUN_TIME) for day in days]
+        spark.createDataFrame(rows, SCHEMAS["quote_revisions"]).write.parquet(f"{tmp_path}/inbox", "append")
+        quotes = stream_table(spark, f"{tmp_path}/inbox", "quote_revisions")
+        rates.latest_quote_table(quotes, f"{tmp_path}/latest").drain(partitions=2)
+        return set(last_version(spark, f"{tmp_path}/latest").parts.items())
+
+    before = deliver_and_drain(range(1, 9), 1.0)
+    assert [day for day, _ in deliver_and_drain([3], 2.0) - before] == ["2025-05-03"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
-    def land_and_drain(files):
-        zone.land(spark.createDataFrame(list(files.items()), "file_path string, body string"))
-        return rows_of(rates.staging_load(zone.stream(), staging).drain(partitions=2), *RATE_COLUMNS)
 
-    assert land_and_drain(FILES) == STAGED
-    assert ("USD", may(3), 0.8125, 0.5, None) in land_and_drain(LATER_FILES)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_a_price_stream_is_planned_adaptively(spark, awkward_dir, tmp_path, capsys):
+    feed = Feed(spark, awkward_dir, tmp_path)
+    feed.deliver(0, 1, 2)
+    query = JOBS["stream_convert_prices"](feed).start()
+    query.awaitTermination()
+    query.explain()
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+    assert {path.name for path in tmp_path.glob("output/output=*")} == {"output=converted", "output=held"}
+
+
+def test_lines_that_are_no_messages_do_not_stop_the_routing_of_an_outbox(spark, tmp_path):
+    (tmp_path / "outbox").mkdir()
+    # These lines are made up, and two are broken on purpose.
+    (tmp_path / "outbox/lines").write_text('{"RunId": "a", "Status": "FAILED"}\n' * 2 + "{cut\n[]\n")
+    job = operations.event_routing(Outbox(spark, f"{tmp_path}/outbox").stream(), f"{tmp_path}/routes")
+    assert rows_of(job.drain(partitions=1), "route") == [("alert",), ("none",), ("none",)]
 
 
 @pytest.mark.parametrize("files", [1, 5])
