@@ -55,7 +55,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     for step, multiplier in enumerate(_odd_multipliers("word", width)):
         shingles += hashes[step : step + len(shingles)] * multiplier * (step < words_left)
     shingles ^= shingles >> np.uint64(32)
-    ordered = (np.sort(shingles[start:stop][: max(1, stop - start - width + 1)]) for start, stop in pairwise(words.offsets))
+    by_text = (shingles[start:stop] for start, stop in pairwise(words.offsets.tolist()))
+    ordered = (np.sort(own[: max(1, len(own) - width + 1)]) for own in by_text)
     return [values[opens_run(values)] for values in ordered]
 
 

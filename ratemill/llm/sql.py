@@ -98,8 +98,9 @@ _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqr
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2))]) shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
     FROM (SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents)
     WHERE len(words) > 0
 ),

@@ -43,7 +43,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def _read(path: str | None, default_name: str) -> bytes:
     if path is None and FOLDER_VARIABLE not in os.environ:
-        raise ValueError(f"Give the path of a tokenizer file, or name the folder of {default_name} in {FOLDER_VARIABLE}")
+        raise ValueError(f"Give a tokenizer file, or name the folder of {default_name} in {FOLDER_VARIABLE}")
     file = Path(path) if path else Path(os.environ[FOLDER_VARIABLE], default_name)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")

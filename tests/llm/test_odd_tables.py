@@ -25,7 +25,8 @@ ROWS = [*enumerate(ODD_TEXTS), (20, TWICE), (20, TWICE), (21, TWICE), (None, pro
 
 
 def edit_all(spark, documents, _):
-    edits = documents.withColumns({"edit_no": F.lit(1), "position": F.lit(2), "deleted": F.lit(1), "inserted": F.lit("x")})
+    edit = {"edit_no": 1, "position": 2, "deleted": 1, "inserted": "x"}
+    edits = documents.withColumns({name: F.lit(value) for name, value in edit.items()})
     return apply_edits(build_token_trees(documents), edits)
 
 
@@ -64,7 +65,8 @@ def in_order(table):
 @pytest.mark.parametrize("case", STEPS)
 def test_other_columns_and_an_empty_table_change_nothing(results, case):
     plain, crowded, empty = results[case].result()
-    assert in_order(crowded.rename_columns([name.lower() for name in crowded.column_names]).select(plain.column_names)) == in_order(plain)
+    in_lower_case = crowded.rename_columns([name.lower() for name in crowded.column_names])
+    assert in_order(in_lower_case.select(plain.column_names)) == in_order(plain)
     assert (empty.num_rows, empty.column_names, empty.schema.types) == (0, plain.column_names, plain.schema.types)
     if case in dict(STAGES[:-1]):
         assert crowded.column_names == ["doc_id", "text", *CLASHING]

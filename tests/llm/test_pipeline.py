@@ -18,7 +18,7 @@ DOCUMENTS = {
     20: ESSAY,
     30: ARTICLE,
     31: with_changed_words(ARTICLE, 2, 0),
-    40: f"{prose(40, 60)} {QUESTION.upper().replace('É', 'é').replace('SS', 'ß')} {prose(41, 60)}",
+    40: f"{prose(40, 60)} {QUESTION.replace(' ', ', ')} {prose(41, 60)}",
 }
 
 
@@ -29,7 +29,12 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
         documents = spark.createDataFrame(stage(spark, documents, folder).toArrow())
         dropped[name] = left - by_id(documents).keys()
         left -= dropped[name]
-    assert dropped == {"quality_rules": {10, 11, 12}, "line_dedup": {20}, "near_dedup": {30, 31}, "decontamination": {40}}
+    assert dropped == {
+        "quality_rules": {10, 11, 12},
+        "line_dedup": {20},
+        "near_dedup": {30, 31},
+        "decontamination": {40},
+    }
 
 
 def test_a_run_gives_the_tokens_of_the_clean_text(spark, tmp_path, tokenizer):

@@ -52,7 +52,7 @@ def test_a_quote_goes_to_the_latest_earlier_original_of_its_own_topic(spark):
 @pytest.mark.parametrize("slice_rows", [MIN_SLICE_ROWS.default, 8])
 def test_a_long_chain_and_a_message_with_many_replies(spark, set_conf, slice_rows):
     set_conf(MIN_SLICE_ROWS.key, slice_rows)
-    chain = [(1, turn, "user", f"> Regards. Step {turn - 1} follows.\nRegards. Step {turn} follows.") for turn in range(100)]
+    chain = [(1, turn, "user", f"> Hello. Now step {turn - 1}.\nHello. Now step {turn}.") for turn in range(100)]
     star = [(2, turn, "user", f"> Any ideas?\nIdea {turn}." if turn else "Any ideas?") for turn in range(100)]
     linked = link_quotations(spark.createDataFrame(chain + star, MESSAGES))
     assert rows_of(linked, "conv_id", "turn", "root_turn", "depth", "position") == [
