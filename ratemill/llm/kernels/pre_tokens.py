@@ -13,6 +13,8 @@ from ratemill.llm.kernels.blocks import Texts, opens_run
 # The published splitting rule of byte-level BPE, and the endings that it takes as words after an apostrophe.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# The same rule for engines that backtrack, whose stack a million blanks in a row would otherwise overflow.
+BOUNDED_PATTERN = PATTERN.replace(r"\s+(?!\S)", r"(?>\s{1,1000}(?!\S))+")
 
 UNSEEN, LETTER, NUMBER, OTHER, SPACE = range(5)
 _kind_of_character = np.full(sys.maxunicode + 1, UNSEEN, np.uint8)

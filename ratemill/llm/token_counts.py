@@ -20,7 +20,7 @@ from tiktoken import Encoding
 
 from ratemill.llm.corpus import BlockColumns, plain_text, with_computed
 from ratemill.llm.kernels.blocks import BLOCK_BYTES, text_blocks
-from ratemill.llm.kernels.pre_tokens import PATTERN
+from ratemill.llm.kernels.pre_tokens import BOUNDED_PATTERN
 from ratemill.llm.kernels.token_tree import TokenTree
 from ratemill.llm.vocabularies import read_ranks
 from ratemill.sources.workspace import ship_package
@@ -77,8 +77,8 @@ def apply_edits(trees: DataFrame, edits: DataFrame, ranks_file: str | None = Non
 
 @lru_cache(maxsize=1)
 def _token_counter(ranks: Ranks) -> Callable[[str], int]:
-    encode = Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
-    return lambda text: len(encode(text))
+    encoding = Encoding("ranks", pat_str=BOUNDED_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
 
 
 def _build_block(ranks: Ranks, block: pa.RecordBatch) -> BlockColumns:

@@ -66,6 +66,12 @@ def test_stored_trees_follow_one_batch_of_edits_after_another(spark, corpus, tok
     assert by_id(trees, "text", "n_tokens") == expected
 
 
+def test_very_long_runs_of_white_space(spark, tokenizer):
+    texts = [" " * 1_500_000 + "x", *("\n" * length + end for length in (1_000, 1_001, 2_002) for end in ("", "x"))]
+    counted = build_token_trees(documents_of(spark, enumerate(texts)))
+    assert by_id(counted, "n_tokens") == {number: (len(tokenizer.encode(text)),) for number, text in enumerate(texts)}
+
+
 def test_odd_edits_and_rows(spark):
     documents = documents_of(spark, [(1, "abc"), (2, "abc"), (3, "x"), (3, "y"), (4, None), (None, "abc")])
     edits = [
