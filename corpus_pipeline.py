@@ -5,6 +5,9 @@ documents that the stage before has kept, and the folder of input tables. All bu
 they were given. Odd rows are treated as each operator says; no stage refuses any.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from ratemill.llm.line_dedup import drop_repeated_lines
 from ratemill.llm.near_dedup import drop_near_duplicates
 from ratemill.llm.quality_rules import drop_low_quality
 from ratemill.llm.tables import read_corpus_table
+from ratemill.session import build_session
 from ratemill.sources.workspace import Intermediate
 
 
@@ -59,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = latest.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids that are ready for training.")
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
