@@ -38,7 +38,9 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
 
 
 def test_a_run_gives_the_tokens_of_the_clean_text(spark, tmp_path, tokenizer):
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, DOCUMENTS.items(), [(1, QUESTION)]))
+    folder = write_corpus(tmp_path, DOCUMENTS.items(), [(1, QUESTION)])
+    corpus_pipeline.main([f"--data={folder}", f"--output={folder}/tokens"])
+    result = spark.read.parquet(f"{folder}/tokens")
     clean = {1: DOCUMENTS[1], 2: prose(2, 96), 3: ARTICLE, 4: ESSAY}
     assert by_id(result, "token_ids", "decode_to_text") == {
         doc_id: (tokenizer.encode(text).ids, True) for doc_id, text in clean.items()
