@@ -20,10 +20,12 @@ FEATURES = (*BYTE_CLASSES, "repeat_words", "stuttered_words", "duplicate_lines",
 LONG_WORD = 20
 # Counts are divided by the words plus this many, so that one odd word does not make a very short text an extreme.
 SMOOTHING_WORDS = 10
+# A feature stays near 0 well below this rate per word and nears 1 above it, so every kind of junk weighs alike.
+TELLING_RATE = 0.5
 
 
 def text_features(contents: pa.Array) -> np.ndarray:
-    """A row per text and a column per name in ``FEATURES``: how often the thing occurs per word, on a log scale."""
+    """A row per text and a column per name in ``FEATURES``: how often the thing occurs per word, from 0 to 1."""
     texts = Texts.of(contents)
     words = Words.of(texts)
     is_stutter = ~opens_run(words.ids) & ~opens_run(owners(words.offsets))
@@ -34,4 +36,5 @@ def text_features(contents: pa.Array) -> np.ndarray:
         [text_counts.count_duplicate_lines(content) for content in contents.to_pylist()],
         sums_by_part(text_counts.word_lengths(words) > LONG_WORD, words.offsets),
     ]
-    return np.log1p(np.column_stack(counts) / (np.diff(words.offsets) + SMOOTHING_WORDS)[:, None])
+    rates = np.column_stack(counts) / (np.diff(words.offsets) + SMOOTHING_WORDS)[:, None]
+    return np.tanh((rates / TELLING_RATE) ** 2)

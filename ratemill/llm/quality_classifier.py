@@ -51,7 +51,7 @@ def fit_quality_model(
     trusted: DataFrame,
     prior: float | None = None,
     max_positives: int = 200_000,
-    ridge: float = 0.02,
+    ridge: float = 0.002,
 ) -> QualityModel:
     """Fit a model to all ``documents``, of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
