@@ -4,9 +4,10 @@
 2. A node is posted under each coordinate-value pair of its signature. Two nodes are candidates if they collide in
    enough lists. With ``t`` collisions needed, they must meet in a list other than their ``t - 1`` longest. The rest is
    a node's *prefix*; the long lists, which boilerplate makes, are skipped (Sarawagi and Kirpal 2004; Li et al. 2008).
-3. Lists are merged in *tiles* of bounded size, where every candidate is confirmed on the full sets. A tile returns one
+3. Nodes with too many shingles that no other candidate has are set aside, which is exact and ends most boilerplate.
+4. Lists are merged in *tiles* of bounded size, where every candidate is confirmed on the full sets. A tile returns one
    label per node and never pairs.
-4. Nodes first meet those whose lists have the same head, which unites a group of near copies of any size in linear
+5. Nodes first meet those whose lists have the same head, which unites a group of near copies of any size in linear
    time. Then only the lists that still hold different labels are merged in full, so no link is lost.
 """
 
@@ -53,10 +54,14 @@ def group_near_duplicates(
     with Steps("near-duplicates") as steps:
         signed = steps.store(with_computed(documents.select(*document_key(), "text"), columns, sign).drop("text"))
         nodes = steps.store(_distinct_sets(signed.where(takes_part)))
-        members = steps.store(_with_shingles(nodes.join(_prefixes(steps, nodes, similarity), "node"), documents, similarity))
-
-        near = steps.store(_merge_lists(_home_tiles(steps, members, cell_weight), members, similarity))
-        far = _merge_lists(_remaining_tiles(steps, members, near, cell_weight), members, similarity)
+        candidates = nodes.join(_prefixes(steps, nodes, similarity), "node")
+        members = steps.store(_with_shingles(candidates, documents, similarity))
+
+        at_home = _home_tiles(steps, _linkable(steps, members, similarity), cell_weight)
+        near = lowest_reachable(steps, _merge_lists(at_home, members, similarity))
+        labels = at_home.select("node").distinct().join(near, "node", "left")
+        labels = labels.select("node", F.coalesce("root", "node").alias("label"))
+        far = _merge_lists(_remaining_tiles(steps, members.join(labels, "node"), cell_weight), members, similarity)
         components = steps.store(_component_ids(nodes, lowest_reachable(steps, near.union(far))))
 
         grouped = signed.drop("signature").join(components, "set_digest", "left")
@@ -83,7 +88,7 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _prefixes(steps: Steps, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share enough postings to have a partner: their ``prefix``, and its lowest head as their ``home``."""
+    """The nodes that share enough postings to have a partner: their ``prefix``, and its lowest head as ``home``."""
     postings = nodes.select("node", F.explode("signature").alias("posting"))
     counted = postings.groupBy("posting").agg(F.count("*").alias("size"), F.min("node").alias("head"))
     lists = steps.store(counted.where(F.col("size") > 1))
@@ -91,9 +96,8 @@ def _prefixes(steps: Steps, nodes: DataFrame, similarity: Similarity) -> DataFra
     shared = postings.join(lists, "posting").groupBy("node").agg(shortest_first.alias("lists"))
     spare = F.size("lists") - similarity.min_collisions
     prefix = F.slice("lists", 1, spare + 1)
-    return steps.store(
-        shared.where(spare >= 0).select("node", prefix["posting"].alias("prefix"), F.array_min(prefix["head"]).alias("home"))
-    )
+    home = F.array_min(prefix["head"]).alias("home")
+    return steps.store(shared.where(spare >= 0).select("node", prefix["posting"].alias("prefix"), home))
 
 
 def _with_shingles(nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,42 +107,59 @@ def _with_shingles(nodes: DataFrame, documents: DataFrame, similarity: Similarit
     return members.select("node", "home", "n_shingles", "prefix", "signature", "shingles")
 
 
-def _cells(nodes: DataFrame, keys: list[str], cell_weight: int) -> DataFrame:
-    """Divide each group of nodes into ``parts`` of bounded weight, and name its lowest node as the ``hub``."""
-    parts = F.least(F.ceil(F.sum(F.col("n_shingles") + NODE_WEIGHT) / cell_weight), F.count("*"))
-    groups = nodes.groupBy(*keys).agg(parts.alias("parts"), F.min("node").alias("hub"))
+def _linkable(steps: Steps, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes whose shared shingles would be enough for a link if one partner had them all."""
+    shingles = members.select("node", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("node").alias("node"))
+    unshared = owners.where(F.col("owners") == 1).groupBy("node").agg(F.count("*").alias("unshared"))
+    counted, size = members.select("node", "home", "n_shingles").join(unshared, "node", "left"), F.col("n_shingles")
+    return steps.store(counted.where(100 * (size - F.zeroifnull("unshared")) >= similarity.percent * size))
+
+
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + NODE_WEIGHT)
+
+
+def _cells(nodes: DataFrame, keys: list[str], cell_weight: int, *measures: Column) -> DataFrame:
+    """Divide each group of nodes into ``parts`` of bounded weight, and add further aggregates over the group."""
+    parts = F.least(F.ceil(_weight() / cell_weight), F.count("*"))
+    groups = nodes.groupBy(*keys).agg(parts.alias("parts"), *measures)
     return join_splittable(nodes, groups, keys).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
 
 
-def _home_tiles(steps: Steps, members: DataFrame, cell_weight: int) -> DataFrame:
-    """Each part of a home is a tile. The home's hub sits in all of them, and so unites their labels."""
-    cells = _cells(members.select("node", "home", "n_shingles"), ["home"], cell_weight)
-    parts = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    seats = cells.withColumn("part", F.explode(parts))
-    return steps.store(_seats(seats.withColumn("label", F.col("node")), F.struct("home", "part"), F.lit(True), F.lit(True)))
+def _home_tiles(steps: Steps, nodes: DataFrame, cell_weight: int) -> DataFrame:
+    """Each part of a home is a tile. A few hubs sit in all of them, and so unite their labels.
+
+    The shortest node is among the hubs, since pages around one template resemble it more than each other.
+    """
+    hubs = F.array(F.min("node"), F.max("node"), F.min_by("node", "n_shingles")).alias("hubs")
+    is_hub, all_parts = F.array_contains("hubs", F.col("node")), F.sequence(F.lit(0), F.col("parts") - 1)
+    seats = _cells(nodes, ["home"], cell_weight, hubs).withColumns(
+        {"part": F.explode(F.when(is_hub, all_parts).otherwise(F.array("part"))), "label": F.col("node")}
+    )
+    return steps.store(_seats(seats, F.struct("home", "part"), F.lit(True), F.lit(True)))
 
 
-def _remaining_tiles(steps: Steps, members: DataFrame, near: DataFrame, cell_weight: int) -> DataFrame:
+def _remaining_tiles(steps: Steps, labelled: DataFrame, cell_weight: int) -> DataFrame:
     """A tile for every two cells that have nodes with different labels in one prefix list."""
-    labels = near.groupBy("node").agg(F.min("label").alias("label"))
-    nodes = steps.store(members.select("node", "home", "n_shingles", "prefix").join(labels, "node"))
+    nodes = steps.store(labelled.select("node", "label", "home", "n_shingles", "prefix"))
     postings = nodes.select("node", "label", F.explode("prefix").alias("posting"))
     mixed = postings.groupBy("posting").agg(_only_label().alias("only")).where(F.col("only").isNull())
     unsettled = steps.store(join_splittable(postings, mixed, ["posting"], "left_semi"))
 
-    # Nodes that joined their home's lowest label get cells of their own, which need not meet each other again.
+    # A label with many nodes gets cells of its own, which need not meet each other again.
     waiting = nodes.drop("prefix").join(unsettled.select("node").distinct(), "node")
-    homes = waiting.groupBy("home").agg(F.min("label").alias("lowest"))
-    waiting = join_splittable(waiting, homes, ["home"]).withColumn("joined", F.col("label") == F.col("lowest"))
-    cells = _cells(steps.store(waiting), ["home", "joined"], cell_weight)
-    cells = steps.store(cells.select("node", "label", F.xxhash64("home", "joined", "part").alias("cell")))
+    sizes = waiting.groupBy("label").agg((2 * _weight() > cell_weight).alias("is_large"))
+    group = F.when(F.col("is_large"), F.col("label")).otherwise(F.col("home"))
+    waiting = steps.store(join_splittable(waiting, sizes, ["label"]).withColumn("group", group))
+    cell = F.xxhash64("is_large", "group", "part").alias("cell")
+    cells = steps.store(_cells(waiting, ["is_large", "group"], cell_weight).select("node", "label", cell))
 
     entries = unsettled.join(cells.drop("label"), "node").groupBy("posting", "cell")
     pairs = _cell_pairs(steps.store(entries.agg(_only_label().alias("label"), F.count("*").alias("size"))))
     sides = steps.store(pairs.withColumn("cell", F.explode(F.array_distinct(F.array("posted", "probing")))))
-    cell = F.col("cell")
-    seats = sides.join(cells, "cell")
-    return _seats(seats, F.struct("posted", "probing"), cell == F.col("posted"), cell == F.col("probing"))
+    is_posted, probes = (F.col("cell") == F.col(side) for side in ("posted", "probing"))
+    return _seats(sides.join(cells, "cell"), F.struct("posted", "probing"), is_posted, probes)
 
 
 def _cell_pairs(entries: DataFrame) -> DataFrame:
