@@ -9,12 +9,10 @@ from ratemill.operators.quotes import DAY_KEY
 from ratemill.operators.staging import DEFAULT_LOOKBACK_DAYS, classify_changes, one_row_per_key, stage_rates
 from ratemill.sources.day_index import DayIndex
 from ratemill.sources.raw_tables import RawSource
-from ratemill.sources.staging_table import StagingTable
+from ratemill.sources.staging_table import INDEX_FOLDER, StagingTable
 from ratemill.sources.stored_table import StoredTable, Version
 from ratemill.sources.workspace import materialize
 
-INDEX_FOLDER = "_day_index"
-
 
 def day_index(raw: RawSource, staging: StagingTable) -> DayIndex:
     """The index of raw files that is kept beside the table, brought up to date."""

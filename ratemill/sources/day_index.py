@@ -14,10 +14,11 @@ from ratemill.functions.dates import is_among, is_within
 from ratemill.operators.payloads import mentioned_days
 from ratemill.sources.raw_tables import RawSource
 from ratemill.sources.stored_table import StoredTable
-from ratemill.sources.workspace import materialize_measured
+from ratemill.sources.workspace import materialize
 
-COLUMNS = """source_file string, landed_at timestamp, size_bytes bigint, stored_as string,
-    days array<date>, last_day date"""
+# What a source's listing may say about a file, and what the index adds.
+LISTED = {"source_file": "string", "landed_at": "timestamp", "size_bytes": "bigint", "stored_as": "string"}
+NOTED = {"days": "array<date>", "last_day": "date"}
 
 
 class DayIndex:
@@ -25,7 +26,7 @@ class DayIndex:
 
     def __init__(self, spark: SparkSession, source: RawSource, location: str):
         self.source = source
-        self.table = StoredTable(spark, location, COLUMNS)
+        self.table = StoredTable(spark, location, ", ".join(map(" ".join, (LISTED | NOTED).items())))
 
     def refresh(self, announce: Callable[[DataFrame], None] | None = None) -> None:
         """Note the days of new and overwritten files, and forget expired files.
@@ -33,17 +34,19 @@ class DayIndex:
         If there are new or overwritten ones, ``announce`` first gets their rows, with the ``days`` of the new text
         and of the one it replaced. After a stop between the two steps they are announced again, so none is lost.
         """
-        listing, known = self.source.listing(), self.table.read()
-        is_first = not self.table.exists()
-        payloads = self.source.read(listing if is_first else listing.join(known, listing.columns, "left_anti"))
-        noted = payloads.select(*listing.columns, mentioned_days(payloads).alias("days"))
-        noted, (count,) = materialize_measured(noted.withColumn("last_day", F.array_max("days")), "days", F.count("*"))
-        if count and announce:
+        known = self.table.read()
+        if not (announce or self.table.exists()):
+            self._store(known, _with_days(self.source.scan()))
+            return
+        listing = self.source.listing()
+        unchanged = known.join(listing, listing.columns, "left_semi")
+        noted = materialize(_with_days(self.source.read(listing.join(known, listing.columns, "left_anti"))), "days")
+        has_news = not noted.isEmpty()
+        if has_news and announce:
             replaced = noted.join(known.select("source_file", F.col("days").alias("before")), "source_file", "left")
             announce(replaced.withColumn("days", F.array_union("days", F.coalesce("before", "days"))).drop("before"))
-        if count or not known.join(listing, listing.columns, "left_anti").isEmpty():
-            unchanged = known.join(listing, listing.columns, "left_semi")
-            self.table.put("all", unchanged.unionByName(noted, allowMissingColumns=True).hint("rebalance"))
+        if has_news or unchanged.count() < known.count():
+            self._store(unchanged, noted)
 
     def between(self, first: date, last: date | None = None) -> DataFrame:
         """The payloads of the files that hold a day of the closed range."""
@@ -53,3 +56,11 @@ class DayIndex:
     def on_days(self, days: Collection[date]) -> DataFrame:
         """The payloads of the files that hold one of the days."""
         return self.source.read(self.table.read().where(F.exists("days", lambda day: is_among(day, days))).drop("days"))
+
+    def _store(self, unchanged: DataFrame, noted: DataFrame) -> None:
+        self.table.put("all", unchanged.unionByName(noted, allowMissingColumns=True).hint("rebalance"))
+
+
+def _with_days(payloads: DataFrame) -> DataFrame:
+    listed = [name for name in LISTED if name in payloads.columns]
+    return payloads.select(*listed, mentioned_days(payloads).alias("days")).withColumn("last_day", F.array_max("days"))

@@ -42,7 +42,8 @@ class PublishedTable(DatedTable):
                 log.warning("The view %s is not in this session's catalog, and stays at an earlier version", name)
         own = self._path("").uri
         for session, views in list(_session_views.items()):
-            for name in [name for name, table in views.items() if table == own]:
+            is_running = session.sparkContext is self.spark.sparkContext
+            for name in [name for name, table in views.items() if table == own and is_running]:
                 PublishedTable(session, self.location, self.schema, self.dated_by).publish(name)
 
     def _publish_in_catalog(self, name: str) -> None:

@@ -25,7 +25,7 @@ class RawSource(Protocol):
         """The payloads of some rows of a listing, with the listing's columns."""
 
     def scan(self) -> DataFrame:
-        """All payloads."""
+        """All payloads, with the listing's columns."""
 
 
 @dataclass(frozen=True)

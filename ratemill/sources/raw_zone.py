@@ -87,6 +87,5 @@ class RawZone:
         return contents.where(content.isNotNull()).withColumn("raw_data", content.cast("string")).drop("content")
 
     def scan(self) -> DataFrame:
-        """The raw table as it is now: each file's name, time and whole text, and its ``parsed`` JSON or null."""
-        files = self.read(self.listing())
-        return files.select("source_file", "landed_at", "raw_data", json_parse(F.col("raw_data")).alias("parsed"))
+        """The raw table as it is now: each listed file with its whole text, and its ``parsed`` JSON or null."""
+        return self.read(self.listing()).withColumn("parsed", json_parse(F.col("raw_data")))

@@ -10,7 +10,10 @@ from ratemill.functions.codes import DEFAULT_TARGETS
 from ratemill.functions.rates import targets_in
 from ratemill.operators.staging import incremental_cutoff, staging_schema
 from ratemill.sources.published_table import PublishedTable
-from ratemill.sources.stored_table import last_version
+from ratemill.sources.stored_table import StoredTable, last_version
+
+# Loads keep an index of the raw files beside the table. A stream that follows the zone keeps its own in its folder.
+INDEX_FOLDER, FOLLOW_FOLDER = "_day_index", "_follow"
 
 
 class StagingTable(PublishedTable):
@@ -35,3 +38,9 @@ class StagingTable(PublishedTable):
         """The rows of a closed date range, read from the periods that can hold them."""
         periods = [part for part in self.current().parts if first.replace(day=1) <= date.fromisoformat(part) <= last]
         return self.read(periods).where(F.col("end_date").between(first, last))
+
+    def unused_folders(self) -> list[str]:
+        """The outdated folders of the table and of its indexes."""
+        places = (f"{self.location}/{index}" for index in (INDEX_FOLDER, f"{FOLLOW_FOLDER}/{INDEX_FOLDER}"))
+        indexes = (StoredTable(self.spark, place, "source_file string") for place in places)
+        return [*super().unused_folders(), *(folder for index in indexes for folder in index.unused_folders())]

@@ -16,7 +16,7 @@ from ratemill.settings import batch_bytes
 from ratemill.sources.day_index import DayIndex
 from ratemill.sources.files import SharedPath
 from ratemill.sources.raw_zone import RawZone
-from ratemill.sources.staging_table import StagingTable
+from ratemill.sources.staging_table import FOLLOW_FOLDER, INDEX_FOLDER, StagingTable
 from ratemill.sources.stored_table import DatedTable, StoredTable
 from ratemill.sources.workspace import passing_scratch
 from ratemill.streaming.job import StreamJob, batch_job, checkpoint_of, upsert_job
@@ -43,8 +43,8 @@ def follow_zone(
     A batch rebuilds the days that its files hold or held, from all files that hold them now. An overwritten text
     therefore leaves no trace in a key that is still quoted, and applying a batch again changes nothing.
     """
-    spark, folder = zone.spark, f"{staging.location}/_follow"
-    cutoff, index = _fixed_cutoff(staging, folder, lookback_days), DayIndex(spark, zone, f"{folder}/index")
+    spark, folder = zone.spark, f"{staging.location}/{FOLLOW_FOLDER}"
+    cutoff, index = _fixed_cutoff(staging, folder, lookback_days), DayIndex(spark, zone, f"{folder}/{INDEX_FOLDER}")
     SharedPath(spark, f"{folder}/changes").make_folder()
 
     def announce(files: DataFrame) -> None:
