@@ -15,13 +15,14 @@ BYTE_CLASSES = {
     "exclamations": b"!?",
     "other_marks": b"\"'()+-/:;=@[\\]^_`{}~",
 }
-FEATURES = (*BYTE_CLASSES, "repeat_words", "stuttered_words", "duplicate_lines", "long_words")
+COUNTED = (*BYTE_CLASSES, "repeat_words", "stuttered_words", "duplicate_lines", "long_words")
 
 LONG_WORD = 20
 # Counts are divided by the words plus this many, so that one odd word does not make a very short text an extreme.
 SMOOTHING_WORDS = 10
-# A feature stays near 0 well below this rate per word and nears 1 above it, so every kind of junk weighs alike.
-TELLING_RATE = 0.5
+# A feature stays near 0 well below its rate per word and nears 1 above it, so every kind of junk weighs alike.
+RATES = {"some": 0.1, "many": 0.5}
+FEATURES = tuple(f"{amount}_{name}" for amount in RATES for name in COUNTED)
 
 
 def text_features(contents: pa.Array) -> np.ndarray:
@@ -37,4 +38,4 @@ def text_features(contents: pa.Array) -> np.ndarray:
         sums_by_part(text_counts.word_lengths(words) > LONG_WORD, words.offsets),
     ]
     rates = np.column_stack(counts) / (np.diff(words.offsets) + SMOOTHING_WORDS)[:, None]
-    return np.tanh((rates / TELLING_RATE) ** 2)
+    return np.hstack([np.tanh((rates / rate) ** 2) for rate in RATES.values()])

@@ -73,7 +73,8 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_
     for quality, ids in labels[is_held_out].groupby("quality")["doc_id"]:
         assert np.mean([found[doc_id][1] == quality for doc_id in ids]) >= 0.95
 
-    labels.assign(quality=labels["quality"] ^ is_held_out).to_parquet(tmp_path / "labels.parquet")
+    turned_around = labels["quality"].mask(is_held_out, 1 - labels["quality"])
+    labels.assign(quality=turned_around).to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(table_path(sample_dir, "documents"))
     again = by_id(queries.quality_scores(spark, str(tmp_path)), "score")
     assert [again[doc_id][0] for doc_id in found] == pytest.approx([score for *_, score in found.values()], abs=1e-6)
