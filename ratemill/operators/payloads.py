@@ -53,7 +53,8 @@ def mentioned_days(raw: DataFrame) -> Column:
 
     def keys(name: str) -> Column:
         column = F.col(name)
-        parsed = json_keys(json_field(column if _is_parsed(raw, name) else F.try_parse_json(column), "quotes"))
+        quotes = json_field(column if _is_parsed(raw, name) else F.try_parse_json(column), "quotes")
+        parsed = F.filter(json_keys(quotes), lambda key: parse_rate_date(key).isNotNull())
         if _is_parsed(raw, name):
             return parsed
         return F.when(column.contains(ASCII_ESCAPE), parsed).otherwise(F.regexp_extract_all(name, F.lit(DAY_KEY_TEXT)))

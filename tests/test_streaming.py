@@ -129,7 +129,7 @@ def test_following_new_and_overwritten_files_equals_loading_them(spark, tmp_path
 
     forget_that_batch_finished(job, 0)
     withdrawn = {"b revised": payload({6: {"USDEUR": 0.25}}), "i tied": "{", "d loose spelling": "{}"}
-    land(zone, {"k": LATER_FILES["k"]} | withdrawn)
+    land(zone, {"k": LATER_FILES["k"], "absurd": payload({"+123456-01-01": {}}, note="é")} | withdrawn)
     followed = rows_of(rates.follow_zone(zone, staging).drain(), *RATE_COLUMNS)
     rebuilt = StagingTable(spark, f"{tmp_path}/rebuilt")
     full_load(zone, rebuilt)
