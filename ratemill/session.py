@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs several calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs repeat more generated classes than the hundred that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
