@@ -28,6 +28,8 @@ from ratemill.llm.steps import Steps
 WIDTH = len(FEATURES) + 1
 # Each task returns one short row per pass, so this bounds what is collected.
 MAX_SUMMING_TASKS = 4_096
+# About this many times the wanted sample passes the filter before it.
+SAMPLE_MARGIN = 4
 MAX_PASSES = 40
 TOLERANCE = 1e-5
 
@@ -67,9 +69,7 @@ def fit_quality_model(
     with Steps("quality-features") as steps:
         described = with_computed(documents.select("doc_id", "text"), "features array<double>", _describe_block)
         corpus = steps.store(described.drop("text"))
-        known = corpus.join(trusted.select("doc_id").distinct(), "doc_id")
-        sample = known.orderBy(F.xxhash64("doc_id"), "features").limit(max_positives).toArrow()
-        positives = _matrix(sample["features"].combine_chunks())
+        positives = _sample(corpus.join(trusted.select("doc_id").distinct(), "doc_id"), max_positives)
         if not len(positives):
             return QualityModel((0.0,) * WIDTH, prior or FIRST_PRIOR)
 
@@ -134,6 +134,13 @@ class _Risk:
         return risk, free_step - np.clip(strength, 0, 1) * pull
 
 
+def _sample(known: DataFrame, size: int) -> np.ndarray:
+    """The features of the rows with the lowest hashes. A filter comes first, since one task merges a top list."""
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, SAMPLE_MARGIN * size / max(known.count(), 1)
+    chosen = known.where(draw <= share).orderBy(draw, "features").limit(size)
+    return _matrix(chosen.toArrow()["features"].combine_chunks())
+
+
 def _estimate_prior(corpus: DataFrame, positives: np.ndarray, weights: np.ndarray) -> float:
     """Above a high score nearly all text is good, so the corpus's share there over the positives' is the prior.
 
