@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.evaluation import let
@@ -23,6 +23,8 @@ EXCERPT_KEY = (*DOCUMENT_KEY, "offset")
 PIECE_KEY = ("anchor", "digest")
 PIECE_COLUMNS = """doc_id bigint, checksum bigint, offset int, start int, length int, stop int, copies int,
     anchor bigint, digest bigint"""
+# Thousands of near copies can want very many stretches of one text. This bounds the row that holds them.
+PLACES_PER_ROW = 4_096
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,11 @@ def distinct_pieces(pieces: DataFrame) -> DataFrame:
 def with_text(places: DataFrame, excerpts: DataFrame, unit: Unit) -> DataFrame:
     """Add the ``text`` of each place, given by an excerpt's key, a ``start`` and a ``length``.
 
-    An excerpt meets all its places in one row, so it is split only once. The results are excerpts themselves.
+    An excerpt meets many places in one row, so it is seldom split twice. The results are excerpts themselves.
     """
     details = F.struct(*(name for name in places.columns if name not in EXCERPT_KEY))
-    wanted = places.groupBy(*EXCERPT_KEY).agg(F.collect_list(details).alias("places"))
+    lane = F.floor(F.row_number().over(Window.partitionBy(*EXCERPT_KEY).orderBy("start")) / PLACES_PER_ROW)
+    wanted = places.withColumn("lane", lane).groupBy(*EXCERPT_KEY, "lane").agg(F.collect_list(details).alias("places"))
 
     def cut_from(content: Column) -> Column:
         def cut(place: Column) -> Column:
