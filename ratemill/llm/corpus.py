@@ -49,7 +49,8 @@ def with_computed(
 ) -> DataFrame:
     """Add the ``columns``, a DDL list, that ``compute`` gives for one block of documents at a time.
 
-    A block has the ``text`` as bytes and the further ``inputs``. No other column leaves the JVM.
+    A block has the ``text`` as bytes and the further ``inputs``. No other column leaves the JVM, and whatever
+    else ``compute`` gives does not enter it.
     """
     ship_package(documents.sparkSession)
     schema = StructType.fromDDL(columns)

@@ -61,7 +61,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def sign_block(similarity: Similarity, block: pa.RecordBatch) -> dict:
-    """Each text's number of shingles, a digest of their set, and its signature as coordinate-value postings."""
+    """Each text's shingles, their number and a digest of their set, and its signature as coordinate-value postings."""
     sets = shingle_sets(block["text"], similarity.shingle_words)
     multipliers = _odd_multipliers("coordinate", similarity.coordinates)[:, None]
     lowest = np.full((len(sets), similarity.coordinates), np.iinfo(np.uint64).max, np.uint64)
@@ -71,16 +71,12 @@ def sign_block(similarity: Similarity, block: pa.RecordBatch) -> dict:
     postings = (lowest.view(np.int64) << COORDINATE_BITS) | np.arange(similarity.coordinates)
     return {
         "n_shingles": [len(shingles) for shingles in sets],
+        "shingles": lists_of(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets)))),
         "set_digest": [xxh3_128_digest(shingles) for shingles in sets],
         "signature": lists_of(postings.ravel(), np.arange(len(sets) + 1) * similarity.coordinates),
     }
 
 
-def shingle_block(similarity: Similarity, block: pa.RecordBatch) -> dict:
-    sets = shingle_sets(block["text"], similarity.shingle_words)
-    return {"shingles": lists_of(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))}
-
-
 def link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each ``node`` the lowest ``label`` that links inside its tile reach. The rows come sorted by ``tile``."""
     for tiles in whole_groups(batches, "tile", rows=256):

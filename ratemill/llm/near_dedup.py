@@ -26,7 +26,7 @@ from ratemill.llm.corpus import (
     with_computed,
     with_note,
 )
-from ratemill.llm.kernels.minhash import Similarity, link_tiles, shingle_block, sign_block
+from ratemill.llm.kernels.minhash import Similarity, link_tiles, sign_block
 from ratemill.llm.steps import Steps
 from ratemill.operators.skew import join_splittable
 
@@ -48,14 +48,9 @@ def group_near_duplicates(
     has no component. Repeated rows are one document and share its verdict. No other input column is read or returned.
     """
     require_positive(cell_weight=cell_weight)
-    sign = partial(sign_block, similarity)
-    columns = "n_shingles bigint, set_digest binary, signature array<bigint>"
-    takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     with Steps("near-duplicates") as steps:
-        signed = steps.store(with_computed(documents.select(*document_key(), "text"), columns, sign).drop("text"))
-        nodes = steps.store(_distinct_sets(signed.where(takes_part)))
-        candidates = nodes.join(_prefixes(steps, nodes, similarity), "node")
-        members = steps.store(_with_shingles(candidates, documents, similarity))
+        described, nodes, prefixes = _post_signatures(steps, documents, similarity)
+        members = steps.store(_with_shingles(nodes.join(prefixes, "node"), documents, similarity))
 
         at_home = _home_tiles(steps, _linkable(steps, members, similarity), cell_weight)
         near = lowest_reachable(steps, _merge_lists(at_home, members, similarity))
@@ -64,8 +59,8 @@ def group_near_duplicates(
         far = _merge_lists(_remaining_tiles(steps, members.join(labels, "node"), cell_weight), members, similarity)
         components = steps.store(_component_ids(nodes, lowest_reachable(steps, near.union(far))))
 
-        grouped = signed.drop("signature").join(components, "set_digest", "left")
-        component = F.coalesce(F.when(takes_part, F.col("component_id")), "doc_id")
+        grouped = described.join(components, "set_digest", "left")
+        component = F.coalesce(F.when(_takes_part(), F.col("component_id")), "doc_id")
         kept = component.eqNullSafe(F.col("doc_id"))
         return steps.result(
             grouped.select(*DOCUMENT_KEY, "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -80,6 +75,24 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return marked.where(F.col(note).isNull()).drop(note)
 
 
+def _takes_part() -> Column:
+    return F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+
+
+def _post_signatures(
+    steps: Steps, documents: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's set, the nodes, and the candidates' prefixes. The signatures are released as soon as can be."""
+    keyed = documents.select(*document_key(), "text")
+    columns = "n_shingles bigint, set_digest binary, signature array<bigint>"
+    with Steps("signatures") as of_nodes:
+        with Steps("signatures") as of_documents:
+            signed = of_documents.store(with_computed(keyed, columns, partial(sign_block, similarity)).drop("text"))
+            described = steps.store(signed.drop("signature"))
+            nodes = of_nodes.store(_distinct_sets(signed.where(_takes_part())))
+        return described, steps.store(nodes.drop("signature")), _prefixes(steps, nodes, similarity)
+
+
 def _distinct_sets(signed: DataFrame) -> DataFrame:
     """One numbered ``node`` per shingle set, with the key of its first document."""
     first = F.min(F.struct(*DOCUMENT_KEY, "n_shingles", "signature"))
@@ -101,9 +114,9 @@ def _prefixes(steps: Steps, nodes: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _with_shingles(nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Full sets are larger than their texts, so they are made again for the few nodes that need them."""
+    """Sets and signatures are larger than their texts, so they are made again for the few nodes that need them."""
     texts = nodes.join(keyed_texts(documents), list(DOCUMENT_KEY)).dropDuplicates(list(DOCUMENT_KEY))
-    members = with_computed(texts, "shingles array<bigint>", partial(shingle_block, similarity))
+    members = with_computed(texts, "signature array<bigint>, shingles array<bigint>", partial(sign_block, similarity))
     return members.select("node", "home", "n_shingles", "prefix", "signature", "shingles")
 
 
@@ -164,7 +177,8 @@ def _remaining_tiles(steps: Steps, labelled: DataFrame, cell_weight: int) -> Dat
 
 def _cell_pairs(entries: DataFrame) -> DataFrame:
     """The cells that must meet. Those that hold only a list's leading label are never paired with each other."""
-    leads = entries.groupBy("posting").agg(F.max(F.struct("size", "label"))["label"].alias("lead"))
+    largest = F.max(F.when(F.col("label").isNotNull(), F.struct("size", "label")))
+    leads = entries.groupBy("posting").agg(largest["label"].alias("lead"))
     outsiders = join_splittable(entries, leads, ["posting"]).where(_may_differ("label", "lead"))
     others = entries.select("posting", F.col("cell").alias("other_cell"), F.col("label").alias("other_label"))
     met = outsiders.join(others, "posting").where(_may_differ("label", "other_label"))
