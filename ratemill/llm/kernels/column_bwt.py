@@ -1,4 +1,4 @@
-"""Sort the suffixes of many short strings column by column (Bauer, Cox and Rosone 2013; with prefixes, Cox et al. 2016).
+"""Sort the suffixes of many short strings column by column (Bauer, Cox and Rosone 2013; Cox et al. 2016).
 
 A pass takes the next symbol of every string, from the right, and inserts the suffix that it completes into the
 collection's Burrows-Wheeler transform and its array of common prefix lengths. Between passes both arrays lie in a file,
@@ -13,14 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from ratemill.llm.kernels.blocks import Texts, whole_groups
+from ratemill.llm.kernels.blocks import Texts, offsets_of, whole_groups
+from ratemill.llm.kernels.minimizers import byte_symbols, find_pieces
 from ratemill.sources.files import task_store
 
 # A pass over one collection stays inside the processor's cache. Many collections share a file, to open fewer.
 STRINGS_PER_COLLECTION = 512
 COLLECTIONS_PER_FILE = 32
-# Stands before a string's first byte. UTF-8 never uses it.
-NO_SYMBOL = 0xFF
+# Two bytes that UTF-8 never uses: one stands before a string's first byte, and one starts an anchor's label.
+NO_SYMBOL, LABEL_MARK = 0xFF, 0xFE
+LABEL_BYTES = 3
 
 
 class Collection:
@@ -90,13 +92,16 @@ class Collection:
         return shared
 
 
-def repeated_spans(folder_uri: str, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans that repeated windows cover, in excerpts that are sorted by ``anchor``."""
+def repeated_spans(
+    folder_uri: str, window: int, anchor: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The spans that repeated windows cover, in pieces that are sorted by their anchors of this length."""
     store, folder = task_store(folder_uri)
     for groups in batched(whole_groups(batches, "anchor", STRINGS_PER_COLLECTION), COLLECTIONS_PER_FILE):
         groups = [group.sort_by([("length", "descending")]) for group in groups]
-        strings = [Texts.of(group["text"]) for group in groups]
-        found = sort_through_files([Collection(texts, window) for texts in strings], store, f"{folder}/{uuid4().hex}")
+        strings = [_with_labelled_anchors(Texts.of(group["text"]), window, anchor) for group in groups]
+        collections = [Collection(texts, window - anchor + LABEL_BYTES) for texts in strings]
+        found = sort_through_files(collections, store, f"{folder}/{uuid4().hex}")
         for group, texts, starts in zip(groups, strings, found, strict=True):
             if len(starts):
                 yield _spans(group, texts, starts, window)
@@ -119,6 +124,21 @@ def sort_through_files(collections: Sequence[Collection], store: FileSystem, ste
     return found
 
 
+def _with_labelled_anchors(pieces: Texts, window: int, anchor: int) -> Texts:
+    """Put a short label in the place of each piece's anchor, the same label for the same bytes.
+
+    Every window of a piece holds the whole anchor, so windows are equal exactly if they were before. The passes cost
+    the square of a string's length, which this cuts to a fraction.
+    """
+    *_, starts = find_pieces(byte_symbols(pieces, anchor), window, anchor)
+    in_anchor = starts[:, None] + np.arange(anchor)
+    _, number = np.unique(pieces.data[in_anchor].view(f"V{anchor}").ravel(), return_inverse=True)
+    labels = np.column_stack([np.full_like(number, LABEL_MARK), *np.divmod(number, 0x80)])
+    gaps = np.repeat(starts - anchor * np.arange(len(starts)), LABEL_BYTES)
+    data = np.insert(np.delete(pieces.data, in_anchor.ravel()), gaps, labels.ravel())
+    return Texts(data, offsets_of(np.diff(pieces.offsets) - anchor + LABEL_BYTES))
+
+
 def _read_arrays(source: pa.NativeFile, collection: Collection) -> list[np.ndarray]:
     kinds = np.dtype(np.uint8), collection.prefix_type
     return [np.frombuffer(source.read(collection.rows * kind.itemsize), kind, collection.rows) for kind in kinds]

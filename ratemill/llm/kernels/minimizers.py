@@ -53,7 +53,7 @@ def cut_batches(
         symbols = read(Texts.of(block["text"]), anchor)
         if np.diff(symbols.offsets).max() < window:
             continue
-        text, start, stop, anchor_start = _pieces(symbols, window, anchor)
+        text, start, stop, anchor_start = find_pieces(symbols, window, anchor)
         digest = symbols.hashes(start, stop)
         first = np.flatnonzero(opens_run(digest) | opens_run(text))
         last = np.append(first[1:], len(start)) - 1
@@ -72,7 +72,7 @@ def cut_batches(
         )
 
 
-def _pieces(symbols: Symbols, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+def find_pieces(symbols: Symbols, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Each piece's text, start, stop and anchor start."""
     ranked = (symbols.ranks & ~POSITION_BITS) | np.arange(len(symbols.ranks), dtype=np.uint64)
     lowest = _sliding_minimum(ranked, window - anchor + 1)[: len(ranked) - window + 1]

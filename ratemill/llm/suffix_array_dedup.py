@@ -26,7 +26,7 @@ from ratemill.sources.workspace import ScratchFolder
 SPAN_COLUMNS = "doc_id bigint, checksum bigint, start int, stop int"
 
 
-def remove_repeated_bytes(documents: DataFrame, window: int = 200, max_group: int = 512) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, window: int = 200, max_group: int = 128) -> DataFrame:
     """Remove each byte that lies in ``window`` bytes which also start anywhere else in the corpus.
 
     Adds ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` and the ``kept_bytes``. These are binary, since a
@@ -52,7 +52,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200, max_group: in
     )
 
 
-def repeated_byte_spans(documents: DataFrame, window: int = 200, max_group: int = 512) -> DataFrame:
+def repeated_byte_spans(documents: DataFrame, window: int = 200, max_group: int = 128) -> DataFrame:
     """One row for each maximal span that repeated windows cover, with its document's key."""
     require_positive(window=window, max_group=max_group)
     excerpts, found = whole_excerpts(documents), []
@@ -66,7 +66,7 @@ def repeated_byte_spans(documents: DataFrame, window: int = 200, max_group: int
                 break
 
             strings = steps.store(with_text(_strings_to_sort(distinct), excerpts, BYTES))
-            found.append(_sort_suffixes(steps, strings.where(F.col("group_size") <= max_group), window))
+            found.append(_sort_suffixes(steps, strings.where(F.col("group_size") <= max_group), window, anchor))
             excerpts = strings.where(F.col("group_size") > max_group)
             if excerpts.isEmpty():
                 break
@@ -75,7 +75,7 @@ def repeated_byte_spans(documents: DataFrame, window: int = 200, max_group: int
 
 def _anchor_lengths(window: int) -> Iterator[int]:
     """Short anchors give few pieces, and long ones small groups. At the window's length a group is one piece."""
-    slack = window * 5 // 8
+    slack = window // 2
     while slack:
         yield window - slack
         slack //= 12
@@ -89,11 +89,11 @@ def _strings_to_sort(distinct: DataFrame) -> DataFrame:
     return join_splittable(distinct.drop("digest", "copies"), undecided, ["anchor"])
 
 
-def _sort_suffixes(steps: Steps, strings: DataFrame, window: int) -> DataFrame:
+def _sort_suffixes(steps: Steps, strings: DataFrame, window: int, anchor: int) -> DataFrame:
     files = ScratchFolder(strings.sparkSession, "transforms")
     files.make_folder()
     # Sorting costs far more than reading, so the tasks are not sized by their input.
     shards = strings.repartition(shuffle_partitions(strings.sparkSession), "anchor").sortWithinPartitions("anchor")
-    spans = steps.store(shards.mapInArrow(partial(column_bwt.repeated_spans, files.uri, window), SPAN_COLUMNS))
+    spans = steps.store(shards.mapInArrow(partial(column_bwt.repeated_spans, files.uri, window, anchor), SPAN_COLUMNS))
     files.remove()
     return spans

@@ -47,7 +47,7 @@ def test_collections_share_their_files_and_leave_none_behind(tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-@pytest.mark.parametrize("max_group", [512, 3])
+@pytest.mark.parametrize("max_group", [128, 3])
 def test_every_occurrence_of_a_repeated_window_goes_however_groups_are_cut(spark, corpus, max_group):
     result = remove_repeated_bytes(documents_of(spark, corpus), max_group=max_group)
     assert by_id(result, "removed_spans", "kept_bytes") == brute_force.repeated_bytes(corpus, 200)
