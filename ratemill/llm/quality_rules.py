@@ -6,7 +6,8 @@ as the whole: a document that is half filler and half noise has an ordinary rati
 """
 
 from bisect import bisect_right
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -43,6 +44,8 @@ PROSE_BANDS = (
     Band(8_192, 0.20, 0.70),
     Band(65_536, 0.16, 0.66),
 )
+# Bands are fitted to a histogram with this many bins per unit of the ratio.
+RATIO_BINS = 1_000
 
 
 @dataclass(frozen=True)
@@ -97,14 +100,59 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return keep_where(documents, partial(judge_quality, rules=rules), F.col("kept"))
 
 
-def _measure(rules: QualityRules, block: pa.RecordBatch) -> BlockColumns:
-    texts, contents = Texts.of(block["text"]), block["text"].to_pylist()
-    words = Words.of(texts)
+def fit_bands(
+    trusted: DataFrame,
+    rules: QualityRules = QualityRules(),
+    tail: float = 0.005,
+    margin: float = 0.02,
+    min_documents: int = 50,
+) -> QualityRules:
+    """The ``rules`` with bands that suit the ``trusted`` documents, such as code or another script.
+
+    Each quarter of a doubling of the length gets the band that leaves out the share ``tail`` of them at either end,
+    widened by ``margin``. A quarter with fewer than ``min_documents`` takes the band of its whole doubling, and a
+    doubling with fewer keeps the given bands, so an empty table changes nothing. All rows count, repeated ones again,
+    except null and empty texts. Only ``text`` is read, and one row per band is collected.
+    """
+    if not 0 <= tail < 0.5 or margin < 0:
+        raise ValueError(f"tail must lie from 0 to below 0.5 and margin must not be negative, not {tail} and {margin}")
+    binned = with_computed(trusted.select("text"), "bits int, quarter int, bin int", partial(_bin_ratios, rules))
+    histogram = binned.where(F.col("bits") > 0).groupBy("bits", "quarter", "bin").count()
+    ends = F.percentile("bin", [float(tail), 1.0 - tail], F.col("count"))
+    fitted = {
+        (bits, quarter): (low / RATIO_BINS - margin, (high + 1) / RATIO_BINS + margin)
+        for bits, quarter, size, (low, high) in histogram.rollup("bits", "quarter").agg(F.sum("count"), ends).collect()
+        if bits and size >= min_documents
+    }
+
+    def band(start: int) -> Band:
+        bits, quarter = _length_class(start)
+        return Band(start, *(fitted.get((bits, quarter)) or fitted.get((bits, None)) or rules.band(start)[1:]))
+
+    starts = {(eighths << bits) // 8 for bits, _ in fitted for eighths in range(4, 9)}
+    return replace(rules, bands=tuple(map(band, sorted(starts | {given.from_bytes for given in rules.bands}))))
+
+
+def _length_class(length: int) -> tuple[int, int]:
+    """The number of a length's bits, and the quarter of that doubling in which it lies."""
+    bits = length.bit_length()
+    return bits, (8 * length >> bits) % 4
+
+
+def _ratio_meter(rules: QualityRules) -> Callable[[bytes], float | None]:
     compressor = ZstdCompressor(level=rules.level, write_content_size=False)
+    return lambda content: len(compressor.compress(content)) / len(content) if content else None
+
 
-    def ratio(content: bytes) -> float | None:
-        return len(compressor.compress(content)) / len(content) if content else None
+def _bin_ratios(rules: QualityRules, block: pa.RecordBatch) -> BlockColumns:
+    contents, ratio = block["text"].to_pylist(), _ratio_meter(rules)
+    bits, quarters = zip(*(_length_class(len(content)) for content in contents), strict=True)
+    return {"bits": bits, "quarter": quarters, "bin": [int(RATIO_BINS * (ratio(content) or 0)) for content in contents]}
 
+
+def _measure(rules: QualityRules, block: pa.RecordBatch) -> BlockColumns:
+    texts, contents = Texts.of(block["text"]), block["text"].to_pylist()
+    words, ratio = Words.of(texts), _ratio_meter(rules)
     bands, chunk_band = [rules.band(len(content)) for content in contents], rules.band(rules.chunk_bytes)
     chunks = [[ratio(chunk) for chunk in _chunks(content, rules.chunk_bytes)] for content in contents]
     return {

@@ -5,7 +5,7 @@ from base64 import b85encode
 
 import pytest
 
-from ratemill.llm.quality_rules import Band, QualityRules, judge_quality
+from ratemill.llm.quality_rules import Band, QualityRules, fit_bands, judge_quality
 from ratemill.llm.tables import read_corpus_table
 from tests.frames import rows_of
 from tests.llm.corpora import by_id, documents_of, prose
@@ -71,3 +71,23 @@ def test_the_bands_reject_no_realistic_document_that_is_labelled_good(spark, lar
     documents, labels = (read_corpus_table(spark, large_sample_dir, name) for name in ("documents", "labels"))
     good = judge_quality(documents).join(labels, "doc_id").where("quality = 1 AND NOT base_failed")
     assert [kept for kept, _ in rows_of(good.groupBy("kept").count())] == [True]
+
+
+def test_fitted_bands_keep_held_out_good_text_and_reject_most_junk_that_the_word_rules_miss(spark, large_sample_dir):
+    documents, labels = (read_corpus_table(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    labelled = documents.join(labels, "doc_id")
+    rules = fit_bands(labelled.where("quality = 1 AND doc_id % 2 = 0"))
+    held_out = judge_quality(labelled.where("doc_id % 2 = 1"), rules).where("NOT base_failed")
+    kept_share = dict(rows_of(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
+    assert kept_share[1] > 0.99
+    assert kept_share[0] < 0.5
+
+
+def test_only_lengths_with_enough_trusted_documents_get_a_new_band(spark):
+    texts = [None, "", prose(0, 200_000), *[noise(200)] * 3]
+    trusted = documents_of(spark, enumerate(texts)).selectExpr("*", "'other' AS bin", "'other' AS count")
+    rules = fit_bands(trusted, QualityRules(chunk_bytes=10**7), min_documents=3)
+    assert reasons(spark, [noise(200), noise(100), noise(400)], rules) == [None, "incompressible", "incompressible"]
+    assert fit_bands(trusted.limit(0)) == QualityRules()
+    with pytest.raises(ValueError, match="tail"):
+        fit_bands(trusted, tail=0.5)
