@@ -2,12 +2,13 @@
 
 Every task builds a suffix array for each shard of its documents, and searches it for every suffix of every test item.
 A document lies in one shard, so its verdict needs no shuffle. The items are stored in the shared folder and read in
-bounded blocks, so a benchmark of any size is neither collected nor broadcast.
+bounded blocks, so a benchmark of any size is neither collected nor broadcast. A worker keeps the words of one that
+proves small, since millions of shards would otherwise all open the same few files.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from ratemill.sources.workspace import ScratchFolder
 
 FINDINGS = "n_words bigint, n_hit bigint, item_ids array<string>, matches array<struct<start: int, length: int>>"
 ITEMS_PER_BLOCK = 2_048
+# A worker keeps a benchmark of up to this many bytes between shards. Its words take a few times as much.
+MAX_KEPT_BYTES = 16 << 20
+
+ItemBlock = tuple[Words, np.ndarray]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -91,8 +96,7 @@ class _Findings:
 def _search_shard(items_uri: str, window: int, block: pa.RecordBatch) -> BlockColumns:
     shard = SuffixArray(_words(block))
     findings = _Findings(shard)
-    for items in _item_blocks(items_uri):
-        tests, item_ids = _words(items), items["item_id"].to_numpy(zero_copy_only=False)
+    for tests, item_ids in item_blocks(items_uri):
         item = owners(tests.offsets)
         needed = np.minimum(np.diff(tests.offsets), window)[item]
         for matches in shard.search(tests):
@@ -106,7 +110,28 @@ def _words(rows: pa.RecordBatch) -> Words:
     return Words.of(Texts.of(rows["text"]).lower(), ASCII_NON_ALPHANUMERICS)
 
 
-def _item_blocks(folder_uri: str) -> Iterator[pa.RecordBatch]:
+def item_blocks(folder_uri: str, max_kept_bytes: int = MAX_KEPT_BYTES) -> Iterable[ItemBlock]:
+    """The words and ids of all items in a folder that never changes: from memory if they fit, else read anew."""
+    kept = _kept_blocks(folder_uri, max_kept_bytes)
+    return map(_item_block, _stored_items(folder_uri)) if kept is None else kept
+
+
+@lru_cache(maxsize=1)
+def _kept_blocks(folder_uri: str, room: int) -> list[ItemBlock] | None:
+    blocks = []
+    for items in _stored_items(folder_uri):
+        room -= items.nbytes
+        if room < 0:
+            return None
+        blocks.append(_item_block(items))
+    return blocks
+
+
+def _item_block(items: pa.RecordBatch) -> ItemBlock:
+    return _words(items), items["item_id"].to_numpy(zero_copy_only=False)
+
+
+def _stored_items(folder_uri: str) -> Iterator[pa.RecordBatch]:
     store, folder = task_store(folder_uri)
     for part in store.get_file_info(FileSelector(folder)):
         if part.extension == "parquet":

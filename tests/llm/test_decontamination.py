@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ratemill.llm.decontamination import ITEMS_PER_BLOCK, drop_contaminated, find_contamination
+from ratemill.llm.decontamination import ITEMS_PER_BLOCK, drop_contaminated, find_contamination, item_blocks
 from ratemill.llm.kernels.blocks import Texts, Words
 from ratemill.llm.kernels.suffix_search import SuffixArray
 from tests.frames import rows_of
@@ -81,3 +81,18 @@ def test_each_row_is_dropped_or_kept_on_its_own(spark):
     documents = documents_of(spark, [*kept, (1, "a secret"), (None, "Secret!")])
     assert rows_of(drop_contaminated(documents, benchmark_of(spark, [(1, "secret")]))) == kept
     assert drop_contaminated(documents, benchmark_of(spark, [])).count() == 6
+
+
+def test_a_small_benchmark_is_read_once_and_a_large_one_gives_the_same_items(spark, tmp_path):
+    def contents(blocks):
+        return [(words.vocabulary.take(words.ids).to_pylist(), item_ids.tolist()) for words, item_ids in blocks]
+
+    folder = (tmp_path / "items").as_uri()
+    items = spark.range(5_000, numPartitions=2).selectExpr("string(id) AS item_id", "binary('item ' || id) AS text")
+    items.write.parquet(folder)
+    kept = item_blocks(folder)
+    assert item_blocks(folder) is kept
+    assert sum(len(item_ids) for _, item_ids in kept) == 5_000
+    streamed = item_blocks(folder, max_kept_bytes=50_000)
+    assert streamed is not item_blocks(folder, max_kept_bytes=50_000)
+    assert contents(streamed) == contents(kept)
