@@ -1,17 +1,19 @@
 """Turn mail and forum messages that quote each other into clean conversations.
 
-Such archives rarely say who answers whom, but a reply quotes what it answers. Quoted sentences are hashed and joined to
-the message that wrote them. The links form trees, and each tree is one conversation. No step gathers a conversation or
-a sentence's mentions in one task, however many they are.
+Such archives rarely say who answers whom, but a reply quotes what it answers. Quoted passages are hashed and joined to
+the message that wrote them. Most replies quote a whole message, which one hash settles; only the others are traced
+sentence by sentence. Quoted text is never shuffled. The links form trees, and each tree is one conversation. No step
+gathers a conversation or a passage's mentions in one task, however many they are.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,7 +31,8 @@ ATTRIBUTION_ENDINGS = ("wrote:", "writes:", "schrieb:", "a écrit :", "escribió
 SENTENCE_END = re.compile(r"[.!?]\s|[。！？]|\n\n")
 WORD = re.compile(r"\w+")
 
-PARSED_COLUMNS = "own_text string, passages array<struct<passage: bigint, level: int, weight: int>>"
+PARSED_COLUMNS = """own_text string, quote_level int, own_digest bigint, quote_digest bigint,
+    sentences array<struct<passage: bigint, level: int, weight: int>>"""
 
 
 def link_quotations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
@@ -37,9 +40,10 @@ def link_quotations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
 
     ``messages`` has a ``conv_id``, the list or topic inside which originals are sought; a ``turn``, such as a time,
     that orders it there; a ``role`` and a ``text``. Lines that start with ``>`` are quoted, one level per mark.
-    Sentences are compared without case, punctuation and line breaks, and each is traced to the latest earlier
-    message that wrote it. The parent is the source of the most text at the outermost level that has one; a tie goes
-    to the later message. A message without a parent starts a conversation.
+    Text is compared without case, punctuation and line breaks. If the outermost quote is all that an earlier message
+    wrote, the latest such message is the parent. Otherwise each quoted sentence is traced to the latest earlier
+    message that wrote it, and the parent is the source of the most text at the outermost level that has one; a tie
+    goes to the later message. A message without a parent starts a conversation.
 
     The result has ``conv_id``, ``turn`` and ``role``; ``message_id``, ``parent_id`` and ``root_id``, which are unique
     inside a ``conv_id``; ``parent_turn`` and ``root_turn``; the ``depth`` below the root; the ``position`` in the
@@ -49,14 +53,19 @@ def link_quotations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
     Repeated rows are one message. Null topics are one topic, a null turn comes first, equal turns are ordered by a
     hash, a null text is empty, and a null role is written as ``UNKNOWN_ROLE``. No other input column is read.
     """
-    given = messages.select("conv_id", "turn", F.col("role").cast("string"), plain_text().alias("text")).distinct()
+    given = messages.select("conv_id", "turn", F.col("role").cast("string"), plain_text().alias("text"))
     identity = F.xxhash64(F.to_json(F.struct("turn", "role")), "text").alias("id")
     keyed = given.select(F.struct("conv_id", "turn", identity).alias("node"), "role", "text")
     with Steps("quotations") as steps:
         parsed = steps.result(with_computed(keyed, PARSED_COLUMNS, _parse_block).drop("text"))
-        parents = steps.store(_parents(parsed))
-        places = steps.result(_places(steps, parsed.select("node"), parents))
-    return parsed.join(places, "node").select(
+        nodes = steps.store(parsed.select("node", "own_digest", "quote_digest").distinct())
+        parents = steps.store(_parents(_whole_mentions(nodes)))
+        waiting = steps.store(nodes.where(F.col("quote_digest").isNotNull()).join(parents, "node", "left_anti"))
+        if not waiting.isEmpty():
+            parents = parents.union(steps.store(_parents(_sentence_mentions(steps, parsed, waiting))))
+        places = steps.result(_places(steps, nodes.select("node"), parents))
+    cleaned = parsed.select("node", "role", "quote_level", "own_text").dropDuplicates(["node"])
+    return cleaned.join(places, "node").select(
         "node.conv_id",
         "node.turn",
         "role",
@@ -64,15 +73,34 @@ def link_quotations(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
         *(F.col(f"{end}.{field}").alias(f"{end}_{field}") for field in ("id", "turn") for end in ("parent", "root")),
         "depth",
         "position",
-        F.zeroifnull(F.array_max("passages.level")).alias("quote_level"),
+        "quote_level",
         F.col("own_text").alias("text"),
         F.format_string(template, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "own_text").alias("chat_text"),
     )
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
+def _whole_mentions(nodes: DataFrame) -> DataFrame:
+    """All that a message wrote, and all of its outermost quote, as one passage each."""
+
+    def whole(digest: str, level: int) -> Column:
+        return F.struct(F.col(digest).alias("passage"), F.lit(level).alias("level"), F.lit(1).alias("weight"))
+
+    mentions = nodes.select("node", F.inline(F.array(whole("own_digest", 0), whole("quote_digest", 1))))
+    return mentions.where(F.col("passage").isNotNull())
+
+
+def _sentence_mentions(steps: Steps, parsed: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The sentences that the waiting messages quote, and every place where one of them was written."""
+    mention = "node", F.inline("sentences")
+    quotes = steps.store(parsed.join(waiting, "node", "left_semi").select(*mention).where("level > 0").distinct())
+    written = parsed.select(*mention).where("level = 0")
+    originals = written.join(steps.store(quotes.select("passage").distinct()), "passage", "left_semi")
+    return quotes.unionByName(steps.store(originals).distinct())
+
+
+def _parents(mentions: DataFrame) -> DataFrame:
     """An as-of join of quotes with originals, as a running maximum over each passage's mentions in time."""
-    mentions = parsed.select("node.conv_id", "node", F.inline("passages")).withColumn("innermost", -F.col("level"))
+    mentions = mentions.withColumns({"conv_id": F.col("node.conv_id"), "innermost": -F.col("level")})
     is_original = F.col("level") == 0
     in_time = OrderedGroups(mentions, ["conv_id", "passage"], ["node", "innermost"])
     traced = in_time.annotate(mentions, source=max_before(F.when(is_original, F.col("node"))))
@@ -89,13 +117,26 @@ def _places(steps: Steps, nodes: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _parse_block(block: pa.RecordBatch) -> BlockColumns:
-    own_texts, passages = [], []
-    for text in block["text"].to_pylist():
-        by_level = groupby(_levelled_lines(text.decode()), itemgetter(0))
-        stretches = [(level, "\n".join(line for _, line in lines).strip("\n")) for level, lines in by_level]
-        own_texts.append("\n\n".join(stretch for level, stretch in stretches if level == 0 and stretch))
-        passages.append(list({passage for level, stretch in stretches for passage in _passages(stretch, level)}))
-    return {"own_text": own_texts, "passages": passages}
+    messages = [_parse_message(text.decode()) for text in block["text"].to_pylist()]
+    return {name: [message[name] for message in messages] for name in messages[0]}
+
+
+def _parse_message(text: str) -> dict:
+    own_stretches, sentences = [], defaultdict(list)
+    for level, lines in groupby(_levelled_lines(text), itemgetter(0)):
+        stretch = "\n".join(line for _, line in lines).strip("\n")
+        if level == 0 and stretch:
+            own_stretches.append(stretch)
+        for sentence in _normal_sentences(stretch):
+            sentences[level].append(sentence)
+    digests = {level: _digest(" ".join(found)) for level, found in sentences.items()}
+    return {
+        "own_text": "\n\n".join(own_stretches),
+        "quote_level": max(digests, default=0),
+        "own_digest": digests.get(0),
+        "quote_digest": digests.get(min(digests.keys() - {0}, default=None)),
+        "sentences": [(_digest(one), level, len(one)) for level, found in sentences.items() for one in set(found)],
+    }
 
 
 def _levelled_lines(text: str) -> list[tuple[int, str]]:
@@ -111,7 +152,9 @@ def _levelled_lines(text: str) -> list[tuple[int, str]]:
     return [line for number, line in enumerate(lines) if number not in attributions]
 
 
-def _passages(stretch: str, level: int) -> Iterator[tuple[int, int, int]]:
-    for sentence in SENTENCE_END.split(stretch.casefold()):
-        if normal := " ".join(WORD.findall(sentence)):
-            yield xxh3_64_intdigest(normal.encode()) >> 1, level, len(normal)
+def _normal_sentences(stretch: str) -> Iterator[str]:
+    return filter(None, (" ".join(WORD.findall(sentence)) for sentence in SENTENCE_END.split(stretch.casefold())))
+
+
+def _digest(passage: str) -> int:
+    return xxh3_64_intdigest(passage.encode()) >> 1

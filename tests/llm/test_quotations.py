@@ -49,6 +49,20 @@ def test_a_quote_goes_to_the_latest_earlier_original_of_its_own_topic(spark):
     assert rows_of(linked.where("parent_id IS NOT NULL"), "turn", "parent_turn") == [(5, 3), (6, 2)]
 
 
+def test_a_whole_quote_is_not_drawn_to_a_later_message_with_the_same_long_footer(spark):
+    footer = "This message is confidential and meant only for those to whom it is addressed."
+    texts = [f"Lunch? {footer}", f"Coffee? {footer}", f"> Lunch?\n> {footer}\nYes.", f">> Coffee? {footer}\nNo."]
+    linked = link_quotations(spark.createDataFrame([(1, *row) for row in zip(range(4), "abab", texts)], MESSAGES))
+    assert rows_of(linked, "turn", "parent_turn") == [(0, None), (1, None), (2, 0), (3, 1)]
+
+
+def test_repeated_rows_add_no_weight_to_a_partial_quote(spark):
+    short, long = (1, 1, "user", "Short one. And more."), (1, 2, "user", "A rather longer one. And so on.")
+    reply = (1, 3, "user", "> Short one. A rather longer one.\nAgreed.")
+    linked = link_quotations(spark.createDataFrame([*[short] * 5, long, reply, reply], MESSAGES))
+    assert rows_of(linked, "turn", "parent_turn", "position") == [(1, None, 0), (2, None, 0), (3, 2, 1)]
+
+
 @pytest.mark.parametrize("slice_rows", [MIN_SLICE_ROWS.default, 8])
 def test_a_long_chain_and_a_message_with_many_replies(spark, set_conf, slice_rows):
     set_conf(MIN_SLICE_ROWS.key, slice_rows)
