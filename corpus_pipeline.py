@@ -16,15 +16,15 @@ from ratemill.llm.corpus import plain_text
 from ratemill.llm.decontamination import drop_contaminated
 from ratemill.llm.line_dedup import drop_repeated_lines
 from ratemill.llm.near_dedup import drop_near_duplicates
-from ratemill.llm.quality_rules import drop_low_quality
+from ratemill.llm.quality_rules import drop_low_quality, fit_bands_to_corpus
 from ratemill.llm.tables import read_corpus_table
 from ratemill.session import build_session
 from ratemill.sources.workspace import Intermediate
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, null and empty ones among them, repetitive or incompressible."""
-    return drop_low_quality(docs)
+    """Drop the documents that are too short, null and empty ones among them, repetitive or compress unlike the rest."""
+    return drop_low_quality(docs, fit_bands_to_corpus(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ as the whole: a document that is half filler and half noise has an ordinary rati
 """
 
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
@@ -46,6 +47,12 @@ PROSE_BANDS = (
 )
 # Bands are fitted to a histogram with this many bins per unit of the ratio.
 RATIO_BINS = 1_000
+# Tukey's fences, in interquartile ranges beyond a quartile. Names and numbers give clean prose a long upper tail.
+LOWER_FENCE, UPPER_FENCE = 1.5, 3.0
+# About how far the ratio of long prose falls with each doubling of its length.
+FALL_PER_DOUBLING = 0.02
+# Texts are taken for copies if their phrases of this many words have the same lowest hash.
+SKETCH_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -79,9 +86,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     A null or empty text has zero counts and no ratio, and is too short. Each row is judged alone and nothing is
     shuffled, so null ids and repeated rows need no care. Other columns stay unless an output has their name.
     """
-    words, ratio = F.col("n_words"), F.col("compression_ratio")
-    too_short = words < rules.min_words
-    repeats_words = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
+    ratio, (too_short, repeats_words) = F.col("compression_ratio"), _word_failures(rules)
     odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = (
         F.when(too_short, "too_short")
@@ -133,6 +138,71 @@ def fit_bands(
     return replace(rules, bands=tuple(map(band, sorted(starts | {given.from_bytes for given in rules.bands}))))
 
 
+def fit_bands_to_corpus(
+    documents: DataFrame, rules: QualityRules = QualityRules(), margin: float = 0.015, min_documents: int = 50
+) -> QualityRules:
+    """The ``rules`` with bands around the bulk of unlabelled ``documents``, of which under a quarter may be junk.
+
+    Each quarter of a doubling of the length gets the fences of its ratios, widened by ``margin``. Rare lengths are
+    pooled with their neighbours until there are ``min_documents``, and their bands widen with the distance from the
+    pool's middle length. Only a whole corpus of fewer documents keeps the given bands.
+
+    All texts that pass the word rules count, but exact and most near copies only once, so that no page can pull a band
+    to itself. Only ``text`` is read. A short row per document is shuffled, and one per length and bin is collected.
+    """
+    require_positive(margin=margin, min_documents=min_documents)
+    columns = "n_words bigint, n_repeat_words bigint, length_step int, sketch bigint, bin int"
+    too_short, repeats_words = _word_failures(rules)
+    profiled = with_computed(documents.select("text"), columns, partial(_profile, rules))
+    passed = profiled.where(~too_short & ~repeats_words & (F.col("n_words") > 0))
+    originals = passed.groupBy("length_step", "sketch").agg(F.floor(F.avg("bin")).alias("bin"))
+    histogram = originals.groupBy("length_step", "bin").count().toArrow()
+    steps, bins, counts = (column.to_numpy() for column in histogram.columns)
+
+    fitted = {}
+    for pool in _pools(np.bincount(steps, counts), min_documents):
+        inside = (steps >= pool.start) & (steps < pool.stop)
+        low, _, high = _quartiles(bins[inside], counts[inside])
+        _, middle, _ = _quartiles(steps[inside], counts[inside])
+        low, high = low / RATIO_BINS, (high + 1) / RATIO_BINS
+        lowest, highest = low - LOWER_FENCE * (high - low) - margin, high + UPPER_FENCE * (high - low) + margin
+        for step in pool:
+            fall = FALL_PER_DOUBLING * (step - middle) / 4
+            fitted[step] = lowest - max(fall, 0), highest - min(fall, 0)
+
+    def band(start: int) -> Band:
+        return Band(start, *(fitted.get(_length_step(start)) or rules.band(start)[1:]))
+
+    starts = {((4 + edge % 4) << edge // 4) // 8 for step in fitted for edge in (step, step + 1)}
+    return replace(rules, bands=tuple(map(band, sorted(starts | {given.from_bytes for given in rules.bands}))))
+
+
+def _word_failures(rules: QualityRules) -> tuple[Column, Column]:
+    """Whether a document is too short, and whether it repeats too many words."""
+    words = F.col("n_words")
+    return words < rules.min_words, 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
+
+
+def _pools(sizes: np.ndarray, least: int) -> Iterator[range]:
+    """Runs of length steps with ``least`` documents or more, from the longest down. The last takes what is left."""
+    stop = len(sizes)
+    for start in np.flatnonzero(sizes)[::-1].tolist():
+        if sizes[start:stop].sum() >= least and not 0 < sizes[:start].sum() < least:
+            yield range(start, stop)
+            stop = start
+
+
+def _quartiles(values: np.ndarray, counts: np.ndarray) -> list[int]:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(counts[order].cumsum(), counts.sum() * np.array([0.25, 0.5, 0.75]))].tolist()
+
+
+def _length_step(length: int) -> int:
+    """The length's class as one ascending number."""
+    bits, quarter = _length_class(length)
+    return 4 * bits + quarter
+
+
 def _length_class(length: int) -> tuple[int, int]:
     """The number of a length's bits, and the quarter of that doubling in which it lies."""
     bits = length.bit_length()
@@ -150,6 +220,19 @@ def _bin_ratios(rules: QualityRules, block: pa.RecordBatch) -> BlockColumns:
     return {"bits": bits, "quarter": quarters, "bin": [int(RATIO_BINS * (ratio(content) or 0)) for content in contents]}
 
 
+def _profile(rules: QualityRules, block: pa.RecordBatch) -> BlockColumns:
+    contents, words, ratio = block["text"].to_pylist(), Words.of(Texts.of(block["text"])), _ratio_meter(rules)
+    hashes = words.hashes().view(np.int64)
+    phrases = sum(np.roll(hashes, -place) * (2 * place + 1) for place in range(SKETCH_WORDS))
+    return {
+        "n_words": np.diff(words.offsets),
+        "n_repeat_words": text_counts.count_repeat_words(words),
+        "length_step": [_length_step(len(content)) for content in contents],
+        "sketch": [phrases[start:stop][: 1 - SKETCH_WORDS].min(initial=0) for start, stop in pairwise(words.offsets)],
+        "bin": [int(RATIO_BINS * (ratio(content) or 0)) for content in contents],
+    }
+
+
 def _measure(rules: QualityRules, block: pa.RecordBatch) -> BlockColumns:
     texts, contents = Texts.of(block["text"]), block["text"].to_pylist()
     words, ratio = Words.of(texts), _ratio_meter(rules)

@@ -11,7 +11,7 @@ from ratemill.llm.decontamination import find_contamination
 from ratemill.llm.line_dedup import remove_repeated_lines
 from ratemill.llm.near_dedup import group_near_duplicates
 from ratemill.llm.quality_classifier import fit_quality_model, score_quality
-from ratemill.llm.quality_rules import judge_quality
+from ratemill.llm.quality_rules import fit_bands_to_corpus, judge_quality
 from ratemill.llm.substring_dedup import remove_repeated_phrases
 from ratemill.llm.suffix_array_dedup import remove_repeated_bytes
 from ratemill.llm.tables import read_corpus_table
@@ -28,9 +28,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts and compression ratio, and whether the quality rules keep it."""
+    """Each document's word counts and compression ratio, and whether rules fitted to the corpus keep it."""
+    documents = _documents(spark, data_dir)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(_documents(spark, data_dir)).select(
+    return judge_quality(documents, fit_bands_to_corpus(documents)).select(
         "doc_id", *counts, "base_failed", "kept", "compression_ratio", "reject_reason"
     )
 

@@ -5,10 +5,12 @@ from base64 import b85encode
 
 import pytest
 
-from ratemill.llm.quality_rules import Band, QualityRules, fit_bands, judge_quality
+from corpus_pipeline import filter_quality
+from ratemill.llm.quality_rules import Band, QualityRules, fit_bands, fit_bands_to_corpus, judge_quality
+from ratemill.llm.queries import compression_quality
 from ratemill.llm.tables import read_corpus_table
 from tests.frames import rows_of
-from tests.llm.corpora import by_id, documents_of, prose
+from tests.llm.corpora import by_id, documents_of, prose, with_changed_words
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
@@ -91,3 +93,27 @@ def test_only_lengths_with_enough_trusted_documents_get_a_new_band(spark):
     assert fit_bands(trusted.limit(0)) == QualityRules()
     with pytest.raises(ValueError, match="tail"):
         fit_bands(trusted, tail=0.5)
+
+
+def test_the_report_and_the_pipeline_reject_most_junk_that_the_word_rules_miss(spark, large_sample_dir):
+    documents, labels = (read_corpus_table(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    report = compression_quality(spark, large_sample_dir)
+    passed = report.join(labels, "doc_id").where("NOT base_failed")
+    kept_share = dict(rows_of(passed.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
+    assert kept_share[1] > 0.99
+    assert kept_share[0] < 0.5
+    assert by_id(filter_quality(spark, documents, large_sample_dir)) == by_id(report.where("kept"))
+
+
+def test_corpus_bands_follow_neither_copies_of_junk_nor_reject_prose_of_a_rare_length(spark):
+    clean = [*(prose(seed, 400 + 3 * seed) for seed in range(200)), prose(0, 100_000)]
+    spam = prose("spam", 400).replace(" ", "$$$ ")
+    texts = [None, "", *clean, *[spam] * 300, *(with_changed_words(spam, 1, seed) for seed in range(300))]
+    rules = fit_bands_to_corpus(documents_of(spark, enumerate(texts)))
+    assert reasons(spark, [spam]) == [None]
+    assert reasons(spark, [*clean, spam], rules) == [None] * len(clean) + ["repetitive"]
+
+
+@pytest.mark.parametrize("size", [0, 49])
+def test_a_tiny_corpus_keeps_the_given_bands(spark, size):
+    assert fit_bands_to_corpus(documents_of(spark, [(n, prose(n, 100)) for n in range(size)])) == QualityRules()
