@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.rates import is_positive
 from ratemill.operators.quotes import PAIR_KEY, QUOTE_KEY, between_codes
+from ratemill.operators.running_medians import running_medians
 from ratemill.operators.series import MAX_PLAUSIBLE_MOVE, by_date
 from ratemill.operators.skew import join_splittable
 from ratemill.sources.workspace import materialize
 
 # A pair's level is the median of this many earlier days, and of no fewer than the second number.
 LEVEL_DAYS, MIN_LEVEL_DAYS = 5, 3
-# A currency's move on a day is the median of its first pairs to arrive, once there are enough to outvote one glitch.
-MIN_RELATED_PAIRS, MAX_RELATED_PAIRS = 3, 15
+# A currency's move on a day is the median of all its pairs so far, once there are enough to outvote one glitch.
+MIN_RELATED_PAIRS = 3
 # Pairs with little history are pulled towards this daily spread, as if it had been seen on so many days.
 PRIOR_SPREAD, PRIOR_DAYS = 0.01, 10
 PRIOR_SQUARES = PRIOR_DAYS * PRIOR_SPREAD**2
@@ -87,20 +88,23 @@ def first_deliveries(quotes: DataFrame) -> DataFrame:
 def with_related_moves(days: DataFrame) -> DataFrame:
     """Add ``base_move`` and ``target_move``: the day's median move of the pairs with the same base or target.
 
-    Only the pairs that had arrived by then count.
+    All the pairs that had arrived by then count, and no others.
     """
     related = days = materialize(days, "days")
-    moved = days.where(F.col("move").isNotNull())
-    known = F.filter("panel", lambda pair: pair["first_received_at"] <= F.col("first_received_at"))["move"]
-    median = F.when(F.size(known) >= MIN_RELATED_PAIRS, _median(known)).otherwise(0.0)
+    arrival = "end_date", "first_received_at"
+
+    def seen_from(side: str, other: str) -> Column:
+        currency, partner = F.col(f"{side}_currency").alias("currency"), F.col(f"{other}_currency").alias("partner")
+        return F.struct(F.lit(side).alias("side"), currency, partner)
+
+    moves = days.select(F.inline(F.array(seen_from("base", "target"), seen_from("target", "base"))), *arrival, "move")
+    medians = running_medians(moves, ["side", "currency", "end_date"], "first_received_at", "move", "partner")
+    medians = materialize(medians.where(F.col("n_known") >= MIN_RELATED_PAIRS), "medians")
     for side in ("base", "target"):
-        keys = [f"{side}_currency", "end_date"]
-        # Each task keeps only its own first arrivals before the shuffle.
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("first_received_at", F.xxhash64(*QUOTE_KEY)))
-        earliest = moved.withColumn("place", place).where(F.col("place") <= MAX_RELATED_PAIRS)
-        panels = earliest.groupBy(*keys).agg(F.collect_list(F.struct("first_received_at", "move")).alias("panel"))
-        related = join_splittable(related, panels, keys, "left").withColumn(f"{side}_move", median).drop("panel")
-    return related
+        keys = [f"{side}_currency", *arrival]
+        of_side = medians.where(F.col("side") == side).select("currency", *arrival, "median")
+        related = join_splittable(related, of_side.toDF(*keys, f"{side}_move"), keys, "left")
+    return related.fillna(0.0, ["base_move", "target_move"])
 
 
 def fit_pair_behaviour(days: DataFrame) -> DataFrame:

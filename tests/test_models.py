@@ -12,7 +12,7 @@ from ratemill.models.clusters import currency_clusters
 from ratemill.operators import series
 from ratemill.operators.graph.valuations import consistent_valuations
 from ratemill.queries import learning, quotes
-from ratemill.settings import MAX_TASK_LINKS
+from ratemill.settings import MAX_TASK_LINKS, MIN_SLICE_ROWS
 from ratemill.sources.tables import SCHEMAS, read_table
 from tests.compare import connect, run_sql
 from tests.frames import rows_of
@@ -203,6 +203,25 @@ def test_glitches_are_flagged_but_a_devaluation_is_not(spark):
     assert [row[:3] for row in rows_of(scored.where("verdict = 'glitch'"))] == sorted(glitches)
 
 
+@pytest.mark.parametrize("slice_rows", [MIN_SLICE_ROWS.default, 7])
+def test_a_related_move_is_the_median_of_all_pairs_received_by_then(spark, set_conf, slice_rows):
+    set_conf(MIN_SLICE_ROWS.key, slice_rows)
+    random, rows = np.random.default_rng(0), []
+    for target, trend in {"USD": 1, "EUR": -1, "GBP": 0, "INR": 0}.items():
+        for base, minute in enumerate(random.integers(0, 80, 120).tolist()):
+            move = float(trend * minute + random.integers(-20, 20)) if random.random() < 0.9 else None
+            rows.append((f"B{base}", target, day_no(0), START + timedelta(minutes=minute), move))
+
+    def median(row, side):
+        known = sorted(one[4] for one in rows if one[side] == row[side] and one[3] <= row[3] and one[4] is not None)
+        return known[len(known) // 2] if len(known) >= anomalies.MIN_RELATED_PAIRS else 0.0
+
+    schema = "base_currency string, target_currency string, end_date date, first_received_at timestamp, move double"
+    related = anomalies.with_related_moves(spark.createDataFrame(rows, schema))
+    expected = sorted((*row[:2], median(row, 0), median(row, 1)) for row in rows)
+    assert rows_of(related, "base_currency", "target_currency", "base_move", "target_move") == expected
+
+
 def test_glitches_planted_in_realistic_quotes_are_found_with_few_false_alarms(spark, sample_dir):
     log, start = read_table(spark, sample_dir, "quote_revisions"), learning.ANOMALY_SCORING_START
     planted_at = start + timedelta(days=365)
