@@ -57,7 +57,7 @@ class RawZone:
     def listing(self) -> DataFrame:
         """Each file that is there now: its ``source_file``, ``landed_at`` and ``size_bytes``, and how it is stored.
 
-        The executors walk the folders, in as many passes as the zone's size needs, and no process holds the result.
+        The executors walk the folders, which are dealt out anew at each level, and no process holds the result.
         A zone without a folder is an error, so that a mistyped path cannot pass for an empty zone.
         """
         if not self._root.exists():

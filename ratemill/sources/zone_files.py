@@ -5,9 +5,9 @@ zone's folder.
 """
 
 import re
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,8 +25,6 @@ PATH_TOO_LONG = re.compile(r"too ?long|maximum object length|max.*path component
 
 # A call to remote storage is mostly waiting, so each task has several under way.
 CALLS_PER_TASK = 16
-# A task lists this many folders below those that it was given, and hands the rest back to be dealt out anew.
-FOLDERS_PER_TASK = 4_096
 FILES_PER_BATCH = 256
 
 ENTRY_COLUMNS = "stored_as string, is_folder boolean, landed_at timestamp, size_bytes bigint"
@@ -41,17 +39,23 @@ _ENTRY_TYPE = pa.struct(
 
 
 def list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files below the folders in ``stored_as``, and the folders that are still to be listed."""
+    """The files in the folders in ``stored_as``, and their subfolders, which are handed back to be dealt out anew.
+
+    A lone subfolder cannot be shared between tasks, so it is listed here too.
+    """
     zone = _Zone(root_uri)
-    waiting = deque(folder for batch in batches for folder in batch["stored_as"].to_pylist())
-    allowance = len(waiting) + FOLDERS_PER_TASK
-    while waiting and allowance:
-        folders = [waiting.pop() for _ in range(min(len(waiting), allowance, FILES_PER_BATCH))]
-        allowance -= len(folders)
-        entries = [entry for listed in zone.for_each(zone.entries, folders) for entry in listed]
-        waiting.extend(zone.relative(entry) for entry in entries if entry.type == FileType.Directory)
-        yield _entries((zone.relative(one), False, one.mtime_ns // 1000, one.size) for one in entries if one.is_file)
-    yield _entries((folder, True, None, None) for folder in waiting)
+    folders = (folder for batch in batches for folder in batch["stored_as"].to_pylist())
+    while True:
+        subfolders = []
+        for some in batched(folders, CALLS_PER_TASK):
+            for entries in zone.for_each(zone.entries, some):
+                subfolders.extend(zone.relative(entry) for entry in entries if entry.type == FileType.Directory)
+                if files := [entry for entry in entries if entry.is_file]:
+                    yield _entries((zone.relative(file), False, file.mtime_ns // 1000, file.size) for file in files)
+        if len(subfolders) != 1:
+            break
+        folders = subfolders
+    yield _entries((folder, True, None, None) for folder in subfolders)
 
 
 def read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

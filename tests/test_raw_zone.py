@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ratemill.plans import loads
 from ratemill.sources import zone_files
@@ -60,13 +61,26 @@ def test_a_long_name_in_another_script_wins_its_tie(spark, tmp_path):
 
 
 def test_a_zone_of_more_folders_than_one_task_lists(spark, tmp_path):
-    names = {f"{number % 70}/{number}/a.json" for number in range(zone_files.FOLDERS_PER_TASK + 500)}
+    names = {f"{number % 70}/{number}/a.json" for number in range(4_596)}
     for name in names:
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).touch()
     assert rows_of(RawZone(spark, str(tmp_path), "").listing(), "source_file") == [(name,) for name in sorted(names)]
 
 
+def test_the_months_of_one_root_are_listed_by_several_tasks(spark, tmp_path):
+    months = [f"b/raw/{year}/{month}" for year in (2024, 2025) for month in range(1, 13)]
+    names = ["a.json", "b/a.json", *(f"{month}/{number}.json" for month in months for number in range(3))]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    listing = RawZone(spark, str(tmp_path), "").listing()
+    assert rows_of(listing, "source_file") == [(name,) for name in sorted(names)]
+    # Each task stores what it has listed in a file of its own.
+    by_task = spark.read.parquet(*listing.inputFiles()).where("NOT is_folder").groupBy("_metadata.file_path").count()
+    assert by_task.agg(F.max("count")).first()[0] < len(names) / 2
+
+
 def test_a_missing_zone_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no raw zone"):
         RawZone(spark, f"{tmp_path}/mistyped").scan()
