substring_dedup: shuffle the text once instead of three times

Symptom: Removing repeated phrases from 0.51 GB of documents wrote and read 3,865 MB of shuffle, 7.59 times the input.
Evidence: Three joins on the document key (contested pieces, phrase texts, the search) each shuffled the whole corpus, 1,693 MB together.
Fix: Store the documents once in the shared folder, bucketed by that key, so that each of these joins moves only its other side.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1044 -> 1077 s, shuffle 6.87 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.79 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 6146 -> 6303 s, shuffle 49.60 -> 33.33 GB, spill 0.00 -> 0.00 GB, read 44.10 -> 49.83 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 598 -> 652 s, shuffle 1.66 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 146 -> 146 MB.

@@ -28,15 +28,16 @@ def text_bytes() -> Column:
     return plain_text().cast("binary")
 
 
-def document_key() -> tuple[Column, Column]:
-    """The columns of ``DOCUMENT_KEY``, computed from a table of documents."""
-    checksum = F.zeroifnull(F.crc32(F.col("text").cast("string").cast("binary")))
-    return F.col("doc_id").cast("bigint").alias("doc_id"), checksum.alias("checksum")
+def document_key(stored_key: Sequence[str] = ()) -> tuple[Column, Column]:
+    """The columns of ``DOCUMENT_KEY``, computed from a table of documents unless it has them as ``stored_key``."""
+    computed = F.col("doc_id").cast("bigint"), F.zeroifnull(F.crc32(F.col("text").cast("string").cast("binary")))
+    doc_id, checksum = map(F.col, stored_key) if stored_key else computed
+    return doc_id.alias("doc_id"), checksum.alias("checksum")
 
 
-def keyed_texts(documents: DataFrame) -> DataFrame:
+def keyed_texts(documents: DataFrame, stored_key: Sequence[str] = ()) -> DataFrame:
     """The key and the ``text`` as bytes, of the documents that have an id."""
-    return documents.where(F.col("doc_id").isNotNull()).select(*document_key(), text_bytes().alias("text"))
+    return documents.where(F.col("doc_id").isNotNull()).select(*document_key(stored_key), text_bytes().alias("text"))
 
 
 def unused_name() -> str:
@@ -70,10 +71,10 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
-def with_note(documents: DataFrame, notes: DataFrame, name: str) -> DataFrame:
+def with_note(documents: DataFrame, notes: DataFrame, name: str, stored_key: Sequence[str] = ()) -> DataFrame:
     """Add the column ``note`` of ``notes``, which has one row per ``DOCUMENT_KEY`` at most, under ``name``."""
     noted_id, noted_checksum = unused_name(), unused_name()
-    doc_id, checksum = document_key()
+    doc_id, checksum = document_key(stored_key)
     renamed = notes.select(*DOCUMENT_KEY, "note").toDF(noted_id, noted_checksum, name)
     is_same_document = (doc_id == F.col(noted_id)) & (checksum == F.col(noted_checksum))
     return documents.join(renamed, is_same_document, "left").drop(noted_id, noted_checksum)

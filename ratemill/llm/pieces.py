@@ -5,7 +5,7 @@ neighbouring windows that share an anchor (see :mod:`ratemill.llm.kernels.minimi
 the same ``anchor``, and equal pieces have the same ``digest`` too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,8 +44,8 @@ WORDS = Unit(
 )
 
 
-def whole_excerpts(documents: DataFrame) -> DataFrame:
-    return keyed_texts(documents).withColumn("offset", F.lit(0))
+def whole_excerpts(documents: DataFrame, stored_key: Sequence[str] = ()) -> DataFrame:
+    return keyed_texts(documents, stored_key).withColumn("offset", F.lit(0))
 
 
 def recurring_pieces(steps: Steps, excerpts: DataFrame, unit: Unit, window: int, anchor: int) -> DataFrame:

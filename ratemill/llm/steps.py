@@ -1,11 +1,13 @@
 """Stored steps of a long job, which keep its disk use to that of the step under way."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratemill.settings import shuffle_partitions
 from ratemill.sources.workspace import ScratchFolder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,6 +34,24 @@ class Steps:
         with _releasing_shuffles(rows.sparkSession):
             return ScratchFolder(rows.sparkSession, self._label).fill(rows)
 
+    def bucketed_result(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A :meth:`result` in one bucket per shuffle partition, so that a join on ``keys`` moves only its other side.
+
+        Spark learns of buckets only from the catalog, so the files are entered there until they have been opened.
+        """
+        spark, table = rows.sparkSession, f"ratemill_{uuid4().hex}"
+        folder, buckets = ScratchFolder(spark, self._label), shuffle_partitions(spark)
+        # A table does not take every column name that a DataFrame does.
+        numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
+        by = [f"c{rows.columns.index(key)}" for key in keys]
+        writer = numbered.repartition(buckets, *by).write.bucketBy(buckets, *by)
+        with _releasing_shuffles(spark):
+            writer.saveAsTable(table, "parquet", path=folder.path)
+        try:
+            return spark.table(table).toDF(*rows.columns)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
     def __enter__(self) -> Self:
         return self
 

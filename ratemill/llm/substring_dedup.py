@@ -12,7 +12,7 @@ the text itself removes anything.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.corpus import DOCUMENT_KEY, require_positive, unused_name, with_computed, with_note
+from ratemill.llm.corpus import DOCUMENT_KEY, document_key, require_positive, unused_name, with_computed, with_note
 from ratemill.llm.kernels.phrase_search import search_block
 from ratemill.llm.pieces import PIECE_KEY, WORDS, distinct_pieces, recurring_pieces, whole_excerpts, with_text
 from ratemill.llm.spans import SPANS, merge_spans, total_length
@@ -35,37 +35,40 @@ def remove_repeated_phrases(documents: DataFrame, window: int = 20) -> DataFrame
     earlier than the other. Rows without an id are neither searched nor changed. Other columns stay unless an
     output has their name.
     """
+    require_positive(window=window)
+    key, note = (unused_name(), unused_name()), unused_name()
+    with Steps("phrases") as steps:
+        pieces = recurring_pieces(steps, whole_excerpts(documents), WORDS, window, anchor=(window + 2) // 3)
+        # Three joins need the text. It is stored only now, when the table of all pieces has left the disk.
+        stored = steps.bucketed_result(documents.withColumns(dict(zip(key, document_key(), strict=True))), key)
+        phrases = recurring_phrases(steps, pieces, whole_excerpts(stored, key), window)
+
     phrase = F.struct(F.col("origin.doc_id").alias("origin"), "start", "length", "text")
-    notes = recurring_phrases(documents, window).groupBy(*DOCUMENT_KEY).agg(F.collect_list(phrase).alias("note"))
-    note = unused_name()
+    notes = phrases.groupBy(*DOCUMENT_KEY).agg(F.collect_list(phrase).alias("note"))
     searched = with_computed(
-        with_note(documents, notes, note),
+        with_note(stored, notes, note, key),
         f"n_words bigint, removed_spans {SPANS}, kept_text string",
         search_block,
         doc_id=F.col("doc_id").cast("bigint"),
         phrases=F.col(note),
     )
-    return searched.drop(note).withColumn("n_removed", total_length(F.col("removed_spans")))
+    return searched.drop(*key, note).withColumn("n_removed", total_length(F.col("removed_spans")))
 
 
-def recurring_phrases(documents: DataFrame, window: int = 20) -> DataFrame:
+def recurring_phrases(steps: Steps, pieces: DataFrame, excerpts: DataFrame, window: int) -> DataFrame:
     """The phrases to look for in each document: their ``text``, and their ``origin``, ``start`` and ``length``."""
-    require_positive(window=window)
-    excerpts = whole_excerpts(documents)
-    with Steps("phrases") as steps:
-        pieces = recurring_pieces(steps, excerpts, WORDS, window, anchor=(window + 2) // 3)
-        distinct = steps.store(distinct_pieces(pieces))
-
-        # Different pieces with one anchor may still share some windows, so these are compared one by one.
-        contested = distinct.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-        places = join_splittable(distinct, contested, ["anchor"]).drop(*PIECE_KEY, "copies")
-        windows = recurring_pieces(steps, with_text(places, excerpts, WORDS), WORDS, window, anchor=window)
-
-        links = _with_origin(pieces, distinct).union(_with_origin(windows, steps.store(distinct_pieces(windows))))
-        wanted = steps.store(_phrases(_passages(steps.store(links)), window))
-        origins = wanted.select("origin.*", "start", "length").distinct().withColumn("offset", F.lit(0))
-        texts = with_text(origins, excerpts, WORDS).withColumn("origin", F.struct(*DOCUMENT_KEY))
-        return steps.result(wanted.join(steps.store(texts.select(*PHRASE_KEY, "text")), list(PHRASE_KEY)))
+    distinct = steps.store(distinct_pieces(pieces))
+
+    # Different pieces with one anchor may still share some windows, so these are compared one by one.
+    contested = distinct.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    places = join_splittable(distinct, contested, ["anchor"]).drop(*PIECE_KEY, "copies")
+    windows = recurring_pieces(steps, with_text(places, excerpts, WORDS), WORDS, window, anchor=window)
+
+    links = _with_origin(pieces, distinct).union(_with_origin(windows, steps.store(distinct_pieces(windows))))
+    wanted = steps.store(_phrases(_passages(steps.store(links)), window))
+    origins = wanted.select("origin.*", "start", "length").distinct().withColumn("offset", F.lit(0))
+    texts = with_text(origins, excerpts, WORDS).withColumn("origin", F.struct(*DOCUMENT_KEY))
+    return steps.result(wanted.join(steps.store(texts.select(*PHRASE_KEY, "text")), list(PHRASE_KEY)))
 
 
 def _with_origin(pieces: DataFrame, distinct: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratemill.llm.kernels.phrase_search import search_block
 from ratemill.llm.substring_dedup import remove_repeated_phrases
@@ -44,6 +45,28 @@ def test_layout_ties_repeated_rows_and_rows_without_an_id(spark):
     ]
 
 
+def test_the_phrases_are_shuffled_to_documents_that_stay_in_their_buckets(spark, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = spark.catalog.listTables()
+    remove_repeated_phrases(documents_of(spark, [(1, "a b c"), (2, "x a b c")]), window=3).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Bucketed: true"), plan.count("Exchange ")) == (1, 1)
+    assert spark.catalog.listTables() == tables
+
+
+def test_null_texts_repeated_ids_and_other_columns_come_back_as_given(spark):
+    rows = [(None, None), (None, "a b"), ("1", None), ("1", ""), ("1", "a b"), ("2", "a b c"), ("2", "a b c")]
+    others = {"c0": F.lit(7), "odd, name": F.lit(None)}
+    documents = spark.createDataFrame(rows, "doc_id string, text string").withColumns(others)
+    result = remove_repeated_phrases(documents, window=2)
+    assert result.dtypes[:4] == documents.dtypes
+    assert result.columns[4:] == ["n_words", "removed_spans", "kept_text", "n_removed"]
+    kept = ["", "a b", "", "", "a b", "c", "c"]
+    assert rows_of(result, *documents.columns, "kept_text") == [
+        (*row, 7, None, text) for row, text in zip(rows, kept, strict=True)
+    ]
+
+
 def test_an_automaton_finds_whole_words_in_every_document_of_its_block():
     phrase = {"origin": 5, "start": 1, "length": 2, "text": b"to be"}
     texts = [b"to be", b"so to be or not to be", b"onto be to bed", b"to be"]
