triangular_consistency: choose the listing end only for hubs

Symptom: Finding triangles in 0.02 GB of quotes wrote 327 MB and read 336 MB of shuffle.
Evidence: Joining every leg with the quote counts of both its ends took 114 MB, and the candidates took 93 MB, with each pair of a base's quotes sent once per direction.
Fix: Keep counts only for bases with many quotes, stored first so that Spark broadcasts them only under its threshold; any other base pairs its own quotes, once for both directions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 531 s, shuffle 3.45 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 352 -> 336 MB; at 6 GB of input CPU 2389 -> 2157 s, shuffle 20.51 -> 11.76 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.24 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 494 -> 572 s, shuffle 3.09 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,51 +4,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_start
-from ratemill.operators.quotes import BY_TIME, QUOTE_KEY, between_codes, conversion_links, keep_well_formed
+from ratemill.operators.quotes import BY_TIME, between_codes, conversion_links, keep_well_formed
 from ratemill.operators.skew import join_splittable, matrix_cells
 from ratemill.sources.workspace import materialize
 
 LONGEST_QUARTER = 92
+# This many quotes make three pairs per quote, about as many rows as looking up the counts of both ends would shuffle.
+MAX_PAIRED_QUOTES = 7
 
 
 def triangular_consistency(quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Triangles of one day's quotes in which the direct rate is off from the rate through a third currency.
 
     A triangle is a first leg whose two ends are both quoted against the same target. Candidates are listed from
-    the end with fewer quotes and looked up at the other, so a hub's neighbours are never paired with each other.
+    one end and looked up at the other. A hub's legs are listed from the end with fewer quotes, so its many small
+    neighbours are never paired with each other.
     """
     links = materialize(conversion_links(quotes), "links")
-    degrees = links.groupBy("end_date", "base_currency").count()
-    first_legs = links.toDF("base_currency", "end_date", "via_currency", "first_rate")
-    for end in ("base", "via"):
-        degree = degrees.toDF("end_date", f"{end}_currency", f"{end}_quotes")
-        first_legs = join_splittable(first_legs, degree, ["end_date", f"{end}_currency"])
-
-    def if_listed_from_base(then: str, otherwise: str) -> Column:
-        return F.when(F.col("base_quotes") <= F.col("via_quotes"), F.col(then)).otherwise(F.col(otherwise))
-
-    def quotes_of(end: str) -> DataFrame:
-        return links.select(*QUOTE_KEY, "rate").toDF(end, "end_date", "target_currency", f"{end}_rate")
-
+    closing = links.select(
+        "end_date", *_sorted_pair("base_currency", "target_currency", "from_low"), F.col("rate").alias("probed_rate")
+    )
     return (
-        first_legs.withColumn("listed", if_listed_from_base("base_currency", "via_currency"))
-        .withColumn("probed", if_listed_from_base("via_currency", "base_currency"))
-        .join(quotes_of("listed"), ["end_date", "listed"])
-        .where(F.col("target_currency") != F.col("probed"))
-        .join(quotes_of("probed"), ["end_date", "probed", "target_currency"])
+        _triangle_candidates(links)
+        .join(closing, ["end_date", "low", "high"])
+        .withColumn("as_listed", F.col("leg_to_low") == F.col("from_low"))
+        .where(F.col("as_listed") | F.col("both_ways"))
+        .withColumn("probed", _either("from_low", "low", "high"))
+        .withColumn("first_rate", _either("as_listed", "leg_rate", "third_rate"))
+        .withColumn("listed_rate", _either("as_listed", "third_rate", "leg_rate"))
         .select(
             "end_date",
-            "base_currency",
-            "via_currency",
-            "target_currency",
-            if_listed_from_base("listed_rate", "probed_rate").alias("direct_rate"),
-            (F.col("first_rate") * if_listed_from_base("probed_rate", "listed_rate")).alias("implied_rate"),
+            _either("from_base", "listed", "probed").alias("base_currency"),
+            _either("from_base", "probed", "listed").alias("via_currency"),
+            _either("from_low", "high", "low").alias("target_currency"),
+            _either("from_base", "listed_rate", "probed_rate").alias("direct_rate"),
+            (F.col("first_rate") * _either("from_base", "probed_rate", "listed_rate")).alias("implied_rate"),
         )
         .withColumn("ratio", F.try_divide("direct_rate", "implied_rate"))
         .where(~F.col("ratio").between(1 - tolerance, 1 + tolerance))
     )
 
 
+def _triangle_candidates(links: DataFrame) -> DataFrame:
+    """Each first leg with each other quote of its ``listed`` end. A quote between ``low`` and ``high`` may close them.
+
+    Counts are looked up only for hubs, which have more than ``MAX_PAIRED_QUOTES`` on a day. Any other base lists all
+    its legs itself, and two of its quotes make one candidate that holds ``both_ways``: either may be the first leg.
+    """
+    degrees = links.groupBy("end_date", "base_currency").count()
+    hubs = materialize(degrees.where(F.col("count") > MAX_PAIRED_QUOTES), "hubs")
+    first_legs = links.toDF("base_currency", "end_date", "via_currency", "leg_rate")
+    for end in ("base", "via"):
+        degree = hubs.toDF("end_date", f"{end}_currency", f"{end}_quotes")
+        first_legs = join_splittable(first_legs, degree, ["end_date", f"{end}_currency"], "left")
+
+    pair = _sorted_pair("other_end", "third", "leg_to_low")
+    return (
+        first_legs.withColumn("both_ways", F.col("base_quotes").isNull())
+        .withColumn("from_base", F.col("both_ways") | (F.col("base_quotes") <= F.zeroifnull("via_quotes")))
+        .withColumn("listed", _either("from_base", "base_currency", "via_currency"))
+        .withColumn("other_end", _either("from_base", "via_currency", "base_currency"))
+        .join(links.toDF("listed", "end_date", "third", "third_rate"), ["end_date", "listed"])
+        .select("end_date", "listed", "from_base", "both_ways", *pair, "leg_rate", "third_rate")
+        .where((F.col("low") != F.col("high")) & (F.col("leg_to_low") | ~F.col("both_ways")))
+    )
+
+
+def _sorted_pair(first: str, second: str, is_first_low: str) -> tuple[Column, Column, Column]:
+    """Two codes as ``low`` and ``high``, and a flag of the given name that keeps their order."""
+    flag = F.col(first) < F.col(second)
+    return F.least(first, second).alias("low"), F.greatest(first, second).alias("high"), flag.alias(is_first_low)
+
+
+def _either(flag: str, then: str, otherwise: str) -> Column:
+    return F.when(F.col(flag), F.col(then)).otherwise(F.col(otherwise))
+
+
 def inverse_consistency(quotes: DataFrame) -> DataFrame:
     """Per month, what one unit becomes when converted there and back, for pairs quoted in both directions.
 
