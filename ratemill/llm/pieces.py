substring_dedup: leave unread columns out of the stored pieces

Symptom: With the text shuffled once, removing repeated phrases from 0.51 GB still wrote and read 2,737 MB of shuffle.
Evidence: The two joins that keep recurring pieces shuffled 955 MB of rows with a stop, and in the second an offset, that no later step reads; Spark cannot prune across a stored step.
Fix: Let the caller of recurring_pieces name the columns it does not need, and drop them before the pieces are stored.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1044 -> 1077 s, shuffle 6.87 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.79 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 6146 -> 6303 s, shuffle 49.60 -> 33.33 GB, spill 0.00 -> 0.00 GB, read 44.10 -> 49.83 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 598 -> 652 s, shuffle 1.66 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 146 -> 146 MB.

@@ -48,12 +48,17 @@ def whole_excerpts(documents: DataFrame, stored_key: Sequence[str] = ()) -> Data
     return keyed_texts(documents, stored_key).withColumn("offset", F.lit(0))
 
 
-def recurring_pieces(steps: Steps, excerpts: DataFrame, unit: Unit, window: int, anchor: int) -> DataFrame:
-    """The pieces whose anchor, of this length, is found more than once. No other piece has a repeated window."""
+def recurring_pieces(
+    steps: Steps, excerpts: DataFrame, unit: Unit, window: int, anchor: int, without: Sequence[str] = ()
+) -> DataFrame:
+    """The pieces whose anchor, of this length, is found more than once. No other piece has a repeated window.
+
+    Spark cannot prune columns across a stored step, so ``without`` names those that the caller will not read.
+    """
     ship_package(excerpts.sparkSession)
     cut = partial(cut_batches, unit.read, window, anchor)
     with Steps("pieces") as passing:
-        pieces = passing.store(excerpts.select(*EXCERPT_KEY, "text").mapInArrow(cut, PIECE_COLUMNS))
+        pieces = passing.store(excerpts.select(*EXCERPT_KEY, "text").mapInArrow(cut, PIECE_COLUMNS).drop(*without))
         counted = pieces.groupBy("anchor").agg(F.sum("copies").alias("copies"))
         anchors = passing.store(counted.where(F.col("copies") > 1).select("anchor"))
         return steps.store(pieces.join(anchors, "anchor", "left_semi"))
@@ -61,7 +66,8 @@ def recurring_pieces(steps: Steps, excerpts: DataFrame, unit: Unit, window: int,
 
 def distinct_pieces(pieces: DataFrame) -> DataFrame:
     """One row for equal pieces: the number of their ``copies``, and where the first of them stands."""
-    first = F.min(F.struct("doc_id", "start", "checksum", "offset", "length"))
+    place = [name for name in ("doc_id", "start", "checksum", "offset", "length") if name in pieces.columns]
+    first = F.min(F.struct(*place))
     grouped = pieces.groupBy(*PIECE_KEY).agg(F.sum("copies").alias("copies"), first.alias("first"))
     return grouped.select(*PIECE_KEY, "copies", "first.*")
 

@@ -38,7 +38,8 @@ def remove_repeated_phrases(documents: DataFrame, window: int = 20) -> DataFrame
     require_positive(window=window)
     key, note = (unused_name(), unused_name()), unused_name()
     with Steps("phrases") as steps:
-        pieces = recurring_pieces(steps, whole_excerpts(documents), WORDS, window, anchor=(window + 2) // 3)
+        anchor = (window + 2) // 3
+        pieces = recurring_pieces(steps, whole_excerpts(documents), WORDS, window, anchor, without=["stop"])
         # Three joins need the text. It is stored only now, when the table of all pieces has left the disk.
         stored = steps.bucketed_result(documents.withColumns(dict(zip(key, document_key(), strict=True))), key)
         phrases = recurring_phrases(steps, pieces, whole_excerpts(stored, key), window)
@@ -62,7 +63,8 @@ def recurring_phrases(steps: Steps, pieces: DataFrame, excerpts: DataFrame, wind
     # Different pieces with one anchor may still share some windows, so these are compared one by one.
     contested = distinct.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     places = join_splittable(distinct, contested, ["anchor"]).drop(*PIECE_KEY, "copies")
-    windows = recurring_pieces(steps, with_text(places, excerpts, WORDS), WORDS, window, anchor=window)
+    stretches = with_text(places, excerpts, WORDS)
+    windows = recurring_pieces(steps, stretches, WORDS, window, anchor=window, without=["offset", "stop"])
 
     links = _with_origin(pieces, distinct).union(_with_origin(windows, steps.store(distinct_pieces(windows))))
     wanted = steps.store(_phrases(_passages(steps.store(links)), window))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill.llm.kernels.phrase_search import search_block
+from ratemill.llm.steps import Steps
 from ratemill.llm.substring_dedup import remove_repeated_phrases
 from tests.frames import rows_of
 from tests.llm import brute_force
@@ -54,6 +55,20 @@ def test_the_phrases_are_shuffled_to_documents_that_stay_in_their_buckets(spark,
     assert spark.catalog.listTables() == tables
 
 
+def test_pieces_are_stored_without_columns_that_no_later_step_reads(spark, monkeypatch):
+    store, stored = Steps.store, []
+
+    def noting_columns(steps, rows):
+        stored.append(rows.columns)
+        return store(steps, rows)
+
+    monkeypatch.setattr(Steps, "store", noting_columns)
+    remove_repeated_phrases(documents_of(spark, [(1, "a b c"), (2, "x a b c")]), window=3)
+    of_pieces = [columns for columns in stored if "digest" in columns]
+    assert not any("stop" in columns for columns in of_pieces)
+    assert "offset" not in of_pieces[-1]
+
+
 def test_null_texts_repeated_ids_and_other_columns_come_back_as_given(spark):
     rows = [(None, None), (None, "a b"), ("1", None), ("1", ""), ("1", "a b"), ("2", "a b c"), ("2", "a b c")]
     others = {"c0": F.lit(7), "odd, name": F.lit(None)}
